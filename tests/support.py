@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def executed_plan(df: DataFrame) -> str:
+    """Run a query and return the plan that Spark settled on."""
+    df.toArrow()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(source: str | Path, query: str) -> pa.Table:
     """Run a DuckDB query over the source tables that a folder holds."""
     with duckdb.connect() as connection:
