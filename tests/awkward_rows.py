@@ -118,6 +118,7 @@ AWKWARD_FILES = {
     "customersx/other.csv": "1,a,b,2,c",
     "regional/a.b/emp.data_x_1.csv": "\r\nprof,CID,cid,fname\r\np,1,2,f\r\n,,\r\n",
     "regional/d/_.csv": "cid,fname,lname\n1, ,b,surplus",
+    "regional/d/e_.csv": "lname,fname,cid\nb, ,3,surplus",
     "daily/new.csv": "lname,Name,name,a.b `c`,file_path,\nl,N,n,x,y,z\n",
     "daily/header_only.csv": "custid,unused\n",
     "emp/odd.csv": "age,City,city,id,name\n1.0,X,y,+7,n,,extra\n,,,x\n",

@@ -81,7 +81,8 @@ def test_feeds_select_by_folder_list_or_pattern(spark, landing, paths, name_patt
 def test_each_file_is_read_by_its_own_header(spark, landing):
     lines = open_feed(spark, landing, "regional").headed_lines()
     people = parse_by_header(lines, "cid bigint, fname string").drop("file_path")
-    assert_rows(people, [(2, "f"), (None, None), (1, " ")])
+    from_marker_file = [(1, " ")] if landing.format == "parquet" else []
+    assert_rows(people, [(2, "f"), (None, None), (3, " "), *from_marker_file])
 
 
 def test_a_large_file_is_read_in_splits_under_one_header(spark, settings, tmp_path):

@@ -188,5 +188,5 @@ def fleet_gold_partition_by_hub(
     rows = lake.derive("gold/wide")
     table = lake.workspace.publish(rows, "gold/wide_by_hub", partition_by=[gold.HUB])
     one_city = table.filter(F.col(gold.HUB) == city)
-    lake.workspace.report("partition_pruning", {"city": city, **pruning_evidence(one_city)})
+    lake.workspace.report("partition_pruning", {"city": city, **pruning_evidence(table, one_city)})
     return silver.without_load_times(one_city.select(*rows.columns))

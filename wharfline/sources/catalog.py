@@ -85,11 +85,11 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return file_statistics(table).select(*(F.lit(value).alias(label) for label, value in properties.items()), "*")
 
 
-def pruning_evidence(query: DataFrame) -> dict[str, Any]:
+def pruning_evidence(table: DataFrame, query: DataFrame) -> dict[str, Any]:
     """For a filter on a partitioned table: the conditions that Spark applies to folders, and the files they leave."""
     plan = query.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {query}", query=query).first()[0]
     return {
         "partition_filters": re.findall(r"PartitionFilters: \[(.+)\]", plan),
         "files_read": file_statistics(query).first().file_count,
-        "files_in_table": len(query.inputFiles()),
+        "files_in_table": len(table.inputFiles()),
     }

@@ -96,7 +96,11 @@ class _PackedFeed(Feed):
 
 
 class _FolderFeed(Feed):
-    """Real files. Large ones are read in splits wherever lines are enough. Spark never lists files of zero bytes."""
+    """Real files. Large ones are read in splits wherever lines are enough.
+
+    Spark lists neither files of zero bytes nor those whose name starts with `_` or `.`, which by convention are
+    markers and uploads in progress.
+    """
 
     def files(self) -> DataFrame:
         return self._decoded(self.spark.read.load(self._locations(), "binaryFile", **self._search()))
