@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, rows_of
@@ -62,7 +63,7 @@ def test_spark_splits_a_hot_key_against_an_aggregated_lookup(spark, settings, ho
     assert "skew=true" in executed_plan(attach(rows, rows.groupBy("key").count(), ["key"], how))
 
 
-@pytest.mark.parametrize("tile_size", [3, 256])
+@pytest.mark.parametrize("tile_size", [1, 3, 256])
 def test_co_occurrences_equal_all_pairs(frame, tile_size):
     chance = random.Random(4)
     rows = [
@@ -96,6 +97,12 @@ def test_top_ranks_keep_ties_and_nulls(frame):
     assert_rows(top_rows(scores, [F.desc("score")], 3), [(1, "a", 9), (2, "a", 9), (3, "a", 5)])
 
 
+def test_top_ranks_over_many_tasks_equal_a_plain_window(spark):
+    scores = spark.range(5000, numPartitions=7).selectExpr("id", "nullif(id % 5, 0) AS team", "hash(id) % 300 AS score")
+    rank = F.dense_rank().over(Window.partitionBy("team").orderBy("score"))
+    assert_rows(top_ranked(scores, ["team"], "score", 4, "rank", F.asc), scores.withColumn("r", rank).filter("r <= 4"))
+
+
 def test_group_figures_cover_the_null_group(people):
     sized = with_group_figures(people, ["id"], {"size": F.count("*")})
     assert_rows(sized, [(1, "a", 2), (1, "b", 2), (2, "c", 1), (None, "d", 1)])

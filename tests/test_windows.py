@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
+from wharfline.operators.skew import split_hot_groups
 from wharfline.operators.windows import (
     DenseRank,
     First,
@@ -16,6 +17,7 @@ from wharfline.operators.windows import (
     RowNumber,
     RunningSum,
     number_rows,
+    sliced_analytics,
     with_analytics,
 )
 
@@ -68,13 +70,33 @@ def with_plain_windows(df, keys):
 )
 def test_analytics_equal_plain_windows(frame, count, days, slices, keys):
     df = frame(SCHEMA, sales(count, days, seed=count))
-    sliced = with_analytics(df, keys, {"day": F.desc}, ANALYTICS, tiebreak={"amount": F.asc}, slices=slices)
+    sliced = sliced_analytics(df, keys, {"day": F.desc}, ANALYTICS, tiebreak={"amount": F.asc}, slices=slices)
     assert_rows(sliced, with_plain_windows(df, keys))
 
 
+@pytest.mark.parametrize(
+    ("keys", "hot_rows"), [(["shop"], 2000), (["shop"], 10**6), ([], 10**6)], ids=["some hot", "none hot", "one group"]
+)
+def test_hot_and_ordinary_groups_together_equal_plain_windows(frame, keys, hot_rows):
+    df = frame(SCHEMA, sales(20_000, 300, seed=1))
+    found = with_analytics(df, keys, {"day": F.desc}, ANALYTICS, tiebreak={"amount": F.asc}, hot_rows=hot_rows)
+    assert_rows(found, with_plain_windows(df, keys))
+    assert [data_type for _, data_type in found.dtypes[3:]] == ["bigint"] * 4 + ["int"] * 5
+
+
+def test_hot_groups_are_set_apart_whole_and_are_never_more_than_the_partitions(spark, settings):
+    rows = spark.range(90_000).selectExpr("CASE id % 6 WHEN 0 THEN id WHEN 1 THEN -1 WHEN 2 THEN -1 END AS key")
+    ordinary, hot = split_hot_groups(rows, ["key"], 10_000)
+    assert_rows(hot.groupBy("key").count(), [(-1, 30_000), (None, 45_000)])
+    assert ordinary.count() == 15_000
+    assert split_hot_groups(rows, ["key"], 100_000)[1] is None
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_rows(split_hot_groups(rows, ["key"], 10_000)[1].distinct(), [(None,)])
+
+
 def test_a_flood_of_equal_rows_is_shared_between_tasks(spark):
     copies = spark.range(8000, numPartitions=16).select(F.lit("hot").alias("shop"), F.lit(1).alias("day"))
-    numbered = with_analytics(copies, ["shop"], {"day": F.asc}, {"number": RowNumber()}, slices=8)
+    numbered = with_analytics(copies, ["shop"], {"day": F.asc}, {"number": RowNumber()}, hot_rows=1000)
     assert_rows(numbered.select("number"), [(number,) for number in range(1, 8001)])
     written_by_task = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_name").count()
     assert max(count for _, count in rows_of(written_by_task)) <= 2000

@@ -42,5 +42,5 @@ def _as_iso_text(text: Column, pattern: str) -> Column:
         raise ValueError(f"a date pattern takes dd, MM and yyyy or yy, once each: {pattern!r}")
     shape = re.sub("[yMd]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
     parts = [F.substring(text, pattern.index(part) + 1, len(part)) for part in (year, "MM", "dd")]
-    iso_text = F.concat_ws("-", *parts)
+    iso_text = text if pattern == f"{year}-MM-dd" else F.concat_ws("-", *parts)
     return F.when(text.rlike(rf"\A{shape}\z"), iso_text if year == "yyyy" else F.concat(F.lit("20"), iso_text))

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import attach
+from wharfline.storage import stage
 
 
 def with_group_figures(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
-    """Put aggregates of each row's group beside it. Unlike a window, this never holds a group in one task."""
+    """Put aggregates of each row's group beside it. Unlike a window, this never holds a group in one task.
+
+    The aggregates are staged, so Spark knows their size when it plans the join and shuffles the rows only if the
+    groups are too many to broadcast.
+    """
     per_group = df.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
-    return attach(df, per_group, keys, match_nulls=True)
+    return attach(df, stage(per_group), keys, match_nulls=True)
 
 
 def sum_over_pairs(
@@ -46,12 +51,18 @@ def top_ranked(
 ) -> DataFrame:
     """The rows that hold one of the first `ranks` distinct values of their group, with that dense rank.
 
-    Only distinct values are ranked, and Spark cuts each task's share to the leaders before it brings a group
-    together. The rows are then fetched by a join, so neither a huge group nor a huge tie lands on one task.
+    A row that leads its group also leads the part of it that one task reads, so one pass finds the candidates and
+    only they are shuffled. Their distinct values are then ranked and joined back, so neither a huge group nor a
+    huge tie lands on one task.
     """
-    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(direction(column)))
-    leaders = df.select(*keys, column).distinct().withColumn(name, rank).filter(F.col(name) <= ranks)
-    return attach(df, leaders, [*keys, column], match_nulls=True)
+
+    def leading(rows: DataFrame, *groups: str) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(direction(column)))
+        return rows.withColumn(name, rank).filter(F.col(name) <= ranks)
+
+    candidates = stage(leading(df.withColumn("_origin", F.spark_partition_id()), *keys, "_origin").drop("_origin", name))
+    leaders = leading(candidates.select(*keys, column).distinct(), *keys)
+    return attach(candidates, leaders, [*keys, column], match_nulls=True)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], limit: int, name: str = "position") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.session import shuffle_width
+from wharfline.storage import stage
 
 
 def attach(
@@ -49,17 +50,18 @@ def co_occurrences(df: DataFrame, within: Sequence[str], occasion: str, member:
     """For every two members that met, count their distinct shared occasions. Rows with a null take no part.
 
     Returns the `within` columns, `first` and `second` (in ascending order) and `occasions`. Only members of the
-    same occasion are paired. An occasion with more than `tile_size` members is cut into square tiles that go to
-    different tasks, so no task's work grows with the square of a crowd.
+    same occasion are paired. An occasion of up to `tile_size` rows is paired in place. A larger one is cut into
+    square tiles that go to different tasks, so no task's work grows with the square of a crowd.
     """
     group = [*within, occasion]
-    members = df.select(*group, member).dropna().distinct()
-    crowds = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias("_tiles")).filter("_tiles > 1")
-    sized = attach(members, crowds, group, "left").fillna(1, ["_tiles"])
-    firsts = _spread(sized, F.col("_tiles"), [member], "_row", "_column").withColumnRenamed(member, "first")
-    seconds = _spread(sized, F.col("_tiles"), [member], "_column", "_row").withColumnRenamed(member, "second")
-    pairs = _join_tiles(firsts.drop("_tiles"), seconds.drop("_tiles"), group).filter(F.col("first") < F.col("second"))
-    return pairs.groupBy(*within, "first", "second").agg(F.count("*").alias("occasions"))
+    rows = df.select(*group, member).dropna()
+    crowds = stage(rows.groupBy(*group).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > tile_size))
+    if crowds.isEmpty():
+        pairs = _pairs_in_place(rows, group, member)
+    else:
+        small, crowded = (attach(rows, crowds, group, how) for how in ("anti", "semi"))
+        pairs = _pairs_in_place(small, group, member).unionByName(_pairs_in_tiles(crowded, group, member, tile_size))
+    return pairs.filter("first < second").groupBy(*within, "first", "second").agg(F.count("*").alias("occasions"))
 
 
 def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
@@ -74,6 +76,19 @@ def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return _join_tiles(down, across, [])
 
 
+def _pairs_in_place(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    teams = rows.groupBy(*group).agg(F.collect_set(member).alias("_team")).filter(F.size("_team") > 1)
+    return teams.withColumn("first", F.explode("_team")).withColumn("second", F.explode("_team")).drop("_team")
+
+
+def _pairs_in_tiles(rows: DataFrame, group: Sequence[str], member: str, tile_size: int) -> DataFrame:
+    members = rows.distinct()
+    sized = attach(members, members.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias("_tiles")), group)
+    firsts = _spread(sized, F.col("_tiles"), [member], "_row", "_column").withColumnRenamed(member, "first")
+    seconds = _spread(sized, F.col("_tiles"), [member], "_column", "_row").withColumnRenamed(member, "second")
+    return _join_tiles(firsts.drop("_tiles"), seconds.drop("_tiles"), group)
+
+
 def _spread(df: DataFrame, tiles: Column, hashed: Sequence[str], own_axis: str, other_axis: str) -> DataFrame:
     """Give each row one position on its own axis, and copy it to every position on the other."""
     placed = df.withColumn(own_axis, F.pmod(F.xxhash64(*hashed), tiles))

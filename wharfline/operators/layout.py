@@ -1,25 +1,28 @@
 """Arranging rows into files so that filters can skip most of them."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import quoted
 
+_SAMPLED_PER_BAND = 200
+
 
 def clustered(df: DataFrame, columns: Sequence[str], files: int, tiebreak: Column | None = None) -> DataFrame:
-    """Partition the rows into `files` parts of similar size, each narrow in every one of `columns`.
+    """Partition the rows into `files` parts of similar size, each narrow in every one of `columns`, in one shuffle.
 
-    This is sort-tile-recursive packing (Leutenegger, Lopez and Edgington, 1997): the rows are cut into bands of
-    equal size on the first column, each band is cut on the next, and so on. It goes by rank, so it suits any type
-    and distribution. `tiebreak` lets a hot value spread over several files, and must not change on a retry.
+    This follows sort-tile packing (Leutenegger, Lopez and Edgington, 1997): every column but the last is cut into
+    bands of equal size, and each band is then cut on the last. It goes by rank, so it suits any type and
+    distribution. `tiebreak` lets a hot value spread over several files, and must not change on a retry.
     """
-    tiled = df.withColumns({"_band": F.lit(0), "_tie": F.spark_partition_id() if tiebreak is None else tiebreak})
-    for depth, column in enumerate(columns, start=1):
-        parts = round(files ** (depth / len(columns)))
-        tiled = tiled.repartitionByRange(parts, "_band", column, "_tie").withColumn("_band", F.spark_partition_id())
-    return tiled.drop("_band", "_tie").sortWithinPartitions(*columns)
+    *leading, last = columns
+    bands = round(files ** (1 / len(columns)))
+    cell = {f"_{name}_band": _band(F.col(name), _cut_points(df.select(name).dropna(), bands)) for name in leading}
+    keyed = df.withColumns({**cell, "_tie": F.spark_partition_id() if tiebreak is None else tiebreak})
+    return keyed.repartitionByRange(files, *cell, last, "_tie").drop(*cell, "_tie").sortWithinPartitions(*columns)
 
 
 def file_number() -> Column:
@@ -35,3 +38,23 @@ def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
         for label, extreme in (("min", F.min), ("max", F.max))
     ]
     return stored.groupBy(file_number().alias("file_no")).agg(F.count("*").alias("row_count"), *extremes)
+
+
+def _cut_points(values: DataFrame, bands: int) -> list[Any]:
+    """Ascending values that cut a column into bands, from a sample whose size depends on the bands alone."""
+    share = min(1.0, bands * _SAMPLED_PER_BAND / max(values.count(), 1))
+    sample = sorted(value for (value,) in values.sample(share, seed=0).collect())
+    return sorted({sample[len(sample) * band // bands] for band in range(1, bands)} if sample else ())
+
+
+def _band(value: Column, cuts: Sequence[Any], first: int = 0) -> Column:
+    """The value's band, by binary search. Each cut is a band of its own, which sets a hot value apart."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    own_band = first + 2 * middle + 1
+    return (
+        F.when(value < cuts[middle], _band(value, cuts[:middle], first))
+        .when(value > cuts[middle], _band(value, cuts[middle + 1 :], own_band + 1))
+        .when(value.isNotNull(), own_band)
+    )

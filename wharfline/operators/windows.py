@@ -1,10 +1,10 @@
 """Ordered analytics (row numbers, ranks, neighbours, running totals) over groups of any size.
 
 A plain window sorts each group in a single task, which fails once one customer or department holds a large share
-of a table. Here the rows are range-partitioned on group and order into equal *slices*, so a large group becomes
-several consecutive *pieces*. Ordinary windows run on each piece. The first and last row of every piece that was cut
-then tell what to *carry* across the cuts. There are fewer cuts than slices, so the carried values are few whatever
-the data and can be broadcast. The results are exactly those of the plain window.
+of a table. So only ordinary groups take the plain window. The rows of hot groups are range-partitioned on group and
+order into equal *slices*, which makes each group several consecutive *pieces*. Plain windows run on each piece. The
+first and last row of every piece then tell what to *carry* across the cuts. There are fewer cuts than slices, so the
+carried values are few whatever the data and can be broadcast. The results are exactly those of the plain window.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import attach
+from wharfline.operators.skew import HOT_GROUP_ROWS, split_hot_groups
 from wharfline.session import shuffle_width, small_frame
 from wharfline.storage import stage
 
@@ -41,13 +42,33 @@ def with_analytics(
     analytics: Mapping[str, "Analytic"],
     *,
     tiebreak: Ordering | None = None,
-    slices: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add one column per analytic, computed over the rows that share `keys`; null is a key like any other.
 
     Rows that are equal in `order` are peers and share their ranks and running sums. `tiebreak` orders peers for
-    the analytics that go row by row.
+    the analytics that go row by row. The frame is read more than once, so `stage` a costly one first.
     """
+    group = Window.partitionBy(*keys)
+    rows, peers = group.orderBy(*_sort_terms({**order, **(tiebreak or {})})), group.orderBy(*_sort_terms(order))
+    ordinary, hot = split_hot_groups(df, keys, hot_rows) if keys else (df.limit(0), df)
+    plain = ordinary.withColumns({name: analytic.plain(rows, peers) for name, analytic in analytics.items()})
+    if hot is None:
+        return plain
+    sliced = sliced_analytics(hot, keys, order, analytics, tiebreak=tiebreak)
+    return plain.union(sliced.withColumns({name: F.col(name).cast(plain.schema[name].dataType) for name in analytics}))
+
+
+def sliced_analytics(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Ordering,
+    analytics: Mapping[str, "Analytic"],
+    *,
+    tiebreak: Ordering | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Like `with_analytics`, but treating every group as hot, at the price of a second shuffle and a staged copy."""
     slices = slices or shuffle_width(df.sparkSession)
     row_order = _sort_terms({**order, **(tiebreak or {})})
     piece = Window.partitionBy("_slice", *keys)
@@ -89,6 +110,10 @@ class Pieces:
 class Analytic(ABC):
     """A window function in three steps. Rows also offer `_place`, their number within the piece, and `_peer`."""
 
+    def plain(self, rows: WindowSpec, peers: WindowSpec) -> Column:
+        """The result in one step, for a group that is not cut."""
+        return self.within(rows, peers)
+
     @abstractmethod
     def within(self, rows: WindowSpec, peers: WindowSpec) -> Column:
         """What a row can learn from its own piece."""
@@ -106,7 +131,7 @@ class RowNumber(Analytic):
     """The row's number in its group, from 1, as a 64-bit integer."""
 
     def within(self, rows, peers):
-        return F.row_number().over(rows)
+        return F.row_number().over(rows).cast("bigint")
 
     def carry(self, head, tail, pieces):
         return pieces.sum_before(pieces.size)
@@ -119,7 +144,7 @@ class DenseRank(Analytic):
     """One plus the number of distinct groups of peers before the row."""
 
     def within(self, rows, peers):
-        return F.dense_rank().over(peers)
+        return F.dense_rank().over(peers).cast("bigint")
 
     def carry(self, head, tail, pieces):
         counted_twice = F.sum(pieces.starts_among_peers().cast("int")).over(pieces.in_order)
@@ -133,7 +158,7 @@ class Rank(Analytic):
     """One plus the number of rows before the row's peers."""
 
     def within(self, rows, peers):
-        return F.rank().over(peers)
+        return F.rank().over(peers).cast("bigint")
 
     def carry(self, head, tail, pieces):
         offset, continues = pieces.sum_before(pieces.size), pieces.starts_among_peers()
@@ -209,6 +234,9 @@ class Neighbour(Analytic):
     offset: int
     default: Any = None
 
+    def plain(self, rows, peers):
+        return F.lead(self.column, self.offset, self.default).over(rows)
+
     def within(self, rows, peers):
         """The values from this row to the neighbour, as far as the piece reaches."""
         step = F.lead if self.offset > 0 else F.lag

@@ -10,6 +10,7 @@ from wharfline.operators.aggregates import subtotals, top_ranked
 from wharfline.operators.joins import attach
 from wharfline.operators.windows import Neighbour, with_analytics
 from wharfline.plans.fleet.silver import INGESTION_TIME
+from wharfline.storage import stage
 
 HUB = "origin_hub_city"
 # There is no staff id, so a person is a name at a hub.
@@ -51,10 +52,13 @@ def hub_costs(core_rows: DataFrame) -> DataFrame:
 
 
 def driver_gaps(staff: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each distinct dated trip of each driver, with the days since that person's previous one."""
-    dated = shipments.select("shipment_id", "shipment_date").dropna()
+    """Each distinct dated trip of each driver, with the days since that person's previous one.
+
+    Repeats are dropped before the join, where those of one side would multiply those of the other.
+    """
+    dated = shipments.select("shipment_id", "shipment_date").dropna().distinct()
     trips = with_analytics(
-        drivers(staff).join(dated, "shipment_id").distinct(),
+        stage(drivers(staff).distinct().join(dated, "shipment_id")),
         PERSON,
         {"shipment_date": F.asc, "shipment_id": F.asc},
         {"previous_date": Neighbour("shipment_date", -1)},

@@ -167,7 +167,8 @@ def fleet_gold_top_three(spark: SparkSession, source: SourceLike, workspace: Wor
 @job
 def fleet_gold_driver_gaps(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Publish the days between each driver's successive shipments, to show idle time."""
-    return FleetLake(spark, source, workspace).build("gold/driver_gaps")
+    gaps = gold.driver_gaps(silver.read_staff(spark, source), silver.read_shipments(spark, source))
+    return (workspace or Workspace.scratch(spark)).publish(gaps, "gold/driver_gaps")
 
 
 @job

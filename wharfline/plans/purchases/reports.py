@@ -13,6 +13,7 @@ from wharfline.operators.windows import First, Last, Neighbour, RowNumber, Runni
 from wharfline.plans.registry import job
 from wharfline.session import concurrently
 from wharfline.sources.tables import SourceLike, read_source
+from wharfline.storage import stage
 from wharfline.workspace import Workspace
 
 PURCHASE_DATE_PATTERN = "MM-dd-yyyy"
@@ -43,7 +44,7 @@ def read_known_purchases(spark: SparkSession, source: SourceLike) -> DataFrame:
 def customer_trail(purchases: DataFrame) -> DataFrame:
     """Number each customer's purchases in time and set each beside its neighbours, the ends and the running total."""
     trail = with_analytics(
-        purchases.select("custid", "txnid", "txn_date", "amt"),
+        purchases,
         ["custid"],
         {"txn_date": F.asc},
         {"purchase_no": RowNumber(), **_TRAIL},
@@ -53,17 +54,25 @@ def customer_trail(purchases: DataFrame) -> DataFrame:
     return typed.select("custid", "purchase_no", "txnid", "txn_date", "amt", *_TRAIL)
 
 
+def monthly_counts(purchases: DataFrame) -> DataFrame:
+    """The number of purchases in each year and month."""
+    period = (F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
+    return purchases.groupBy(*period).agg(F.count("*").alias("purchase_count"))
+
+
 @job
 def purchases_customer_trail(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Show how each customer's spending develops from purchase to purchase. Purchases of one day share a total.
 
     The monthly counts are published alongside, as `purchases/monthly_counts`.
     """
+    workspace = workspace or Workspace.scratch(spark)
+    purchases = stage(read_known_purchases(spark, source).select("custid", "txnid", "txn_date", "amt"))
     trail, _ = concurrently(
         spark,
         [
-            lambda: customer_trail(read_known_purchases(spark, source)),
-            lambda: purchases_monthly_counts(spark, source, workspace),
+            lambda: customer_trail(purchases),
+            lambda: workspace.publish(monthly_counts(purchases), "purchases/monthly_counts"),
         ],
     )
     return trail
@@ -73,9 +82,7 @@ def purchases_customer_trail(spark: SparkSession, source: SourceLike, workspace:
 def purchases_monthly_counts(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Publish how many purchases listed customers made in each year and month."""
     workspace = workspace or Workspace.scratch(spark)
-    period = (F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
-    counts = read_known_purchases(spark, source).groupBy(*period).agg(F.count("*").alias("purchase_count"))
-    return workspace.publish(counts, "purchases/monthly_counts")
+    return workspace.publish(monthly_counts(read_known_purchases(spark, source)), "purchases/monthly_counts")
 
 
 @job

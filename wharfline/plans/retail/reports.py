@@ -1,11 +1,11 @@
 """Sales reports for mall management and marketing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions.money import total
 from wharfline.functions.rules import revenue_tier
-from wharfline.operators.aggregates import sum_over_pairs, with_group_figures
+from wharfline.operators.aggregates import sum_over_pairs
 from wharfline.operators.joins import with_partner, without_partner
 from wharfline.operators.quality import holds
 from wharfline.operators.windows import number_rows
@@ -72,8 +72,9 @@ def retail_spend_by_gender(spark: SparkSession, source: SourceLike) -> DataFrame
 def retail_payment_by_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count transactions per category and payment method, and mark each category's most popular methods."""
     counts = sales_by(spark, source, invoice=["category"], customer=["payment_method"], transaction_count=F.count("*"))
-    compared = with_group_figures(counts, ["category"], {"highest": F.max("transaction_count")})
-    return compared.select(*counts.columns, (F.col("transaction_count") == F.col("highest")).alias("is_most_popular"))
+    # A category is down to one row per payment method by now, however many invoices it has.
+    highest = F.max("transaction_count").over(Window.partitionBy("category"))
+    return counts.withColumn("is_most_popular", F.col("transaction_count") == highest)
 
 
 @job
