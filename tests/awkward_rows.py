@@ -33,7 +33,8 @@ AWKWARD_ROWS = {
         (*(None,) * 8, 1.0, None, None),
         *(shipment(1, weight=weight) for weight in (nan, inf, -inf, 0.0, -0.0, -8.0, 1e-15, 1e-9, 0.1, 1e19)),
         *(shipment(2, 2.0, cost) for cost in (nan, inf, 1e16, 9e15, 2.005, -2.005, 0.05, -0.05, 1e-9, 50000.004)),
-        *(shipment(3, day=day) for day in ("2024-02-30", "24-2-3", " 24-02-03", "24-02-03\n", "99-12-31", "1500-03-01")),
+        *(shipment(3, day=day) for day in ("2024-02-30", "24-2-3", " 24-02-03", "24-02-03\n")),
+        *(shipment(3, day=day) for day in ("99-12-31", "1500-03-01")),
         *(shipment(4, order=order, city="éa b") for order in ("", "OR", "😀😀😀😀", "ORD123456789012345")),
         *[shipment(5, cost=None, status="delivered")] * 40,
         shipment(LARGEST_ID),

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, deliver
 from wharfline import Workspace
 from wharfline.cli import build_parser, run
 from wharfline.plans.registry import all_jobs
 from wharfline.storage import shared_folder
+from wharfline.versioned.table import VersionedTable
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -18,7 +19,8 @@ def test_every_job_is_listed_with_its_purpose():
 
 
 def test_options_follow_the_types_of_a_jobs_parameters():
-    arguments = build_parser().parse_args("fleet_medallion_run --source s --layers silver gold --run-date 2030-01-02".split())
+    command = "fleet_medallion_run --source s --layers silver gold --run-date 2030-01-02"
+    arguments = build_parser().parse_args(command.split())
     assert (arguments.layers, arguments.run_date) == (["silver", "gold"], date(2030, 1, 2))
     with pytest.raises(SystemExit):
         build_parser().parse_args("retail_top_customers --source s --limit many".split())
@@ -33,6 +35,39 @@ def test_a_job_stores_under_the_root_and_writes_its_result(spark, sample_tables,
     assert_rows(spark.read.orc(str(tmp_path / "out")), published)
 
 
+def test_sql_text_sees_sources_rules_and_versioned_tables(spark, frame, workspace, tmp_path):
+    deliver(tmp_path, "staff_legacy", [("seven", "Rajesh", None, "Fifty-One", "Driver"), ("8", "Al", None, "20", None)])
+    VersionedTable.named(workspace, "pay").overwrite(frame("id bigint, pay int", [(7, 200), (8, 100)]))
+    view = "CREATE OR REPLACE TEMP VIEW numbered AS SELECT number_from_text(shipment_id) AS id, * FROM staff_legacy"
+    query = "SELECT masked_name(first_name), pay FROM numbered JOIN pay USING (id) WHERE role = :role"
+    options = ["--source", str(tmp_path), "--versioned", f"pay={workspace.path('pay')}", "--parameter", "role=Driver"]
+    assert_rows(run(spark, build_parser().parse_args(["sql", view, query, *options])), [("Ra****h", 200)])
+
+
+def test_a_table_is_changed_wound_back_and_looked_after(spark, frame, tmp_path):
+    path, copy = str(tmp_path / "table"), str(tmp_path / "copy")
+    VersionedTable(spark, path).overwrite(frame("id int, amount int", [(1, 10), (2, 20), (3, 30)]))
+
+    def table(action, *options):
+        return run(spark, build_parser().parse_args(["table", action, path, *options]))
+
+    assert table("update", "--where", "id = 1", "--assign", "amount = if(id = 1, 11, 0)").first().rows_affected == 1
+    assert_rows(table("compare", "--before", "0", "--after", "1"), [(1, 10, -1), (1, 11, 1)])
+    assert table("delete", "--where", "id > 1").first().row_count == 1
+    assert table("restore", "--version", "1").first().rows_affected == 2
+    assert_rows(table("read", "--version", "2"), [(1, 11)])
+    table("constrain", "--name", "positive", "--condition", "amount > 0")
+    table("compact")
+    table("cluster", "--columns", "id", "amount")
+    table("clone", "--to", copy, "--shallow")
+    detail = table("describe").first()
+    assert (detail.clustering_columns, detail.constraints) == ("id, amount", {"positive": "amount > 0"})
+    assert (detail.version, detail.row_count, detail.file_count) == (6, 3, 1)
+    assert table("expire", "--retain-hours", "0").first().expired_versions == list(range(6))
+    assert_rows(table("history").filter("readable").select("operation"), [("CLUSTER",)])
+    assert_rows(VersionedTable(spark, copy).read(), table("read"))
+
+
 def test_scratch_workspaces_are_new_folders_in_the_shared_one(spark):
     first, second = Workspace.scratch(spark), Workspace.scratch(spark)
     assert first.root != second.root and shared_folder(spark) in first.root

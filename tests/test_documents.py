@@ -62,7 +62,8 @@ def test_odd_people_files(spark, tmp_path):
         "two": "{id: 1}\n{id: 2}",
         "bad_token": "[{id: 1}, {id: oops, name: 'x'}, {id: 3}]",
         "scalar": "5",
-        "values": "\n[{ID: 1, name: 'a\\'\\u00e9', dob: '29/02/2023', x: [{}]}, {id: '+7', dob: '01/02/2003'}, {id: 1.0}]",
+        "values": "\n[{ID: 1, name: 'a\\'\\u00e9', dob: '29/02/2023', x: [{}]}, "
+        "{id: '+7', dob: '01/02/2003'}, {id: 1.0}]",
     }
     land_packed(tmp_path, {f"people/{name}": body for name, body in bodies.items()})
     unreadable = ("cut", "unclosed", "trailing", "two", "bad_token", "scalar", "values")
@@ -83,8 +84,10 @@ def test_odd_book_files(spark, tmp_path):
     well_formed = {
         "books/root": "<book id='1'><title>\n a &amp; &#233; </title><price>-1.005</price></book>",
         "books/nested": '<a><books><book id="x>y"/><Book id="no"/><book\n></book ></books><booklet/></a>',
-        "books/case": '<a><book ID="1" x="2"><title>t</title><Title>no</Title><GENRE/><x><author>no</author></x></book></a>',
-        "books/opaque": "<a><!-- <book/> --><book><title><![CDATA[</book> <Title>]]></title><!-- </book> --></book></a>",
+        "books/case": '<a><book ID="1" x="2"><title>t</title><Title>no</Title><GENRE/>'
+        '<x><author>no</author></x></book></a>',
+        "books/opaque": "<a><!-- <book/> --><book><title><![CDATA[</book> <Title>]]></title>"
+        "<!-- </book> --></book></a>",
         "books/values": '<a><book><author> </author><price unit="x">1e2</price><title lang="en">t</title></book></a>',
         "books/long": f"<a><book><title>{'long ' * 50_000}</title>{'<x/>' * 20_000}</book></a>",
     }

@@ -8,12 +8,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from wharfline.functions.dates import date_key, is_weekend, parse_date, parse_instant
 from wharfline.functions.money import divide_money, format_money, money_from_double, money_from_float
 from wharfline.functions.numbers import parse_cardinal, parse_decimal, parse_integer
-from wharfline.functions.rules import bonus_rate, masked_name, register_python_rule, register_rules
+from wharfline.functions.rules import bonus_rate, masked_name, number_from_text, register_python_rule, register_rules
 from wharfline.functions.text import file_name_part, full_name, known_name
 
 SMALL = (
@@ -59,15 +60,18 @@ def test_decimals_round_halves_away_from_zero(check):
     check("string", parse_decimal("x", "decimal(10,2)"), cases)
 
 
-def test_numbers_in_words_read_back(check):
+def test_numbers_in_words_read_back(spark, check):
     chance = random.Random(1)
     numbers = [*range(125), *(chance.randrange(10**digits) for digits in range(3, 13) for _ in range(30))]
     spellings = {chance.choice((str.upper, str.title, str.lower))(in_words(number)): number for number in numbers}
     check("string", parse_cardinal("x"), spellings)
+    number_from_text.register(spark)
+    check("string", F.expr("number_from_text(x)"), spellings)
 
 
 def test_other_text_is_no_cardinal(check):
-    unreadable = dict.fromkeys(["", "and", "one two", "thousand", "ten apples", "one point five", "three billion", None])
+    phrases = ["", "and", "one two", "thousand", "ten apples", "one point five", "three billion"]
+    unreadable = dict.fromkeys([*phrases, None])
     check("string", parse_cardinal("x", "int"), {" 12 ": 12, " twelve  hundred ": 1200, **unreadable})
 
 

@@ -6,13 +6,14 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_rows import contact
-from tests.support import assert_rows, deliver, executed_plan, rows_of, run_sql
+from tests.awkward_rows import contact, purchase
+from tests.support import assert_rows, deliver, executed_plan, land_packed, rows_of, run_sql
 from wharfline.plans.crew.jobs import crew_initial_copy, crew_overwrite_sync, crew_purge_absent, crew_version_history
 from wharfline.plans.customers.exports import customer_format_migration, customer_pilot_extract
 from wharfline.plans.customers.quality import customer_surrogate_keys, customer_voter_view
-from wharfline.plans.feeds.csv_feeds import customer_csv_quarantine, landed_schema_inference
+from wharfline.plans.feeds.csv_feeds import customer_csv_quarantine, daily_schema_merge, landed_schema_inference
 from wharfline.plans.fleet.layers import fleet_gold_partition_by_hub, fleet_medallion_run
+from wharfline.plans.purchases.loads import BY_DAY, purchases_between, purchases_partition_by_day
 from wharfline.plans.purchases.reports import purchases_approx_distinct
 from wharfline.plans.registry import sql_definition
 from wharfline.plans.retail.datasets import retail_load
@@ -33,8 +34,10 @@ def march(day):
 def test_layers_run_alone_and_again(spark, sample_tables, workspace):
     assert fleet_medallion_run(spark, sample_tables, workspace, layers=["bronze"]).count() == 3
     fleet_medallion_run(spark, "no source needed", workspace, layers=["silver"], run_date=date(2030, 1, 1))
-    run_dates = workspace.table("silver/shipments").selectExpr("shipment_date + days_since_shipment").dropna().distinct()
-    assert_rows(run_dates, [(date(2030, 1, 1),)])
+    # A new session without a metastore knows the folders but not the tables.
+    spark.sql(f"DROP TABLE {workspace.table_name('silver/shipments')}")
+    run_dates = workspace.table("silver/shipments").selectExpr("shipment_date + days_since_shipment")
+    assert_rows(run_dates.dropna().distinct(), [(date(2030, 1, 1),)])
 
     counts = fleet_medallion_run(spark, sample_tables, workspace)
     assert_rows(counts, run_sql(sample_tables, sql_definition("fleet_medallion_run")))
@@ -53,11 +56,29 @@ def test_one_hub_is_read_from_its_own_folder(spark, sample_tables, workspace):
     assert "PartitionFilters: [isnotnull(origin_hub_city" in executed_plan(hub)
 
 
+def test_a_period_is_read_from_its_own_days_also_in_a_later_session(spark, workspace, tmp_path):
+    deliver(tmp_path, "purchases", [purchase(1, 1.0, f"03-0{day}-2025", txnid=day) for day in range(5)])
+    purchases_partition_by_day(spark, tmp_path, workspace)
+    spark.sql(f"DROP TABLE {workspace.table_name(BY_DAY)}")
+    period = purchases_between(workspace, date(2025, 3, 2), date(2025, 3, 3))
+    assert_rows(period.select("txnid"), [(2,), (3,)])
+    assert "PartitionFilters: [isnotnull(txn_date" in executed_plan(period)
+
+
+def test_daily_files_are_appended_once_and_widen_the_dataset(spark, workspace, tmp_path):
+    for files in ({"daily/1": "custid,name\n1,a"}, {"daily/2": "lname,custid,Floor\nb,2,3"}, {}):
+        land_packed(tmp_path, files)
+        merged = daily_schema_merge(spark, tmp_path, workspace)
+    assert_rows(merged, [("daily/1", "1", "a", None, None, None), ("daily/2", "2", None, None, None, "b")])
+    assert [len(version.schema) for version in VersionedTable.named(workspace, "feeds/daily").versions()] == [3, 5, 5]
+
+
 def test_cleansing_reports_each_step(spark, sample_tables, workspace):
     cleansed = staff_cleanse(spark, sample_tables, workspace)
     report = workspace.read_report("staff_cleansing")
     assert report["raw_rows"] > report["complete_rows"] > report["distinct_rows"] == cleansed.count()
-    assert_rows(workspace.table("staff/one_per_shipment").select("shipment_id"), cleansed.select("shipment_id").distinct())
+    one_per_shipment = workspace.table("staff/one_per_shipment")
+    assert_rows(one_per_shipment.select("shipment_id"), cleansed.select("shipment_id").distinct())
 
 
 def test_quarantine_counts_good_and_bad_records(spark, sample_tables, workspace):

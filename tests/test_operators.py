@@ -59,15 +59,16 @@ def test_spark_splits_a_hot_key_against_an_aggregated_lookup(spark, settings, ho
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         }
     )
-    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS x")
+    ids = spark.range(40_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS x")
     assert "skew=true" in executed_plan(attach(rows, rows.groupBy("key").count(), ["key"], how))
 
 
 @pytest.mark.parametrize("tile_size", [1, 3, 256])
 def test_co_occurrences_equal_all_pairs(frame, tile_size):
-    chance = random.Random(4)
+    chance, hubs, names = random.Random(4), ["p", "q", None], "abcdefghijk"
     rows = [
-        (chance.choice(["p", "q", None]), chance.choice([0, 0, None, chance.randrange(20)]), chance.choice("abcdefghijk"))
+        (chance.choice(hubs), chance.choice([0, 0, None, chance.randrange(20)]), chance.choice(names))
         for _ in range(300)
     ]
     seen = sorted({row for row in rows if None not in row})

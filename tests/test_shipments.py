@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -50,10 +51,12 @@ def test_files_clustered_by_id_do_not_overlap(spark, awkward_tables, workspace):
     assert VersionedTable.named(workspace, "shipments/by_id").latest().cluster_by == ["shipment_id"]
 
 
-def test_filters_on_city_or_date_skip_files_despite_a_flood_of_copies(spark, workspace, tmp_path):
+@pytest.mark.parametrize(("hot_city", "copies"), [("c50", 2000), ("c0", 20_000), ("c0", 0)])
+def test_filters_on_city_or_date_skip_files_despite_a_flood_of_copies(spark, workspace, tmp_path, hot_city, copies):
     days = [f"24-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 12)]
     varied = [shipment(number, day=days[number * 7 % len(days)], city=f"c{number % 151}") for number in range(4000)]
-    deliver(tmp_path, "shipments", [*varied, *[shipment(0, city="c50")] * 2000, shipment(None, day=None, city=None)])
+    flood = [shipment(0, city=hot_city)] * copies
+    deliver(tmp_path, "shipments", [*varied, *flood, shipment(None, day=None, city=None)])
     stored = shipments_cluster_city_date(spark, tmp_path, workspace)
     rows = rows_of(stored)
     assert_rows(stored.drop("file_no"), silver(tmp_path, stored.columns[:-1]))
@@ -73,10 +76,13 @@ def test_compaction_reports_fewer_files(spark, sample_tables, workspace):
 
 def test_a_table_is_described(spark, sample_tables, workspace):
     detail = table_detail_report(spark, sample_tables, workspace).first()
-    years = silver(sample_tables, ["shipment_year"])
-    assert (detail.partition_columns, detail.row_count) == ("shipment_year", len(years))
-    assert detail.file_count == len(set(years)) and detail.size_bytes > 0
-    assert "shipment_cost decimal(18,2)" in detail.columns and detail.location.endswith("shipments/by_year")
+    files = list(Path(detail.location.removeprefix("file:")).glob("shipment_year=*/part-*"))
+    raw = run_sql(sample_tables, "FROM shipments")
+    assert (detail.partition_columns, detail.clustering_columns) == ("shipment_year", "shipment_id")
+    assert (detail.row_count, detail.file_count) == (len(raw), len(files))
+    assert detail.size_bytes == sum(file.stat().st_size for file in files) > 0
+    assert "shipment_cost double" in detail.columns and detail.location.endswith("shipments/by_year")
+    assert_rows(workspace.table("shipments/by_year").drop("shipment_year"), raw)
 
 
 def test_each_order_keeps_one_of_its_own_rows(spark, awkward_tables, workspace):
@@ -114,7 +120,8 @@ def test_the_cost_model_halves_the_error_on_later_shipments(spark, sample_tables
 
 def test_predictions_are_finite_and_blind_to_the_scored_costs(spark, tmp_path):
     unseen = (3, *(None,) * 7, 1e300, 1.0, "25-01-01")
-    deliver(tmp_path, "shipments", [shipment(1, cost=1.0, day="25-01-01"), shipment(2, cost=9e9, day="26-01-01"), unseen])
+    alike = [shipment(1, cost=1.0, day="25-01-01"), shipment(2, cost=9e9, day="26-01-01")]
+    deliver(tmp_path, "shipments", [*alike, unseen])
     assert_rows(fleet_cost_estimate(spark, tmp_path).select("predicted_cost"), [(None,)] * 3)
     deliver(tmp_path, "shipments", [shipment(0, weight, weight**3) for weight in (1.0, 100.0)] * 20)
     predicted = dict(rows_of(fleet_cost_estimate(spark, tmp_path).select("shipment_id", "predicted_cost")))

@@ -53,7 +53,9 @@ def test_a_source_may_be_csv_json_or_a_database(spark, frame, workspace, tmp_pat
     documents = [dict(zip(cities.columns, row, strict=True)) for row in CITIES]
     (tmp_path / "city_master.json").write_text(json.dumps(documents, indent=2, default=float))
     workspace.publish(cities, "city_master")
-    for source in (Source(str(tmp_path), "csv"), Source(str(tmp_path), "json"), Source(workspace.namespace, "table")):
+    folder = str(tmp_path)
+    mixed = Source(folder, "orc", {"city_master": "json"})
+    for source in (Source(folder, "csv"), Source(folder, "json"), mixed, Source(workspace.namespace, "table")):
         assert_rows(read_source(spark, source, "city_master"), CITIES)
 
 

@@ -43,6 +43,12 @@ def test_two_runs_with_the_older_rows_last(spark, sample_tables, workspace, tmp_
     assert_rows(result, run_sql(sample_tables, sql_definition(name)))
 
 
+@pytest.mark.parametrize("source_format", ["parquet", "csv"])
+def test_a_mistyped_source_fails_instead_of_loading_nothing(spark, tmp_path, source_format):
+    with pytest.raises(FileNotFoundError, match="landing_files"):
+        stream_emp_ingest(spark, Source(str(tmp_path / "mistyped"), source_format))
+
+
 def test_copies_of_a_city_are_remembered_across_a_restart(spark, workspace, tmp_path):
     for cities in ([("oslo", None, 59, 10), ("pole", None, 90, 0)], [("OSLO", None, 59, 10), (None,) * 4]):
         deliver(tmp_path, "city_master", cities)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from wharfline.operators.changes import MergeRule
 from wharfline.operators.quality import ExpectationError
+from wharfline.versioned.batches import append_batches
 from wharfline.versioned.changes import MergeConflictError, delete, delete_absent, merge, restore, row_changes, update
 from wharfline.versioned.incremental import append_changes
 from wharfline.versioned.table import VersionedTable, VersionError
@@ -155,6 +156,37 @@ def test_compaction_keeps_rows_and_old_files(table):
     assert_rows(table.read(), table.read(1))
 
 
+def test_a_large_backlog_is_compacted_by_several_tasks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(1_200_000, numPartitions=12).selectExpr("xxhash64(id) AS a", "xxhash64(-id) AS b"))
+    assert len(compact(table).files) == 2
+    assert table.read().count() == 1_200_000
+
+
+def test_batches_are_committed_or_refused_one_by_one(spark, rows, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "my table"))
+    table.create(SCHEMA, {"positive": "amount > 0", "named": "name IS NOT NULL"})
+    offered = [(10, "a", 1), (1, "b", 2), (2, "c", 3), (2, None, None), (10, "d", 4)]
+    attempts = append_batches(table, rows(offered), F.col("id"))
+    outcomes = [(attempt.batch_no, attempt.violations, attempt.version.row_count) for attempt in attempts]
+    assert outcomes == [(1, {}, 1), (2, {"positive": 1, "named": 1}, 1), (10, {}, 3)]
+    assert_rows(table.read(1), [(1, "b", 2)])
+
+    assert delete(table, "name = 'a'").metrics == {"deleted": 1}
+    assert len(clean_up(table, timedelta(0)).removed_files) == 1
+    assert_rows(table.read(), [(1, "b", 2), (10, "d", 4)])
+    assert not append_batches(table, rows([(3, "e", 0)]), F.col("id"))[0].accepted
+
+
+def test_a_refreshed_clone_keeps_its_history_and_never_releases_borrowed_files(spark, table, rows, tmp_path):
+    copy = VersionedTable(spark, str(tmp_path / "copy"))
+    own = copy.overwrite(rows([(9, "z", 9)]))
+    assert clone(table, copy, shallow=True, refresh=True).number == 1
+    assert_rows(copy.read(), FIRST_FILE + SECOND_FILE)
+    delete(copy, "true")
+    assert clean_up(copy, timedelta(0)).unneeded_files == list(own.files)
+
+
 def test_clones_are_isolated(spark, table, tmp_path):
     full, shallow = (VersionedTable(spark, str(tmp_path / name)) for name in ("full", "shallow"))
     assert not clone(table, full).files.keys() & table.latest().files.keys()

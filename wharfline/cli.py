@@ -5,7 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from typing import Any
+from types import NoneType, UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,45 +14,53 @@ from wharfline.plans.registry import all_jobs
 from wharfline.session import build_session
 from wharfline.sources.files import FORMATS, LOSSLESS, write_files
 from wharfline.sources.tables import SOURCE_FORMATS, Source
+from wharfline.sql import run_sql
+from wharfline.versioned.commands import COMMANDS
+from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
 
-def _instant(text: str) -> datetime:
+def instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-_READERS: dict[type, Callable[[str], Any]] = {str: str, int: int, date: date.fromisoformat, datetime: _instant}
+def name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_READERS: dict[type, Callable[[str], Any]] = {str: str, int: int, date: date.fromisoformat, datetime: instant}
+_REPEATED_PAIR = {"type": name_and_value, "action": "append", "default": []}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("wharfline", description="Run one data job on Spark.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    parser = argparse.ArgumentParser("wharfline", description="Run a data job, SQL text or a table command on Spark.")
+    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+
+    sql = _add_command(commands, "sql", run_sql, _run_sql)
+    _add_source(sql)
+    sql.add_argument("statements", nargs="+", metavar="STATEMENT")
+    sql.add_argument("--versioned", metavar="NAME=PATH", help="a versioned table to query", **_REPEATED_PAIR)
+    sql.add_argument("--parameter", metavar="NAME=VALUE", help="the text for the marker :NAME", **_REPEATED_PAIR)
+
+    table = commands.add_parser("table", help="Inspect, change or look after a versioned table.")
+    actions = table.add_subparsers(title="actions", metavar="ACTION", required=True)
+    for action in COMMANDS:
+        _add_command(actions, action.__name__, action, _run_on_table).add_argument("path", help="the table's folder")
+
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="folder or database that holds the source tables")
-        command.add_argument("--source-format", default="parquet", choices=SOURCE_FORMATS)
-        command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-        command.add_argument("--output-format", default="parquet", choices=FORMATS)
-        parameters = inspect.signature(job).parameters
-        if "workspace" in parameters:
+        command = _add_command(commands, name, job, _run_job)
+        _add_source(command)
+        if "workspace" in inspect.signature(job).parameters:
             command.add_argument("--root", help="folder for what the job stores (default: a new scratch folder)")
             command.add_argument("--namespace", default="wharfline", help="database for the tables under --root")
-        for parameter in parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter.name, parameter.default)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the job that parsed arguments describe, and write or show its result."""
-    parameters = inspect.signature(arguments.job).parameters
-    options = {name: value for name, value in vars(arguments).items() if name in parameters and name != "source"}
-    if getattr(arguments, "root", None):
-        options["workspace"] = Workspace(spark, arguments.root, arguments.namespace)
-    result = arguments.job(spark, Source(arguments.source, arguments.source_format), **options)
+    """Run the command that parsed arguments describe, and write or show its result."""
+    result = arguments.runner(spark, arguments)
     if arguments.output:
         file_format = arguments.output_format
         write_files(result, arguments.output, file_format, "error", **LOSSLESS.get(file_format, {}))
@@ -64,17 +73,68 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wharfline").setLevel(logging.INFO)
-    with build_session(arguments.job.__name__) as spark:
+    with build_session(arguments.function.__name__) as spark:
         run(spark, arguments)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
-    """Offer a parameter by the type of its default. Structured ones can be set only from Python."""
-    flag = f"--{name.replace('_', '-')}"
-    values = default if isinstance(default, tuple) else (default,)
-    shown = f"default: {' '.join(map(str, values))}".replace("%", "%%")
-    if isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=shown)
-    elif reader := _READERS.get(type(values[0])):
-        count = "+" if isinstance(default, tuple) else None
-        command.add_argument(flag, type=reader, nargs=count, default=default, help=shown)
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    options = _chosen_options(arguments)
+    if getattr(arguments, "root", None):
+        options["workspace"] = Workspace(spark, arguments.root, arguments.namespace)
+    return arguments.function(spark, _chosen_source(arguments), **options)
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    named = {"versioned": dict(arguments.versioned), "parameters": dict(arguments.parameter)}
+    return run_sql(spark, _chosen_source(arguments), *arguments.statements, **named)
+
+
+def _run_on_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return arguments.function(VersionedTable(spark, arguments.path), **_chosen_options(arguments))
+
+
+def _chosen_source(arguments: argparse.Namespace) -> Source:
+    return Source(arguments.source, arguments.source_format, dict(arguments.table_format))
+
+
+def _chosen_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    names = (parameter.name for parameter in _keyword_parameters(arguments.function))
+    return {name: getattr(arguments, name) for name in names if name in arguments}
+
+
+def _keyword_parameters(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def _add_command(
+    commands: Any, name: str, function: Callable[..., DataFrame], runner: Callable[..., DataFrame]
+) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.set_defaults(function=function, runner=runner)
+    command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    command.add_argument("--output-format", default="parquet", choices=FORMATS)
+    for parameter in _keyword_parameters(function):
+        _add_option(command, parameter)
+    return command
+
+
+def _add_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder or database that holds the source tables")
+    command.add_argument("--source-format", default="parquet", choices=SOURCE_FORMATS)
+    command.add_argument("--table-format", metavar="TABLE=FORMAT", help="a table in another format", **_REPEATED_PAIR)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a parameter by its declared type. Structured ones can be set only from Python."""
+    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+    if isinstance(kind, UnionType):
+        kind = [choice for choice in get_args(kind) if choice is not NoneType][-1]
+    count, kind = ("+", get_args(kind)[0]) if get_origin(kind) is Sequence else (None, kind)
+    is_required = parameter.default is parameter.empty
+    presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **presence)
+    elif kind in _READERS:
+        command.add_argument(flag, type=_READERS[kind], nargs=count, **presence)

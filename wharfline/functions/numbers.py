@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharfline.functions.text import as_column
+from wharfline.functions.text import as_column, quoted
 
 DIGITS = r"\A[0-9]+\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -35,10 +35,31 @@ def parse_decimal(text: Column | str, data_type: str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(data_type))
 
 
-def parse_cardinal(text: Column | str, data_type: str = "bigint") -> Column:
-    """An integer written in digits or in words ('42', 'Forty-Two'), ignoring outer spaces; else null."""
-    text = F.trim(text)
-    return F.when(text.rlike(INTEGER), text.try_cast(data_type)).otherwise(_from_words(text).try_cast(data_type))
+def parse_cardinal(name: str, data_type: str = "bigint") -> Column:
+    """The integer that a column holds in digits or in words ('42', 'Forty-Two'), ignoring outer spaces; else null."""
+    return F.expr(cardinal_sql(quoted(name))).try_cast(data_type)
+
+
+def cardinal_sql(text: str) -> str:
+    """`parse_cardinal` as SQL over the expression `text`.
+
+    The words are folded into two sums: that of the groups which a scale word has closed, and the group still open.
+    """
+    phrase = f"regexp_replace(lower(trim({text})), '[ -]+(?:and[ -]+)?', ' ')"
+    unit, ten, scale = (f"find_in_set(word, '{','.join(words)}')" for words in (_ONES + _TEENS, _TENS, _SCALES))
+    return f"""
+        CASE WHEN trim({text}) RLIKE r'{INTEGER}' THEN try_cast({text} AS BIGINT)
+             WHEN concat({phrase}, ' ') RLIKE r'{_cardinal_pattern()}' THEN aggregate(
+                 split({phrase}, ' '),
+                 struct(0L AS closed, 0L AS open),
+                 (sums, word) -> struct(
+                     sums.closed + if({scale} > 0, sums.open * bigint(pow(1000, {scale})), 0) AS closed,
+                     CASE WHEN {scale} > 0 THEN 0
+                          WHEN word = 'hundred' THEN sums.open * 100
+                          WHEN {ten} > 0 THEN sums.open + ({ten} + 1) * 10
+                          ELSE sums.open + {unit} END AS open),
+                 sums -> sums.closed + sums.open)
+        END"""
 
 
 def _cardinal_pattern() -> str:
@@ -48,25 +69,3 @@ def _cardinal_pattern() -> str:
     group = f"{below_hundred}(?:hundred {below_hundred}?)?"
     scaled_groups = "".join(f"(?:{group}{scale} )?" for scale in reversed(_SCALES))
     return rf"\A(?:zero |{scaled_groups}(?:{group})?)\z"
-
-
-def _from_words(text: Column) -> Column:
-    phrase = F.regexp_replace(F.lower(text), "[ -]+(?:and[ -]+)?", " ")
-    nothing = F.lit(0).cast("bigint")
-    value = F.aggregate(F.split(phrase, " "), _tally(nothing, nothing), _add_word, lambda end: end.closed + end.open)
-    return F.when(F.concat(phrase, F.lit(" ")).rlike(_cardinal_pattern()), value)
-
-
-def _tally(closed: Column, open_group: Column) -> Column:
-    """The sum of the groups that a scale word has closed, and the value of the group still being read."""
-    return F.struct(closed.alias("closed"), open_group.alias("open"))
-
-
-def _add_word(tally: Column, word: Column) -> Column:
-    unit, ten, scale = (F.find_in_set(word, F.lit(",".join(words))) for words in (_ONES + _TEENS, _TENS, _SCALES))
-    return (
-        F.when(scale > 0, _tally(tally.closed + tally.open * F.pow(1000, scale).cast("bigint"), tally.open * 0))
-        .when(word == "hundred", _tally(tally.closed, tally.open * 100))
-        .when(ten > 0, _tally(tally.closed, tally.open + (ten + 1) * 10))
-        .otherwise(_tally(tally.closed, tally.open + unit))
-    )

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions.numbers import cardinal_sql
 from wharfline.functions.text import quoted
 
 
@@ -79,7 +80,9 @@ revenue_tier = Rule(
     "CASE WHEN {revenue} >= 5000 THEN 'High Value' WHEN {revenue} >= 1000 THEN 'Mid Value' ELSE 'Low Value' END",
 )
 
-RULES = (masked_name, bonus_rate, age_category, shopper_age_group, revenue_tier)
+number_from_text = Rule("number_from_text", {"text": "string"}, "bigint", cardinal_sql("{text}"))
+
+RULES = (masked_name, bonus_rate, age_category, shopper_age_group, revenue_tier, number_from_text)
 
 
 def register_rules(spark: SparkSession, *rules: Rule) -> None:

@@ -60,7 +60,8 @@ def top_ranked(
         rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(direction(column)))
         return rows.withColumn(name, rank).filter(F.col(name) <= ranks)
 
-    candidates = stage(leading(df.withColumn("_origin", F.spark_partition_id()), *keys, "_origin").drop("_origin", name))
+    by_task = df.withColumn("_origin", F.spark_partition_id())
+    candidates = stage(leading(by_task, *keys, "_origin").drop("_origin", name))
     leaders = leading(candidates.select(*keys, column).distinct(), *keys)
     return attach(candidates, leaders, [*keys, column], match_nulls=True)
 

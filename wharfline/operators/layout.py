@@ -11,18 +11,22 @@ from wharfline.functions.text import quoted
 _SAMPLED_PER_BAND = 200
 
 
-def clustered(df: DataFrame, columns: Sequence[str], files: int, tiebreak: Column | None = None) -> DataFrame:
+def clustered(
+    df: DataFrame, columns: Sequence[str], files: int, tiebreak: Column | None = None, *, within: Sequence[str] = ()
+) -> DataFrame:
     """Partition the rows into `files` parts of similar size, each narrow in every one of `columns`, in one shuffle.
 
     This follows sort-tile packing (Leutenegger, Lopez and Edgington, 1997): every column but the last is cut into
     bands of equal size, and each band is then cut on the last. It goes by rank, so it suits any type and
     distribution. `tiebreak` lets a hot value spread over several files, and must not change on a retry.
+    `within` names a table's partition columns, whose folders are then each clustered on their own.
     """
     *leading, last = columns
     bands = round(files ** (1 / len(columns)))
     cell = {f"_{name}_band": _band(F.col(name), _cut_points(df.select(name).dropna(), bands)) for name in leading}
     keyed = df.withColumns({**cell, "_tie": F.spark_partition_id() if tiebreak is None else tiebreak})
-    return keyed.repartitionByRange(files, *cell, last, "_tie").drop(*cell, "_tie").sortWithinPartitions(*columns)
+    parts = keyed.repartitionByRange(files, *within, *cell, last, "_tie").drop(*cell, "_tie")
+    return parts.sortWithinPartitions(*within, *columns)
 
 
 def file_number() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wharfline.functions.text import file_name_part, full_name
+from wharfline.operators.joins import without_partner
 from wharfline.operators.sets import union_by_name, union_labelled
 from wharfline.plans.defaults import RUN_DATE, RUN_USER
 from wharfline.plans.registry import job
@@ -30,6 +31,7 @@ from wharfline.sources.files import LOSSLESS, read_files, write_files
 from wharfline.sources.landing import open_feed
 from wharfline.sources.schemas import SchemaStore, collect_columns, column_for, find_headers, infer_columns, widened
 from wharfline.sources.tables import SCHEMAS, SourceLike
+from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -123,11 +125,16 @@ def branch_sales_recursive_scan(
 
 @job
 def daily_schema_merge(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
-    """Store the daily files, whose columns were added and reordered over time, as one dataset with all columns."""
-    workspace = workspace or Workspace.scratch(spark)
+    """Append the daily files that are new to one dataset, which gains columns as their headers do.
+
+    Each file is read by its own header, so reordered columns land right. Earlier rows read as null in new columns.
+    """
+    table = VersionedTable.named(workspace or Workspace.scratch(spark), "feeds/daily")
     lines = open_feed(spark, source, "daily").headed_lines()
-    stored = workspace.store(parse_by_header(lines, widened(DAILY_FIELDS, find_headers(lines))), "feeds/daily")
-    return stored.select("file_path", *as_schema(DAILY_FIELDS).names)
+    if table.exists():
+        lines = without_partner(lines, table.read(), ["file_path"])
+    table.append(parse_by_header(lines, widened(StructType(), find_headers(lines))), add_columns=True)
+    return table.read().to(as_schema(f"file_path string, {DAILY_FIELDS}"))
 
 
 @job

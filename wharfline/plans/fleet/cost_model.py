@@ -41,7 +41,10 @@ class CostModel:
 
 
 def fit_cost_model(shipments: DataFrame, workspace: Workspace) -> CostModel:
-    """Fit the model to silver shipments of positive cost. Its sums are stored as `models/cost`."""
+    """Fit the model to silver shipments of positive cost.
+
+    Its figures are stored under `models`, which also tells Spark whether they are small enough to broadcast.
+    """
     logs = _features(shipments).withColumn("y", F.ln("shipment_cost"))
     terms = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y", "cost": "double(shipment_cost)"}
     sums = subtotals(logs, ["vehicle", "cargo"], {name: F.sum(F.expr(term)) for name, term in terms.items()})
@@ -53,7 +56,7 @@ def fit_cost_model(shipments: DataFrame, workspace: Workspace) -> CostModel:
     vehicles = sums.filter("level = 1").select("vehicle", *_line(*map(F.lit, prior)))
     shift = _shrunk_residual(F.col("intercept"), F.col("slope")).alias("shift")
     cargoes = attach(sums.filter("level = 0"), vehicles, ["vehicle"], match_nulls=True)
-    return CostModel(overall, vehicles, cargoes.select("vehicle", "cargo", shift))
+    return CostModel(overall, vehicles, workspace.store(cargoes.select("vehicle", "cargo", shift), "models/cargo"))
 
 
 @job

@@ -17,7 +17,8 @@ HUB = "origin_hub_city"
 PERSON = ("staff_full_name", HUB)
 
 _CORE_FACTS = ("shipment_cost", "shipment_year", "shipment_month", "route_segment", "cost_per_kg", "tax_amount")
-_WIDE_FACTS = ("is_expedited", "is_weekend", "is_high_value", "order_prefix", "order_sequence", "ship_day", "route_lane")
+_WIDE_FLAGS = ("is_expedited", "is_weekend", "is_high_value")
+_WIDE_FACTS = ("latitude", "longitude", *_WIDE_FLAGS, "order_prefix", "order_sequence", "ship_day", "route_lane")
 
 
 def drivers(staff: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def core(staff: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def wide(staff: DataFrame, cities: DataFrame, shipments: DataFrame) -> DataFrame:
     """The core rows of listed hubs, with coordinates and every reporting attribute, so that reports need no join."""
-    return _assignments(located_staff(staff, cities), shipments, *_CORE_FACTS, "latitude", "longitude", *_WIDE_FACTS)
+    return _assignments(located_staff(staff, cities), shipments, *_CORE_FACTS, *_WIDE_FACTS)
 
 
 def top_three(core_rows: DataFrame) -> DataFrame:

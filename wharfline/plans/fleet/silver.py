@@ -69,13 +69,15 @@ def with_real_weight(shipments: DataFrame) -> DataFrame:
     return shipments.filter((weight > 0) & (weight < float("inf")))
 
 
+def shipment_day() -> Column:
+    """A raw shipment's date; null if it is unreadable."""
+    return parse_date("shipment_date", *DATE_PATTERNS)
+
+
 def describe_shipments(shipments: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
     """Type cost and date, then add routes, calendar fields, flags, unit cost and tax. No row is dropped."""
     typed = shipments.withColumns(
-        {
-            "shipment_cost": money_from_double("shipment_cost"),
-            "shipment_date": parse_date("shipment_date", *DATE_PATTERNS),
-        }
+        {"shipment_cost": money_from_double("shipment_cost"), "shipment_date": shipment_day()}
     )
     cost, day, route = F.col("shipment_cost"), F.col("shipment_date"), ("source_city", "destination_city")
     return typed.withColumns(

@@ -11,7 +11,7 @@ from wharfline.sources.documents import parse_json
 from wharfline.sources.landing import open_feed
 from wharfline.sources.tables import SourceLike
 from wharfline.streaming.ingest import archive_files, file_ledger, ingest_csv, ingest_growing_csv
-from wharfline.streaming.sinks import append_to_folder, append_to_table, wait_for
+from wharfline.streaming.sinks import append_to_folder, append_to_table, stream_folder, wait_for
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
@@ -23,7 +23,7 @@ LATER_EMPLOYEE_FIELDS = "city_name string, dept string, year string, month strin
 
 
 def flatten_registrations(responses: DataFrame) -> DataFrame:
-    """One row per API response. Its `data` is first taken as text, since it may be an object or a string holding one."""
+    """One row per API response. `data` is first taken as text, since it may be an object or a string holding one."""
     data = parse_json(parse_json("body", "struct<data string>")["data"], REGISTRATION)
     return responses.select("file_path", data.alias("data")).select(
         "file_path",
@@ -41,14 +41,16 @@ def archive_landed_files(spark: SparkSession, source: SourceLike, workspace: Wor
 
 @job
 def stream_api_registrations(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
-    """Flatten landed API responses into a bronze folder and a table. An unreadable one leaves a row of nulls."""
+    """Flatten landed API responses into a bronze folder and a table. An unreadable one leaves a row of nulls.
+
+    The table follows the folder with progress of its own, so each response is parsed once.
+    """
     workspace = workspace or Workspace.scratch(spark)
     registrations = flatten_registrations(open_feed(spark, source, "api").stream())
     stamped = registrations.withColumn("ingested_at", F.current_timestamp())
-    wait_for(
-        append_to_folder(stamped, workspace, "bronze/registration_files"),
-        append_to_table(stamped, workspace, "bronze/registrations"),
-    )
+    wait_for(append_to_folder(stamped, workspace, "bronze/registration_files"))
+    stored = stream_folder(workspace, "bronze/registration_files", stamped.schema)
+    wait_for(append_to_table(stored, workspace, "bronze/registrations"))
     return workspace.table("bronze/registrations").drop("ingested_at")
 
 

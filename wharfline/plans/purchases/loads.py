@@ -1,20 +1,20 @@
 """Loading purchases into tables."""
 
-import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.operators.quality import ExpectationError, holds
 from wharfline.plans.purchases.reports import read_purchases
 from wharfline.plans.registry import job
 from wharfline.session import small_frame
 from wharfline.sources.catalog import define_table, insert_into
 from wharfline.sources.tables import SourceLike
+from wharfline.versioned.batches import append_batches
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
-log = logging.getLogger(__name__)
+BY_DAY = "purchases/by_day"
 
 AMOUNT_RULE = "positive_amount"
 # Spark sorts NaN above every number, so it has to be ruled out by name.
@@ -25,24 +25,17 @@ POSITIVE_AMOUNT = "amt > 0 AND NOT isnan(amt)"
 def purchases_checked_insert(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Load a table that demands positive amounts quarter by quarter, refusing any quarter with a bad row.
 
-    Undated purchases form batch 0. All batches are screened in one pass, so that none is written only to be
-    thrown away; the table itself still checks every row that it takes.
+    Undated purchases form batch 0. A refusal is logged with the rule that was broken.
     """
     table = VersionedTable.named(workspace or Workspace.scratch(spark), "purchases/checked")
     purchases = read_purchases(spark, source)
-    version = table.create(purchases.schema, {AMOUNT_RULE: POSITIVE_AMOUNT})
-    batch = F.coalesce(F.quarter("txn_date"), F.lit(0))
-    screened = purchases.groupBy(batch).agg(F.count("*"), F.count_if(~holds(POSITIVE_AMOUNT)))
-
-    attempts = []
-    for number, offered, violating in sorted(screened.collect()):
-        if violating:
-            log.warning("batch %d refused: %s", number, ExpectationError({AMOUNT_RULE: violating}))
-        else:
-            version = table.append(purchases.filter(batch == number))
-        attempts.append((number, offered, violating, not violating, version.row_count))
+    table.create(purchases.schema, {AMOUNT_RULE: POSITIVE_AMOUNT})
+    outcomes = [
+        (batch.batch_no, batch.offered_rows, sum(batch.violations.values()), batch.accepted, batch.version.row_count)
+        for batch in append_batches(table, purchases, F.zeroifnull(F.quarter("txn_date")))
+    ]
     return small_frame(
-        spark, attempts, "batch_no int, offered_rows bigint, violating_rows bigint, accepted boolean, table_rows bigint"
+        spark, outcomes, "batch_no int, offered_rows bigint, violating_rows bigint, accepted boolean, table_rows bigint"
     )
 
 
@@ -52,8 +45,12 @@ def purchases_partition_by_day(
 ) -> DataFrame:
     """Load purchases into a table with a folder per day, so that date filters read little, and list its days."""
     workspace = workspace or Workspace.scratch(spark)
-    purchases, dataset = read_purchases(spark, source), "purchases/by_day"
-    name = workspace.table_name(dataset)
-    define_table(spark, name, purchases.schema, path=workspace.path(dataset), partition_by=["txn_date"])
+    purchases, name = read_purchases(spark, source), workspace.table_name(BY_DAY)
+    define_table(spark, name, purchases.schema, path=workspace.path(BY_DAY), partition_by=["txn_date"])
     insert_into(purchases, name)
-    return workspace.table(dataset).groupBy("txn_date").agg(F.count("*").alias("row_count"))
+    return workspace.table(BY_DAY).groupBy("txn_date").agg(F.count("*").alias("row_count"))
+
+
+def purchases_between(workspace: Workspace, first_day: date, last_day: date) -> DataFrame:
+    """The purchases of a period, read from only those days' folders of `purchases_partition_by_day`."""
+    return workspace.table(BY_DAY).filter(F.col("txn_date").between(first_day, last_day))

@@ -106,9 +106,8 @@ def retail_lapsed_customers(spark: SparkSession, source: SourceLike, *, after_da
 def retail_gender_by_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count transactions per category and gender, numbered in report order with the larger group first."""
     counts = sales_by(spark, source, invoice=["category"], customer=["gender"], transaction_count=F.count("*"))
-    return number_rows(counts, {"category": F.asc, "transaction_count": F.desc, "gender": F.asc}, "position").withColumn(
-        "position", F.col("position").cast("int")
-    )
+    numbered = number_rows(counts, {"category": F.asc, "transaction_count": F.desc, "gender": F.asc}, "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 @job

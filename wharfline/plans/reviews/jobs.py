@@ -110,8 +110,8 @@ def reviews_clone_isolation(spark: SparkSession, source: SourceLike, workspace:
     workspace = workspace or Workspace.scratch(spark)
     tables = {name: _table(spark, workspace, name) for name in ("parent", "full", "shallow")}
     tables["parent"].overwrite(_current_reviews(spark, source))
-    clone(tables["parent"], tables["full"])
-    clone(tables["parent"], tables["shallow"], shallow=True)
+    clone(tables["parent"], tables["full"], refresh=True)
+    clone(tables["parent"], tables["shallow"], shallow=True, refresh=True)
     delete(tables["parent"], AFTER_CUT_OFF)
     update(tables["shallow"], UNHELPFUL, PENALTY)
     rows = {name: table.read().select("uniqueid", "rating", "review_date") for name, table in tables.items()}

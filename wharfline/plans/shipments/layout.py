@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfline.operators.layout import file_number, file_ranges
-from wharfline.plans.fleet.silver import read_shipments
+from wharfline.operators.layout import clustered, file_number, file_ranges
+from wharfline.plans.fleet.silver import describe_shipments, read_shipments, shipment_day, with_real_weight
 from wharfline.plans.registry import job
 from wharfline.session import shuffle_width
 from wharfline.sources.catalog import describe_table
 from wharfline.sources.tables import SourceLike, read_source
+from wharfline.versioned.batches import append_batches
 from wharfline.versioned.table import Version, VersionedTable
-from wharfline.versioned.upkeep import TARGET_FILE_BYTES, cluster, compact, overwrite_clustered
+from wharfline.versioned.upkeep import TARGET_FILE_BYTES, cluster, compact
 from wharfline.workspace import Workspace
 
 
@@ -22,20 +23,18 @@ def shipments_compact(
     source: SourceLike,
     workspace: Workspace | None = None,
     *,
-    instalments: int = 3,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Load all shipments in several appends, then merge the small files that these leave into few large ones.
+    """Load all shipments by one append per calendar quarter, then merge the small files into few large ones.
 
     The report `compaction` gives files and bytes before and after.
     """
     workspace = workspace or Workspace.scratch(spark)
     shipments = read_source(spark, source, "shipments")
     table = VersionedTable.named(workspace, "shipments/compacted")
-    loaded = table.create(shipments.schema)
-    instalment = F.pmod(F.xxhash64("shipment_id"), F.lit(instalments))
-    for number in range(instalments):
-        loaded = table.append(shipments.filter(instalment == number))
+    table.create(shipments.schema)
+    append_batches(table, shipments, F.zeroifnull(F.quarter(shipment_day())))
+    loaded = table.latest()
     compacted = compact(table, target_bytes)
     workspace.report("compaction", {"before": _footprint(loaded), "after": _footprint(compacted)})
     return table.read()
@@ -69,16 +68,19 @@ def shipments_cluster_by_id(
 ) -> DataFrame:
     """Store silver shipments in files of disjoint id ranges: as quick to look up as partitions, with no folders."""
     table = VersionedTable.named(workspace or Workspace.scratch(spark), "shipments/by_id")
-    overwrite_clustered(table, read_shipments(spark, source), ["shipment_id"], max(min_files, shuffle_width(spark)))
+    raw, key = with_real_weight(read_source(spark, source, "shipments")), ["shipment_id"]
+    # The silver columns are added after the shuffle, which halves what it moves.
+    table.overwrite(describe_shipments(clustered(raw, key, max(min_files, shuffle_width(spark)))), cluster_by=key)
     stored = table.read()
     return stored.select("shipment_id", "order_id", "shipment_date", "shipment_cost", file_number().alias("file_no"))
 
 
 @job
 def table_detail_report(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
-    """Publish silver shipments by year and describe the table: columns, location, layout, rows, files and bytes."""
+    """Archive the shipment records by year, clustered by id, and describe the table's columns, layout and size."""
     workspace = workspace or Workspace.scratch(spark)
-    workspace.publish(read_shipments(spark, source), "shipments/by_year", partition_by=["shipment_year"])
+    records = read_source(spark, source, "shipments").withColumn("shipment_year", F.year(shipment_day()))
+    workspace.publish(records, "shipments/by_year", partition_by=["shipment_year"], cluster_by=["shipment_id"])
     return describe_table(spark, workspace.table_name("shipments/by_year"))
 
 

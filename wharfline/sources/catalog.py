@@ -10,23 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharfline.functions.text import quoted
-from wharfline.session import small_frame
+from wharfline.operators.layout import clustered
+from wharfline.session import shuffle_width, small_frame
 from wharfline.sources.files import grouped_for_write, read_files
 
+_CLUSTERING_PROPERTY = "clustered_on"
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists. Its managed tables are kept under `location`."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{escaped}'", {"name": name})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_literal(location)}", {"name": name})
 
 
 def write_table(
-    df: DataFrame, name: str, mode: str = "overwrite", *, path: str | None = None, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    name: str,
+    mode: str = "overwrite",
+    *,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> None:
-    """Save a frame as a Parquet table: over the folder `path` if one is given, otherwise managed by the catalog."""
-    options = {"path": path} if path else {}
-    writer = grouped_for_write(df, partition_by).write.option("partitionOverwriteMode", "static")
+    """Save a frame as a Parquet table: over the folder `path` if one is given, otherwise managed by the catalog.
+
+    `partition_by` gives each value a folder. `cluster_by` gives each file a narrow range instead, which suits
+    columns with many values, and is recorded with the table.
+    """
+    spark, options = df.sparkSession, {"path": path} if path else {}
+    if cluster_by:
+        arranged = clustered(df, cluster_by, shuffle_width(spark), within=partition_by)
+    else:
+        arranged = grouped_for_write(df, partition_by)
+    writer = arranged.write.option("partitionOverwriteMode", "static")
     writer.saveAsTable(name, "parquet", mode, list(partition_by) or None, **options)
+    if cluster_by:
+        recorded = f"{_CLUSTERING_PROPERTY} = {_literal(', '.join(cluster_by))}"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({recorded})", {"name": name})
+
+
+def register_folder(spark: SparkSession, name: str, path: str) -> None:
+    """Create a table over an existing Parquet folder, partitioned or not, without copying it."""
+    spark.catalog.createTable(name, path, "parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def define_table(
@@ -80,7 +106,7 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
         "location": detail["location"],
         "columns": ", ".join(f"{column} {data_type}" for column, data_type in table.dtypes),
         "partition_columns": ", ".join(detail.get("partition_columns", ())),
-        "clustering_columns": ", ".join(detail.get("clustering_columns", ())),
+        "clustering_columns": detail.get("table_properties", {}).get(_CLUSTERING_PROPERTY, ""),
     }
     return file_statistics(table).select(*(F.lit(value).alias(label) for label, value in properties.items()), "*")
 
@@ -93,3 +119,7 @@ def pruning_evidence(table: DataFrame, query: DataFrame) -> dict[str, Any]:
         "files_read": file_statistics(query).first().file_count,
         "files_in_table": len(table.inputFiles()),
     }
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

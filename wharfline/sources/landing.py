@@ -33,7 +33,7 @@ def open_feed(
     landing zone as the folder `landing_files`; any other source keeps it as the table of that name.
     """
     source = Source.of(source)
-    kind = _FolderFeed if source.format in ("csv", "json") else _PackedFeed
+    kind = _FolderFeed if source.format_of(LANDING) in ("csv", "json") else _PackedFeed
     return kind(spark, source, (paths,) if isinstance(paths, str) else tuple(paths), name_pattern)
 
 
@@ -106,6 +106,8 @@ class _FolderFeed(Feed):
         return self._decoded(self.spark.read.load(self._locations(), "binaryFile", **self._search()))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        if not Folder(self.spark, self.source.location).has(LANDING):
+            raise FileNotFoundError(f"{self.source.location} has no folder {LANDING}")
         reader = file_stream_reader(self.spark, files_per_batch)
         pattern = f"{self._root()}/{{{','.join(self.paths)}}}"
         return self._decoded(reader.load(pattern, "binaryFile", _BINARY_FILE, **self._search()))

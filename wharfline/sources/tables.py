@@ -1,11 +1,13 @@
 """The source tables that the jobs read, with their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wharfline.sources.files import check_format, read_files
+from wharfline.storage import Folder
 
 SCHEMAS = {
     "shipments": (
@@ -59,41 +61,57 @@ class Source:
     """Where the source tables are.
 
     With a file format, table `t` is the file or folder `<location>/t.<format>`; CSV has a header and JSON is one
-    document per file. With format `table`, `location` is a database. Jobs take a plain path to mean Parquet.
+    document per file. `table_formats` names the tables that come in another format than the rest. With format
+    `table`, `location` is a database. Jobs take a plain path to mean Parquet.
     """
 
     location: str
     format: str = "parquet"
+    table_formats: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        check_format(self.format, SOURCE_FORMATS)
+        for source_format in (self.format, *self.table_formats.values()):
+            check_format(source_format, SOURCE_FORMATS)
 
     @classmethod
     def of(cls, source: "Source | str") -> "Source":
         return source if isinstance(source, cls) else cls(str(source))
 
+    def format_of(self, table: str) -> str:
+        return self.table_formats.get(table, self.format)
+
 
 SourceLike = Source | str
 
 
+def has_table(spark: SparkSession, source: SourceLike, table: str) -> bool:
+    source = Source.of(source)
+    if (source_format := source.format_of(table)) == "table":
+        return spark.catalog.tableExists(f"{source.location}.{table}")
+    return Folder(spark, source.location).has(f"{table}.{source_format}")
+
+
 def read_source(spark: SparkSession, source: SourceLike, table: str) -> DataFrame:
     """Read a source table with its declared schema, so that no pass is spent on inferring one."""
     source = Source.of(source)
-    if source.format == "table":
+    if (source_format := source.format_of(table)) == "table":
         return spark.table(f"{source.location}.{table}")
-    path = f"{source.location}/{table}.{source.format}"
-    return read_files(spark, path, source.format, SCHEMAS[table], **_READ_OPTIONS[source.format])
+    path = f"{source.location}/{table}.{source_format}"
+    return read_files(spark, path, source_format, SCHEMAS[table], **_READ_OPTIONS[source_format])
 
 
 def stream_source(spark: SparkSession, source: SourceLike, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a source table as a stream in which each of its files arrives once."""
     source = Source.of(source)
+    # To Spark a missing table is one whose files have yet to come, so a mistyped location would load nothing.
+    if not has_table(spark, source, table):
+        raise FileNotFoundError(f"{source.location} has no table {table}")
     reader = file_stream_reader(spark, files_per_batch)
-    if source.format == "table":
+    if (source_format := source.format_of(table)) == "table":
         return reader.table(f"{source.location}.{table}")
     # The braces make the path a pattern, which Spark streams whether it matches a folder or a single file.
-    pattern = f"{source.location}/{{{table}.{source.format}}}"
-    return reader.load(pattern, source.format, SCHEMAS[table], **_READ_OPTIONS[source.format])
+    pattern = f"{source.location}/{{{table}.{source_format}}}"
+    return reader.load(pattern, source_format, SCHEMAS[table], **_READ_OPTIONS[source_format])
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -103,6 +121,6 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
 
 
 def register_sources(spark: SparkSession, source: SourceLike, *tables: str) -> None:
-    """Make the given source tables, or all of them, available to SQL text under their names."""
-    for table in tables or SCHEMAS:
+    """Make the given tables of a source, or all that it has, available to SQL text under their names."""
+    for table in tables or [table for table in SCHEMAS if has_table(spark, source, table)]:
         read_source(spark, source, table).createOrReplaceTempView(table)

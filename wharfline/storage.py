@@ -84,11 +84,16 @@ class FreshFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
+    def data_files(self) -> dict[str, int]:
+        """Path and size in bytes of each data file that Spark wrote to the folder or to one directly inside it."""
+        entries = self._fs.globStatus(self._child("{part-*,*=*/part-*}")) or ()
+        return dict(sorted((entry.getPath().toString(), entry.getLen()) for entry in entries))
+
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._location, True)
 
     def discard_files(self, unwanted: set[str]) -> set[str]:
         """Remove those of the folder's own files whose path is in `unwanted`, and return their paths."""
-        names = [name for name in self.sizes() if f"{self.path}/{name}" in unwanted]
-        return {f"{self.path}/{name}" for name in names if self._fs.delete(self._child(name), False)}
+        doomed = [path for path in self.data_files() if path in unwanted]
+        return {path for path in doomed if self._fs.delete(self._hadoop_path(path), False)}

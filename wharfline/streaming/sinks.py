@@ -38,6 +38,11 @@ def append_to_table(
     return _writer(stream, workspace, dataset, interval).toTable(name, "parquet", path=workspace.path(dataset))
 
 
+def stream_folder(workspace: Workspace, dataset: str, schema: StructType) -> DataFrame:
+    """Read a folder that `append_to_folder` fills as a stream. Only committed batches are seen."""
+    return file_stream_reader(workspace.spark).schema(schema).parquet(workspace.path(dataset))
+
+
 def stream_table(workspace: Workspace, dataset: str) -> DataFrame:
     """Read a table that `append_to_table` fills as a stream, to feed the next layer."""
     return file_stream_reader(workspace.spark).table(workspace.table_name(dataset))

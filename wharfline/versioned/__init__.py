@@ -1,5 +1,6 @@
 """Parquet tables that can be changed and read as they were.
 
-`table` keeps the numbered versions, `changes` has update, delete, merge and restore, `incremental` has change
-capture, and `upkeep` has compaction, clustering, clones and retention. All work on rows is ordinary Spark jobs.
+`table` keeps the numbered versions, `changes` has update, delete, merge and restore, `batches` and `incremental` load
+backlogs and captured changes, `upkeep` has compaction, clustering, clones and retention, and `commands` offers them
+on the command line. All work on rows is ordinary Spark jobs.
 """

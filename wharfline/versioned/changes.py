@@ -100,9 +100,10 @@ def _delete(table: VersionedTable, doomed: Transform, surviving: Transform, comm
 
 def _hits_per_file(table: VersionedTable, base: Version, affected: Transform) -> dict[str, int]:
     """How many affected rows each data file holds, from a scan of only the columns that decide it."""
-    rows = table.scan(base).withColumn("_file", F.col("_metadata.file_name"))
+    # Spark reports paths percent-encoded. A file's name and folder identify it and never need encoding.
+    rows = table.scan(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
     hits = dict(affected(rows).groupBy("_file").count().collect())
-    return {path: hits[name] for path in base.files if (name := path.rsplit("/", 1)[-1]) in hits}
+    return {path: hits[name] for path in base.files if (name := "/".join(path.split("/")[-2:])) in hits}
 
 
 def _rewrite(table: VersionedTable, base: Version, touched: Mapping[str, int], change: Transform) -> Mapping[str, int]:

@@ -1,12 +1,13 @@
 """A folder of Parquet files with a numbered history."""
 
 import json
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -19,6 +20,10 @@ _HISTORY = (
     "version int, committed_at timestamp, operation string, rows_affected bigint, row_count bigint, "
     "metrics map<string, bigint>, readable boolean"
 )
+_DETAIL = (
+    "location string, version int, columns string, clustering_columns string, constraints map<string, string>, "
+    "row_count bigint, file_count bigint, size_bytes bigint"
+)
 
 
 class VersionError(LookupError):
@@ -59,6 +64,10 @@ class Written:
     files: Mapping[str, int]
     row_count: int
 
+    def files_of_batch(self, number: int) -> dict[str, int]:
+        batch_folder = f"{self.folder.path}/_batch={number}/"
+        return {path: size for path, size in self.files.items() if path.startswith(batch_folder)}
+
 
 class VersionedTable:
     """A table whose every change is a new version.
@@ -98,15 +107,16 @@ class VersionedTable:
         entry["schema"] = StructType.fromJson(entry["schema"])
         return Version(**entry)
 
-    def versions(self) -> list[Version]:
-        return [self.version(number) for number in range(self.latest().number + 1)]
+    def versions(self, since: int = 0) -> list[Version]:
+        return [self.version(number) for number in range(since, self.latest().number + 1)]
 
     def version_at(self, moment: datetime) -> Version:
         """The last version committed at or before a moment."""
-        for number in range(self.latest().number, -1, -1):
-            if (version := self.version(number)).committed_at <= _as_instant(moment):
-                return version
-        raise VersionError(f"{self.path} has no version as early as {moment}")
+        numbers = range(self.latest().number + 1)
+        committed = bisect_right(numbers, _as_instant(moment), key=lambda number: self.version(number).committed_at)
+        if not committed:
+            raise VersionError(f"{self.path} has no version as early as {moment}")
+        return self.version(committed - 1)
 
     def is_expired(self, number: int) -> bool:
         return self.log.has(_entry(number, "expired"))
@@ -130,22 +140,30 @@ class VersionedTable:
             raise VersionError(f"version {version.number} of {self.path} has expired")
         return self.spark.read.schema(version.schema).parquet(*(version.files if files is None else files))
 
-    def history(self) -> DataFrame:
-        """One row per version, expired ones included."""
+    def history(self, since: int = 0) -> DataFrame:
+        """One row per version from `since` on, expired ones included."""
         rows = (
             (v.number, v.committed_at, v.operation, sum(v.metrics.values()), v.row_count, list(v.metrics.items()))
-            for v in self.versions()
+            for v in self.versions(since)
         )
         return small_frame(self.spark, ((*row, not self.is_expired(row[0])) for row in rows), _HISTORY)
 
+    def describe(self) -> DataFrame:
+        """One row for the table's operators, taken from its history entry without opening a data file."""
+        version = self.version(self.latest().number)
+        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in version.schema)
+        layout = (columns, ", ".join(version.cluster_by), list(version.constraints.items()))
+        size = (version.row_count, len(version.files), version.size_bytes)
+        return small_frame(self.spark, [(self.path, version.number, *layout, *size)], _DETAIL)
+
     def create(self, schema: StructType | str, constraints: Mapping[str, str] | None = None, **commit: Any) -> Version:
         """Create or replace the table, empty."""
         blank = replace(Version(), schema=as_schema(schema), constraints=constraints or {})
-        return self.commit(self._succeeding(blank), "CREATE", {}, **commit)
+        return self.commit(self.succeeded_by(blank), "CREATE", {}, **commit)
 
     def overwrite(self, df: DataFrame, **commit: Any) -> Version:
         """Create or replace the table with the rows and columns of a frame, one file per partition."""
-        base = self._succeeding(replace(Version(), schema=df.schema))
+        base = self.succeeded_by(replace(Version(), schema=df.schema))
         written = self.write(df, base)
         metrics = {"inserted": written.row_count}
         return self.commit(base, "WRITE", metrics, files=written.files, row_count=written.row_count, **commit)
@@ -167,18 +185,22 @@ class VersionedTable:
         require_expectations(self.scan(base), {name: condition})
         return self.commit(base, "ADD CONSTRAINT", {}, constraints={**base.constraints, name: condition}, **commit)
 
-    def write(self, df: DataFrame, base: Version) -> Written:
-        """Write rows for a coming commit. They are counted and checked against the constraints in the same pass."""
+    def write(self, df: DataFrame, base: Version, batch_no: Column | None = None) -> Written:
+        """Write rows for a coming commit. They are counted and checked against the constraints in the same pass.
+
+        With `batch_no`, each of its values gets files of its own, so that the batches can be committed one by one.
+        """
         folder, seen = FreshFolder(self.spark, f"{self.path}/data"), Observation()
         broken = (F.count_if(~holds(condition)).alias(name) for name, condition in base.constraints.items())
-        df.to(_nullable(base.schema)).observe(seen, F.count("*").alias("_rows"), *broken).write.parquet(folder.path)
+        rows = df.to(_nullable(base.schema)).observe(seen, F.count("*").alias("_rows"), *broken)
+        writer = rows.write if batch_no is None else rows.withColumn("_batch", batch_no).write.partitionBy("_batch")
+        writer.parquet(folder.path)
         figures = seen.get
         if violations := {name: figures[name] for name in base.constraints if figures[name]}:
             folder.discard()
             raise ExpectationError(violations)
         self.own_folders.append(folder)
-        files = {f"{folder.path}/{name}": size for name, size in folder.sizes("part-*").items()}
-        return Written(folder, files, figures["_rows"])
+        return Written(folder, folder.data_files(), figures["_rows"])
 
     def commit(
         self,
@@ -208,8 +230,8 @@ class VersionedTable:
         self.log.create_json(_entry(version.number), {**asdict(version), "schema": json.loads(version.schema.json())})
         return version
 
-    def _succeeding(self, version: Version) -> Version:
-        """Let a version that owes nothing to the table's past take the place of its newest."""
+    def succeeded_by(self, version: Version) -> Version:
+        """The base for a commit that replaces the table: a state of any origin, in the place of the newest version."""
         latest = self.latest()
         return replace(version, number=latest.number, committed_at=latest.committed_at)
 

@@ -3,12 +3,11 @@
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.layout import clustered
@@ -17,6 +16,10 @@ from wharfline.versioned.table import Version, VersionedTable
 TARGET_FILE_BYTES = 2**30
 RETENTION = timedelta(hours=168)
 
+# A backlog that would fill only a file or two is still shared by this many tasks, if each gets this many bytes.
+_MIN_WRITERS = 8
+_MIN_BYTES_PER_WRITER = 2**23
+
 
 @dataclass(frozen=True)
 class Cleanup:
@@ -35,7 +38,8 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **comm
     """
     base = table.latest()
     small = {path: size for path, size in base.files.items() if size < target_bytes / 2}
-    parts = math.ceil(sum(small.values()) / target_bytes)
+    backlog = sum(small.values())
+    parts = max(math.ceil(backlog / target_bytes), min(_MIN_WRITERS, backlog // _MIN_BYTES_PER_WRITER, len(small) // 2))
     if parts >= len(small):
         return base
     rows = table.scan(base, list(small))
@@ -59,23 +63,19 @@ def cluster(
     return table.commit(base, "CLUSTER", {}, files=written.files, cluster_by=list(columns), **commit)
 
 
-def overwrite_clustered(
-    table: VersionedTable, df: DataFrame, columns: Sequence[str], files: int, **commit: Any
+def clone(
+    table: VersionedTable, target: VersionedTable, *, shallow: bool = False, refresh: bool = False, **commit: Any
 ) -> Version:
-    """Create or replace the table already clustered, which saves writing the rows twice."""
-    return table.overwrite(clustered(df, columns, files), cluster_by=list(columns), **commit)
-
-
-def clone(table: VersionedTable, target: VersionedTable, *, shallow: bool = False, **commit: Any) -> Version:
     """Start a new table, with a history of its own, from the newest version of another.
 
     A full clone gets its own copy of the data. A shallow one copies nothing: it lists the parent's files, and
-    leaves a note with the parent so that a clean-up there keeps them.
+    leaves a note with the parent so that a clean-up there keeps them. An existing target is refused, unless
+    `refresh` asks for the clone to become its next version.
     """
-    if target.exists():
+    if target.exists() and not refresh:
         raise FileExistsError(f"{target.path} is a table already")
     origin = table.latest()
-    rows, base = table.scan(origin), replace(origin, number=-1)
+    rows, base = table.scan(origin), target.succeeded_by(origin)
     if shallow:
         table.log.create_json(f"clone_{uuid.uuid4().hex}.json", {"version": origin.number, "clone": target.path})
     files = origin.files if shallow else target.write(rows, base).files
@@ -101,8 +101,8 @@ def clean_up(
     }
     released = expired - {table.log.read_json(note)["version"] for note in table.log.sizes("clone_*.json")}
     needed = {path for version in versions if version.number not in released for path in version.files}
-    borrowed = versions[0].files if versions and versions[0].operation == "SHALLOW CLONE" else {}
-    unneeded = {path for number in released for path in versions[number].files} - needed - set(borrowed)
+    borrowed = {path for version in versions if version.operation == "SHALLOW CLONE" for path in version.files}
+    unneeded = {path for number in released for path in versions[number].files} - needed - borrowed
     removed = set()
     if not dry_run:
         for number in expired:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.functions.text import quoted
-from wharfline.sources.catalog import create_database, write_table
+from wharfline.sources.catalog import create_database, register_folder, write_table
 from wharfline.storage import Folder, shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,13 @@ class Workspace:
         return f"{self._database}.{quoted(dataset.replace('/', '_'))}"
 
     def table(self, dataset: str) -> DataFrame:
-        """Read a dataset by its table name, including what streams have added since the last read."""
+        """Read a dataset by its table name, including what streams have added since the last read.
+
+        Without a metastore the catalog ends with the session, so a table of an earlier run is found by its folder.
+        """
         name = self.table_name(dataset)
+        if not self.spark.catalog.tableExists(name) and self._is_stored(dataset):
+            register_folder(self.spark, name, self.path(dataset))
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
@@ -48,13 +53,16 @@ class Workspace:
         df.write.mode("overwrite").parquet(self.path(dataset))
         return self.spark.read.schema(df.schema).parquet(self.path(dataset))
 
-    def publish(self, df: DataFrame, dataset: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, df: DataFrame, dataset: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Overwrite a folder and its table and return the stored rows.
 
         The table lies over the folder, so one write serves both and the two cannot drift apart.
         """
-        write_table(df, self.table_name(dataset), path=self.path(dataset), partition_by=partition_by)
-        return self.spark.table(self.table_name(dataset))
+        name = self.table_name(dataset)
+        write_table(df, name, path=self.path(dataset), partition_by=partition_by, cluster_by=cluster_by)
+        return self.spark.table(name)
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a job's figures and keep them as `reports/<name>.json`."""
@@ -64,6 +72,10 @@ class Workspace:
     def read_report(self, name: str) -> dict[str, Any]:
         return Folder(self.spark, self.path("reports")).read_json(f"{name}.json")
 
+    def _is_stored(self, dataset: str) -> bool:
+        """Whether the folder has the mark of a finished batch write or the commit log of a stream."""
+        return any(map(Folder(self.spark, self.path(dataset)).has, ("_SUCCESS", "_spark_metadata")))
+
     @cached_property
     def _database(self) -> str:
         create_database(self.spark, self.namespace, self.path("managed"))
