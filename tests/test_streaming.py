@@ -84,7 +84,8 @@ def test_a_growing_table_widens_from_run_to_run(spark, workspace, tmp_path):
     for files in ({"emp/1": "id,name\n1,a"}, {"emp/2": "city,id,floor\nOslo,2,3", "emp/3": "dept\n"}):
         land_in_folder(tmp_path, files)
         employees = stream_emp_add_columns(spark, source, workspace)
-    assert_rows(employees.select("file_path", "id", "city", "year"), [("emp/1", 1, None, None), ("emp/2", 2, "Oslo", None)])
+    expected = [("emp/1", 1, None, None), ("emp/2", 2, "Oslo", None)]
+    assert_rows(employees.select("file_path", "id", "city", "year"), expected)
     columns = ["id", "name", "age", "city", "dept", "floor"]
     assert SchemaStore(spark, workspace.path("schemas")).get("bronze/employees_wide").names == columns
     assert VersionedTable.named(workspace, "bronze/employees_wide").read().columns == ["file_path", *columns]

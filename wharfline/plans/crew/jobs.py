@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.changes import MergeRule
+from wharfline.operators.cleansing import one_per_key
+from wharfline.operators.joins import flag_partner
 from wharfline.plans.registry import job
 from wharfline.sources.jdbc import DatabaseTable
 from wharfline.sources.tables import SourceLike, read_source, stream_source
@@ -62,11 +64,23 @@ def crew_version_history(spark: SparkSession, source: SourceLike, workspace: Wor
 def crew_purge_absent(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Bring the history up to date, then delete all versions of the contacts that the last extract no longer has."""
     table = _load_history(_table(spark, workspace, "history"), source)
-    last = table.latest().progress.get(_FEEDER)
-    delete_absent(table, read_source(spark, source, "crew_extracts").filter(F.col("extract_no") == last), KEY)
+    delete_absent(table, _last_loaded_extract(table, source), KEY)
     return table.read()
 
 
+@job
+def crew_missed_changes(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """List the contacts of the last extract that the incremental copy lacks (`missing`) or has wrong (`stale`).
+
+    Loading by modification time passes over changes that were committed late or not stamped. These rows repair them.
+    """
+    table = _load_history(_table(spark, workspace, "history"), source)
+    copied = one_per_key(table.read(), KEY, ["extract_no"]).drop("extract_no")
+    missed = _last_loaded_extract(table, source).drop("extract_no").subtract(copied)
+    problem = F.when(F.col("is_known"), "stale").otherwise("missing")
+    return flag_partner(missed, table.read(), KEY, "is_known").select(*KEY, *DETAILS, problem.alias("problem"))
+
+
 @job
 def crew_overwrite_sync(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Mirror the source without history by merging each extract; `inserted_in` is the one that last added the key."""
@@ -101,6 +115,11 @@ def _pending(table: VersionedTable, extracts: DataFrame) -> Iterator[tuple[int,
             yield number, extracts.filter(F.col("extract_no") == number)
 
 
+def _last_loaded_extract(table: VersionedTable, source: SourceLike) -> DataFrame:
+    number = table.latest().progress.get(_FEEDER)
+    return read_source(table.spark, source, "crew_extracts").filter(F.col("extract_no") == number)
+
+
 def _load_history(table: VersionedTable, source: SourceLike) -> VersionedTable:
     extracts = read_source(table.spark, source, "crew_extracts")
     if not table.exists():

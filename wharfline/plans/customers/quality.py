@@ -38,6 +38,13 @@ RENAMED_PROFESSIONS = {"Actor": "Film Actor", "Pilot": "Air Pilot"}
 
 VOTING_AGE = 18
 
+PROFESSION_AGES = """
+    SELECT nvl(nullif(lower(trim(profession)), ''), 'unknown') AS profession, age_category(age) AS age_category,
+           count(*) AS customer_count, min(age) AS youngest, max(age) AS oldest, avg(age) AS mean_age
+    FROM {customers}
+    GROUP BY 1, 2
+"""
+
 
 def read_customers(spark: SparkSession, source: SourceLike) -> DataFrame:
     return read_source(spark, source, "cust_master")
@@ -109,3 +116,10 @@ def customer_voter_view(
         F.upper("profession").alias("profession"),
     )
     return with_constants(voters, data_dt=run_date, date_key=date_key(F.lit(run_date)), created_by=user)
+
+
+@job
+def customer_profession_ages(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Count the records of each profession and age category, with their range of ages, to show whom the shop serves."""
+    age_category.register(spark)
+    return spark.sql(PROFESSION_AGES, customers=read_customers(spark, source))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import date_key, parse_date
 from wharfline.operators.hierarchy import find_roots
+from wharfline.operators.windows import DenseRank, Rank, with_analytics
 from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
 
@@ -32,6 +33,13 @@ def employee_reporting_chain(spark: SparkSession, source: SourceLike) -> DataFra
     )
 
 
+@job
+def employee_age_ranks(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Rank the whole company by age, the oldest first, with and without gaps, for succession planning."""
+    employees = read_source(spark, source, "employees").select("eid", "dept", "age")
+    return with_analytics(employees, [], {"age": F.desc_nulls_last}, {"age_rank": Rank(), "age_level": DenseRank()})
+
+
 @job
 def employee_profile_flatten(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Turn the two favourite subjects, the address and the maths mark into plain columns for flat-file tools."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -28,7 +28,7 @@ from wharfline.sources.delimited import (
     records,
 )
 from wharfline.sources.files import LOSSLESS, read_files, write_files
-from wharfline.sources.landing import open_feed
+from wharfline.sources.landing import lines_of, open_feed
 from wharfline.sources.schemas import SchemaStore, collect_columns, column_for, find_headers, infer_columns, widened
 from wharfline.sources.tables import SCHEMAS, SourceLike
 from wharfline.versioned.table import VersionedTable
@@ -147,7 +147,7 @@ def landed_schema_inference(
 ) -> DataFrame:
     """Infer each feed's columns and types from all its data, and keep the schemas under `schemas` for later reads."""
     workspace = workspace or Workspace.scratch(spark)
-    inferred = infer_columns(open_feed(spark, source, feeds).headed_lines(), F.substring_index("file_path", "/", 1))
+    inferred = infer_columns(open_feed(spark, source, feeds).headed_lines(), _feed_name())
     columns = workspace.store(inferred, "feeds/inferred_columns")
     schemas = SchemaStore(spark, workspace.path("schemas"))
     types = collect_columns(columns.select("feed", "column_name", "inferred_type"))
@@ -156,6 +156,23 @@ def landed_schema_inference(
     return columns
 
 
+@job
+def landed_header_drift(
+    spark: SparkSession, source: SourceLike, *, feeds: Sequence[str] = FEEDS_WITH_HEADER
+) -> DataFrame:
+    """List each header that a feed has used, when, and for how many files and records, to see how producers drift.
+
+    A null header stands for the feed's empty files.
+    """
+    files = open_feed(spark, source, feeds).files().withColumn("lines", lines_of("body"))
+    return files.groupBy(_feed_name().alias("feed"), F.get("lines", 0).alias("header")).agg(
+        F.count("*").alias("file_count"),
+        F.sum(F.greatest(F.size("lines") - 1, F.lit(0))).alias("record_count"),
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
+    )
+
+
 @job
 def address_quoted_csv(
     spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, quoting: Quoting = ADDRESS_QUOTING
@@ -172,3 +189,8 @@ def address_quoted_csv(
 def staff_ragged_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count the lines of each staff file that have fewer or more fields than its header, to find damaged exports."""
     return count_ragged_rows(open_feed(spark, source, "staff").headed_lines())
+
+
+def _feed_name() -> Column:
+    """A file's first folder."""
+    return F.substring_index("file_path", "/", 1)

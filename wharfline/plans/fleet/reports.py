@@ -15,6 +15,18 @@ from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
 from wharfline.workspace import Workspace
 
+LANE_PERFORMANCE = """
+    SELECT source_city, destination_city, shipment_year,
+           count(*) AS shipment_count,
+           count_if(upper(shipment_status) IN ('DELAYED', 'RETURNED')) AS problem_count,
+           problem_count / shipment_count AS problem_share,
+           count_if(is_weekend) AS weekend_count,
+           sum(shipment_cost) AS total_cost,
+           sum(tax_amount) AS total_tax
+    FROM {shipments}
+    GROUP BY source_city, destination_city, shipment_year
+"""
+
 
 @job
 def fleet_problem_shipments(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -70,6 +82,13 @@ def fleet_vehicle_load(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+@job
+def fleet_lane_performance(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """Publish each lane's yearly volume, delays and returns, weekend work, cost and tax, to compare lanes over time."""
+    lanes = spark.sql(LANE_PERFORMANCE, shipments=read_shipments(spark, source))
+    return (workspace or Workspace.scratch(spark)).publish(lanes, "gold/lane_performance")
+
+
 @job
 def fleet_reconciliation(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Audit staff against shipments: assigned work, idle staff and unassigned shipments. Publishes the first.

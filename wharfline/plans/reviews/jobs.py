@@ -12,13 +12,15 @@ from wharfline.operators.cleansing import one_per_key
 from wharfline.operators.sets import union_labelled
 from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
-from wharfline.versioned.changes import delete, merge, restore, update
+from wharfline.versioned.changes import delete, merge, restore, row_changes, update
 from wharfline.versioned.table import Version, VersionedTable
 from wharfline.versioned.upkeep import clean_up, clone
 from wharfline.workspace import Workspace
 
 # The columns that a later export may correct. A review's rating and date are fixed once it is stored.
 CORRECTABLE = ("usefulcount", "drugname", "condition_name")
+UPSERT = MergeRule(("uniqueid",), CORRECTABLE)
+SYNC = MergeRule(("uniqueid",), CORRECTABLE, delete_missing=True)
 
 # The editorial rules: a review that nobody found useful loses a point, and reviews after the cut-off are withdrawn.
 UNHELPFUL = "usefulcount = 0"
@@ -32,13 +34,24 @@ COMMIT_TIMES = tuple(datetime(2026, 1, day, tzinfo=UTC) for day in (1, 2, 3, 12)
 @job
 def reviews_merge_upsert(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Merge the later export into the reviews rated up to 8 in the earlier one: correct known rows, add new ones."""
-    return _merged(spark, source, workspace, MergeRule(["uniqueid"], CORRECTABLE))
+    return _merged(spark, source, workspace, UPSERT).read()
 
 
 @job
 def reviews_merge_sync(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Merge as `reviews_merge_upsert` does, and also delete the reviews that the later export has withdrawn."""
-    return _merged(spark, source, workspace, MergeRule(["uniqueid"], CORRECTABLE, delete_missing=True))
+    return _merged(spark, source, workspace, SYNC).read()
+
+
+@job
+def reviews_merge_changes(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """Show what `reviews_merge_sync` did, for review before others rely on it: rows gained (1) and lost (-1).
+
+    A corrected review appears as both. One that the export repeats unchanged doesn't appear.
+    """
+    table = _merged(spark, source, workspace, SYNC)
+    merged = table.latest()
+    return row_changes(table, table.version(merged.number - 1), merged)
 
 
 @job
@@ -127,13 +140,13 @@ def _current_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
     return one_per_key(read_source(spark, source, "drug_reviews"), ["uniqueid"], ["export_no"]).drop("export_no")
 
 
-def _merged(spark: SparkSession, source: SourceLike, workspace: Workspace | None, rule: MergeRule) -> DataFrame:
+def _merged(spark: SparkSession, source: SourceLike, workspace: Workspace | None, rule: MergeRule) -> VersionedTable:
     reviews = read_source(spark, source, "drug_reviews")
     earlier, later = (reviews.filter(F.col("export_no") == number).drop("export_no").distinct() for number in (1, 2))
     table = _table(spark, workspace, "merged")
     table.overwrite(earlier.filter(F.col("rating") <= 8))
     merge(table, later, rule)
-    return table.read()
+    return table
 
 
 def _load_and_edit(

@@ -3,12 +3,33 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions.money import money_from_double
+from wharfline.functions.numbers import finite
 from wharfline.operators.cleansing import one_per_key
 from wharfline.operators.profiling import estimate_quantiles
+from wharfline.operators.quality import count_expectations
+from wharfline.plans.fleet.silver import shipment_day
 from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
 from wharfline.workspace import Workspace
 
+STATUSES = ("BOOKED", "IN_TRANSIT", "DELAYED", "DELIVERED", "RETURNED", "CANCELLED")
+
+
+@job
+def shipments_quality_report(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Count the raw records that pass and fail each rule, to show what silver will drop or leave null."""
+    rules = {
+        "has_id": F.isnotnull("shipment_id"),
+        "has_route": F.isnotnull("source_city") & F.isnotnull("destination_city"),
+        "whole_order_id": F.col("order_id").rlike(r"\AORD[0-9]+\z"),
+        "known_status": F.col("shipment_status").isin(*STATUSES),
+        "real_weight": finite("shipment_weight_kg") > 0,
+        "positive_cost": money_from_double("shipment_cost") > 0,
+        "readable_date": shipment_day().isNotNull(),
+    }
+    return count_expectations(read_source(spark, source, "shipments"), rules)
+
 
 @job
 def shipments_approx_quartiles(spark: SparkSession, source: SourceLike) -> DataFrame:

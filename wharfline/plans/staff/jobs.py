@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.numbers import DIGITS, parse_integer
-from wharfline.functions.rules import bonus_rate, masked_name, register_rules
+from wharfline.functions.rules import bonus_rate, masked_name, number_from_text, register_rules
 from wharfline.operators.cleansing import NullPolicy, one_per_key
 from wharfline.operators.joins import attach
 from wharfline.operators.sets import overlap
@@ -23,6 +23,20 @@ VEHICLE_CLASSES = {"truck": "LMV", "bike": "TwoWheeler"}
 _NEEDS_ID_AND_ROLE = NullPolicy("any", ("shipment_id", "role"))
 _NEEDS_A_NAME = NullPolicy("all", ("first_name", "last_name"))
 
+SENIOR_STAFF = """
+    WITH records AS (
+        SELECT first_name, last_name, number_from_text(age) AS age, role, NULL AS hub_location FROM {legacy}
+        UNION ALL
+        SELECT first_name, last_name, number_from_text(age) AS age, role, hub_location FROM {modern}
+    )
+    SELECT first_name, last_name, initcap(hub_location) AS origin_hub_city, max(age) AS highest_age,
+           bool_or(lower(role) <=> 'driver') AS drives, count(*) AS records
+    FROM records
+    WHERE nvl(first_name, last_name) IS NOT NULL
+    GROUP BY 1, 2, 3
+    HAVING highest_age > :older_than
+"""
+
 
 @job
 def staff_bad_values(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -101,6 +115,14 @@ def staff_bonus_and_mask(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+@job
+def staff_insurance_audit(spark: SparkSession, source: SourceLike, *, older_than: int = 50) -> DataFrame:
+    """List the people whom any record shows as over an age, and whether they drive, for the insurer's review."""
+    register_rules(spark, number_from_text)
+    legacy, modern = _both_systems(spark, source)
+    return spark.sql(SENIOR_STAFF, {"older_than": older_than}, legacy=legacy, modern=modern)
+
+
 @job
 def staff_hub_validation(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Check each hub named by staff against the city list: is it listed, and at how many positions."""

@@ -63,13 +63,18 @@ class Feed(ABC):
         """Each line beside the first line of its file; see `split_headed_lines` for the columns."""
 
 
+def lines_of(body: str, comment: str | None = None) -> Column:
+    """A file's lines as a list, without blank ones and those that start with `comment`."""
+    return F.filter(F.split(body, r"\r?\n"), lambda line: _is_record(line, comment))
+
+
 def split_headed_lines(files: DataFrame, comment: str | None = None) -> DataFrame:
     """Split whole files, also streamed ones, into `file_path`, `header`, `line` and `is_header`, without a shuffle.
 
     Blank lines and lines that start with `comment` are skipped. A file with no other line gives one row that is
     null but for its path.
     """
-    split = files.select("file_path", _lines_of("body", comment).alias("lines"))
+    split = files.select("file_path", lines_of("body", comment).alias("lines"))
     headed = split.withColumn("header", F.get("lines", 0))
     lines = headed.select("file_path", "header", F.posexplode_outer("lines").alias("line_no", "line"))
     return lines.select("file_path", "header", "line", (F.col("line_no") == 0).alias("is_header"))
@@ -83,7 +88,7 @@ class _PackedFeed(Feed):
         return stream_source(self.spark, self.source, LANDING, files_per_batch).filter(self._is_selected())
 
     def lines(self) -> DataFrame:
-        return self.files().select("file_path", F.explode(_lines_of("body")).alias("line"))
+        return self.files().select("file_path", F.explode(lines_of("body")).alias("line"))
 
     def headed_lines(self, comment: str | None = None) -> DataFrame:
         return split_headed_lines(self.files(), comment)
@@ -153,10 +158,6 @@ class _FolderFeed(Feed):
         return {"recursiveFileLookup": "true", "pathGlobFilter": self.name_pattern}
 
 
-def _lines_of(body: str, comment: str | None = None) -> Column:
-    return F.filter(F.split(body, r"\r?\n"), lambda line: _is_record(line, comment))
-
-
 def _is_record(line: Column, comment: str | None) -> Column:
     return has_content(line) & ~line.startswith(comment) if comment else has_content(line)
 
