@@ -1,6 +1,8 @@
 """The command line, and where jobs work when they are given no workspace."""
 
+import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +18,8 @@ from wharfline.versioned.table import VersionedTable
 def test_every_job_is_listed_with_its_purpose():
     listing = build_parser().format_help()
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
+    guide = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == list(all_jobs())
 
 
 def test_options_follow_the_types_of_a_jobs_parameters():

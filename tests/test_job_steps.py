@@ -35,12 +35,15 @@ def test_layers_run_alone_and_again(spark, sample_tables, workspace):
     assert fleet_medallion_run(spark, sample_tables, workspace, layers=["bronze"]).count() == 3
     fleet_medallion_run(spark, "no source needed", workspace, layers=["silver"], run_date=date(2030, 1, 1))
     # A new session without a metastore knows the folders but not the tables.
-    spark.sql(f"DROP TABLE {workspace.table_name('silver/shipments')}")
+    for dataset in ("silver/staff", "silver/geotag", "silver/shipments"):
+        spark.sql(f"DROP TABLE {workspace.table_name(dataset)}")
+    gold_alone = rows_of(fleet_medallion_run(spark, "no source needed", workspace, layers=["gold"]))
     run_dates = workspace.table("silver/shipments").selectExpr("shipment_date + days_since_shipment")
     assert_rows(run_dates.dropna().distinct(), [(date(2030, 1, 1),)])
 
     counts = fleet_medallion_run(spark, sample_tables, workspace)
     assert_rows(counts, run_sql(sample_tables, sql_definition("fleet_medallion_run")))
+    assert_rows(counts.filter("layer = 'gold'"), gold_alone)
     core = workspace.table("gold/core")
     assert "ingestion_timestamp" in core.columns and "staff_full_name" not in core.columns
     assert_rows(spark.read.parquet(workspace.path("gold/core")), core)
@@ -138,7 +141,7 @@ def test_the_mirror_resumes_at_the_first_unmerged_extract(spark, workspace, tmp_
         deliver(tmp_path, "crew_extracts", extracts)
         mirror = crew_overwrite_sync(spark, tmp_path, workspace)
     assert_rows(mirror.select("shipment_id", "role", "inserted_in"), [(2, None, 1), (3, "Driver", 5)])
-    merges = [version.metrics for version in VersionedTable.named(workspace, "crew/mirror").versions()[1:]]
+    merges = [version.metrics for version in VersionedTable.named(workspace, "crew/mirror").versions(since=1)]
     assert merges == [{"inserted": 2, "updated": 0, "deleted": 0}, {"inserted": 1, "updated": 1, "deleted": 1}]
 
 

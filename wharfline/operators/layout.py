@@ -31,7 +31,7 @@ def clustered(
 
 def file_number() -> Column:
     """The number that Spark gave a row's data file; distinct among the files of one write."""
-    return F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
+    return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -44,6 +44,10 @@ class Folder:
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString()
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._location)
+
     def sizes(self, pattern: str = "*") -> dict[str, int]:
         """Name and size in bytes of each entry that matches a glob pattern, in name order."""
         entries = self._fs.globStatus(self._child(pattern)) or ()

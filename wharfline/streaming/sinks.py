@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wharfline.operators.changes import MergeRule
 from wharfline.operators.cleansing import one_per_key
 from wharfline.sources.tables import file_stream_reader
+from wharfline.storage import Folder
 from wharfline.versioned.changes import merge
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
@@ -31,6 +32,7 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append a stream to a folder and the table over it. The table gains any new columns, null in earlier rows."""
     spark, name = workspace.spark, workspace.table_name(dataset)
+    Folder(spark, workspace.path(dataset)).create()
     if spark.catalog.tableExists(name):
         known = spark.table(name).columns
         if added := [column for column in stream.schema.toNullable() if column.name not in known]:

@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -107,8 +107,9 @@ class VersionedTable:
         entry["schema"] = StructType.fromJson(entry["schema"])
         return Version(**entry)
 
-    def versions(self, since: int = 0) -> list[Version]:
-        return [self.version(number) for number in range(since, self.latest().number + 1)]
+    def versions(self, since: int = 0) -> Iterator[Version]:
+        """The versions in order. They are read one at a time, since each lists all its files."""
+        return map(self.version, range(since, self.latest().number + 1))
 
     def version_at(self, moment: datetime) -> Version:
         """The last version committed at or before a moment."""

@@ -93,16 +93,17 @@ def clean_up(
     never deletes what an earlier run left; such files are listed for the storage's own tools to remove.
     """
     now = now or datetime.now(UTC)
-    versions = table.versions()
     expired = {
         version.number
-        for version, successor in pairwise(versions)
+        for version, successor in pairwise(table.versions())
         if now - successor.committed_at > retention or table.is_expired(version.number)
     }
-    released = expired - {table.log.read_json(note)["version"] for note in table.log.sizes("clone_*.json")}
-    needed = {path for version in versions if version.number not in released for path in version.files}
-    borrowed = {path for version in versions if version.operation == "SHALLOW CLONE" for path in version.files}
-    unneeded = {path for number in released for path in versions[number].files} - needed - borrowed
+    cloned = {table.log.read_json(note)["version"] for note in table.log.sizes("clone_*.json")}
+    released, needed = set(), set()
+    for version in table.versions():
+        is_shared = version.number in cloned or version.operation == "SHALLOW CLONE"
+        (released if version.number in expired and not is_shared else needed).update(version.files)
+    unneeded = released - needed
     removed = set()
     if not dry_run:
         for number in expired:

@@ -1,6 +1,7 @@
 """Where a job puts its folders, tables, stream progress and reports."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -22,6 +23,7 @@ class Workspace:
         self.spark = spark
         self.root = Folder(spark, root).path
         self.namespace = namespace
+        self._registering = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -43,8 +45,9 @@ class Workspace:
         Without a metastore the catalog ends with the session, so a table of an earlier run is found by its folder.
         """
         name = self.table_name(dataset)
-        if not self.spark.catalog.tableExists(name) and self._is_stored(dataset):
-            register_folder(self.spark, name, self.path(dataset))
+        with self._registering:
+            if not self.spark.catalog.tableExists(name) and self._is_stored(dataset):
+                register_folder(self.spark, name, self.path(dataset))
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
