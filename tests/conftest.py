@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

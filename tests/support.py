@@ -37,6 +37,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
 def executed_plan(df: DataFrame) -> str:
     """Run a query and return the plan that Spark settled on."""
     df.toArrow()
+    return planned(df)
+
+
+def planned(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()

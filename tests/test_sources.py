@@ -38,6 +38,23 @@ def test_every_format_reads_back(spark, frame, tmp_path, file_format):
     assert_rows(read_files(spark, [str(tmp_path)], file_format, rows.schema, **options), rows)
 
 
+def test_plain_folders_are_read_with_sparks_own_options(spark, frame, tmp_path):
+    (tmp_path / "text/north").mkdir(parents=True)
+    (tmp_path / "text/north/sales.csv").write_text("id|amount\n1|2.5\nx|3.5\n")
+    (tmp_path / "text/notes.csv").write_text("not sales")
+    search = {"recursiveFileLookup": True, "pathGlobFilter": "sales*", "sep": "|", "header": True}
+    inferred = read_files(spark, str(tmp_path / "text"), "csv", inferSchema=True, **search)
+    assert inferred.dtypes == [("id", "string"), ("amount", "double")]
+    schema = "id int, amount double, raw string"
+    declared = read_files(spark, str(tmp_path / "text"), "csv", schema, columnNameOfCorruptRecord="raw", **search)
+    assert_rows(declared, [(1, 2.5, None), (None, 3.5, "x|3.5")])
+
+    for day in (frame("id int", [(1,)]), frame("name string, id int", [("b", 2)])):
+        write_files(day, str(tmp_path / "days"), "parquet", "append")
+    merged = read_files(spark, str(tmp_path / "days"), "parquet", mergeSchema=True)
+    assert_rows(merged.select("id", "name"), [(1, None), (2, "b")])
+
+
 def test_unsupported_formats_are_refused(spark, frame, tmp_path):
     with pytest.raises(ValueError, match="unsupported format 'xlsx'"):
         Source(str(tmp_path), "xlsx")
@@ -52,9 +69,10 @@ def test_a_source_may_be_csv_json_or_a_database(spark, frame, workspace, tmp_pat
     (tmp_path / "city_master.csv").write_text('city_name,country,latitude,longitude\n"A, ""b""",,1.5,-2\nC,D,,\n')
     documents = [dict(zip(cities.columns, row, strict=True)) for row in CITIES]
     (tmp_path / "city_master.json").write_text(json.dumps(documents, indent=2, default=float))
+    (tmp_path / "city_master.jsonl").write_text("\n".join(json.dumps(city, default=float) for city in documents))
     workspace.publish(cities, "city_master")
     folder = str(tmp_path)
-    mixed = Source(folder, "orc", {"city_master": "json"})
+    mixed = Source(folder, "orc", {"city_master": "jsonl"})
     for source in (Source(folder, "csv"), Source(folder, "json"), mixed, Source(workspace.namespace, "table")):
         assert_rows(read_source(spark, source, "city_master"), CITIES)
 

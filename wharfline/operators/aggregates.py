@@ -38,7 +38,7 @@ def sum_over_pairs(
     copies = dimension.groupBy(key, *dimension_groups).agg(F.count("*").alias("_copies"))
     groups = [*facts.select(*fact_groups).columns, *dimension.select(*dimension_groups).columns]
     totals = (F.sum(F.col(name) * F.col("_copies")).cast(partial.schema[name].dataType).alias(name) for name in sums)
-    return attach(partial, copies, [key]).groupBy(*groups).agg(*totals)
+    return partial.join(copies, key).groupBy(*groups).agg(*totals)
 
 
 def top_ranked(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wharfline.operators.joins import flag_partner
+from wharfline.operators.joins import flag_partner, with_partner
 from wharfline.operators.sets import union_by_name
 from wharfline.storage import stage
 
@@ -11,13 +11,28 @@ from wharfline.storage import stage
 def find_roots(df: DataFrame, node: str, parent: str) -> DataFrame:
     """For each unique `node`, the `root` above it and its `depth`; both are null if its chain never ends.
 
-    A root is a node whose parent is null or unknown. Every pass lets each unfinished node jump to where its
-    ancestor has got, which doubles the distance covered: a chain of a million takes some twenty joins. Only
-    unfinished nodes are written again. A pass that finishes no node proves that the rest lead into loops, since
-    an unfinished chain would hold a node just within reach.
+    A root is a node whose parent is null or unknown. Most nodes of a hierarchy are leaves, so only the parents
+    climb to the top, and every node then takes over the answer of its own parent.
     """
     nodes = df.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"))
-    linked = flag_partner(nodes, df.select(F.col(node).alias("ancestor")), ["ancestor"], "has_parent")
+    parents = stage(with_partner(nodes, nodes.select(F.col("ancestor").alias("node")), ["node"]))
+    linked = nodes.join(_climb(parents).toDF("ancestor", "root", "depth", "at_root"), "ancestor", "left")
+    is_root, has_root = F.isnull("at_root"), F.col("at_root")
+    return linked.select(
+        F.col("node").alias(node),
+        F.when(is_root, F.col("node")).when(has_root, F.col("root")).alias("root"),
+        F.when(is_root, 0).when(has_root, F.col("depth") + 1).alias("depth"),
+    )
+
+
+def _climb(nodes: DataFrame) -> DataFrame:
+    """Each `node` with the furthest `ancestor` that it reaches, the `depth` to it, and whether it is `at_root`.
+
+    Every pass lets each unfinished node jump to where its ancestor has got, which doubles the distance covered: a
+    chain of a million takes some twenty joins. Only unfinished nodes are written again. A pass that finishes no
+    node proves that the rest lead into loops, since an unfinished chain would hold a node just within reach.
+    """
+    linked = flag_partner(nodes, nodes.select(F.col("node").alias("ancestor")), ["ancestor"], "has_parent")
     state, unfinished = _stage_and_count(
         linked.select(
             "node",
@@ -33,11 +48,7 @@ def find_roots(df: DataFrame, node: str, parent: str) -> DataFrame:
         finished.append(state.filter("at_root"))
         unfinished_before = unfinished
         state, unfinished = _stage_and_count(jumped)
-    return union_by_name([*finished, state]).select(
-        F.col("node").alias(node),
-        F.when(F.col("at_root"), F.col("ancestor")).alias("root"),
-        F.when(F.col("at_root"), F.col("depth")).alias("depth"),
-    )
+    return union_by_name([*finished, state])
 
 
 def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:

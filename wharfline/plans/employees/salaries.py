@@ -1,5 +1,7 @@
 """Salaries within departments. One department may hold much of the company, so none is sorted in a single task."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wharfline.operators.aggregates import subtotals, top_ranked, with_group_fig
 from wharfline.operators.sets import union_labelled
 from wharfline.operators.windows import DenseRank, Rank, RowNumber, with_analytics
 from wharfline.plans.registry import job
+from wharfline.session import concurrently
 from wharfline.sources.tables import SourceLike, read_source
 
 
@@ -26,11 +29,9 @@ def employee_nth_salary(spark: SparkSession, source: SourceLike, *, n: int = 2)
     """Find everyone on the n-th highest and the n-th lowest distinct salary of their department."""
     employees = read_source(spark, source, "employees").select("eid", "ename", "dept", "salary")
     paid = employees.filter(F.isnotnull("salary"))
-    sides = {
-        side: top_ranked(paid, ["dept"], "salary", n, "rank", direction).filter(F.col("rank") == n).drop("rank")
-        for side, direction in (("highest", F.desc), ("lowest", F.asc))
-    }
-    return union_labelled(sides, "side")
+    rankings = [partial(top_ranked, paid, ["dept"], "salary", n, "rank", direction) for direction in (F.desc, F.asc)]
+    highest, lowest = concurrently(spark, rankings)
+    return union_labelled({"highest": highest, "lowest": lowest}, "side").filter(F.col("rank") == n).drop("rank")
 
 
 @job

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wharfline.functions.money import total
 from wharfline.functions.rules import revenue_tier
 from wharfline.operators.aggregates import sum_over_pairs
-from wharfline.operators.joins import with_partner, without_partner
 from wharfline.operators.quality import holds
 from wharfline.operators.windows import number_rows
 from wharfline.plans.registry import job
@@ -81,7 +80,7 @@ def retail_payment_by_category(spark: SparkSession, source: SourceLike) -> DataF
 def retail_orphan_invoices(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count the transactions of each customer id, null included, that the customer list lacks."""
     counts = read_invoices(spark, source).groupBy("customer_id").agg(F.count("*").alias("transaction_count"))
-    return without_partner(counts, read_customers(spark, source), ["customer_id"])
+    return counts.join(_known_ids(spark, source), "customer_id", "anti")
 
 
 @job
@@ -99,7 +98,7 @@ def retail_lapsed_customers(spark: SparkSession, source: SourceLike, *, after_da
     end_of_data = latest.agg(F.max("latest_invoice_date")).scalar()
     inactive = latest.withColumn("days_inactive", F.date_diff(end_of_data, "latest_invoice_date"))
     lapsed = inactive.filter(F.col("days_inactive") > after_days)
-    return with_partner(lapsed, read_customers(spark, source), ["customer_id"])
+    return lapsed.join(_known_ids(spark, source), "customer_id")
 
 
 @job
@@ -116,3 +115,8 @@ def retail_year_revenue(spark: SparkSession, source: SourceLike, *, year: int =
     sold = read_invoices(spark, source).filter(F.year("invoice_date") == year)
     sales = sum_over_pairs(sold, read_customers(spark, source), "customer_id", {"total_revenue": total(revenue())})
     return sales.select(F.lit(year).alias("year"), "total_revenue")
+
+
+def _known_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """One row per listed id. A join to figures per customer has no hot key and reuses both sides' partitioning."""
+    return read_customers(spark, source).select("customer_id").distinct()

@@ -33,7 +33,7 @@ def open_feed(
     landing zone as the folder `landing_files`; any other source keeps it as the table of that name.
     """
     source = Source.of(source)
-    kind = _FolderFeed if source.format_of(LANDING) in ("csv", "json") else _PackedFeed
+    kind = _FolderFeed if source.format_of(LANDING) in ("csv", "json", "jsonl") else _PackedFeed
     return kind(spark, source, (paths,) if isinstance(paths, str) else tuple(paths), name_pattern)
 
 

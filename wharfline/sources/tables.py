@@ -46,23 +46,26 @@ SCHEMAS = {
     "landing_files": "file_path string, modified_at timestamp, body string",
 }
 
-_READ_OPTIONS = {
-    "parquet": {},
-    "orc": {},
+# For each file extension, Spark's format and reader options.
+_READERS = {
+    "parquet": ("parquet", {}),
+    "orc": ("orc", {}),
     # A header that disagrees with the schema fails the read instead of putting values in the wrong columns.
-    "csv": {"header": True, "enforceSchema": False, "escape": '"'},
-    "json": {"multiLine": True},
+    "csv": ("csv", {"header": True, "enforceSchema": False, "escape": '"'}),
+    "json": ("json", {"multiLine": True}),
+    "jsonl": ("json", {}),
 }
-SOURCE_FORMATS = (*_READ_OPTIONS, "table")
+SOURCE_FORMATS = (*_READERS, "table")
 
 
 @dataclass(frozen=True)
 class Source:
     """Where the source tables are.
 
-    With a file format, table `t` is the file or folder `<location>/t.<format>`; CSV has a header and JSON is one
-    document per file. `table_formats` names the tables that come in another format than the rest. With format
-    `table`, `location` is a database. Jobs take a plain path to mean Parquet.
+    With a file format, table `t` is the file or folder `<location>/t.<format>`. CSV has a header, `json` is one
+    document per file, and `jsonl` is one object per line, which Spark can read in splits. `table_formats` names the
+    tables that come in another format than the rest. With format `table`, `location` is a database. Jobs take a
+    plain path to mean Parquet.
     """
 
     location: str
@@ -96,8 +99,8 @@ def read_source(spark: SparkSession, source: SourceLike, table: str) -> DataFram
     source = Source.of(source)
     if (source_format := source.format_of(table)) == "table":
         return spark.table(f"{source.location}.{table}")
-    path = f"{source.location}/{table}.{source_format}"
-    return read_files(spark, path, source_format, SCHEMAS[table], **_READ_OPTIONS[source_format])
+    file_format, options = _READERS[source_format]
+    return read_files(spark, f"{source.location}/{table}.{source_format}", file_format, SCHEMAS[table], **options)
 
 
 def stream_source(spark: SparkSession, source: SourceLike, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,7 +114,8 @@ def stream_source(spark: SparkSession, source: SourceLike, table: str, files_per
         return reader.table(f"{source.location}.{table}")
     # The braces make the path a pattern, which Spark streams whether it matches a folder or a single file.
     pattern = f"{source.location}/{{{table}.{source_format}}}"
-    return reader.load(pattern, source_format, SCHEMAS[table], **_READ_OPTIONS[source_format])
+    file_format, options = _READERS[source_format]
+    return reader.load(pattern, file_format, SCHEMAS[table], **options)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

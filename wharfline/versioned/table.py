@@ -101,7 +101,8 @@ class VersionedTable:
 
     def version(self, number: int) -> Version:
         if not self.log.has(_entry(number)):
-            raise VersionError(f"{self.path} has no version {number}")
+            problem = f"has no version {number}" if self.exists() else "is not a table yet"
+            raise VersionError(f"{self.path} {problem}")
         entry = self.log.read_json(_entry(number))
         entry["committed_at"] = datetime.fromisoformat(entry["committed_at"])
         entry["schema"] = StructType.fromJson(entry["schema"])
