@@ -128,10 +128,11 @@ def test_distinct_estimates_are_close(spark, larger_tables):
         assert (filled, estimate) == (exact[0], pytest.approx(exact[1], rel=0.05, abs=2))
 
 
-def test_views_and_rules_stay_available_to_sql_text(spark, sample_tables, caplog):
+def test_views_and_rules_stay_available_to_sql_text(spark, sample_tables, workspace, caplog):
     with caplog.at_level(logging.INFO, "wharfline"):
-        assert_rows(retail_load(spark, sample_tables), spark.sql("SELECT * FROM mall_invoices"))
-    assert "mall_customers: struct<customer_id:string" in caplog.text
+        assert_rows(retail_load(spark, sample_tables, workspace), spark.sql("SELECT * FROM mall_invoices"))
+    assert "mall_customers: {'schema': 'struct<customer_id:string" in caplog.text
+    assert len(workspace.read_report("mall_invoices")["first_rows"]) == 5
     voters = customer_voter_view(spark, sample_tables).select("custid", "age_category")
     assert_rows(spark.sql("SELECT custid, age_category(age) FROM shop_customers"), voters)
 

@@ -1,6 +1,5 @@
 """The typed retail tables and the datasets that are stored for analysts."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +13,6 @@ from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
 from wharfline.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 INVOICE_DATE_PATTERN = "dd-MM-yyyy"
 
 
@@ -55,12 +52,16 @@ def sales_by(
 
 
 @job
-def retail_load(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Type the retail tables, log a first look at each and name them `mall_customers` and `mall_invoices` for SQL."""
+def retail_load(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """Type the retail tables, name them `mall_customers` and `mall_invoices` for SQL text, and return the invoices.
+
+    A report under each name holds its schema and five rows.
+    """
+    workspace = workspace or Workspace.scratch(spark)
     invoices = read_invoices(spark, source)
     for view, table in {"mall_customers": read_customers(spark, source), "mall_invoices": invoices}.items():
         table.createOrReplaceTempView(view)
-        log.info("%s: %s\n%s", view, table.schema.simpleString(), "\n".join(map(str, table.take(5))))
+        workspace.report(view, {"schema": table.schema.simpleString(), "first_rows": table.take(5)})
     return invoices
 
 

@@ -28,6 +28,7 @@ PENALTY = {"rating": "rating - 1"}
 AFTER_CUT_OFF = "review_date > DATE '2012-02-28'"
 
 # When the load, the penalty, the withdrawal and the restore are committed, unless a job is told otherwise.
+# History never runs backwards, so a second run in the same workspace needs later times.
 COMMIT_TIMES = tuple(datetime(2026, 1, day, tzinfo=UTC) for day in (1, 2, 3, 12))
 
 

@@ -26,11 +26,13 @@ def stage(df: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts the lineage and freezes the rows: later passes see the same values even after executors are lost,
-    and each reads only the columns and row groups that it needs.
+    and each reads only the columns and row groups that it needs. The copy is removed when the application ends.
     """
-    path = f"{shared_folder(df.sparkSession)}/stage_{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = FreshFolder(spark, f"{shared_folder(spark)}/staged")
+    df.write.parquet(folder.path)
+    folder.discard_on_exit()
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 class Folder:
@@ -97,6 +99,9 @@ class FreshFolder(Folder):
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._location, True)
 
+    def discard_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._location)
+
     def discard_files(self, unwanted: set[str]) -> set[str]:
         """Remove those of the folder's own files whose path is in `unwanted`, and return their paths."""
         doomed = [path for path in self.data_files() if path in unwanted]

@@ -65,8 +65,7 @@ class Written:
     row_count: int
 
     def files_of_batch(self, number: int) -> dict[str, int]:
-        batch_folder = f"{self.folder.path}/_batch={number}/"
-        return {path: size for path, size in self.files.items() if path.startswith(batch_folder)}
+        return {path: size for path, size in self.files.items() if path.split("/")[-2] == f"_batch={number}"}
 
 
 class VersionedTable:
