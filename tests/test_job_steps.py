@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward_rows import contact, purchase
 from tests.support import assert_rows, deliver, executed_plan, land_packed, rows_of, run_sql
-from wharfline.plans.crew.jobs import crew_initial_copy, crew_overwrite_sync, crew_purge_absent, crew_version_history
+from wharfline.plans.crew.jobs import (
+    crew_incremental_append,
+    crew_initial_copy,
+    crew_missed_changes,
+    crew_overwrite_sync,
+    crew_purge_absent,
+    crew_version_history,
+)
 from wharfline.plans.customers.exports import customer_format_migration, customer_pilot_extract
 from wharfline.plans.customers.quality import customer_surrogate_keys, customer_voter_view
 from wharfline.plans.feeds.csv_feeds import customer_csv_quarantine, daily_schema_merge, landed_schema_inference
@@ -171,3 +178,21 @@ def test_a_database_is_copied_once_over_several_connections(spark, frame, worksp
     changes = changed_since_load(VersionedTable.named(workspace, "crew/bronze"), database.read(spark), "updated_at")
     assert_rows(changes, [late])
     assert "*GreaterThan(updated_at" in executed_plan(changes)
+
+
+def test_a_live_database_is_followed_from_run_to_run(spark, frame, workspace):
+    database = DatabaseTable("jdbc:derby:memory:live;create=true", "crew", '"shipment_id"', connections=2)
+    unstamped_change, late_commit = contact(1, 2, march(1), "Loader"), contact(4, 2, march(1))
+    states = [
+        [contact(1, 1, march(1)), contact(2, 1, march(2))],
+        [unstamped_change, contact(3, 2, march(3)), late_commit],
+    ]
+    for state in states:
+        rows = frame(SCHEMAS["crew_extracts"], state).drop("extract_no").coalesce(1)
+        rows.write.jdbc(database.url, database.table, "overwrite")
+        history = crew_incremental_append(spark, database, workspace)
+        mirror = crew_overwrite_sync(spark, database, workspace)
+    assert_rows(history.select("shipment_id", "extract_no"), [(1, 1), (2, 1), (3, 2)])
+    assert_rows(mirror, [contact(1, 1, march(1), "Loader"), *states[1][1:]])
+    missed = crew_missed_changes(spark, database, workspace)
+    assert_rows(missed, [(*unstamped_change[:-1], "stale"), (*late_commit[:-1], "missing")])

@@ -31,7 +31,8 @@ def landing(request, tmp_path_factory):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_reads_back(spark, frame, tmp_path, file_format):
-    rows = frame("id int, text string", [(None, None), (1, ' a,"b"\n<c> '), (2, "é"), (2, "é")]).coalesce(1)
+    values = [(None, None), (1, ' a,"b"\n<c> '), (2, "é"), (2, "é"), (-(2**31), " ")]
+    rows = frame("id int, text string", values).coalesce(1)
     options = LOSSLESS.get(file_format, {})
     write_files(rows, str(tmp_path), file_format, files=2, **options)
     assert len(list(tmp_path.glob("part-*"))) == 2

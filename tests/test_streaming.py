@@ -1,11 +1,13 @@
 """Streams give the same tables however their input is split, ordered, interrupted or replayed."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import LANDED_AT, assert_rows, deliver, land_in_folder, land_packed, run_sql
 from wharfline import Source
@@ -15,6 +17,7 @@ from wharfline.plans.ingestion.jobs import (
     stream_emp_add_columns,
     stream_emp_ingest,
     stream_emp_rescue,
+    stream_feed_ingest,
     stream_file_ledger,
 )
 from wharfline.plans.registry import all_jobs, sql_definition
@@ -125,6 +128,23 @@ def test_rescued_rows_are_counted(spark, workspace, tmp_path):
     assert workspace.read_report("employee_rescue") == {"rows": 2, "rescued_rows": 1}
 
 
+def test_types_are_inferred_from_the_first_files_and_later_misfits_rescued(spark, workspace, tmp_path):
+    first = {"tolls/1": "id,day,fee\r\n1,2025-01-31,2\r\n\r\n,,0.5", "tolls/2": ""}
+    for files in ({"other/1": "a\nb"}, first, {"tolls/3": "fee,id,gate\nfree,3,A"}):
+        land_packed(tmp_path, files)
+        tolls = stream_feed_ingest(spark, tmp_path, workspace, feed="tolls")
+    expected = [(1, date(2025, 1, 31), 2.0, None), (None, None, 0.5, None), (3, None, None, "fee=free;gate=A")]
+    assert_rows(tolls.select("id", "day", "fee", "rescued_data"), expected)
+
+
+def test_an_inferred_schema_loses_no_value_of_its_feed(spark, awkward_tables):
+    sales = stream_feed_ingest(spark, awkward_tables).drop("file_path", "rescued_data")
+    found = zip(sales.dtypes, sales.agg(*map(F.count, sales.columns)).first(), strict=True)
+    inferred = f"FROM ({sql_definition('landed_schema_inference')}) WHERE feed = 'branches'"
+    expected = run_sql(awkward_tables, f"SELECT column_name, inferred_type, value_count {inferred}")
+    assert_rows(expected, [(*column, values) for column, values in found])
+
+
 def test_registrations_reach_the_folder_and_the_table(spark, workspace, tmp_path):
     for path in ("api/1", "api/2"):
         land_packed(tmp_path, {path: '{"data": {"uid": "same"}}'})

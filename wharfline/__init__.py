@@ -1,6 +1,7 @@
 """Data-engineering jobs and building blocks for PySpark: ingest, cleanse, report and keep tables current."""
 
+from wharfline.sources.jdbc import DatabaseTable
 from wharfline.sources.tables import Source
 from wharfline.workspace import Workspace
 
-__all__ = ["Source", "Workspace"]
+__all__ = ["DatabaseTable", "Source", "Workspace"]

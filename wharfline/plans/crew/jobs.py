@@ -1,20 +1,18 @@
-"""Following the crew table through its extracts, each of which is the whole table at one time.
+"""Following the crew table, from landed extracts or from the database itself.
 
 Every job records the last extract that it loaded in the same commit as the rows, so running it again in the same
 workspace carries on with the first one that is missing.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.changes import MergeRule
 from wharfline.operators.cleansing import one_per_key
 from wharfline.operators.joins import flag_partner
+from wharfline.plans.crew.extracts import EXTRACT_FIELDS, CrewSource, numbers_after, read_extract
 from wharfline.plans.registry import job
-from wharfline.sources.jdbc import DatabaseTable
-from wharfline.sources.tables import SourceLike, read_source, stream_source
+from wharfline.sources.tables import SourceLike, stream_source
 from wharfline.streaming.sinks import upsert_newest, wait_for
 from wharfline.versioned.changes import delete_absent, merge
 from wharfline.versioned.incremental import append_changes, with_validity
@@ -27,29 +25,23 @@ _FEEDER = "crew_extracts"
 
 
 @job
-def crew_initial_copy(
-    spark: SparkSession, source: SourceLike | DatabaseTable, workspace: Workspace | None = None
-) -> DataFrame:
+def crew_initial_copy(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """Make the one-time bronze copy, from the database itself or from its first extract. An existing copy stays."""
     table = _table(spark, workspace, "bronze")
     if not table.exists():
-        if isinstance(source, DatabaseTable):
-            rows = source.read(spark)
-        else:
-            extracts = read_source(spark, source, "crew_extracts")
-            rows = extracts.filter(F.col("extract_no") == extracts.agg(F.min("extract_no")).scalar())
-        table.overwrite(rows.select(*KEY, *DETAILS))
+        first = next(numbers_after(spark, source, None), None)
+        table.overwrite(read_extract(spark, source, first).drop("extract_no"))
     return table.read()
 
 
 @job
-def crew_incremental_append(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def crew_incremental_append(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """Load the first extract in full and from each later one only the rows modified since, keeping old versions."""
     return _load_history(_table(spark, workspace, "history"), source).read()
 
 
 @job
-def crew_version_history(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def crew_version_history(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """Show every loaded version of each contact with its recency and the end of its validity.
 
     SQL text can query the two halves as the views `crew_current` and `crew_earlier`.
@@ -61,36 +53,36 @@ def crew_version_history(spark: SparkSession, source: SourceLike, workspace: Wor
 
 
 @job
-def crew_purge_absent(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def crew_purge_absent(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """Bring the history up to date, then delete all versions of the contacts that the last extract no longer has."""
     table = _load_history(_table(spark, workspace, "history"), source)
-    delete_absent(table, _last_loaded_extract(table, source), KEY)
+    delete_absent(table, read_extract(spark, source, _last_loaded(table)), KEY)
     return table.read()
 
 
 @job
-def crew_missed_changes(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def crew_missed_changes(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """List the contacts of the last extract that the incremental copy lacks (`missing`) or has wrong (`stale`).
 
     Loading by modification time passes over changes that were committed late or not stamped. These rows repair them.
     """
     table = _load_history(_table(spark, workspace, "history"), source)
     copied = one_per_key(table.read(), KEY, ["extract_no"]).drop("extract_no")
-    missed = _last_loaded_extract(table, source).drop("extract_no").subtract(copied)
+    missed = read_extract(spark, source, _last_loaded(table)).drop("extract_no").subtract(copied)
     problem = F.when(F.col("is_known"), "stale").otherwise("missing")
     return flag_partner(missed, table.read(), KEY, "is_known").select(*KEY, *DETAILS, problem.alias("problem"))
 
 
 @job
-def crew_overwrite_sync(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def crew_overwrite_sync(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
     """Mirror the source without history by merging each extract; `inserted_in` is the one that last added the key."""
     table = _table(spark, workspace, "mirror")
-    extracts = read_source(spark, source, "crew_extracts")
     if not table.exists():
-        table.create(extracts.withColumnRenamed("extract_no", "inserted_in").schema)
+        table.create(EXTRACT_FIELDS.replace("extract_no", "inserted_in"))
     rule = MergeRule(KEY, update=DETAILS, delete_missing=True)
-    for number, extract in _pending(table, extracts):
-        merge(table, extract.withColumnRenamed("extract_no", "inserted_in"), rule, progress={_FEEDER: number})
+    for number in numbers_after(spark, source, _last_loaded(table)):
+        extract = read_extract(spark, source, number).withColumnRenamed("extract_no", "inserted_in")
+        merge(table, extract, rule, progress={_FEEDER: number})
     return table.read()
 
 
@@ -107,23 +99,13 @@ def _table(spark: SparkSession, workspace: Workspace | None, name: str) -> Versi
     return VersionedTable.named(workspace or Workspace.scratch(spark), f"crew/{name}")
 
 
-def _pending(table: VersionedTable, extracts: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The extracts that the table hasn't loaded, oldest first."""
-    loaded = table.latest()
-    for (number,) in sorted(extracts.select("extract_no").distinct().collect()):
-        if not loaded.has_loaded(_FEEDER, number):
-            yield number, extracts.filter(F.col("extract_no") == number)
-
-
-def _last_loaded_extract(table: VersionedTable, source: SourceLike) -> DataFrame:
-    number = table.latest().progress.get(_FEEDER)
-    return read_source(table.spark, source, "crew_extracts").filter(F.col("extract_no") == number)
+def _last_loaded(table: VersionedTable) -> int | None:
+    return table.latest().progress.get(_FEEDER)
 
 
-def _load_history(table: VersionedTable, source: SourceLike) -> VersionedTable:
-    extracts = read_source(table.spark, source, "crew_extracts")
+def _load_history(table: VersionedTable, source: CrewSource) -> VersionedTable:
     if not table.exists():
-        table.create(extracts.schema)
-    for number, extract in _pending(table, extracts):
-        append_changes(table, extract, "updated_at", _FEEDER, number)
+        table.create(EXTRACT_FIELDS)
+    for number in numbers_after(table.spark, source, _last_loaded(table)):
+        append_changes(table, read_extract(table.spark, source, number), "updated_at", _FEEDER, number)
     return table

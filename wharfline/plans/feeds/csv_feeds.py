@@ -3,11 +3,10 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from wharfline.functions.text import file_name_part, full_name
 from wharfline.operators.joins import without_partner
@@ -29,7 +28,7 @@ from wharfline.sources.delimited import (
 )
 from wharfline.sources.files import LOSSLESS, read_files, write_files
 from wharfline.sources.landing import lines_of, open_feed
-from wharfline.sources.schemas import SchemaStore, collect_columns, column_for, find_headers, infer_columns, widened
+from wharfline.sources.schemas import SchemaStore, find_headers, infer_columns, schemas_of, widened
 from wharfline.sources.tables import SCHEMAS, SourceLike
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
@@ -150,9 +149,8 @@ def landed_schema_inference(
     inferred = infer_columns(open_feed(spark, source, feeds).headed_lines(), _feed_name())
     columns = workspace.store(inferred, "feeds/inferred_columns")
     schemas = SchemaStore(spark, workspace.path("schemas"))
-    types = collect_columns(columns.select("feed", "column_name", "inferred_type"))
-    for feed, found in groupby(types, key=lambda row: row[0]):
-        schemas.put(feed, StructType([column_for(name, DataType.fromDDL(kind)) for _, name, kind in found]))
+    for feed, schema in schemas_of(columns).items():
+        schemas.put(feed, schema)
     return columns
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wharfline.functions.dates import parse_instant
 from wharfline.plans.registry import job
@@ -9,6 +10,7 @@ from wharfline.session import as_schema
 from wharfline.sources.delimited import RESCUE_COLUMN
 from wharfline.sources.documents import parse_json
 from wharfline.sources.landing import open_feed
+from wharfline.sources.schemas import SchemaStore, infer_columns, schemas_of
 from wharfline.sources.tables import SourceLike
 from wharfline.streaming.ingest import archive_files, file_ledger, ingest_csv, ingest_growing_csv
 from wharfline.streaming.sinks import append_to_folder, append_to_table, stream_folder, wait_for
@@ -100,6 +102,28 @@ def stream_emp_rescue(spark: SparkSession, source: SourceLike, workspace: Worksp
     return employees
 
 
+@job
+def stream_feed_ingest(
+    spark: SparkSession,
+    source: SourceLike,
+    workspace: Workspace | None = None,
+    *,
+    feed: str = "branches",
+    interval: str = "",
+) -> DataFrame:
+    """Load any CSV feed with headers without declaring its columns: the first run infers and stores their types.
+
+    Values and columns that come later and don't fit are kept in `rescued_data`.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    files, schemas = open_feed(spark, source, feed), SchemaStore(spark, workspace.path("schemas"))
+    if not (schema := schemas.get(feed)):
+        inferred = schemas_of(infer_columns(files.headed_lines(), F.lit(feed)))
+        schema = schemas.put(feed, inferred.get(feed, StructType()))
+    wait_for(ingest_csv(files.stream(), workspace, f"bronze/{feed}", schema, "rescue", interval))
+    return workspace.table(f"bronze/{feed}")
+
+
 @job
 def stream_file_ledger(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Archive every newly landed file in bronze and publish the ledger that shows each was taken exactly once."""

@@ -1,10 +1,13 @@
 """One reader and one writer for every supported file format."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+
+from wharfline.functions.text import quoted
+from wharfline.session import as_schema
 
 FORMATS = ("csv", "json", "xml", "parquet", "orc")
 
@@ -42,6 +45,8 @@ def read_files(
     Without a schema Spark works one out, which for text formats costs a further pass over the data.
     """
     paths = paths if isinstance(paths, str) else list(paths)
+    if file_format == "xml" and schema:
+        return _read_xml(spark, paths, as_schema(schema), options)
     return spark.read.load(paths, format=check_format(file_format), schema=schema, **options)
 
 
@@ -66,3 +71,11 @@ def write_files(
 def grouped_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that small partitions get one file and hot ones several writers."""
     return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def _read_xml(spark: SparkSession, paths: str | list[str], schema: StructType, options: Mapping[str, Any]) -> DataFrame:
+    """Spark's XML reader loses the lowest value of each integer type, so integers are read as text and then cast."""
+    integers = {column.name: column.dataType for column in schema if isinstance(column.dataType, IntegralType)}
+    as_text = [StructField(column.name, StringType()) if column.name in integers else column for column in schema]
+    rows = spark.read.load(paths, format="xml", schema=StructType(as_text), **options)
+    return rows.withColumns({name: rows[quoted(name)].try_cast(data_type) for name, data_type in integers.items()})

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,18 +50,18 @@ def infer_columns(headed_lines: DataFrame, feed: Column, delimiter: str = ",") -
     )
 
 
-def collect_columns(columns: DataFrame) -> list[tuple]:
-    """Fetch a frame that has one row per column of a schema, refusing more than any table could have."""
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct header names; some files probably lack a header")
-    return sorted(map(tuple, rows))
+def schemas_of(inferred_columns: DataFrame) -> dict[str, StructType]:
+    """Each feed's schema from the rows of `infer_columns`, with its columns in the order of their names."""
+    schemas = defaultdict(StructType)
+    for feed, header, type_name in _collect_columns(inferred_columns.select("feed", "column_name", "inferred_type")):
+        schemas[feed].add(column_for(header, DataType.fromDDL(type_name)))
+    return dict(schemas)
 
 
 def find_headers(headed_lines: DataFrame, delimiter: str = ",") -> list[str]:
     """The distinct non-empty names in the files' headers."""
     names = headed_lines.filter("is_header").select(F.explode(split_fields("header", delimiter)).alias("name"))
-    return [name for (name,) in collect_columns(names.filter(F.col("name") != "").distinct())]
+    return [name for (name,) in _collect_columns(names.filter(F.col("name") != "").distinct())]
 
 
 def column_for(header: str, data_type: DataType | None = None) -> StructField:
@@ -106,3 +107,11 @@ class SchemaStore:
 
     def _folder(self, feed: str) -> Folder:
         return Folder(self._spark, f"{self._path}/{feed}")
+
+
+def _collect_columns(columns: DataFrame) -> list[tuple]:
+    """Fetch a frame that has one row per column of a schema, refusing more than any table could have."""
+    rows = columns.take(MAX_COLUMNS + 1)
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"more than {MAX_COLUMNS} distinct header names; some files probably lack a header")
+    return sorted(map(tuple, rows))
