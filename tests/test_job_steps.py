@@ -1,12 +1,13 @@
 """What jobs leave behind besides their results: folders, tables, views, reports and progress."""
 
 import logging
+import re
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_rows import contact, purchase
+from tests.awkward_rows import contact, purchase, shipment
 from tests.support import assert_rows, deliver, executed_plan, land_packed, rows_of, run_sql
 from wharfline.plans.crew.jobs import (
     crew_incremental_append,
@@ -66,6 +67,17 @@ def test_one_hub_is_read_from_its_own_folder(spark, sample_tables, workspace):
     assert "PartitionFilters: [isnotnull(origin_hub_city" in executed_plan(hub)
 
 
+def test_hubs_that_cannot_name_a_folder_are_stored_and_found(spark, workspace, tmp_path):
+    hubs = ["", "A\0b", "É" + "é" * 300]
+    deliver(tmp_path, "staff_legacy", [])
+    deliver(tmp_path, "staff_modern", [(1, "Ann", None, None, None, hub, None) for hub in hubs])
+    deliver(tmp_path, "city_master", [(hub, None, None, None) for hub in hubs])
+    deliver(tmp_path, "shipments", [shipment(1)])
+    found = fleet_gold_partition_by_hub(spark, tmp_path, workspace, city=hubs[-1])
+    assert_rows(found.select("origin_hub_city"), [(hubs[-1],)])
+    assert_rows(workspace.table("gold/wide_by_hub").select("hub_name"), zip(hubs))
+
+
 def test_a_period_is_read_from_its_own_days_also_in_a_later_session(spark, workspace, tmp_path):
     deliver(tmp_path, "purchases", [purchase(1, 1.0, f"03-0{day}-2025", txnid=day) for day in range(5)])
     purchases_partition_by_day(spark, tmp_path, workspace)
@@ -121,6 +133,17 @@ def test_exports_take_a_file_count_and_known_targets_only(spark, sample_tables,
         customer_format_migration(spark, sample_tables, workspace, targets=["csv", "xlsx"])
 
 
+def test_control_characters_survive_every_export_that_can_hold_them(spark, tmp_path):
+    # The damaged names are made up for the test.
+    names = ["\0", "a\0b", "\0,\"|", "\x01z", "\x1a", "\x7f", "\ufeffa", "a\u2028b", "\x85", "\r", "a\r", "\n", " \n "]
+    customers = [(None, name, name, None, name) for name in names]
+    deliver(tmp_path, "cust_master", customers)
+    in_xml = [re.sub("[\0\x01\x1a]", "\ufffd", name) for name in names]
+    expected = [(target, *row) for target in ("csv", "json", "parquet", "orc", "table") for row in customers]
+    expected += [("xml", None, name, name, None, name) for name in in_xml]
+    assert_rows(customer_format_migration(spark, tmp_path), expected)
+
+
 def test_surrogate_keys_are_unique(spark, awkward_tables):
     keyed = customer_surrogate_keys(spark, awkward_tables)
     assert_rows(keyed.drop("customer_sk"), read_source(spark, awkward_tables, "cust_master"))

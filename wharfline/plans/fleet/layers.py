@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions.text import folder_name
 from wharfline.operators.sets import union_by_name
 from wharfline.plans.defaults import RUN_DATE
 from wharfline.plans.fleet import gold, silver
@@ -183,11 +184,13 @@ def fleet_gold_partition_by_hub(
 ) -> DataFrame:
     """Publish the wide table with a folder per hub, and return one city's rows from that folder alone.
 
-    The report `partition_pruning` sets the files that the query reads against those of the whole table.
+    The report `partition_pruning` sets the files that the query reads against those of the whole table. A hub
+    whose name cannot name a folder is filed under its hash, so the table also keeps every name as `hub_name`.
     """
     lake = FleetLake(spark, source, workspace)
     rows = lake.derive("gold/wide")
-    table = lake.workspace.publish(rows, "gold/wide_by_hub", partition_by=[gold.HUB])
-    one_city = table.filter(F.col(gold.HUB) == city)
+    filed = rows.withColumns({"hub_name": F.col(gold.HUB), gold.HUB: folder_name(gold.HUB)})
+    table = lake.workspace.publish(filed, "gold/wide_by_hub", partition_by=[gold.HUB])
+    one_city = table.filter(F.col(gold.HUB) == folder_name(F.lit(city)))
     lake.workspace.report("partition_pruning", {"city": city, **pruning_evidence(table, one_city)})
-    return silver.without_load_times(one_city.select(*rows.columns))
+    return silver.without_load_times(one_city.withColumn(gold.HUB, F.col("hub_name")).select(*rows.columns))

@@ -38,7 +38,7 @@ class Quoting:
 
     def options(self) -> dict[str, str | bool]:
         """Options for Spark's CSV reader and writer under which rows survive a round trip."""
-        return {**LOSSLESS["csv"], "multiLine": False, **vars(self)}
+        return {**LOSSLESS["csv"], "multiLine": False, "charToEscapeQuoteEscaping": self.escape, **vars(self)}
 
 
 def split_fields(line: Column | str, delimiter: str = ",") -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from wharfline.functions.text import quoted
@@ -17,6 +18,7 @@ LOSSLESS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
@@ -24,6 +26,7 @@ LOSSLESS = {
     },
     "xml": {"rowTag": "row", "ignoreSurroundingSpaces": False},
 }
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
 
 def check_format(file_format: str, supported: Sequence[str] = FORMATS) -> str:
@@ -62,8 +65,12 @@ def write_files(
 ) -> None:
     """Write a folder under a save mode: `overwrite`, `append`, `ignore` or `error`.
 
-    `files` fixes the number of writing tasks, which is the number of files in each folder.
+    `files` fixes the number of writing tasks, which is the number of files in each folder. In XML, characters that
+    the format cannot hold become the replacement character instead of failing the write.
     """
+    if file_format == "xml":
+        texts = [name for name, data_type in df.dtypes if data_type == "string"]
+        df = df.withColumns({name: F.regexp_replace(quoted(name), _NOT_IN_XML, "\ufffd") for name in texts})
     arranged = df.repartition(files) if files else grouped_for_write(df, partition_by)
     arranged.write.save(path, check_format(file_format), mode, list(partition_by) or None, **options)
 
