@@ -48,6 +48,16 @@ def test_sql_text_sees_sources_rules_and_versioned_tables(spark, frame, workspac
     assert_rows(run(spark, build_parser().parse_args(["sql", view, query, *options])), [("Ra****h", 200)])
 
 
+def test_a_table_is_loaded_and_merged_from_files(spark, frame, tmp_path):
+    loads = {"append": [(1, "a", 1), (2, "b", 2)], "merge --keys id --columns n --delete-missing": [(2, "x", 20)]}
+    for command, rows in loads.items():
+        action, *options = command.split()
+        frame("id int, name string, n int", rows).write.parquet(str(tmp_path / action))
+        places = [str(tmp_path / "table"), "--rows", str(tmp_path / action)]
+        run(spark, build_parser().parse_args(["table", action, *places, *options]))
+    assert_rows(VersionedTable(spark, str(tmp_path / "table")).read(), [(2, "b", 20)])
+
+
 def test_a_table_is_changed_wound_back_and_looked_after(spark, frame, tmp_path):
     path, copy = str(tmp_path / "table"), str(tmp_path / "copy")
     VersionedTable(spark, path).overwrite(frame("id int, amount int", [(1, 10), (2, 20), (3, 30)]))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import AWKWARD_FILES
-from tests.support import assert_rows, executed_plan, land_in_folder, land_packed, rows_of
+from tests.support import assert_rows, executed_plan, land_in_folder, land_packed, rows_of, run_sql
 from wharfline import Source
+from wharfline.plans.registry import all_jobs, sql_definition
 from wharfline.sources.catalog import create_file_view, define_table, insert_into
 from wharfline.sources.delimited import BadRecordError, apply_policy, parse_by_header, parse_by_position
 from wharfline.sources.files import FORMATS, LOSSLESS, read_files, write_files
@@ -106,6 +107,13 @@ def test_each_file_is_read_by_its_own_header(spark, landing):
     assert_rows(people, [(2, "f"), (None, None), (3, " "), *from_marker_file])
 
 
+@pytest.mark.parametrize("name", ["daily_schema_merge", "address_quoted_csv", "landed_schema_inference"])
+def test_jobs_read_real_folders_as_they_do_a_packed_table(spark, sample_tables, tmp_path, name):
+    files = run_sql(sample_tables, "SELECT file_path, body FROM landing_files WHERE file_path NOT LIKE 'api/%'")
+    land_in_folder(tmp_path, dict(rows_of(files)))
+    assert_rows(all_jobs()[name](spark, Source(str(tmp_path), "csv")), run_sql(sample_tables, sql_definition(name)))
+
+
 def test_a_large_file_is_read_in_splits_under_one_header(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
     body = "\n" * 3000 + "# note\nb;a\r\n" + "".join(f"x;{number}\r\n" for number in range(1000)) + "b;a"

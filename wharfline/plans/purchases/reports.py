@@ -96,5 +96,5 @@ def purchases_payment_pivot(
 
 @job
 def purchases_approx_distinct(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Estimate each column's distinct values in one cheap pass, to judge candidate keys and partition columns."""
+    """Estimate each column's distinct values in one cheap pass, to choose candidate keys and partition columns."""
     return estimate_distinct(read_source(spark, source, "purchases"))

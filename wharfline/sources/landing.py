@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wharfline.functions.text import file_name, has_content
 from wharfline.operators.joins import attach
 from wharfline.sources.tables import Source, SourceLike, file_stream_reader, read_source, stream_source
-from wharfline.storage import Folder
+from wharfline.storage import Folder, stage
 
 LANDING = "landing_files"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
@@ -122,16 +122,15 @@ class _FolderFeed(Feed):
 
     def headed_lines(self, comment: str | None = None) -> DataFrame:
         lines = self._placed_lines(comment)
-        firsts = lines.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
-        return attach(lines, firsts, ["file_path"]).select(
-            "file_path",
-            F.col("first.line").alias("header"),
-            "line",
-            (F.col("place") == F.col("first.place")).alias("is_header"),
-        )
+        headers = stage(lines.groupBy("file_path").agg(F.min_by("line", "place").alias("header")))
+        firsts = headers.withColumn("line", F.col("header"))
+        headed = attach(lines, headers, ["file_path"]).select(*firsts.columns)
+        # A later line that repeats the header is a record, so exactly one such line is taken out of each file.
+        later = headed.filter("line != header").union(headed.filter("line = header").exceptAll(firsts))
+        return firsts.withColumn("is_header", F.lit(True)).union(later.withColumn("is_header", F.lit(False)))
 
     def _placed_lines(self, comment: str | None = None) -> DataFrame:
-        """Lines with a `place` that orders them within their file and is the same on every scan."""
+        """Lines with a `place` that orders them within their file. Its values may differ from scan to scan."""
         text = self.spark.read.load(self._locations(), "text", lineSep="\n", **self._search())
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
         return text.filter(_is_record(F.col("value"), comment)).select(

@@ -10,6 +10,7 @@ from wharfline.functions.text import quoted
 from wharfline.operators.changes import ACTION, MergeRule, delete_rows, merge_rows, update_rows
 from wharfline.operators.joins import with_partner, without_partner
 from wharfline.operators.sets import overlap
+from wharfline.storage import stage
 from wharfline.versioned.table import Version, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -50,6 +51,8 @@ def merge(table: VersionedTable, source: DataFrame, rule: MergeRule, **commit: A
     if rule.delete_missing or len(base.files) <= 1:
         touched = list(base.files)
     else:
+        # The search for affected files and the merge itself must see the same rows.
+        source = stage(source)
         touched = list(_hits_per_file(table, base, lambda rows: with_partner(rows, source, rule.keys)))
 
     seen, actions = Observation(), ("inserted", "updated", "deleted", "conflict")

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.operators.changes import MergeRule
 from wharfline.session import small_frame
 from wharfline.versioned import changes, upkeep
 from wharfline.versioned.table import Version, VersionedTable
@@ -32,6 +33,24 @@ def compare(table: VersionedTable, *, before: int, after: int) -> DataFrame:
     return changes.row_changes(table, table.version(before), table.version(after))
 
 
+def append(table: VersionedTable, *, rows: str, add_columns: bool = False) -> DataFrame:
+    """Add the rows of a Parquet file or folder, creating the table if there is none."""
+    return _entry(table, table.append(table.spark.read.parquet(rows), add_columns=add_columns))
+
+
+def merge(
+    table: VersionedTable,
+    *,
+    rows: str,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    delete_missing: bool = False,
+) -> DataFrame:
+    """Upsert the rows of a Parquet file or folder. Matched rows take the given columns, by default all."""
+    rule = MergeRule(keys, columns, delete_missing=delete_missing)
+    return _entry(table, changes.merge(table, table.spark.read.parquet(rows), rule))
+
+
 def update(table: VersionedTable, *, where: str, assign: Sequence[str]) -> DataFrame:
     """Change the rows that meet a SQL condition. Each assignment reads `column=expression`."""
     assignments = {column.strip(): value for column, value in (text.split("=", 1) for text in assign)}
@@ -81,4 +100,7 @@ def _entry(table: VersionedTable, version: Version) -> DataFrame:
     return table.history(since=version.number)
 
 
-COMMANDS = (describe, history, read, compare, update, delete, constrain, restore, compact, cluster, clone, expire)
+_INSPECTION = (describe, history, read, compare)
+_CHANGES = (append, merge, update, delete, constrain, restore)
+_UPKEEP = (compact, cluster, clone, expire)
+COMMANDS = (*_INSPECTION, *_CHANGES, *_UPKEEP)
