@@ -10,21 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster or the submit command says nothing else.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when a later aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # As quick to write as Snappy, and about a third smaller.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
 def build_session(name: str = "wharfline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs give the same results on any other session."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not given.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:
