@@ -63,7 +63,7 @@ def test_filters_on_city_or_date_skip_files_despite_a_flood_of_copies(spark, wor
     assert_even_files(rows, 16)
     for column in (1, 2):
         ranges, values = ranges_by_file(rows, column), {row[column] for row in rows} - {None}
-        assert fmean(sum(low <= value <= high for low, high in ranges) for value in values) <= 0.6 * len(ranges)
+        assert fmean(sum(low <= value <= high for low, high in ranges) for value in values) <= 0.5 * len(ranges)
     reported = workspace.table("shipments/file_ranges").select("min_source_city", "max_source_city")
     assert_rows(reported, ranges_by_file(rows, 1))
 

@@ -1,7 +1,6 @@
 """Arranging rows into files so that filters can skip most of them."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +22,12 @@ def clustered(
     """
     *leading, last = columns
     bands = round(files ** (1 / len(columns)))
-    cell = {f"_{name}_band": _band(F.col(name), _cut_points(df.select(name).dropna(), bands)) for name in leading}
+    cell = {f"_{name}_band": F.when(F.isnull(name), -1).otherwise(_band(_edges(df, name, bands))) for name in leading}
     keyed = df.withColumns({**cell, "_tie": F.spark_partition_id() if tiebreak is None else tiebreak})
-    parts = keyed.repartitionByRange(files, *within, *cell, last, "_tie").drop(*cell, "_tie")
+    # Neighbouring bands run in opposite directions, so a file that spans two is still narrow in the last column.
+    ascends = sum(map(F.col, cell), F.lit(0)) % 2 == 0
+    along = (F.when(ascends, F.col(last)).asc(), F.when(~ascends, F.col(last)).desc())
+    parts = keyed.repartitionByRange(files, *within, *cell, *along, "_tie").drop(*cell, "_tie")
     return parts.sortWithinPartitions(*within, *columns)
 
 
@@ -44,21 +46,24 @@ def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stored.groupBy(file_number().alias("file_no")).agg(F.count("*").alias("row_count"), *extremes)
 
 
-def _cut_points(values: DataFrame, bands: int) -> list[Any]:
-    """Ascending values that cut a column into bands, from a sample whose size depends on the bands alone."""
+def _edges(df: DataFrame, name: str, bands: int) -> list[Column]:
+    """For each edge between bands, in order, whether a row lies below it. A hot value gets a band of its own.
+
+    The edges come from a sample whose size depends on the number of bands alone.
+    """
+    values, value = df.select(name).dropna(), F.col(name)
     share = min(1.0, bands * _SAMPLED_PER_BAND / max(values.count(), 1))
-    sample = sorted(value for (value,) in values.sample(share, seed=0).collect())
-    return sorted({sample[len(sample) * band // bands] for band in range(1, bands)} if sample else ())
+    sample = sorted(found for (found,) in values.sample(share, seed=0).collect())
+    edges = []
+    for cut in sorted({sample[len(sample) * band // bands] for band in range(1, bands) if sample}):
+        is_hot = sample.count(cut) >= len(sample) / bands / 2
+        edges += [value < cut, value <= cut] if is_hot else [value < cut]
+    return edges
 
 
-def _band(value: Column, cuts: Sequence[Any], first: int = 0) -> Column:
-    """The value's band, by binary search. Each cut is a band of its own, which sets a hot value apart."""
-    if not cuts:
+def _band(edges: Sequence[Column], first: int = 0) -> Column:
+    """The number of edges that a row lies above, by binary search."""
+    if not edges:
         return F.lit(first)
-    middle = len(cuts) // 2
-    own_band = first + 2 * middle + 1
-    return (
-        F.when(value < cuts[middle], _band(value, cuts[:middle], first))
-        .when(value > cuts[middle], _band(value, cuts[middle + 1 :], own_band + 1))
-        .when(value.isNotNull(), own_band)
-    )
+    middle = len(edges) // 2
+    return F.when(edges[middle], _band(edges[:middle], first)).otherwise(_band(edges[middle + 1 :], first + middle + 1))
