@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.dates import date_key, parse_date
 from wharfline.operators.hierarchy import find_roots
-from wharfline.operators.windows import DenseRank, Rank, with_analytics
+from wharfline.operators.joins import attach
+from wharfline.operators.windows import DenseRank, RunningSum, with_analytics
 from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
+from wharfline.storage import stage
 
 NO_MANAGER = "level-1"
 
@@ -35,9 +37,15 @@ def employee_reporting_chain(spark: SparkSession, source: SourceLike) -> DataFra
 
 @job
 def employee_age_ranks(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Rank the whole company by age, the oldest first, with and without gaps, for succession planning."""
+    """Rank the whole company by age, the oldest first, with and without gaps, for succession planning.
+
+    Only the head counts per age are ranked, so the employees themselves are never sorted.
+    """
     employees = read_source(spark, source, "employees").select("eid", "dept", "age")
-    return with_analytics(employees, [], {"age": F.desc_nulls_last}, {"age_rank": Rank(), "age_level": DenseRank()})
+    analytics = {"as_old_or_older": RunningSum("count"), "age_level": DenseRank()}
+    ages = with_analytics(employees.groupBy("age").count(), [], {"age": F.desc_nulls_last}, analytics)
+    ranks = ages.selectExpr("age", "as_old_or_older - count + 1 AS age_rank", "age_level")
+    return attach(employees, stage(ranks), ["age"], match_nulls=True)
 
 
 @job
