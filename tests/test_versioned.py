@@ -163,6 +163,16 @@ def test_a_large_backlog_is_compacted_by_several_tasks(spark, tmp_path):
     assert table.read().count() == 1_200_000
 
 
+def test_a_swarm_of_tiny_files_does_not_push_the_larger_ones_into_one_task(spark, settings, tmp_path):
+    table, noise = VersionedTable(spark, str(tmp_path)), "xxhash64(id) AS noise"
+    table.overwrite(spark.range(400_000, numPartitions=16).selectExpr(noise))
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    table.append(spark.range(200, numPartitions=8).selectExpr(noise))
+    settings({"spark.sql.files.maxRecordsPerFile": "0"})
+    sizes = compact(table, target_bytes=10**6).files.values()
+    assert len(sizes) == 4 and max(sizes) <= 10**6
+
+
 def test_batches_are_committed_or_refused_one_by_one(spark, rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "my table"))
     table.create(SCHEMA, {"positive": "amount > 0", "named": "name IS NOT NULL"})

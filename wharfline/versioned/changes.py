@@ -36,9 +36,10 @@ def delete(table: VersionedTable, condition: str | Column, **commit: Any) -> Ver
 
 
 def delete_absent(table: VersionedTable, source: DataFrame, keys: Sequence[str], **commit: Any) -> Version:
-    """Delete all rows whose key the source doesn't have."""
+    """Delete all rows whose key the source doesn't have. The source is read once, so it may be a live table."""
+    known = stage(source.select(*keys))
     return _delete(
-        table, lambda rows: without_partner(rows, source, keys), lambda rows: with_partner(rows, source, keys), commit
+        table, lambda rows: without_partner(rows, known, keys), lambda rows: with_partner(rows, known, keys), commit
     )
 
 

@@ -19,6 +19,8 @@ RETENTION = timedelta(hours=168)
 # A backlog that would fill only a file or two is still shared by this many tasks, if each gets this many bytes.
 _MIN_WRITERS = 8
 _MIN_BYTES_PER_WRITER = 2**23
+# Spark deals out tiny files by number rather than by size. Beyond this many, only a shuffle gives even shares.
+_SWARM_FILES_PER_WRITER = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,13 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **comm
     if parts >= len(small):
         return base
     rows = table.scan(base, list(small))
-    written = table.write(clustered(rows, base.cluster_by, parts) if base.cluster_by else rows.coalesce(parts), base)
+    if base.cluster_by:
+        rows = clustered(rows, base.cluster_by, parts)
+    elif len(small) > parts * _SWARM_FILES_PER_WRITER:
+        rows = rows.repartition(parts)
+    else:
+        rows = rows.coalesce(parts)
+    written = table.write(rows, base)
     large = {path: size for path, size in base.files.items() if path not in small}
     return table.commit(base, "COMPACT", {}, files=large | written.files, **commit)
 
