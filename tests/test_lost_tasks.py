@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from wharfline.operators.changes import MergeRule
+from wharfline.operators.skew import scan_position
 from wharfline.operators.windows import RunningSum, number_rows, with_analytics
 from wharfline.versioned.changes import merge
 from wharfline.versioned.table import VersionedTable
@@ -39,6 +40,13 @@ def test_rows_are_numbered_without_gaps(unreliable_ids):
     assert_rows(number_rows(unreliable_ids, {"id": F.desc}, "number"), [(n, ROWS - n) for n in range(ROWS)])
 
 
+def test_salted_copies_are_neither_lost_nor_repeated(unreliable_ids):
+    tied = unreliable_ids.withColumn("priority", F.lit(1))
+    numbered = number_rows(tied, {"priority": F.asc}, "number", salt=scan_position())
+    assert_rows(numbered.select("id"), zip(range(ROWS)))
+    assert_rows(numbered.select("number"), zip(range(1, ROWS + 1)))
+
+
 def test_running_totals_carry_across_slices(unreliable_ids):
     totals = with_analytics(unreliable_ids, [], {"id": F.asc}, {"total": RunningSum("id")})
     assert_rows(totals, [(n, n * (n + 1) // 2) for n in range(ROWS)])

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from wharfline.operators.skew import split_hot_groups
+from wharfline.operators.skew import salted_ranges, scan_position, split_hot_groups
 from wharfline.operators.windows import (
     DenseRank,
     First,
@@ -102,6 +102,13 @@ def test_a_flood_of_equal_rows_is_shared_between_tasks(spark):
     assert max(count for _, count in rows_of(written_by_task)) <= 2000
 
 
+def test_copies_within_one_file_are_cut_by_their_position(spark, tmp_path):
+    spark.range(8000, numPartitions=1).select(F.lit("same").alias("key")).write.parquet(str(tmp_path), "overwrite")
+    ranges = salted_ranges(spark.read.parquet(str(tmp_path)), ["key"], 8, scan_position())
+    sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
 @pytest.mark.parametrize("count", [0, 500])
 def test_rows_are_numbered_in_one_order(frame, count):
     rows = [(day, amount) for _, day, amount in sales(count, 30, seed=5)]

@@ -1,8 +1,8 @@
-"""Finding the few groups that are too large for one task."""
+"""Finding the few groups that are too large for one task, and telling their copies apart."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import attach
@@ -13,6 +13,21 @@ HOT_GROUP_ROWS = 50_000
 _SAMPLED_SHARE = 0.01
 
 
+def salted_ranges(df: DataFrame, order: Sequence[Column | str], parts: int, salt: Column | None = None) -> DataFrame:
+    """Partition the rows into ranges of similar size, cutting through floods of equal rows by a salt.
+
+    A salt must be the same when a lost task is run again, which a random one is not. The default is the input
+    partition. It is safe after a shuffle too, but cannot cut the copies within one partition.
+    """
+    salted = df.withColumn("_salt", F.spark_partition_id() if salt is None else salt)
+    return salted.repartitionByRange(parts, *order, "_salt").drop("_salt")
+
+
+def scan_position() -> Column:
+    """A salt that tells all copies apart. Only for rows that come from files with no shuffle on the way."""
+    return F.monotonically_increasing_id()
+
+
 def split_hot_groups(
     df: DataFrame, keys: Sequence[str], min_rows: int = HOT_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

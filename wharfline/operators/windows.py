@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wharfline.operators.joins import attach
-from wharfline.operators.skew import HOT_GROUP_ROWS, split_hot_groups
+from wharfline.operators.skew import HOT_GROUP_ROWS, salted_ranges, split_hot_groups
 from wharfline.session import shuffle_width, small_frame
 from wharfline.storage import stage
 
@@ -25,9 +25,12 @@ from wharfline.storage import stage
 Ordering = Mapping[str, Callable[[str], Column]]
 
 
-def number_rows(df: DataFrame, order: Ordering, name: str, slices: int | None = None) -> DataFrame:
-    """Number all rows from 1, without gaps, in one global order. Takes one shuffle and no single-task sort."""
-    sliced = _sliced(df, _sort_terms(order), slices or shuffle_width(df.sparkSession))
+def number_rows(df: DataFrame, order: Ordering, name: str, *, salt: Column | None = None) -> DataFrame:
+    """Number all rows from 1, without gaps, in one global order. Takes one shuffle and no single-task sort.
+
+    `salt` spreads equal rows over several tasks; see `wharfline.operators.skew.scan_position`.
+    """
+    sliced = _sliced(df, _sort_terms(order), shuffle_width(df.sparkSession), salt)
     indexed = stage(sliced.sortWithinPartitions(*_sort_terms(order)).withColumn(name, _index_in_partition()))
     sizes = sorted(indexed.groupBy("_slice").count().collect())
     starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=1), strict=False)
@@ -42,12 +45,14 @@ def with_analytics(
     analytics: Mapping[str, "Analytic"],
     *,
     tiebreak: Ordering | None = None,
+    salt: Column | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add one column per analytic, computed over the rows that share `keys`; null is a key like any other.
 
     Rows that are equal in `order` are peers and share their ranks and running sums. `tiebreak` orders peers for
-    the analytics that go row by row. The frame is read more than once, so `stage` a costly one first.
+    the analytics that go row by row. `salt` is as for `number_rows`. The frame is read more than once, so `stage` a
+    costly one first.
     """
     group = Window.partitionBy(*keys)
     rows, peers = group.orderBy(*_sort_terms({**order, **(tiebreak or {})})), group.orderBy(*_sort_terms(order))
@@ -55,7 +60,7 @@ def with_analytics(
     plain = ordinary.withColumns({name: analytic.plain(rows, peers) for name, analytic in analytics.items()})
     if hot is None:
         return plain
-    sliced = sliced_analytics(hot, keys, order, analytics, tiebreak=tiebreak)
+    sliced = sliced_analytics(hot, keys, order, analytics, tiebreak=tiebreak, salt=salt)
     return plain.union(sliced.withColumns({name: F.col(name).cast(plain.schema[name].dataType) for name in analytics}))
 
 
@@ -66,6 +71,7 @@ def sliced_analytics(
     analytics: Mapping[str, "Analytic"],
     *,
     tiebreak: Ordering | None = None,
+    salt: Column | None = None,
     slices: int | None = None,
 ) -> DataFrame:
     """Like `with_analytics`, but treating every group as hot, at the price of a second shuffle and a staged copy."""
@@ -77,7 +83,7 @@ def sliced_analytics(
     local_columns = {"_place": F.row_number().over(rows), "_is_last": F.lead(F.lit(True)).over(rows).isNull()}
     for name, analytic in analytics.items():
         local_columns[name] = analytic.within(rows, peers)
-    sliced = _sliced(df, [*keys, *row_order], slices).repartitionById(slices, "_slice")
+    sliced = _sliced(df, [*keys, *row_order], slices, salt).repartitionById(slices, "_slice")
     local = stage(sliced.withColumns(local_columns).withColumn("_opens_slice", _index_in_partition() == 0))
     local = local.withColumn("_peer", F.struct(*order))
 
@@ -266,11 +272,8 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sliced(df: DataFrame, sort_terms: Sequence[Column | str], slices: int) -> DataFrame:
-    # The input partition comes last so that even a flood of equal rows can be cut. Unlike a random salt, it is the
-    # same when a lost task is run again.
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *sort_terms, "_origin")
-    return ranged.drop("_origin").withColumn("_slice", F.spark_partition_id())
+def _sliced(df: DataFrame, sort_terms: Sequence[Column | str], slices: int, salt: Column | None) -> DataFrame:
+    return salted_ranges(df, sort_terms, slices, salt).withColumn("_slice", F.spark_partition_id())
 
 
 def _index_in_partition() -> Column:

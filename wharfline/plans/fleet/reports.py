@@ -8,6 +8,7 @@ from wharfline.functions.numbers import finite
 from wharfline.operators.aggregates import subtotals, top_ranked, top_rows
 from wharfline.operators.joins import attach, co_occurrences, flag_partner, grid, without_partner
 from wharfline.operators.sets import union_labelled
+from wharfline.operators.skew import scan_position
 from wharfline.operators.windows import number_rows
 from wharfline.plans.fleet.gold import HUB, PERSON, drivers
 from wharfline.plans.fleet.silver import hub_city, read_shipments, read_staff
@@ -59,7 +60,7 @@ def fleet_dispatch_order(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Number all shipments by priority: the most expensive first, and among equals the oldest."""
     shipments = read_shipments(spark, source).select("shipment_id", "shipment_date", "shipment_cost")
     priority = {"shipment_cost": F.desc_nulls_last, "shipment_date": F.asc, "shipment_id": F.asc}
-    return number_rows(shipments, priority, "position").select("position", *shipments.columns)
+    return number_rows(shipments, priority, "position", salt=scan_position()).select("position", *shipments.columns)
 
 
 @job

@@ -9,6 +9,7 @@ from wharfline.functions.dates import parse_date
 from wharfline.functions.money import MONEY_TOTAL, money_from_float, total
 from wharfline.operators.joins import with_partner
 from wharfline.operators.profiling import estimate_distinct
+from wharfline.operators.skew import scan_position
 from wharfline.operators.windows import First, Last, Neighbour, RowNumber, RunningSum, with_analytics
 from wharfline.plans.registry import job
 from wharfline.session import concurrently
@@ -41,14 +42,15 @@ def read_known_purchases(spark: SparkSession, source: SourceLike) -> DataFrame:
     return known.withColumn("amt", money_from_float("amt"))
 
 
-def customer_trail(purchases: DataFrame) -> DataFrame:
-    """Number each customer's purchases in time and set each beside its neighbours, the ends and the running total."""
+def customer_trail(stored_purchases: DataFrame) -> DataFrame:
+    """Number each customer's stored purchases in time, each beside its neighbours, the ends and the running total."""
     trail = with_analytics(
-        purchases,
+        stored_purchases,
         ["custid"],
         {"txn_date": F.asc},
         {"purchase_no": RowNumber(), **_TRAIL},
         tiebreak={"txnid": F.asc, "amt": F.asc},
+        salt=scan_position(),
     )
     typed = trail.withColumn("running_total", F.col("running_total").cast(MONEY_TOTAL))
     return typed.select("custid", "purchase_no", "txnid", "txn_date", "amt", *_TRAIL)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.operators.layout import clustered, file_number, file_ranges
+from wharfline.operators.skew import scan_position
 from wharfline.plans.fleet.silver import describe_shipments, read_shipments, shipment_day, with_real_weight
 from wharfline.plans.registry import job
 from wharfline.session import shuffle_width
@@ -70,7 +71,8 @@ def shipments_cluster_by_id(
     table = VersionedTable.named(workspace or Workspace.scratch(spark), "shipments/by_id")
     raw, key = with_real_weight(read_source(spark, source, "shipments")), ["shipment_id"]
     # The silver columns are added after the shuffle, which halves what it moves.
-    table.overwrite(describe_shipments(clustered(raw, key, max(min_files, shuffle_width(spark)))), cluster_by=key)
+    parts = clustered(raw, key, max(min_files, shuffle_width(spark)), scan_position())
+    table.overwrite(describe_shipments(parts), cluster_by=key)
     stored = table.read()
     return stored.select("shipment_id", "order_id", "shipment_date", "shipment_cost", file_number().alias("file_no"))
 

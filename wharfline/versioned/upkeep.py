@@ -8,9 +8,8 @@ from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import functions as F
-
 from wharfline.operators.layout import clustered
+from wharfline.operators.skew import scan_position
 from wharfline.versioned.table import Version, VersionedTable
 
 TARGET_FILE_BYTES = 2**30
@@ -46,7 +45,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **comm
         return base
     rows = table.scan(base, list(small))
     if base.cluster_by:
-        rows = clustered(rows, base.cluster_by, parts)
+        rows = clustered(rows, base.cluster_by, parts, scan_position())
     elif len(small) > parts * _SWARM_FILES_PER_WRITER:
         rows = rows.repartition(parts)
     else:
@@ -66,8 +65,7 @@ def cluster(
     """Rewrite the table so that a filter on any of the columns can skip files, and record the columns with it."""
     base = table.latest()
     parts = max(min_files, math.ceil(base.size_bytes / target_bytes))
-    stored_place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    written = table.write(clustered(table.scan(base), columns, parts, stored_place), base)
+    written = table.write(clustered(table.scan(base), columns, parts, scan_position()), base)
     return table.commit(base, "CLUSTER", {}, files=written.files, cluster_by=list(columns), **commit)
 
 
