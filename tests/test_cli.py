@@ -87,6 +87,14 @@ def test_scratch_workspaces_are_new_folders_in_the_shared_one(spark):
     assert first.root != second.root and shared_folder(spark) in first.root
 
 
+def test_a_single_machine_makes_one_temporary_folder_if_none_is_named():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+    assert Path(folders[1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
