@@ -67,9 +67,12 @@ class Folder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Write a record, replacing an earlier one of that name."""
+        self.write_bytes(name, json.dumps(value, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._child(name), True)
         try:
-            stream.write(json.dumps(value, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
