@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 
 from tests.support import assert_rows, land_packed, rows_of, run_sql
 from wharfline.plans.feeds.document_feeds import books_xml_load, people_lenient_json
+from wharfline.plans.ingestion.jobs import flatten_registrations
 
 
 def landed(source, feed):
@@ -62,19 +63,31 @@ def test_odd_people_files(spark, tmp_path):
         "two": "{id: 1}\n{id: 2}",
         "bad_token": "[{id: 1}, {id: oops, name: 'x'}, {id: 3}]",
         "scalar": "5",
+        "more_members": '{"id": 1, "name": "a"}, "x": 2',
+        "more_values": "{id: 1}, {id: 2}",
+        "closed_early": "[{id: 1}], 5]",
+        "no_strings": "[{id: 8, name: {a: 1}}, {name: 5, id: 9}]",
         "values": "\n[{ID: 1, name: 'a\\'\\u00e9', dob: '29/02/2023', x: [{}]}, "
         "{id: '+7', dob: '01/02/2003'}, {id: 1.0}]",
     }
     land_packed(tmp_path, {f"people/{name}": body for name, body in bodies.items()})
     unreadable = ("cut", "unclosed", "trailing", "two", "bad_token", "scalar", "values")
+    unreadable += ("more_members", "more_values", "closed_early")
     expected = [
         *((f"people/{name}", None, None, None) for name in unreadable),
+        *(("people/no_strings", number, None, None) for number in (8, 9)),
         ("people/values", None, "a'é", None),
         ("people/values", 7, None, date(2003, 2, 1)),
     ]
     assert_rows(people_lenient_json(spark, tmp_path), expected)
 
 
+def test_a_response_that_goes_on_after_its_value_is_unreadable(frame):
+    bodies = ['{"data": {"uid": "u"}}, "x": 1', '{"data": "{\\"uid\\": \\"u\\"}, \\"x\\": 1"}', '{"data": {"uid": "u"}}']
+    responses = flatten_registrations(frame("file_path string, body string", zip("abc", bodies, strict=True)))
+    assert_rows(responses.select("file_path", "uid"), [("a", None), ("b", None), ("c", "u")])
+
+
 def test_books_equal_a_python_reading(spark, larger_tables):
     expected = [book for file in landed(larger_tables, "books") for book in books_in(*file)]
     assert_rows(books_xml_load(spark, larger_tables), expected)
@@ -89,6 +102,9 @@ def test_odd_book_files(spark, tmp_path):
         "books/opaque": "<a><!-- <book/> --><book><title><![CDATA[</book> <Title>]]></title>"
         "<!-- </book> --></book></a>",
         "books/values": '<a><book><author> </author><price unit="x">1e2</price><title lang="en">t</title></book></a>',
+        "books/inside": '<a><book id="1"><book id="2"><title>in</title></book><title>out</title></book></a>',
+        "books/instruction": '<?xml version="1.0" encoding="latin-1"?><a><?note <book id="ghost"/> ?><book id="é"/></a>',
+        "books/declared": '<!DOCTYPE a [<!ENTITY e "Tea">]><a><book><title>&e;</title><price>2</price></book></a>',
         "books/long": f"<a><book><title>{'long ' * 50_000}</title>{'<x/>' * 20_000}</book></a>",
     }
     ill_formed = {"books/cut": "<a><book><title>t</ti", "books/entity": "<a><book><title>&nope;</title></book></a>"}

@@ -35,11 +35,16 @@ def test_figures_per_customer_shuffle_each_table_once(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["staff_bonus_and_mask", "customer_null_policies", "branch_sales_recursive_scan", "books_xml_load"]
+    "name", ["staff_bonus_and_mask", "customer_null_policies", "branch_sales_recursive_scan", "people_lenient_json"]
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert shuffles(plan) == 0 and "EvalPython" not in plan
+    assert shuffles(plan) == 0 and not re.search("Python|Arrow", plan)
+
+
+def test_xml_is_parsed_where_it_is_read(plan_of):
+    plan = plan_of("books_xml_load")
+    assert shuffles(plan) == 0 and "StringStartsWith(file_path,books" in plan
 
 
 @pytest.mark.parametrize("name", ["fleet_capacity_grid", "fleet_crew_peers", "retail_lapsed_customers"])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wharfline.functions.dates import parse_date
 from wharfline.functions.numbers import parse_decimal, parse_integer
 from wharfline.plans.registry import job
-from wharfline.sources.documents import LENIENT_JSON, json_objects, xml_elements
+from wharfline.sources.documents import LENIENT_JSON, json_objects, json_string, xml_elements
 from wharfline.sources.landing import open_feed
 from wharfline.sources.tables import SourceLike
 
@@ -14,8 +14,10 @@ from wharfline.sources.tables import SourceLike
 def people_lenient_json(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Read the hand-written people files, with their bare names, single quotes and day-first dates."""
     files = open_feed(spark, source, "people").files()
-    people = json_objects(files, "id string, name string, dob string", LENIENT_JSON)
-    return people.withColumns({"id": parse_integer("id"), "dob": parse_date("dob", "dd/MM/yyyy")})
+    people = json_objects(files, "id string, name variant, dob string", LENIENT_JSON)
+    return people.withColumns(
+        {"id": parse_integer("id"), "name": json_string("name"), "dob": parse_date("dob", "dd/MM/yyyy")}
+    )
 
 
 @job

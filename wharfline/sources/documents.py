@@ -1,8 +1,11 @@
 """Rows from whole JSON and XML documents. A broken document never fails the job."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +14,27 @@ from wharfline.functions.text import has_content, quoted
 STRICT_JSON = {"allowSingleQuotes": "false"}
 LENIENT_JSON = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 
-_XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-_XML_ATTRIBUTE_VALUE = r"""\s*=\s*(?:"[^"<]*"|'[^'<]*')"""
-_XML_ATTRIBUTES = rf"(?:\s+[^\s=<>]+{_XML_ATTRIBUTE_VALUE})*+\s*"
-
 
 def parse_json(text: Column | str, data_type: str, options: Mapping[str, str] = STRICT_JSON) -> Column:
     """The text's one JSON value as `data_type`; null if the text is cut off or goes on after the value.
 
-    Spark's parser returns what it has read so far in both cases. So the value is enclosed in an object whose last
-    member the parser reaches only if the value ended exactly where the text does.
+    Spark's parser returns what it has read so far in both cases. So the text is first read as a list together with its
+    own hash, which it cannot contain. The hash comes second only if the text is exactly one value.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit('\n,"reached_end":true}'))
-    parsed = F.from_json(enclosed, f"value {data_type}, reached_end boolean", dict(options))
-    return F.when(parsed["reached_end"], parsed["value"])
+
+    def checked(value: Column) -> Column:
+        seal = F.xxhash64(value).cast("string")
+        sealed = F.from_json(F.concat(F.lit("["), value, F.lit("\n,"), seal, F.lit("]")), "array<string>", dict(options))
+        enclosed = F.concat(F.lit('{"value":'), value, F.lit("}"))
+        return F.when(F.get(sealed, 1) == seal, F.from_json(enclosed, f"value {data_type}", dict(options))["value"])
+
+    # As a lambda's argument the text is computed once, however often it is used.
+    return F.transform(F.array(text), checked)[0]
+
+
+def json_string(member: Column | str) -> Column:
+    """The text of a member that was read as `variant`, if it is a string. A `string` column would take any value."""
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
 def json_objects(files: DataFrame, schema: str, options: Mapping[str, str] = STRICT_JSON) -> DataFrame:
@@ -43,29 +53,30 @@ def json_objects(files: DataFrame, schema: str, options: Mapping[str, str] = STR
 def xml_elements(files: DataFrame, row_tag: str, attributes: Sequence[str], children: Sequence[str]) -> DataFrame:
     """One row per `row_tag` element at any depth, with the trimmed text of its named attributes and children.
 
-    Attribute columns start with an underscore. Names are case-sensitive, and missing or empty values are null.
-    Elements are parsed one by one, so damage to a document costs only the elements that it touches.
+    Attribute columns start with an underscore. Names are case-sensitive, and missing or empty values are null. An
+    ill-formed document gives the elements that ended before the damage. Spark's own XML functions match names in any
+    case and know neither nested rows nor declared entities, so tasks use Expat. It never fetches external entities.
     """
-    tag = re.escape(row_tag)
-    content = rf"(?:[^<]++|{_XML_OPAQUE}|<(?!/{tag}\s*>))*+"
-    element = rf"(?s){_XML_OPAQUE}|(<{tag}{_XML_ATTRIBUTES}(?:/>|>{content}</{tag}\s*>))"
-    found = files.select("file_path", F.explode(F.regexp_extract_all("body", F.lit(element), 1)).alias("xml"))
-    names = [*(f"_{name}" for name in attributes), *children]
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    parsed = found.filter(F.col("xml") != "").select(
-        "file_path", F.from_xml(_hide_miscased_names(F.col("xml"), attributes, children), schema).alias("row")
-    )
-    texts = (F.nullif(F.btrim(F.col("row")[name], F.lit(" \t\r\n")), F.lit("")).alias(name) for name in names)
-    return parsed.select("file_path", *texts)
-
-
-def _hide_miscased_names(xml: Column, attributes: Sequence[str], children: Sequence[str]) -> Column:
-    """Spark matches XML names in any case. Doubling a miscased name (`<TitleTitle>`) makes it pass the name over."""
-
-    def miscased(names: Sequence[str]) -> str:
-        choices = "|".join(map(re.escape, names))
-        return rf"(?!(?:{choices})[\s/>=])(?i:{choices})"
-
-    child = rf"(</?)({miscased(children)})(?=[\s/>])"
-    attribute = rf"(\s)({miscased(attributes)})(?={_XML_ATTRIBUTE_VALUE}{_XML_ATTRIBUTES}/?>)"
-    return F.regexp_replace(xml, f"(?s)({_XML_OPAQUE})|{child}|{attribute}", "$1$2$3$3$4$5$5")
+    schema = pa.schema(dict.fromkeys(["file_path", *(f"_{name}" for name in attributes), *children], pa.string()))
+
+    def finished_rows(body: str) -> list[Element]:
+        builder, parser, ended = TreeBuilder(), expat.ParserCreate(), []
+        parser.StartElementHandler, parser.CharacterDataHandler = builder.start, builder.data
+        parser.EndElementHandler = lambda tag: ended.append(builder.end(tag))
+        with suppress(expat.ExpatError):
+            parser.Parse(body, True)
+        return [element for element in ended if element.tag == row_tag]
+
+    def values(element: Element) -> list[str | None]:
+        first = {child.tag: child for child in reversed(element)}
+        texts = ("".join(first[name].itertext()) if name in first else "" for name in children)
+        return [text.strip(" \t\r\n") or None for text in (*(element.get(name, "") for name in attributes), *texts)]
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = zip(*batch.to_pydict().values(), strict=True)
+            rows = ([path, *values(element)] for path, body in documents for element in finished_rows(body or ""))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+    columns = ", ".join(f"{quoted(name)} string" for name in schema.names)
+    return files.select("file_path", F.make_valid_utf8("body").alias("body")).mapInArrow(parse, columns)
