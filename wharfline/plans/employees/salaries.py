@@ -59,7 +59,10 @@ def employee_dept_comparison(spark: SparkSession, source: SourceLike) -> DataFra
 
 @job
 def employee_salary_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Add up heads and salaries by department and age (level 0), by department (1) and in all (2)."""
-    sums = {"employee_count": F.count("*"), "total_salary": F.sum("salary")}
+    """Add up heads and salaries by department and age (level 0), by department (1) and in all (2).
+
+    A sum that doesn't fit 64 bits is null.
+    """
+    sums = {"employee_count": F.count("*"), "total_salary": F.sum(F.col("salary").cast("decimal(19,0)"))}
     totals = subtotals(read_source(spark, source, "employees"), ["dept", "age"], sums)
-    return totals.withColumn("level", F.bit_count("level"))
+    return totals.withColumns({"level": F.bit_count("level"), "total_salary": F.col("total_salary").try_cast("bigint")})

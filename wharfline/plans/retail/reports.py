@@ -87,15 +87,15 @@ def retail_orphan_invoices(spark: SparkSession, source: SourceLike) -> DataFrame
 def retail_age_segments(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Add up revenue per age group and mark the groups that bring the most."""
     segments = sales_by(spark, source, customer=[age_group()], revenue=total(revenue()))
-    return segments.withColumn("is_best", holds(F.col("revenue") == segments.agg(F.max("revenue")).scalar()))
+    # The window sees one row per age group.
+    return segments.withColumn("is_best", holds(F.col("revenue") == F.max("revenue").over(Window.partitionBy())))
 
 
 @job
 def retail_lapsed_customers(spark: SparkSession, source: SourceLike, *, after_days: int = 90) -> DataFrame:
     """List the customers to win back: their last purchase lies over `after_days` before the latest invoice."""
-    last_purchase = F.max("invoice_date").alias("latest_invoice_date")
-    latest = read_invoices(spark, source).groupBy("customer_id").agg(last_purchase)
-    end_of_data = latest.agg(F.max("latest_invoice_date")).scalar()
+    invoices, last_purchase = read_invoices(spark, source), F.max("invoice_date").alias("latest_invoice_date")
+    latest, end_of_data = invoices.groupBy("customer_id").agg(last_purchase), invoices.agg(last_purchase).scalar()
     inactive = latest.withColumn("days_inactive", F.date_diff(end_of_data, "latest_invoice_date"))
     lapsed = inactive.filter(F.col("days_inactive") > after_days)
     return lapsed.join(_known_ids(spark, source), "customer_id")
