@@ -46,6 +46,10 @@ def test_sql_text_sees_sources_rules_and_versioned_tables(spark, frame, workspac
     query = "SELECT masked_name(first_name), pay FROM numbered JOIN pay USING (id) WHERE role = :role"
     options = ["--source", str(tmp_path), "--versioned", f"pay={workspace.path('pay')}", "--parameter", "role=Driver"]
     assert_rows(run(spark, build_parser().parse_args(["sql", view, query, *options])), [("Ra****h", 200)])
+    VersionedTable.named(workspace, "pay").overwrite(frame("id bigint, pay int", [(7, 300)]))
+    for point, pay in [("0", 200), ("2999-01-01T00:00", 300)]:
+        command = ["sql", view, query, *options, "--table-at", f"pay={point}"]
+        assert_rows(run(spark, build_parser().parse_args(command)), [("Ra****h", pay)])
 
 
 def test_a_table_is_loaded_and_merged_from_files(spark, frame, tmp_path):
@@ -77,7 +81,7 @@ def test_a_table_is_changed_wound_back_and_looked_after(spark, frame, tmp_path):
     detail = table("describe").first()
     assert (detail.clustering_columns, detail.constraints) == ("id, amount", {"positive": "amount > 0"})
     assert (detail.version, detail.row_count, detail.file_count) == (6, 3, 1)
-    assert table("expire", "--retain-hours", "0").first().expired_versions == list(range(6))
+    assert max(file.last_version for file in table("expire", "--retain-hours", "0").collect()) == 5
     assert_rows(table("history").filter("readable").select("operation"), [("CLUSTER",)])
     assert_rows(VersionedTable(spark, copy).read(), table("read"))
 

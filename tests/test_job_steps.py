@@ -3,6 +3,7 @@
 import logging
 import re
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +11,21 @@ from pyspark.sql import functions as F
 from tests.awkward_rows import contact, purchase, shipment
 from tests.support import assert_rows, deliver, executed_plan, land_packed, rows_of, run_sql
 from wharfline.plans.crew.jobs import (
+    crew_change_cycle,
     crew_incremental_append,
     crew_initial_copy,
     crew_missed_changes,
     crew_overwrite_sync,
     crew_purge_absent,
     crew_version_history,
+    crew_workload_refresh,
 )
 from wharfline.plans.customers.exports import customer_format_migration, customer_pilot_extract
 from wharfline.plans.customers.quality import customer_surrogate_keys, customer_voter_view
 from wharfline.plans.feeds.csv_feeds import customer_csv_quarantine, daily_schema_merge, landed_schema_inference
 from wharfline.plans.fleet.layers import fleet_gold_partition_by_hub, fleet_medallion_run
+from wharfline.plans.fleet.upkeep import fleet_unneeded_files
+from wharfline.plans.ingestion.jobs import stream_emp_add_columns
 from wharfline.plans.purchases.loads import BY_DAY, purchases_between, purchases_partition_by_day
 from wharfline.plans.purchases.reports import purchases_approx_distinct
 from wharfline.plans.registry import sql_definition
@@ -29,9 +34,9 @@ from wharfline.plans.staff.jobs import staff_cleanse
 from wharfline.sources.delimited import parse_by_header
 from wharfline.sources.jdbc import DatabaseTable
 from wharfline.sources.landing import open_feed
-from wharfline.sources.schemas import SchemaStore
+from wharfline.sources.schemas import MAX_COLUMNS, schema_of
 from wharfline.sources.tables import SCHEMAS, read_source
-from wharfline.versioned.incremental import changed_since_load
+from wharfline.versioned.incremental import ChangeCycle, changed_since_load
 from wharfline.versioned.table import VersionedTable
 
 
@@ -54,7 +59,10 @@ def test_layers_run_alone_and_again(spark, sample_tables, workspace):
     assert_rows(counts.filter("layer = 'gold'"), gold_alone)
     core = workspace.table("gold/core")
     assert "ingestion_timestamp" in core.columns and "staff_full_name" not in core.columns
-    assert_rows(spark.read.parquet(workspace.path("gold/core")), core)
+    assert_rows(spark.table(workspace.table_name("gold/core")), core)
+    for dataset in ("core", "wide", "top_three", "driver_gaps", "hub_costs"):
+        stored = workspace.table(f"gold/{dataset}").drop("ingestion_timestamp")
+        assert_rows(stored, run_sql(sample_tables, sql_definition(f"fleet_gold_{dataset}")))
     with pytest.raises(ValueError, match="layers must be"):
         fleet_medallion_run(spark, sample_tables, workspace, layers=["platinum"])
 
@@ -62,9 +70,9 @@ def test_layers_run_alone_and_again(spark, sample_tables, workspace):
 def test_one_hub_is_read_from_its_own_folder(spark, sample_tables, workspace):
     hub = fleet_gold_partition_by_hub(spark, sample_tables, workspace)
     report = workspace.read_report("partition_pruning")
-    assert "= New York" in report["partition_filters"][0]
+    assert "= New_York-" in report["partition_filters"][0]
     assert report["files_read"] == 1 < report["files_in_table"]
-    assert "PartitionFilters: [isnotnull(origin_hub_city" in executed_plan(hub)
+    assert re.search(r"PartitionFilters: .*hub_folder#\d+ = New_York-", executed_plan(hub))
 
 
 def test_hubs_that_cannot_name_a_folder_are_stored_and_found(spark, workspace, tmp_path):
@@ -75,7 +83,7 @@ def test_hubs_that_cannot_name_a_folder_are_stored_and_found(spark, workspace, t
     deliver(tmp_path, "shipments", [shipment(1)])
     found = fleet_gold_partition_by_hub(spark, tmp_path, workspace, city=hubs[-1])
     assert_rows(found.select("origin_hub_city"), [(hubs[-1],)])
-    assert_rows(workspace.table("gold/wide_by_hub").select("hub_name"), zip(hubs))
+    assert_rows(workspace.table("gold/wide_by_hub").select("origin_hub_city"), zip(hubs))
 
 
 def test_a_period_is_read_from_its_own_days_also_in_a_later_session(spark, workspace, tmp_path):
@@ -95,6 +103,63 @@ def test_daily_files_are_appended_once_and_widen_the_dataset(spark, workspace, t
     assert [len(version.schema) for version in VersionedTable.named(workspace, "feeds/daily").versions()] == [3, 5, 5]
 
 
+def test_a_file_with_ten_thousand_names_stops_no_load_and_loses_no_value(spark, workspace, tmp_path):
+    filler = ",".join(f"n{number}" for number in range(9999))
+    land_packed(tmp_path, {f"{feed}/odd": f"{filler},lname,city\n{filler},Lee,Oslo" for feed in ("daily", "emp")})
+    columns = landed_schema_inference(spark, tmp_path, workspace)
+    assert_rows(columns.groupBy("feed").count(), [("daily", 10_001), ("emp", 10_001)])
+    assert len(schema_of(columns, "daily")) == MAX_COLUMNS
+    for later in ({}, {"daily/plain": "lname\nRoy", "emp/plain": "city\nRome"}):
+        land_packed(tmp_path, later)
+        daily, employees = (job(spark, tmp_path, workspace) for job in (daily_schema_merge, stream_emp_add_columns))
+    assert_rows(daily.select("lname"), [("Lee",), ("Roy",)])
+    assert_rows(employees.select("city"), [("Oslo",), ("Rome",)])
+    stored = workspace.table("feeds/daily").selectExpr("lname", "array_size(other_fields)", "other_fields[7].value")
+    assert_rows(stored, [(None, 10_001, "n7"), ("Roy", None, None)])
+
+
+def test_unneeded_files_are_listed_but_left_also_by_a_later_run(spark, workspace, tmp_path):
+    deliver(tmp_path, "staff_legacy", [("1", "Ann", None, None, None)] * 2)
+    deliver(tmp_path, "staff_modern", [(2, "Bob", None, None, None, None, None)] * 3)
+    files = fleet_unneeded_files(spark, tmp_path, workspace)
+    spans = files.groupBy("first_version", "last_version", "unneeded").sum("row_count")
+    assert_rows(spans, [(0, 0, True, 5), (1, 2, False, 2), (2, 2, False, 3), (3, 3, False, 5)])
+    sizes = [Path(file.file_path.removeprefix("file:")).stat().st_size for file in files.filter("unneeded").collect()]
+    assert workspace.read_report("unneeded_files") == {"files": len(sizes), "bytes": sum(sizes)}
+    assert workspace.table("upkeep/unneeded_files").count() == len(sizes)
+    later = fleet_unneeded_files(spark, "no source needed", table=workspace.path("silver/staff_loads"), retain_hours=71)
+    assert_rows(later, files.withColumn("unneeded", F.col("last_version") < 3))
+
+
+def test_the_change_cycle_resumes_between_feed_and_dimension(spark, workspace, tmp_path, monkeypatch):
+    deliver(tmp_path, "crew_extracts", [contact(1, 1), contact(2, 1), contact(2, 4, role=None), contact(3, 4)])
+    capture = ChangeCycle.capture
+
+    def capture_then_crash(*arguments):
+        capture(*arguments)
+        raise RuntimeError("crashing on purpose")
+
+    monkeypatch.setattr(ChangeCycle, "capture", capture_then_crash)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="on purpose"):
+            crew_change_cycle(spark, tmp_path, workspace)
+    dimension = crew_change_cycle(spark, tmp_path, workspace).select("shipment_id", "from_extract", "closed_by")
+    assert_rows(dimension, [(1, 1, "delete"), (2, 1, "update"), (2, 4, None), (3, 4, None)])
+    counts = [version.metrics for version in VersionedTable.named(workspace, "crew/change_feed").versions(since=1)]
+    assert counts == [{"inserted": 2, "updated": 0, "deleted": 0}, {"inserted": 1, "updated": 1, "deleted": 1}]
+
+
+def test_workload_reports_are_added_once_for_the_mirror_of_an_earlier_run(spark, workspace, tmp_path):
+    deliver(tmp_path, "shipments", [shipment(1)])
+    deliver(tmp_path, "crew_extracts", [contact(1, 1), contact(2, 3)])
+    crew_overwrite_sync(spark, tmp_path, workspace)
+    deliver(tmp_path, "crew_extracts", [contact(1, 4)])
+    for sync, expected in [(False, [(1, 1), (3, 0)]), (True, [(1, 1), (3, 0), (4, 1)])]:
+        reports = crew_workload_refresh(spark, tmp_path, workspace, sync=sync)
+        assert_rows(reports.select("extract_no", "shipment_count"), expected)
+    assert_rows(spark.table(workspace.table_name("gold/crew_workload")), reports)
+
+
 def test_cleansing_reports_each_step(spark, sample_tables, workspace):
     cleansed = staff_cleanse(spark, sample_tables, workspace)
     report = workspace.read_report("staff_cleansing")
@@ -112,7 +177,7 @@ def test_quarantine_counts_good_and_bad_records(spark, sample_tables, workspace)
 
 def test_inferred_schemas_serve_later_reads_without_loss(spark, sample_tables, workspace):
     columns = landed_schema_inference(spark, sample_tables, workspace, feeds=["branches"])
-    schema = SchemaStore(spark, workspace.path("schemas")).get("branches")
+    schema = schema_of(workspace.table("feeds/inferred_columns"), "branches")
     sales = parse_by_header(open_feed(spark, sample_tables, "branches").headed_lines(), schema)
     filled = sales.agg(*(F.count(name).alias(name) for name in schema.names)).first().asDict()
     assert filled == dict(rows_of(columns.select("column_name", "value_count")))

@@ -20,7 +20,9 @@ from wharfline.plans.shipments.layout import (
     shipments_compact,
     table_detail_report,
 )
+from wharfline.sources.tables import read_source
 from wharfline.versioned.table import VersionedTable
+from wharfline.versioned.upkeep import cluster
 
 
 def silver(source, columns, condition="true"):
@@ -74,15 +76,29 @@ def test_compaction_reports_fewer_files(spark, sample_tables, workspace):
     assert report["before"]["files"] > report["after"]["files"] == len(compacted.inputFiles()) == 1
 
 
-def test_a_table_is_described(spark, sample_tables, workspace):
+def test_the_number_of_clustered_files_follows_the_bytes_and_not_the_session(spark, sample_tables, settings):
+    size = Path(sample_tables, "shipments.parquet").stat().st_size
+    for partitions in ("8", "200"):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        assert len(shipments_cluster_by_id(spark, sample_tables, source_bytes_per_file=size // 6 + 1).inputFiles()) == 6
+
+
+def test_tables_are_described_without_being_written(spark, sample_tables, workspace):
+    raw = read_source(spark, sample_tables, "shipments")
     detail = table_detail_report(spark, sample_tables, workspace).first()
-    files = list(Path(detail.location.removeprefix("file:")).glob("shipment_year=*/part-*"))
-    raw = run_sql(sample_tables, "FROM shipments")
-    assert (detail.partition_columns, detail.clustering_columns) == ("shipment_year", "shipment_id")
-    assert (detail.row_count, detail.file_count) == (len(raw), len(files))
-    assert detail.size_bytes == sum(file.stat().st_size for file in files) > 0
-    assert "shipment_cost double" in detail.columns and detail.location.endswith("shipments/by_year")
-    assert_rows(workspace.table("shipments/by_year").drop("shipment_year"), raw)
+    assert (detail.row_count, detail.file_count) == (raw.count(), 1) and detail.location.endswith("shipments.parquet")
+    assert not list(Path(workspace.root.removeprefix("file:")).rglob("part-*"))
+
+    workspace.publish(raw, "by_mode", partition_by=["payment_mode"])
+    detail = table_detail_report(spark, "no source needed", workspace, dataset="by_mode").first()
+    files = list(Path(detail.location.removeprefix("file:")).glob("payment_mode=*/part-*"))
+    assert (detail.partition_columns, detail.row_count, detail.file_count) == ("payment_mode", raw.count(), len(files))
+    assert detail.size_bytes == sum(file.stat().st_size for file in files) and "shipment_cost double" in detail.columns
+
+    workspace.publish(raw, "by_id")
+    cluster(VersionedTable.named(workspace, "by_id"), ["shipment_id"])
+    detail = table_detail_report(spark, "no source needed", workspace, dataset="by_id").first()
+    assert (detail.clustering_columns, detail.file_count) == ("shipment_id", 1)
 
 
 def test_each_order_keeps_one_of_its_own_rows(spark, awkward_tables, workspace):

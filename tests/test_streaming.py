@@ -35,6 +35,7 @@ from wharfline.versioned.table import VersionedTable
         ("stream_fleet_city_stats", ["shipments"]),
         ("stream_fleet_staff_geo", ["staff_legacy", "staff_modern", "city_master"]),
         ("stream_crew_upsert", ["crew_extracts"]),
+        ("stream_api_signups", ["landing_files"]),
     ],
 )
 def test_two_runs_with_the_older_rows_last(spark, sample_tables, workspace, tmp_path, name, tables):

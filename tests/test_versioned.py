@@ -8,14 +8,19 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
-from wharfline.operators.changes import MergeRule
+from tests.support import assert_rows, executed_plan, rows_of
+from wharfline import Source
+from wharfline.operators.changes import MergeRule, merge_rows
 from wharfline.operators.quality import ExpectationError
+from wharfline.sources.catalog import files_to_scan
+from wharfline.sources.tables import read_source
+from wharfline.storage import Folder, shared_folder
 from wharfline.versioned.batches import append_batches
 from wharfline.versioned.changes import MergeConflictError, delete, delete_absent, merge, restore, row_changes, update
+from wharfline.versioned.files import ALL, FileSet, WriteFolder, has_bit, mask_bytes
 from wharfline.versioned.incremental import append_changes
 from wharfline.versioned.table import VersionedTable, VersionError
-from wharfline.versioned.upkeep import clean_up, clone, compact
+from wharfline.versioned.upkeep import clean_up, clone, compact, file_usage
 
 SCHEMA = "id int, name string, amount int"
 FIRST_FILE = [(1, "a", 10), (2, "b", None)]
@@ -30,6 +35,14 @@ def is_on_disk(path):
     return Path(urlparse(path).path).exists()
 
 
+def paths(table, version):
+    return {path for (path,) in rows_of(table.files(version).listing(table.spark).select("file_path"))}
+
+
+def unneeded(table, *retention):
+    return {path for (path,) in rows_of(file_usage(table, *retention).filter("unneeded").select("file_path"))}
+
+
 @pytest.fixture
 def rows(frame):
     """Builds rows that are written as one file."""
@@ -84,11 +97,11 @@ def test_an_update_rewrites_only_the_files_it_hits(table):
     version = update(table, "amount < 20", {"amount": "amount + id", "id": "amount"})
     assert_rows(table.read(), [(10, "a", 11), (2, "b", None), *SECOND_FILE])
     assert version.metrics == {"updated": 1}
-    assert len(version.files.keys() & table.version(1).files.keys()) == 1
+    assert len(paths(table, version) & paths(table, table.version(1))) == 1
 
 
 def test_deletes_leave_rows_whose_condition_is_null(table):
-    assert delete(table, "amount > 100").files == table.version(1).files
+    assert delete(table, "amount > 100").files == table.files(table.version(1))
     assert delete(table, "amount > 0").metrics == {"deleted": 3}
     assert_rows(table.read(), [(2, "b", None)])
 
@@ -102,7 +115,7 @@ def test_an_upsert_changes_chosen_columns_and_never_matches_null(table, rows):
     version = merge(table, rows([(1, None, 0), (5, "e", 50), (None, "f", 60)]), MergeRule(["id"], update=["name"]))
     assert_rows(table.read(), [(1, None, 10), (2, "b", None), *SECOND_FILE, (5, "e", 50), (None, "f", 60)])
     assert (version.metrics, version.row_count) == ({"inserted": 2, "updated": 1, "deleted": 0}, 6)
-    assert len(version.files.keys() & table.version(1).files.keys()) == 1
+    assert len(paths(table, version) & paths(table, table.version(1))) == 1
 
 
 def test_a_merge_can_delete_and_update_on_a_condition(table, rows):
@@ -144,7 +157,7 @@ def test_new_columns_are_added_only_on_request(table, frame):
 def test_a_restore_is_a_new_commit_without_new_files(table):
     damaged = delete(table, "id < 3")
     restored = restore(table, 1)
-    assert (restored.number, restored.metrics, restored.files) == (3, {"restored": 2}, table.version(1).files)
+    assert (restored.number, restored.metrics, restored.files) == (3, {"restored": 2}, table.files(table.version(1)))
     assert_rows(row_changes(table, restored, damaged), [(*row, -1) for row in FIRST_FILE])
     assert_rows(table.read(2), SECOND_FILE)
 
@@ -156,23 +169,89 @@ def test_compaction_keeps_rows_and_old_files(table):
     assert_rows(table.read(), table.read(1))
 
 
-def test_a_large_backlog_is_compacted_by_several_tasks(spark, tmp_path):
+def test_compaction_follows_the_target_alone_and_only_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.overwrite(spark.range(1_200_000, numPartitions=12).selectExpr("xxhash64(id) AS a", "xxhash64(-id) AS b"))
-    assert len(compact(table).files) == 2
+    for target_bytes, number, files in [(5_000_000, 1, 4), (5_000_000, 1, 4), (2**30, 2, 1), (2**30, 2, 1)]:
+        compacted = compact(table, target_bytes)
+        assert (compacted.number, len(compacted.files)) == (number, files)
     assert table.read().count() == 1_200_000
 
 
-def test_a_swarm_of_tiny_files_does_not_push_the_larger_ones_into_one_task(spark, settings, tmp_path):
+def test_a_swarm_of_tiny_files_does_not_push_the_larger_ones_into_one_task(spark, tmp_path):
     table, noise = VersionedTable(spark, str(tmp_path)), "xxhash64(id) AS noise"
     table.overwrite(spark.range(400_000, numPartitions=16).selectExpr(noise))
-    settings({"spark.sql.files.maxRecordsPerFile": "1"})
-    table.append(spark.range(200, numPartitions=8).selectExpr(noise))
-    settings({"spark.sql.files.maxRecordsPerFile": "0"})
-    sizes = compact(table, target_bytes=10**6).files.values()
+    table.append(spark.range(200, numPartitions=200).selectExpr(noise))
+    sizes = [file.size_bytes for file in compact(table, target_bytes=10**6).files.listing(spark).collect()]
     assert len(sizes) == 4 and max(sizes) <= 10**6
 
 
+def test_history_entries_do_not_grow_with_the_files_and_replaced_files_are_not_opened(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(80, numPartitions=40))
+    for _ in range(3):
+        table.append(spark.range(100, 101, numPartitions=1))
+    assert len(delete(table, "id IN (0, 17, 18, 19, 79, 100)").files) == files_to_scan(table.read()) < 40
+    entries = [entry.stat().st_size for entry in sorted(tmp_path.glob("_history/version_*"))]
+    assert max(entries[:4]) - min(entries[:4]) < 20 and max(entries) < 1000
+    assert_rows(table.read(), zip({*range(80)} - {0, 17, 18, 19, 79}))
+
+
+def test_masks_cover_a_million_files(frame):
+    numbers, folder = [0, 7, 8, 32_767, 32_768, 999_999], WriteFolder("t/data/f", 1_000_000)
+    files = FileSet({folder: ALL})
+    rows = frame("file struct<folder: string, number: int>", [({"folder": "f", "number": n},) for n in numbers * 2])
+    hit, count = files.tally(rows, "file", F.lit(1))
+    assert (hit.masks, count, len(files - hit)) == ({folder: sum(1 << n for n in numbers)}, 12, 999_994)
+    assert FileSet.from_json((files - hit).to_json()) | hit == files
+    probes = [(mask_bytes(~(1 << 7 | 1 << 8)), n) for n in numbers]
+    found = frame("mask binary, n int", probes).filter(has_bit("mask", "n")).select("n")
+    assert_rows(found, [(n,) for n in numbers if n not in (7, 8)])
+
+
+def test_a_merge_drops_nothing_silently_and_frees_its_copy(spark, table, rows, frame):
+    wider, copies = frame(f"{SCHEMA}, city string", [(1, "z", 0, "Oslo")]), Folder(spark, f"{shared_folder(spark)}/staged")
+    with pytest.raises(ValueError, match="no column NAME"):
+        merge(table, rows(FIRST_FILE), MergeRule(["id"], update=["NAME"]))
+    with pytest.raises(ValueError, match="no column city"):
+        merge(table, wider, MergeRule(["id"]))
+    before = copies.count("*")
+    merge(table, wider, MergeRule(["id"]), add_columns=True)
+    assert_rows(table.read(), [(1, "z", 0, "Oslo"), *((*row, None) for row in FIRST_FILE[1:] + SECOND_FILE)])
+    assert copies.count("*") == before
+
+
+def test_a_merge_splits_a_key_that_the_target_repeats(spark, settings):
+    skew = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", **{f"spark.sql.adaptive.{k}": v for k, v in skew.items()}})
+    target = spark.range(20_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id AS value")
+    merged = merge_rows(target, spark.range(3).selectExpr("id AS key", "id AS value"), MergeRule(["key"]))
+    assert "skew=true" in executed_plan(merged)
+    assert_rows(merged.groupBy("_action").count(), [("updated", 18_001), ("kept", 1999), ("inserted", 1)])
+
+
+def test_a_failed_refresh_leaves_the_published_rows_and_the_name_follows_every_commit(spark, workspace, rows, frame):
+    name, table = workspace.table_name("gold/t"), VersionedTable.named(workspace, "gold/t")
+    workspace.publish(rows(FIRST_FILE + SECOND_FILE).repartition(4), "gold/t")
+    with pytest.raises(SparkRuntimeException, match="on purpose"):
+        workspace.publish(spark.range(9).select(F.assert_true(F.col("id") < 8, "on purpose").cast("int")), "gold/t")
+    assert_rows(spark.table(name), FIRST_FILE + SECOND_FILE)
+    delete(table, "id = 1")
+    table.append(frame("id int, city string", [(9, "Oslo")]), add_columns=True)
+    assert_rows(spark.table(name).select("id", "city"), [(2, None), (3, None), (None, None), (9, "Oslo")])
+    workspace.publish(rows([]), "gold/t")
+    assert_rows(spark.table(name), [])
+    restore(table, 0)
+    assert_rows(spark.table(name), FIRST_FILE + SECOND_FILE)
+
+
+def test_a_versioned_table_is_a_source_now_and_in_the_past(spark, table, tmp_path):
+    for past, expected in [({}, FIRST_FILE + SECOND_FILE), ({"my table": 0}, FIRST_FILE), ({"my table": day(1)}, FIRST_FILE)]:
+        assert_rows(read_source(spark, Source(str(tmp_path), "versioned", as_of=past), "my table"), expected)
+    with pytest.raises(ValueError, match="only versioned tables"):
+        Source(str(tmp_path), as_of={"shipments": 0})
+
+
 def test_batches_are_committed_or_refused_one_by_one(spark, rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "my table"))
     table.create(SCHEMA, {"positive": "amount > 0", "named": "name IS NOT NULL"})
@@ -183,7 +262,7 @@ def test_batches_are_committed_or_refused_one_by_one(spark, rows, tmp_path):
     assert_rows(table.read(1), [(1, "b", 2)])
 
     assert delete(table, "name = 'a'").metrics == {"deleted": 1}
-    assert len(clean_up(table, timedelta(0)).removed_files) == 1
+    assert clean_up(table, timedelta(0)).removed_files == 1
     assert_rows(table.read(), [(1, "b", 2), (10, "d", 4)])
     assert not append_batches(table, rows([(3, "e", 0)]), F.col("id"))[0].accepted
 
@@ -194,21 +273,21 @@ def test_a_refreshed_clone_keeps_its_history_and_never_releases_borrowed_files(s
     assert clone(table, copy, shallow=True, refresh=True).number == 1
     assert_rows(copy.read(), FIRST_FILE + SECOND_FILE)
     delete(copy, "true")
-    assert clean_up(copy, timedelta(0)).unneeded_files == list(own.files)
+    assert unneeded(copy, timedelta(0)) == paths(copy, own)
 
 
 def test_clones_are_isolated(spark, table, tmp_path):
     full, shallow = (VersionedTable(spark, str(tmp_path / name)) for name in ("full", "shallow"))
-    assert not clone(table, full).files.keys() & table.latest().files.keys()
-    assert clone(table, shallow, shallow=True).files == table.latest().files
+    assert not paths(full, clone(table, full)) & paths(table, table.latest())
+    assert clone(table, shallow, shallow=True).files == table.files(table.latest())
     with pytest.raises(FileExistsError):
         clone(table, full)
 
     delete(table, "true", at=day(3))
-    assert clean_up(table, timedelta(0), day(9)).removed_files == []
+    assert clean_up(table, timedelta(0), day(9)).removed_files == 0
     assert_rows(shallow.read(), full.read())
     delete(shallow, "true")
-    assert clean_up(shallow, timedelta(0)).unneeded_files == []
+    assert clean_up(shallow, timedelta(0)).unneeded_files == 0
     assert_rows(full.read(), FIRST_FILE + SECOND_FILE)
 
 
@@ -216,11 +295,12 @@ def test_a_cleanup_removes_only_what_no_kept_version_needs(table):
     delete(table, "id = 1", at=day(3))
     assert clean_up(table, timedelta(days=7), day(10), dry_run=True).expired_versions == [0]
     plan = clean_up(table, timedelta(days=7), day(11), dry_run=True)
-    assert (plan.expired_versions, plan.unneeded_files) == ([0, 1], list(table.version(0).files))
+    doomed = unneeded(table, timedelta(days=7), day(11))
+    assert (plan.expired_versions, plan.unneeded_files, doomed) == ([0, 1], 1, paths(table, table.version(0)))
     assert_rows(table.read(0), FIRST_FILE)
 
     assert clean_up(table, timedelta(days=7), day(11)).removed_files == plan.unneeded_files
-    assert not any(map(is_on_disk, plan.unneeded_files))
+    assert not any(map(is_on_disk, doomed))
     with pytest.raises(VersionError, match="expired"):
         table.read(1)
     with pytest.raises(VersionError, match="expired"):
@@ -233,7 +313,16 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(spark, table):
     delete(table, "id = 1", at=day(3))
     outcome = clean_up(VersionedTable(spark, table.path), timedelta(0), day(11))
     assert outcome.unneeded_files and not outcome.removed_files
-    assert all(map(is_on_disk, outcome.unneeded_files))
+    assert list(map(is_on_disk, unneeded(table, timedelta(0), day(11)))) == [True]
+
+
+def test_a_cleanup_takes_single_files_out_of_a_folder_that_is_still_in_use(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(8, numPartitions=4))
+    update(table, "id = 5", {"id": "50"})
+    assert [clean_up(table, timedelta(0)).removed_files for _ in range(2)] == [1, 0]
+    assert len(list(tmp_path.glob("data/*/part-*"))) == 4
+    assert_rows(table.read(), zip([0, 1, 2, 3, 4, 50, 6, 7]))
 
 
 def test_changes_are_captured_after_the_mark(spark, frame, tmp_path):

@@ -14,7 +14,7 @@ from wharfline.plans.registry import all_jobs
 from wharfline.session import build_session
 from wharfline.sources.files import FORMATS, LOSSLESS, write_files
 from wharfline.sources.tables import SOURCE_FORMATS, Source
-from wharfline.sql import run_sql
+from wharfline.sql import TableState, run_sql
 from wharfline.versioned.commands import COMMANDS
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
@@ -30,6 +30,11 @@ def name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def name_and_point(text: str) -> tuple[str, int | datetime]:
+    name, point = name_and_value(text)
+    return name, int(point) if point.isdigit() else instant(point)
+
+
 _READERS: dict[type, Callable[[str], Any]] = {str: str, int: int, date: date.fromisoformat, datetime: instant}
 _REPEATED_PAIR = {"type": name_and_value, "action": "append", "default": []}
 
@@ -81,20 +86,22 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = _chosen_options(arguments)
     if getattr(arguments, "root", None):
         options["workspace"] = Workspace(spark, arguments.root, arguments.namespace)
-    return arguments.function(spark, _chosen_source(arguments), **options)
+    return arguments.function(spark, _chosen_source(arguments, dict(arguments.table_at)), **options)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    named = {"versioned": dict(arguments.versioned), "parameters": dict(arguments.parameter)}
-    return run_sql(spark, _chosen_source(arguments), *arguments.statements, **named)
+    points = dict(arguments.table_at)
+    states = {name: TableState(path, points.pop(name, None)) for name, path in arguments.versioned}
+    source = _chosen_source(arguments, points)
+    return run_sql(spark, source, *arguments.statements, versioned=states, parameters=dict(arguments.parameter))
 
 
 def _run_on_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return arguments.function(VersionedTable(spark, arguments.path), **_chosen_options(arguments))
 
 
-def _chosen_source(arguments: argparse.Namespace) -> Source:
-    return Source(arguments.source, arguments.source_format, dict(arguments.table_format))
+def _chosen_source(arguments: argparse.Namespace, points: dict[str, int | datetime]) -> Source:
+    return Source(arguments.source, arguments.source_format, dict(arguments.table_format), points)
 
 
 def _chosen_options(arguments: argparse.Namespace) -> dict[str, Any]:
@@ -124,6 +131,8 @@ def _add_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="folder or database that holds the source tables")
     command.add_argument("--source-format", default="parquet", choices=SOURCE_FORMATS)
     command.add_argument("--table-format", metavar="TABLE=FORMAT", help="a table in another format", **_REPEATED_PAIR)
+    past = _REPEATED_PAIR | {"type": name_and_point, "help": "read a versioned table at a version or a moment"}
+    command.add_argument("--table-at", metavar="TABLE=WHEN", **past)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -29,12 +29,10 @@ def known_name(first: Column | str, last: Column | str) -> Column:
     return F.coalesce(full_name(first, last), first, last)
 
 
-def folder_name(text: Column | str) -> Column:
-    """The text as a partition value. One that is empty, too long or otherwise unfit for a folder becomes its hash."""
-    text = as_column(text)
-    # Escaping can triple a value's length, and most file systems allow 255 bytes for a name.
-    fits = F.octet_length(text).between(1, 70) & ~text.rlike(r"\x00|\A__HIVE_DEFAULT_PARTITION__\z")
-    return F.when(fits, text).otherwise(F.sha2(text, 256))
+def folder_name(column: str) -> str:
+    """SQL for a partition value that suits any text, however long or odd: its readable start, then its hash."""
+    text = quoted(column)
+    return f"concat(regexp_replace(left({text}, 40), '[^A-Za-z0-9]', '_'), '-', left(sha2({text}, 256), 32))"
 
 
 def file_name(path: Column | str) -> Column:

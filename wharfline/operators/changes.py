@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import quoted
+from wharfline.operators.joins import attach, without_partner
 from wharfline.operators.quality import holds
-from wharfline.operators.sets import union_by_name
 
 ACTION = "_action"
 
@@ -49,19 +49,38 @@ def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFra
     """The outcome of a merge, row by row: the target's columns and `_action`.
 
     The action is `inserted`, `updated`, `deleted`, `kept` or, where the source has several rows for one key,
-    `conflict`. The source is reduced to one row per key on the way into the join, which finds conflicts at no
-    extra shuffle and keeps a flood of them off any one task. Null keys bypass the join for the same reason.
+    `conflict`. The source must have exactly the target's columns.
     """
-    keys, row = list(rule.keys), F.struct(*map(quoted, target.columns))
-    no_key = reduce(or_, map(F.isnull, keys))
-    unmatched = F.lit("deleted" if rule.delete_missing else "kept")
+    return merge_offers(target, offers_of(source, target.columns, rule), rule)
 
-    old = target.filter(~no_key).select(*keys, row.alias("target"))
-    new = source.filter(~no_key).groupBy(*keys).agg(F.first(row).alias("source"), F.count("*").alias("_offers"))
+
+def offers_of(source: DataFrame, columns: Sequence[str], rule: MergeRule) -> DataFrame:
+    """What a source offers to a target with those columns: the keys, the row as `source`, and the key's `_offers`.
+
+    Reducing the source to one row per key finds conflicts and keeps a flood of them off any one task. Rows with a
+    null key are all kept, and skip the shuffle.
+    """
+    if unknown := [name for name in (*rule.keys, *(rule.update or ())) if name not in columns]:
+        raise ValueError(f"the target has no column {', '.join(unknown)}")
+    if unmatched := {name.lower() for name in source.columns} ^ {name.lower() for name in columns}:
+        raise ValueError(f"only one of source and target has the column {', '.join(sorted(unmatched))}")
+    row, no_key = F.struct(*map(quoted, columns)), reduce(or_, map(F.isnull, rule.keys))
+    keyed = source.filter(~no_key).groupBy(*rule.keys).agg(F.first(row).alias("source"), F.count("*").alias("_offers"))
+    return keyed.union(source.filter(no_key).select(*rule.keys, row, F.lit(1)))
+
+
+def merge_offers(target: DataFrame, offers: DataFrame, rule: MergeRule) -> DataFrame:
+    """`merge_rows` for prepared offers.
+
+    A left and an anti join stand in for a full outer join, which Spark could neither broadcast nor split at a key
+    that the target repeats very often.
+    """
+    old = target.select(*rule.keys, F.struct(*map(quoted, target.columns)).alias("target"))
+    met = attach(old, offers, rule.keys, "left").unionByName(without_partner(offers, target, rule.keys), True)
     action = (
         F.when(F.col("_offers") > 1, "conflict")
         .when(F.isnull("target"), "inserted")
-        .when(F.isnull("source"), unmatched)
+        .when(F.isnull("source"), "deleted" if rule.delete_missing else "kept")
         .when(F.expr(rule.update_when), "updated")
         .otherwise("kept")
     )
@@ -70,10 +89,4 @@ def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFra
         actions = ["inserted", "updated"] if rule.update is None or name in rule.update else ["inserted"]
         return F.when(F.col(ACTION).isin(actions), F.col("source")[name]).otherwise(F.col("target")[name]).alias(name)
 
-    return union_by_name(
-        [
-            old.join(new, keys, "full").withColumn(ACTION, action).select(*map(merged, target.columns), ACTION),
-            target.filter(no_key).withColumn(ACTION, unmatched),
-            source.filter(no_key).select(*map(quoted, target.columns), F.lit("inserted").alias(ACTION)),
-        ]
-    )
+    return met.withColumn(ACTION, action).select(*map(merged, target.columns), ACTION)

@@ -11,15 +11,12 @@ from wharfline.operators.skew import salted_ranges
 _SAMPLED_PER_BAND = 200
 
 
-def clustered(
-    df: DataFrame, columns: Sequence[str], files: int, salt: Column | None = None, *, within: Sequence[str] = ()
-) -> DataFrame:
+def clustered(df: DataFrame, columns: Sequence[str], files: int, salt: Column | None = None) -> DataFrame:
     """Partition the rows into `files` parts of similar size, each narrow in every one of `columns`, in one shuffle.
 
     This follows sort-tile packing (Leutenegger, Lopez and Edgington, 1997): every column but the last is cut into
     bands of equal size, and each band is then cut on the last. It goes by rank, so it suits any type and
     distribution. `salt` lets a hot value spread over several files, as in `salted_ranges`.
-    `within` names a table's partition columns, whose folders are then each clustered on their own.
     """
     *leading, last = columns
     bands = round(files ** (1 / len(columns)))
@@ -27,8 +24,8 @@ def clustered(
     # Neighbouring bands run in opposite directions, so a file that spans two is still narrow in the last column.
     ascends = sum(map(F.col, cell), F.lit(0)) % 2 == 0
     along = (F.when(ascends, F.col(last)).asc(), F.when(~ascends, F.col(last)).desc())
-    parts = salted_ranges(df.withColumns(cell), [*within, *cell, *along], files, salt).drop(*cell)
-    return parts.sortWithinPartitions(*within, *columns)
+    parts = salted_ranges(df.withColumns(cell), [*cell, *along], files, salt).drop(*cell)
+    return parts.sortWithinPartitions(*columns)
 
 
 def file_number() -> Column:

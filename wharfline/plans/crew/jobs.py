@@ -4,24 +4,34 @@ Every job records the last extract that it loaded in the same commit as the rows
 workspace carries on with the first one that is missing.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.functions.money import total
 from wharfline.operators.changes import MergeRule
 from wharfline.operators.cleansing import one_per_key
 from wharfline.operators.joins import flag_partner
 from wharfline.plans.crew.extracts import EXTRACT_FIELDS, CrewSource, numbers_after, read_extract
+from wharfline.plans.fleet.silver import read_shipments
 from wharfline.plans.registry import job
-from wharfline.sources.tables import SourceLike, stream_source
+from wharfline.sources.tables import Source, SourceLike, read_source, stream_source
+from wharfline.storage import stage
 from wharfline.streaming.sinks import upsert_newest, wait_for
 from wharfline.versioned.changes import delete_absent, merge
-from wharfline.versioned.incremental import append_changes, with_validity
+from wharfline.versioned.incremental import ChangeCycle, append_changes, with_validity
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
 KEY = ("shipment_id",)
 DETAILS = ("first_name", "last_name", "age", "role", "updated_at")
 _FEEDER = "crew_extracts"
+_TRACKED_FIELDS = "shipment_id bigint, first_name string, last_name string, age int, role string"
+_WORKLOAD_FIELDS = (
+    "extract_no int, role string, contacts bigint, unmatched_contacts bigint, shipment_count bigint, "
+    "total_cost decimal(28,2)"
+)
 
 
 @job
@@ -86,6 +96,64 @@ def crew_overwrite_sync(spark: SparkSession, source: CrewSource, workspace: Work
     return table.read()
 
 
+@job
+def crew_change_cycle(spark: SparkSession, source: CrewSource, workspace: Workspace | None = None) -> DataFrame:
+    """Capture each extract's inserts, updates and deletes in a feed, and keep a dimension with their full history.
+
+    Rows are compared by their values, so a change counts whether or not it was stamped. The history of the feed,
+    `crew/change_feed`, has the counts of each extract.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    feed, dimension = (_table(spark, workspace, name) for name in ("change_feed", "dimension"))
+    cycle = ChangeCycle(feed, dimension, KEY, _TRACKED_FIELDS)
+    for number in numbers_after(spark, source, cycle.last_captured):
+        cycle.capture(read_extract(spark, source, number).drop("updated_at", "extract_no"), number)
+    cycle.apply()
+    return dimension.read()
+
+
+@job
+def crew_workload_refresh(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, sync: bool = True
+) -> DataFrame:
+    """Sync the crew mirror, and add a report of contacts, shipments and cost per role for each newly merged extract.
+
+    Each report reads the version of the mirror that its extract made. Without `sync`, only the reports that are
+    missing for a mirror from an earlier run are added.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    if sync:
+        crew_overwrite_sync(spark, source, workspace)
+    reports = VersionedTable.named(workspace, "gold/crew_workload")
+    if not reports.exists():
+        reports.create(_WORKLOAD_FIELDS, served_as=workspace.table_name("gold/crew_workload"))
+    costs = cache(lambda: stage(shipment_costs(spark, source)))
+    for merged in _table(spark, workspace, "mirror").versions(since=reports.latest().progress.get("mirror", 0)):
+        number = merged.progress.get(_FEEDER)
+        if number is not None and not reports.latest().has_loaded(_FEEDER, number):
+            report = workload_by_role(Source(workspace.root, "versioned", as_of={"crew/mirror": merged.number}), costs())
+            progress = {_FEEDER: number, "mirror": merged.number}
+            reports.append(report.withColumn("extract_no", F.lit(number)), progress=progress)
+    return reports.read()
+
+
+def shipment_costs(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The silver `rows` and their `cost` for each shipment id."""
+    figures = F.count("*").alias("rows"), total("shipment_cost").alias("cost")
+    return read_shipments(spark, source).groupBy(*KEY).agg(*figures)
+
+
+def workload_by_role(lake: Source, costs: DataFrame) -> DataFrame:
+    """Contacts, shipments and cost per role of the crew mirror in a source. Both sides of the join have unique keys."""
+    contacts = read_source(costs.sparkSession, lake, "crew/mirror").join(costs, list(KEY), "left")
+    return contacts.groupBy(F.lower("role").alias("role")).agg(
+        F.count("*").alias("contacts"),
+        F.count_if(F.isnull("rows")).alias("unmatched_contacts"),
+        F.zeroifnull(F.sum("rows")).alias("shipment_count"),
+        total("cost").alias("total_cost"),
+    )
+
+
 @job
 def stream_crew_upsert(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Stream all records into a table of each contact's newest one. Order of arrival and replays don't matter."""

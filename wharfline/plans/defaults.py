@@ -1,6 +1,10 @@
 """Defaults for the audit parameters. No job reads the clock for a result, so a run can always be repeated."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 RUN_DATE = date(2026, 1, 1)
 RUN_USER = "etl_user"
+
+# When a table's first four versions are committed, and when its upkeep runs.
+COMMIT_TIMES = tuple(datetime(2026, 1, day, tzinfo=UTC) for day in (1, 2, 3, 12))
+UPKEEP_TIME = datetime(2026, 1, 15, tzinfo=UTC)

@@ -13,10 +13,11 @@ from wharfline.operators.joins import without_partner
 from wharfline.operators.sets import union_by_name, union_labelled
 from wharfline.plans.defaults import RUN_DATE, RUN_USER
 from wharfline.plans.registry import job
-from wharfline.session import as_schema, concurrently, small_frame
+from wharfline.session import concurrently, small_frame
 from wharfline.sources.delimited import (
     BAD_RECORD_POLICIES,
     ERROR_COLUMN,
+    OTHERS_COLUMN,
     BadRecordError,
     Quoting,
     apply_policy,
@@ -25,10 +26,11 @@ from wharfline.sources.delimited import (
     parse_by_position,
     parse_quoted,
     records,
+    select_fields,
 )
 from wharfline.sources.files import LOSSLESS, read_files, write_files
-from wharfline.sources.landing import lines_of, open_feed
-from wharfline.sources.schemas import SchemaStore, find_headers, infer_columns, schemas_of, widened
+from wharfline.sources.landing import open_feed
+from wharfline.sources.schemas import grown_by, infer_columns
 from wharfline.sources.tables import SCHEMAS, SourceLike
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
@@ -43,7 +45,10 @@ DAILY_FIELDS = "custid string, name string, age string, profession string, lname
 ADDRESS_FIELDS = "eid bigint, ename string, address string"
 
 ADDRESS_QUOTING = Quoting(quote="'", escape="~", comment="#")
-FEEDS_WITH_HEADER = ("branches", "daily", "emp", "regional", "staff")
+UNQUOTED_FEEDS = ("branches", "daily", "emp", "regional", "staff")
+COMMENT_MARKS = {"addresses": ADDRESS_QUOTING.comment}
+FEEDS_WITH_HEADER = (*COMMENT_MARKS, *UNQUOTED_FEEDS)
+INFERRED_COLUMNS = "feeds/inferred_columns"
 
 
 @job
@@ -132,8 +137,10 @@ def daily_schema_merge(spark: SparkSession, source: SourceLike, workspace: Works
     lines = open_feed(spark, source, "daily").headed_lines()
     if table.exists():
         lines = without_partner(lines, table.read(), ["file_path"])
-    table.append(parse_by_header(lines, widened(StructType(), find_headers(lines))), add_columns=True)
-    return table.read().to(as_schema(f"file_path string, {DAILY_FIELDS}"))
+    known = [column for column in table.latest().schema if column.name not in ("file_path", OTHERS_COLUMN)]
+    schema, has_others = grown_by(lines, StructType(known))
+    table.append(parse_by_header(lines, schema, keep_others=has_others), add_columns=True)
+    return select_fields(table.read(), f"file_path string, {DAILY_FIELDS}")
 
 
 @job
@@ -142,16 +149,14 @@ def landed_schema_inference(
     source: SourceLike,
     workspace: Workspace | None = None,
     *,
-    feeds: Sequence[str] = FEEDS_WITH_HEADER,
+    feeds: Sequence[str] = UNQUOTED_FEEDS,
 ) -> DataFrame:
-    """Infer each feed's columns and types from all its data, and keep the schemas under `schemas` for later reads."""
-    workspace = workspace or Workspace.scratch(spark)
+    """Infer each feed's columns and types from all its data, and publish them for later reads.
+
+    `wharfline.sources.schemas.schema_of` turns the table `feeds/inferred_columns` into a feed's schema.
+    """
     inferred = infer_columns(open_feed(spark, source, feeds).headed_lines(), _feed_name())
-    columns = workspace.store(inferred, "feeds/inferred_columns")
-    schemas = SchemaStore(spark, workspace.path("schemas"))
-    for feed, schema in schemas_of(columns).items():
-        schemas.put(feed, schema)
-    return columns
+    return (workspace or Workspace.scratch(spark)).publish(inferred, INFERRED_COLUMNS)
 
 
 @job
@@ -162,10 +167,15 @@ def landed_header_drift(
 
     A null header stands for the feed's empty files.
     """
-    files = open_feed(spark, source, feeds).files().withColumn("lines", lines_of("body"))
-    return files.groupBy(_feed_name().alias("feed"), F.get("lines", 0).alias("header")).agg(
+    marks = {COMMENT_MARKS.get(feed) for feed in feeds}
+    alike = {mark: open_feed(spark, source, [feed for feed in feeds if COMMENT_MARKS.get(feed) == mark]) for mark in marks}
+    lines = union_by_name(feed.headed_lines(mark) for mark, feed in alike.items())
+    counts = lines.groupBy("file_path", "header").agg(F.count_if(~F.col("is_header")).alias("records"))
+    times = union_by_name(feed.files().select("file_path", "modified_at") for feed in alike.values())
+    layouts = counts.join(times, "file_path").groupBy(_feed_name().alias("feed"), "header")
+    return layouts.agg(
         F.count("*").alias("file_count"),
-        F.sum(F.greatest(F.size("lines") - 1, F.lit(0))).alias("record_count"),
+        F.sum("records").alias("record_count"),
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
     )

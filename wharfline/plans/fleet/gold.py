@@ -1,6 +1,6 @@
 """From silver to gold rows. Gold tables are widely shared, so none holds a person's full name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfline.functions.money import total
@@ -18,12 +18,13 @@ PERSON = ("staff_full_name", HUB)
 
 _CORE_FACTS = ("shipment_cost", "shipment_year", "shipment_month", "route_segment", "cost_per_kg", "tax_amount")
 _WIDE_FLAGS = ("is_expedited", "is_weekend", "is_high_value")
-_WIDE_FACTS = ("latitude", "longitude", *_WIDE_FLAGS, "order_prefix", "order_sequence", "ship_day", "route_lane")
+_WIDE_FACTS = (*_WIDE_FLAGS, "order_prefix", "order_sequence", "ship_day", "route_lane")
 
 
-def drivers(staff: DataFrame) -> DataFrame:
+def drivers(staff: DataFrame, *kept: str) -> DataFrame:
     """The assignments of everyone who drives and has a name."""
-    return staff.filter((F.col("role") == "driver") & F.isnotnull("staff_full_name")).select(*PERSON, "shipment_id")
+    named = staff.filter((F.col("role") == "driver") & F.isnotnull("staff_full_name"))
+    return named.select(*PERSON, "shipment_id", *kept)
 
 
 def located_staff(staff: DataFrame, cities: DataFrame) -> DataFrame:
@@ -31,14 +32,20 @@ def located_staff(staff: DataFrame, cities: DataFrame) -> DataFrame:
     return attach(staff, cities.select(F.col("city_name").alias(HUB), "latitude", "longitude"), [HUB])
 
 
-def core(staff: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per staff row and shipment row of the same id."""
-    return _assignments(staff, shipments, *_CORE_FACTS)
+def assignments(staff: DataFrame, shipments: DataFrame) -> DataFrame:
+    """One row per staff row and shipment row of the same id, with all that the gold tables are made from."""
+    pairs = staff.join(shipments, "shipment_id")
+    return pairs.select("shipment_id", *PERSON, "role", "shipment_date", *_CORE_FACTS, *_WIDE_FACTS, INGESTION_TIME)
 
 
-def wide(staff: DataFrame, cities: DataFrame, shipments: DataFrame) -> DataFrame:
+def core(pairs: DataFrame) -> DataFrame:
+    """The assignments with their costs."""
+    return _masked(pairs, *_CORE_FACTS)
+
+
+def wide(pairs: DataFrame, cities: DataFrame) -> DataFrame:
     """The core rows of listed hubs, with coordinates and every reporting attribute, so that reports need no join."""
-    return _assignments(located_staff(staff, cities), shipments, *_CORE_FACTS, *_WIDE_FACTS)
+    return _masked(located_staff(pairs, cities), *_CORE_FACTS, "latitude", "longitude", *_WIDE_FACTS)
 
 
 def top_three(core_rows: DataFrame) -> DataFrame:
@@ -58,8 +65,46 @@ def driver_gaps(staff: DataFrame, shipments: DataFrame) -> DataFrame:
     Repeats are dropped before the join, where those of one side would multiply those of the other.
     """
     dated = shipments.select("shipment_id", "shipment_date").dropna().distinct()
+    return _gaps(drivers(staff).distinct().join(dated, "shipment_id"))
+
+
+def gaps_in_assignments(pairs: DataFrame) -> DataFrame:
+    """The rows of `driver_gaps`, where staff and shipments have been joined already."""
+    return _gaps(drivers(pairs, "shipment_date").dropna(subset="shipment_date").distinct())
+
+
+def seasonal_growth(shipments: DataFrame) -> DataFrame:
+    """Shipments and cost per month and per year, their growth over the year before, and each year's peak months."""
+    sums = {"shipment_count": F.count("*"), "total_cost": total("shipment_cost")}
+    periods = subtotals(shipments.dropna(subset="shipment_year"), ["shipment_year", "shipment_month"], sums)
+    # The windows see one row per month, however many shipments there are.
+    year_before = Window.partitionBy("shipment_month").orderBy("shipment_year").rangeBetween(-1, -1)
+    monthly_count = F.when(F.col("level") == 0, F.col("shipment_count"))
+
+    def growth(figure: str) -> Column:
+        earlier = F.first(figure).over(year_before)
+        return F.when(earlier > 0, (F.col(figure) - earlier).cast("double") / earlier.cast("double"))
+
+    return periods.dropna(subset="shipment_year").select(
+        *periods.columns[1:],
+        growth("shipment_count").alias("count_growth"),
+        growth("total_cost").alias("cost_growth"),
+        monthly_count.eqNullSafe(F.max(monthly_count).over(Window.partitionBy("shipment_year"))).alias("is_peak"),
+    )
+
+
+def city_statistics(shipments: DataFrame) -> DataFrame:
+    """Cost, number and mean weight of the shipments from each source city."""
+    return shipments.groupBy("source_city").agg(
+        total("shipment_cost").alias("total_cost"),
+        F.count("shipment_id").alias("total_shipments"),
+        F.avg(finite("shipment_weight_kg")).alias("avg_weight"),
+    )
+
+
+def _gaps(dated_trips: DataFrame) -> DataFrame:
     trips = with_analytics(
-        stage(drivers(staff).distinct().join(dated, "shipment_id")),
+        stage(dated_trips),
         PERSON,
         {"shipment_date": F.asc, "shipment_id": F.asc},
         {"previous_date": Neighbour("shipment_date", -1)},
@@ -73,16 +118,6 @@ def driver_gaps(staff: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def city_statistics(shipments: DataFrame) -> DataFrame:
-    """Cost, number and mean weight of the shipments from each source city."""
-    return shipments.groupBy("source_city").agg(
-        total("shipment_cost").alias("total_cost"),
-        F.count("shipment_id").alias("total_shipments"),
-        F.avg(finite("shipment_weight_kg")).alias("avg_weight"),
-    )
-
-
-def _assignments(staff: DataFrame, shipments: DataFrame, *facts: str) -> DataFrame:
-    masked = staff.withColumn("masked_staff_name", masked_name("staff_full_name"))
-    pairs = masked.join(shipments, "shipment_id")
-    return pairs.select("shipment_id", "masked_staff_name", "role", HUB, *facts, INGESTION_TIME)
+def _masked(pairs: DataFrame, *facts: str) -> DataFrame:
+    name = masked_name("staff_full_name").alias("masked_staff_name")
+    return pairs.select("shipment_id", name, "role", HUB, *facts, INGESTION_TIME)

@@ -1,7 +1,8 @@
 """The batch load of the fleet's bronze, silver and gold layers.
 
 Bronze keeps the sources as they came, so that a rule can be corrected and replayed. Silver types and enriches them.
-Gold joins and aggregates for reporting. Every dataset is overwritten, so any run can safely be repeated.
+Gold joins and aggregates for reporting. Every dataset is replaced, so any run can safely be repeated. Silver and gold
+are versioned tables, which a failed refresh leaves as they were and which can be cloned and restored.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,14 +21,15 @@ from wharfline.plans.registry import job
 from wharfline.session import concurrently
 from wharfline.sources.catalog import pruning_evidence
 from wharfline.sources.tables import SourceLike, read_source
+from wharfline.storage import staged
 from wharfline.workspace import Workspace
 
-# The datasets of each layer, in groups whose members don't depend on each other.
 LAYERS = {
-    "bronze": [("staff", "geotag", "shipments")],
-    "silver": [("staff", "geotag", "shipments")],
-    "gold": [("core", "wide", "driver_gaps"), ("top_three", "hub_costs")],
+    "bronze": ("staff", "geotag", "shipments"),
+    "silver": ("staff", "geotag", "shipments"),
+    "gold": ("core", "wide", "driver_gaps", "top_three", "hub_costs"),
 }
+HUB_FOLDER = "hub_folder"
 
 
 class Recipe(NamedTuple):
@@ -54,8 +56,14 @@ class FleetLake:
                 lambda shipments: silver.describe_shipments(silver.with_real_weight(shipments), run_date),
                 ["bronze/shipments"],
             ),
-            "gold/core": Recipe(gold.core, ["silver/staff", "silver/shipments"]),
-            "gold/wide": Recipe(gold.wide, ["silver/staff", "silver/geotag", "silver/shipments"]),
+            "gold/core": Recipe(
+                lambda staff, shipments: gold.core(gold.assignments(staff, shipments)),
+                ["silver/staff", "silver/shipments"],
+            ),
+            "gold/wide": Recipe(
+                lambda staff, cities, shipments: gold.wide(gold.assignments(staff, shipments), cities),
+                ["silver/staff", "silver/geotag", "silver/shipments"],
+            ),
             "gold/driver_gaps": Recipe(gold.driver_gaps, ["silver/staff", "silver/shipments"]),
             "gold/top_three": Recipe(gold.top_three, ["gold/core"]),
             "gold/hub_costs": Recipe(gold.hub_costs, ["gold/core"]),
@@ -63,11 +71,10 @@ class FleetLake:
 
     def run_layer(self, layer: str) -> dict[str, DataFrame]:
         """Rebuild one layer from what the layer before has stored, and return its stored datasets."""
-        stored = {}
-        for group in LAYERS[layer]:
-            results = concurrently(self.spark, [partial(self.refresh, f"{layer}/{dataset}") for dataset in group])
-            stored.update(zip(group, results, strict=True))
-        return stored
+        if layer == "gold":
+            return self._run_gold()
+        refreshes = [partial(self.refresh, f"{layer}/{dataset}") for dataset in LAYERS[layer]]
+        return dict(zip(LAYERS[layer], concurrently(self.spark, refreshes), strict=True))
 
     def refresh(self, name: str) -> DataFrame:
         """Rebuild one dataset from its stored inputs."""
@@ -95,6 +102,22 @@ class FleetLake:
             return self.spark.read.parquet(self.workspace.path(name))
         return self.workspace.table(name)
 
+    def _run_gold(self) -> dict[str, DataFrame]:
+        """All gold tables start from one join of staff and shipments, so the largest table is shuffled only once."""
+        with staged(gold.assignments(self.read("silver/staff"), self.read("silver/shipments"))) as pairs:
+            plans = {
+                "core": lambda: gold.core(pairs),
+                "wide": lambda: gold.wide(pairs, self.read("silver/geotag")),
+                "driver_gaps": lambda: gold.gaps_in_assignments(pairs),
+                "top_three": lambda: gold.top_three(gold.core(pairs)),
+                "hub_costs": lambda: gold.hub_costs(pairs),
+            }
+
+            def publish(dataset: str) -> DataFrame:
+                return self._store(f"gold/{dataset}", plans[dataset]())
+
+            return dict(zip(plans, concurrently(self.spark, [partial(publish, name) for name in plans]), strict=True))
+
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
         """Bronze is for the load alone, so it has folders but no tables."""
         return self.workspace.store(rows, name) if name.startswith("bronze/") else self.workspace.publish(rows, name)
@@ -184,13 +207,28 @@ def fleet_gold_partition_by_hub(
 ) -> DataFrame:
     """Publish the wide table with a folder per hub, and return one city's rows from that folder alone.
 
-    The report `partition_pruning` sets the files that the query reads against those of the whole table. A hub
-    whose name cannot name a folder is filed under its hash, so the table also keeps every name as `hub_name`.
+    Not every name can name a folder, so the table is partitioned by the extra column `hub_folder`. Through the view
+    `gold/hub_dashboard`, a filter on the hub itself selects that folder. The report `partition_pruning` sets the files
+    that the query reads against those of the whole table.
     """
     lake = FleetLake(spark, source, workspace)
-    rows = lake.derive("gold/wide")
-    filed = rows.withColumns({"hub_name": F.col(gold.HUB), gold.HUB: folder_name(gold.HUB)})
-    table = lake.workspace.publish(filed, "gold/wide_by_hub", partition_by=[gold.HUB])
-    one_city = table.filter(F.col(gold.HUB) == folder_name(F.lit(city)))
+    filed = lake.derive("gold/wide").withColumn(HUB_FOLDER, F.expr(folder_name(gold.HUB)))
+    table = lake.workspace.publish(filed, "gold/wide_by_hub", partition_by=[HUB_FOLDER])
+    # The condition is true of every row. Spark puts a queried hub into it, which makes it a filter on the partitions.
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {lake.workspace.table_name('gold/hub_dashboard')} AS SELECT * EXCEPT ({HUB_FOLDER}) "
+        f"FROM {lake.workspace.table_name('gold/wide_by_hub')} WHERE {HUB_FOLDER} = {folder_name(gold.HUB)}"
+    )
+    one_city = lake.workspace.table("gold/hub_dashboard").filter(F.col(gold.HUB) == city)
     lake.workspace.report("partition_pruning", {"city": city, **pruning_evidence(table, one_city)})
-    return silver.without_load_times(one_city.withColumn(gold.HUB, F.col("hub_name")).select(*rows.columns))
+    return silver.without_load_times(one_city)
+
+
+@job
+def fleet_seasonal_growth(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """Publish shipments and cost per month and year, with growth over the year before and each year's peak months.
+
+    A year's own row has a null month. Growth is null where the year before has nothing above zero to compare with.
+    """
+    lake = FleetLake(spark, source, workspace)
+    return lake.workspace.publish(gold.seasonal_growth(lake.build("silver/shipments")), "gold/seasonal_growth")

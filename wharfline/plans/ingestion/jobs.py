@@ -1,19 +1,25 @@
 """Incremental loads into bronze. Run one again in the same workspace and it takes only the files landed since."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wharfline.functions.dates import parse_instant
+from wharfline.operators.quality import holds
 from wharfline.plans.registry import job
-from wharfline.session import as_schema
-from wharfline.sources.delimited import RESCUE_COLUMN
+from wharfline.sources.delimited import RESCUE_COLUMN, select_fields
 from wharfline.sources.documents import parse_json
 from wharfline.sources.landing import open_feed
-from wharfline.sources.schemas import SchemaStore, infer_columns, schemas_of
+from wharfline.sources.schemas import SchemaStore, infer_columns, schema_of
 from wharfline.sources.tables import SourceLike
 from wharfline.streaming.ingest import archive_files, file_ledger, ingest_csv, ingest_growing_csv
-from wharfline.streaming.sinks import append_to_folder, append_to_table, stream_folder, wait_for
+from wharfline.streaming.sinks import (
+    append_to_folder,
+    append_to_table,
+    stream_folder,
+    stream_table,
+    upsert_newest,
+    wait_for,
+)
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
 
@@ -24,20 +30,21 @@ EMPLOYEE_FIELDS = "id bigint, name string, age int"
 LATER_EMPLOYEE_FIELDS = "city_name string, dept string, year string, month string, city string"
 
 
-def flatten_registrations(responses: DataFrame) -> DataFrame:
+def flatten_registrations(responses: DataFrame, *kept: str) -> DataFrame:
     """One row per API response. `data` is first taken as text, since it may be an object or a string holding one."""
     data = parse_json(parse_json("body", "struct<data string>")["data"], REGISTRATION)
-    return responses.select("file_path", data.alias("data")).select(
+    return responses.select("file_path", *kept, data.alias("data")).select(
         "file_path",
         "data.uid",
         *(F.col(f"data.user.{member}").alias(f"user_{member}") for member in ("name", "email", "location")),
         parse_instant("data.user.registered").alias("user_registered_ts"),
+        *kept,
     )
 
 
 def archive_landed_files(spark: SparkSession, source: SourceLike, workspace: Workspace) -> DataFrame:
     """Add the files of all feeds that have landed since the last run to the bronze archive, and return it."""
-    wait_for(archive_files(open_feed(spark, source).stream(), workspace, "bronze/files"))
+    wait_for(archive_files(_landed(source, "*", workspace, "bronze/files"), workspace, "bronze/files"))
     return VersionedTable.named(workspace, "bronze/files").read()
 
 
@@ -48,7 +55,7 @@ def stream_api_registrations(spark: SparkSession, source: SourceLike, workspace:
     The table follows the folder with progress of its own, so each response is parsed once.
     """
     workspace = workspace or Workspace.scratch(spark)
-    registrations = flatten_registrations(open_feed(spark, source, "api").stream())
+    registrations = flatten_registrations(_landed(source, "api", workspace, "bronze/registration_files"))
     stamped = registrations.withColumn("ingested_at", F.current_timestamp())
     wait_for(append_to_folder(stamped, workspace, "bronze/registration_files"))
     stored = stream_folder(workspace, "bronze/registration_files", stamped.schema)
@@ -56,6 +63,29 @@ def stream_api_registrations(spark: SparkSession, source: SourceLike, workspace:
     return workspace.table("bronze/registrations").drop("ingested_at")
 
 
+@job
+def stream_api_signups(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+    """Carry API responses through bronze and silver to daily sign-ups per location, counting each driver once.
+
+    Responses without a uid are set aside with their raw body in `quarantine/signups`. Silver keeps each uid's latest
+    response, however late it lands. Gold is then refreshed, and `responses` counts all that its drivers have in bronze.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    bronze, silver, has_uid = "bronze/signups", "silver/drivers", holds(F.col("uid") != "")
+    responses = flatten_registrations(_landed(source, "api", workspace, bronze), "modified_at", "body")
+    wait_for(append_to_table(responses.withColumn("body", F.when(~has_uid, F.col("body"))), workspace, bronze))
+    arrived = stream_table(workspace, bronze)
+    wait_for(
+        append_to_table(arrived.filter(~has_uid).select("file_path", "body"), workspace, "quarantine/signups"),
+        upsert_newest(arrived.filter(has_uid).drop("body"), workspace, silver, ["uid"], ["modified_at", "file_path"]),
+    )
+    drivers = workspace.table(silver).join(workspace.table(bronze).filter(has_uid).groupBy("uid").count(), "uid")
+    signups = drivers.groupBy(_utc_date("user_registered_ts").alias("signup_date"), "user_location").agg(
+        F.count("*").alias("drivers"), F.sum("count").alias("responses")
+    )
+    return workspace.publish(signups, "gold/daily_signups")
+
+
 @job
 def stream_emp_ingest(
     spark: SparkSession,
@@ -68,10 +98,11 @@ def stream_emp_ingest(
 ) -> DataFrame:
     """Load employee CSV files under the stored schema, ignoring other columns or failing on them.
 
-    `files_per_batch` limits a batch, 0 meaning no limit. With an `interval` the job keeps running until stopped.
+    `files_per_batch` limits a batch, 0 meaning no limit; in a packed landing zone it counts the table's own files.
+    With an `interval` the job keeps running until stopped.
     """
     workspace = workspace or Workspace.scratch(spark)
-    files = open_feed(spark, source, "emp").stream(files_per_batch)
+    files = _landed(source, "emp", workspace, "bronze/employees", files_per_batch)
     mode = "fail" if fail_on_unknown_columns else "ignore"
     wait_for(ingest_csv(files, workspace, "bronze/employees", EMPLOYEE_FIELDS, mode, interval))
     return workspace.table("bronze/employees")
@@ -82,9 +113,9 @@ def stream_emp_add_columns(spark: SparkSession, source: SourceLike, workspace: W
     """Load employee CSV files into a table that grows with their headers, and return the columns known so far."""
     workspace = workspace or Workspace.scratch(spark)
     dataset = "bronze/employees_wide"
-    wait_for(ingest_growing_csv(open_feed(spark, source, "emp").stream(), workspace, dataset, EMPLOYEE_FIELDS))
-    known = as_schema(f"file_path string, {EMPLOYEE_FIELDS}, {LATER_EMPLOYEE_FIELDS}")
-    return VersionedTable.named(workspace, dataset).read().to(known)
+    wait_for(ingest_growing_csv(_landed(source, "emp", workspace, dataset), workspace, dataset, EMPLOYEE_FIELDS))
+    known = f"file_path string, {EMPLOYEE_FIELDS}, {LATER_EMPLOYEE_FIELDS}"
+    return select_fields(VersionedTable.named(workspace, dataset).read(), known)
 
 
 @job
@@ -95,7 +126,7 @@ def stream_emp_rescue(spark: SparkSession, source: SourceLike, workspace: Worksp
     """
     workspace = workspace or Workspace.scratch(spark)
     dataset = "bronze/employees_rescued"
-    wait_for(ingest_csv(open_feed(spark, source, "emp").stream(), workspace, dataset, EMPLOYEE_FIELDS, "rescue"))
+    wait_for(ingest_csv(_landed(source, "emp", workspace, dataset), workspace, dataset, EMPLOYEE_FIELDS, "rescue"))
     employees = workspace.table(dataset)
     counts = employees.agg(F.count("*").alias("rows"), F.count(RESCUE_COLUMN).alias("rescued_rows"))
     workspace.report("employee_rescue", counts.first().asDict())
@@ -116,12 +147,12 @@ def stream_feed_ingest(
     Values and columns that come later and don't fit are kept in `rescued_data`.
     """
     workspace = workspace or Workspace.scratch(spark)
-    files, schemas = open_feed(spark, source, feed), SchemaStore(spark, workspace.path("schemas"))
+    dataset, schemas = f"bronze/{feed}", SchemaStore(spark, workspace.path("schemas"))
     if not (schema := schemas.get(feed)):
-        inferred = schemas_of(infer_columns(files.headed_lines(), F.lit(feed)))
-        schema = schemas.put(feed, inferred.get(feed, StructType()))
-    wait_for(ingest_csv(files.stream(), workspace, f"bronze/{feed}", schema, "rescue", interval))
-    return workspace.table(f"bronze/{feed}")
+        inferred = infer_columns(open_feed(spark, source, feed).headed_lines(), F.lit(feed))
+        schema = schemas.put(feed, schema_of(inferred, feed))
+    wait_for(ingest_csv(_landed(source, feed, workspace, dataset), workspace, dataset, schema, "rescue", interval))
+    return workspace.table(dataset)
 
 
 @job
@@ -129,3 +160,13 @@ def stream_file_ledger(spark: SparkSession, source: SourceLike, workspace: Works
     """Archive every newly landed file in bronze and publish the ledger that shows each was taken exactly once."""
     workspace = workspace or Workspace.scratch(spark)
     return workspace.publish(file_ledger(archive_landed_files(spark, source, workspace)), "audit/file_ledger")
+
+
+def _landed(source: SourceLike, feed: str, workspace: Workspace, dataset: str, files_per_batch: int = 0) -> DataFrame:
+    """A feed's files as the stream that fills a dataset."""
+    return open_feed(workspace.spark, source, feed).stream(files_per_batch, spool=workspace.path(f"spool/{dataset}"))
+
+
+def _utc_date(instant: str) -> Column:
+    """A cast would give the date in the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

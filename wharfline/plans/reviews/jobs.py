@@ -1,6 +1,6 @@
 """The life of the review table: it is loaded from exports, corrected, and when need be wound back."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from wharfline.operators.changes import MergeRule
 from wharfline.operators.cleansing import one_per_key
 from wharfline.operators.sets import union_labelled
+from wharfline.plans.defaults import COMMIT_TIMES, UPKEEP_TIME
 from wharfline.plans.registry import job
 from wharfline.sources.tables import SourceLike, read_source
+from wharfline.sql import TableState, register_states
+from wharfline.versioned.batches import commit_once
 from wharfline.versioned.changes import delete, merge, restore, row_changes, update
 from wharfline.versioned.table import Version, VersionedTable
-from wharfline.versioned.upkeep import clean_up, clone
+from wharfline.versioned.upkeep import clean_up, clone, file_usage
 from wharfline.workspace import Workspace
 
 # The columns that a later export may correct. A review's rating and date are fixed once it is stored.
@@ -27,9 +30,21 @@ UNHELPFUL = "usefulcount = 0"
 PENALTY = {"rating": "rating - 1"}
 AFTER_CUT_OFF = "review_date > DATE '2012-02-28'"
 
-# When the load, the penalty, the withdrawal and the restore are committed, unless a job is told otherwise.
-# History never runs backwards, so a second run in the same workspace needs later times.
-COMMIT_TIMES = tuple(datetime(2026, 1, day, tzinfo=UTC) for day in (1, 2, 3, 12))
+BETWEEN_COMMITS = datetime(2026, 1, 2, 12, tzinfo=UTC)
+
+RATING_SHIFT = """
+    SELECT drugname,
+           count_if(NOT is_after) AS reviews_before,
+           count_if(is_after) AS reviews_after,
+           avg(rating) FILTER (WHERE NOT is_after) AS avg_rating_before,
+           avg(rating) FILTER (WHERE is_after) AS avg_rating_after,
+           avg_rating_after - avg_rating_before AS rating_shift
+    FROM (
+        SELECT drugname, rating, false AS is_after FROM earlier_reviews
+        UNION ALL SELECT drugname, rating, true FROM later_reviews
+    )
+    GROUP BY drugname
+"""
 
 
 @job
@@ -59,7 +74,8 @@ def reviews_merge_changes(spark: SparkSession, source: SourceLike, workspace: Wo
 def reviews_update_delete(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Store the current reviews, then apply the two editorial rules, each as a commit of its own."""
     table = _table(spark, workspace, "edited")
-    _load_and_edit(table, source)
+    for step in _edits(table, source)[:3]:
+        step()
     return table.read()
 
 
@@ -69,13 +85,13 @@ def reviews_time_travel(
     source: SourceLike,
     workspace: Workspace | None = None,
     *,
-    as_of: datetime = datetime(2026, 1, 2, 12, tzinfo=UTC),
+    as_of: datetime = BETWEEN_COMMITS,
     commit_times: Sequence[datetime] = COMMIT_TIMES,
 ) -> DataFrame:
     """After the edits, show each review's rating as loaded, as of a moment and as it is now."""
     table = _table(spark, workspace, "timeline")
-    loaded, _, latest = _load_and_edit(table, source, commit_times)
-    reads = {"version": loaded, "timestamp": table.version_at(as_of), "latest": latest}
+    commit_once(table, *_edits(table, source, commit_times)[:3])
+    reads = {"version": table.version(0), "timestamp": table.version_at(as_of), "latest": table.latest()}
 
     def ratings(version: Version) -> DataFrame:
         return table.read(version.number).select(F.lit(version.number).alias("version"), "uniqueid", "rating")
@@ -83,12 +99,38 @@ def reviews_time_travel(
     return union_labelled({label: ratings(version) for label, version in reads.items()}, "read_as")
 
 
+@job
+def reviews_rating_shift(
+    spark: SparkSession,
+    source: SourceLike,
+    workspace: Workspace | None = None,
+    *,
+    before_version: int = 0,
+    after_time: datetime = BETWEEN_COMMITS,
+    commit_times: Sequence[datetime] = COMMIT_TIMES,
+) -> DataFrame:
+    """Compare each medicine's ratings between a past version of the reviews and a past moment, in SQL text.
+
+    The table holds the first export, then the second, and then loses the reviews after the cut-off. The two states
+    stay available to SQL text as `earlier_reviews` and `later_reviews`.
+    """
+    table = _table(spark, workspace, "exports")
+    commit_once(
+        table,
+        lambda: table.overwrite(_export(spark, source, 1), at=commit_times[0]),
+        lambda: table.overwrite(_export(spark, source, 2), at=commit_times[1]),
+        lambda: delete(table, AFTER_CUT_OFF, at=commit_times[2]),
+    )
+    states = {"earlier_reviews": TableState(table, before_version), "later_reviews": TableState(table, after_time)}
+    register_states(spark, states)
+    return spark.sql(RATING_SHIFT)
+
+
 @job
 def reviews_restore_history(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
     """Undo the withdrawal by restoring the version before it, and list every commit with what it still reads as."""
     table = _table(spark, workspace, "restored")
-    _, penalised, _ = _load_and_edit(table, source)
-    restore(table, penalised.number)
+    commit_once(table, *_edits(table, source))
     history = table.history().select("version", "operation", "rows_affected")
     return history.join(_contents(table), "version", "left")
 
@@ -100,18 +142,19 @@ def reviews_retention_cleanup(
     workspace: Workspace | None = None,
     *,
     retain_hours: int = 168,
-    now: datetime = datetime(2026, 1, 15, tzinfo=UTC),
+    now: datetime = UPKEEP_TIME,
     commit_times: Sequence[datetime] = COMMIT_TIMES,
 ) -> DataFrame:
     """After edits and a restore, expire the versions past retention and tell which can still be read.
 
-    The reports `cleanup_plan` and `cleanup` hold the dry run and what was then removed.
+    The dry run publishes the files that would go as `reviews/unneeded_files` and adds them up in the report
+    `cleanup_plan`. The report `cleanup` tells what was then removed.
     """
     workspace = workspace or Workspace.scratch(spark)
     table = _table(spark, workspace, "retained")
-    _, penalised, _ = _load_and_edit(table, source, commit_times)
-    restore(table, penalised.number, at=commit_times[3])
+    commit_once(table, *_edits(table, source, commit_times))
     retention = timedelta(hours=retain_hours)
+    workspace.publish(file_usage(table, retention, now).filter("unneeded"), "reviews/unneeded_files")
     workspace.report("cleanup_plan", asdict(clean_up(table, retention, now, dry_run=True)))
     workspace.report("cleanup", asdict(clean_up(table, retention, now)))
     history = table.history().select("version", "readable")
@@ -141,23 +184,28 @@ def _current_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
     return one_per_key(read_source(spark, source, "drug_reviews"), ["uniqueid"], ["export_no"]).drop("export_no")
 
 
+def _export(spark: SparkSession, source: SourceLike, number: int) -> DataFrame:
+    return read_source(spark, source, "drug_reviews").filter(F.col("export_no") == number).drop("export_no").distinct()
+
+
 def _merged(spark: SparkSession, source: SourceLike, workspace: Workspace | None, rule: MergeRule) -> VersionedTable:
-    reviews = read_source(spark, source, "drug_reviews")
-    earlier, later = (reviews.filter(F.col("export_no") == number).drop("export_no").distinct() for number in (1, 2))
+    earlier, later = (_export(spark, source, number) for number in (1, 2))
     table = _table(spark, workspace, "merged")
     table.overwrite(earlier.filter(F.col("rating") <= 8))
     merge(table, later, rule)
     return table
 
 
-def _load_and_edit(
-    table: VersionedTable, source: SourceLike, times: Sequence[datetime | None] = (None, None, None)
-) -> tuple[Version, Version, Version]:
-    return (
-        table.overwrite(_current_reviews(table.spark, source), at=times[0]),
-        update(table, UNHELPFUL, PENALTY, at=times[1]),
-        delete(table, AFTER_CUT_OFF, at=times[2]),
-    )
+def _edits(
+    table: VersionedTable, source: SourceLike, times: Sequence[datetime | None] = (None,) * 4
+) -> list[Callable[[], Version]]:
+    """The steps that load the reviews, apply the penalty, withdraw the late ones, and undo that withdrawal."""
+    return [
+        lambda: table.overwrite(_current_reviews(table.spark, source), at=times[0]),
+        lambda: update(table, UNHELPFUL, PENALTY, at=times[1]),
+        lambda: delete(table, AFTER_CUT_OFF, at=times[2]),
+        lambda: restore(table, 1, at=times[3]),
+    ]
 
 
 def _contents(table: VersionedTable) -> DataFrame:

@@ -9,12 +9,11 @@ from wharfline.operators.layout import clustered, file_number, file_ranges
 from wharfline.operators.skew import scan_position
 from wharfline.plans.fleet.silver import describe_shipments, read_shipments, shipment_day, with_real_weight
 from wharfline.plans.registry import job
-from wharfline.session import shuffle_width
-from wharfline.sources.catalog import describe_table
-from wharfline.sources.tables import SourceLike, read_source
+from wharfline.sources.catalog import describe_table, file_statistics
+from wharfline.sources.tables import SourceLike, name_source, read_source
 from wharfline.versioned.batches import append_batches
 from wharfline.versioned.table import Version, VersionedTable
-from wharfline.versioned.upkeep import TARGET_FILE_BYTES, cluster, compact
+from wharfline.versioned.upkeep import TARGET_FILE_BYTES, cluster, compact, files_for
 from wharfline.workspace import Workspace
 
 
@@ -37,7 +36,7 @@ def shipments_compact(
     append_batches(table, shipments, F.zeroifnull(F.quarter(shipment_day())))
     loaded = table.latest()
     compacted = compact(table, target_bytes)
-    workspace.report("compaction", {"before": _footprint(loaded), "after": _footprint(compacted)})
+    workspace.report("compaction", {"before": _footprint(table, loaded), "after": _footprint(table, compacted)})
     return table.read()
 
 
@@ -65,26 +64,41 @@ def shipments_cluster_city_date(
 
 @job
 def shipments_cluster_by_id(
-    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, min_files: int = 4
+    spark: SparkSession,
+    source: SourceLike,
+    workspace: Workspace | None = None,
+    *,
+    min_files: int = 4,
+    source_bytes_per_file: int = TARGET_FILE_BYTES // 2,
 ) -> DataFrame:
-    """Store silver shipments in files of disjoint id ranges: as quick to look up as partitions, with no folders."""
+    """Store silver shipments in files of disjoint id ranges: as quick to look up as partitions, with no folders.
+
+    The number of files follows the size of the source, whose rows are about half as large as silver's.
+    """
     table = VersionedTable.named(workspace or Workspace.scratch(spark), "shipments/by_id")
-    raw, key = with_real_weight(read_source(spark, source, "shipments")), ["shipment_id"]
+    raw, key = read_source(spark, source, "shipments"), ["shipment_id"]
+    files = files_for(file_statistics(raw).first().size_bytes, source_bytes_per_file, min_files)
     # The silver columns are added after the shuffle, which halves what it moves.
-    parts = clustered(raw, key, max(min_files, shuffle_width(spark)), scan_position())
+    parts = clustered(with_real_weight(raw), key, files, scan_position())
     table.overwrite(describe_shipments(parts), cluster_by=key)
     stored = table.read()
     return stored.select("shipment_id", "order_id", "shipment_date", "shipment_cost", file_number().alias("file_no"))
 
 
 @job
-def table_detail_report(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
-    """Archive the shipment records by year, clustered by id, and describe the table's columns, layout and size."""
+def table_detail_report(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, dataset: str = ""
+) -> DataFrame:
+    """Describe the columns, layout and size of a workspace's dataset, or else of the stored shipment records.
+
+    The table is described as it lies. Nothing is written, and of Parquet files only the footers are read.
+    """
     workspace = workspace or Workspace.scratch(spark)
-    records = read_source(spark, source, "shipments").withColumn("shipment_year", F.year(shipment_day()))
-    workspace.publish(records, "shipments/by_year", partition_by=["shipment_year"], cluster_by=["shipment_id"])
-    return describe_table(spark, workspace.table_name("shipments/by_year"))
+    if not dataset:
+        name = name_source(spark, source, "shipments", workspace.table_name("source/shipments"))
+        return describe_table(read_source(spark, source, "shipments"), name)
+    return describe_table(workspace.table(dataset), workspace.table_name(dataset))
 
 
-def _footprint(version: Version) -> dict[str, int]:
-    return {"files": len(version.files), "bytes": version.size_bytes}
+def _footprint(table: VersionedTable, version: Version) -> dict[str, int]:
+    return {"files": len(table.files(version)), "bytes": table.size_bytes(version)}

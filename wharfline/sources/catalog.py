@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharfline.functions.text import quoted
-from wharfline.operators.layout import clustered
-from wharfline.session import shuffle_width, small_frame
+from wharfline.session import small_frame
 from wharfline.sources.files import grouped_for_write, read_files
 
 _CLUSTERING_PROPERTY = "clustered_on"
@@ -29,23 +28,51 @@ def write_table(
     *,
     path: str | None = None,
     partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
 ) -> None:
     """Save a frame as a Parquet table: over the folder `path` if one is given, otherwise managed by the catalog.
 
-    `partition_by` gives each value a folder. `cluster_by` gives each file a narrow range instead, which suits
-    columns with many values, and is recorded with the table.
+    `partition_by` gives each value a folder. An overwrite that fails loses the earlier rows, so tables that others
+    read are better served by `Workspace.publish`.
+    """
+    writer = grouped_for_write(df, partition_by).write.option("partitionOverwriteMode", "static")
+    writer.saveAsTable(name, "parquet", mode, list(partition_by) or None, **({"path": path} if path else {}))
+
+
+def point_at_folders(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    folders: Sequence[str],
+    condition: str = "true",
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> None:
+    """Make a name stand for the rows of Parquet folders that meet a SQL condition, without touching any data.
+
+    One whole folder becomes a table, for which Spark knows its partitions and size. Anything else becomes a view.
     """
-    spark, options = df.sparkSession, {"path": path} if path else {}
-    if cluster_by:
-        arranged = clustered(df, cluster_by, shuffle_width(spark), within=partition_by)
-    else:
-        arranged = grouped_for_write(df, partition_by)
-    writer = arranged.write.option("partitionOverwriteMode", "static")
-    writer.saveAsTable(name, "parquet", mode, list(partition_by) or None, **options)
-    if cluster_by:
-        recorded = f"{_CLUSTERING_PROPERTY} = {_literal(', '.join(cluster_by))}"
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({recorded})", {"name": name})
+    release_name(spark, name)
+    if len(folders) != 1 or condition != "true":
+        selects = [_select_from(spark, schema, folder, condition) for folder in folders or [None]]
+        spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(selects)}")
+        return
+    partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {partitions} LOCATION {_literal(folders[0])} "
+        f"TBLPROPERTIES ({_CLUSTERING_PROPERTY} = {_literal(', '.join(cluster_by))})",
+        {"name": name},
+    )
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def release_name(spark: SparkSession, name: str) -> None:
+    """Take a view or a table over a folder out of the catalog, if it is there. Its files stay."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table, whose rows would be lost with its name")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER(:name)", {"name": name})
 
 
 def register_folder(spark: SparkSession, name: str, path: str) -> None:
@@ -96,14 +123,17 @@ def file_statistics(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """One row for a table's operators: its location, columns, partitioning, clustering, rows, files and bytes."""
-    table = spark.table(name)
-    detail = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+def describe_table(table: DataFrame, name: str) -> DataFrame:
+    """One row for a table's operators: its location, columns, partitioning, clustering, rows, files and bytes.
+
+    `table` is the scan of the files behind the catalog's `name`. A view has neither format nor location.
+    """
+    described = table.sparkSession.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+    detail = json.loads(described.first()[0])
     properties = {
         "table_name": detail["table_name"],
-        "format": detail["provider"],
-        "location": detail["location"],
+        "format": detail.get("provider", ""),
+        "location": detail.get("location", ""),
         "columns": ", ".join(f"{column} {data_type}" for column, data_type in table.dtypes),
         "partition_columns": ", ".join(detail.get("partition_columns", ())),
         "clustering_columns": detail.get("table_properties", {}).get(_CLUSTERING_PROPERTY, ""),
@@ -116,10 +146,26 @@ def pruning_evidence(table: DataFrame, query: DataFrame) -> dict[str, Any]:
     plan = query.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {query}", query=query).first()[0]
     return {
         "partition_filters": re.findall(r"PartitionFilters: \[(.+)\]", plan),
-        "files_read": file_statistics(query).first().file_count,
-        "files_in_table": len(table.inputFiles()),
+        "files_read": files_to_scan(query),
+        "files_in_table": files_to_scan(table),
     }
 
 
+def files_to_scan(query: DataFrame) -> int:
+    """Spark's own count of the files that a query on one table will open. The query is planned but not run."""
+    execution = query._jdf.queryExecution()
+    execution.toRdd()
+    counter = execution.executedPlan().collectLeaves().head().metrics().get("numFiles")
+    return counter.get().value() if counter.isDefined() else 0
+
+
+def _select_from(spark: SparkSession, schema: StructType, folder: str | None, condition: str) -> str:
+    """SQL for a folder's rows under a schema, with nulls for the columns it lacks. Without a folder there are none."""
+    stored = spark.read.parquet(folder).columns if folder else []
+    nulls = {column.name: StructType().add("c", column.dataType).toDDL().removeprefix("c ") for column in schema}
+    columns = (quoted(name) if name in stored else f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in nulls.items())
+    return f"SELECT {', '.join(columns)} " + (f"FROM parquet.{quoted(folder)} WHERE {condition}" if folder else "LIMIT 0")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -21,6 +21,7 @@ from wharfline.sources.files import LOSSLESS
 
 ERROR_COLUMN = "error_rec"
 RESCUE_COLUMN = "rescued_data"
+OTHERS_COLUMN = "other_fields"
 BAD_RECORD_POLICIES = ("keep", "drop", "fail")
 
 
@@ -75,11 +76,17 @@ def parse_by_position(lines: DataFrame, schema: StructType | str, delimiter: str
 
 
 def parse_by_header(
-    headed_lines: DataFrame, schema: StructType | str, delimiter: str = ",", *, rescue: bool = False
+    headed_lines: DataFrame,
+    schema: StructType | str,
+    delimiter: str = ",",
+    *,
+    rescue: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Read each record by the exact names in its own file's header. Absent and unreadable fields are null.
 
     With `rescue`, the column `rescued_data` lists as `name=value;...` every field that would otherwise be lost.
+    With `keep_others`, the column `other_fields` lists the name and value of each named field outside the schema.
     """
     schema = as_schema(schema)
     names, fields = F.col("_names"), F.col("_fields")
@@ -93,9 +100,25 @@ def parse_by_header(
     columns = [_typed(_text_at(fields, position_of(column)), column) for column in schema]
     if rescue:
         columns.append(_lost_fields(names, fields, schema, position_of).alias(RESCUE_COLUMN))
+    if keep_others:
+        known, pairs = ["", *map(header_name, schema)], F.arrays_zip(names.alias("name"), fields.alias("value"))
+        columns.append(F.filter(pairs, lambda pair: ~pair["name"].isin(known)).alias(OTHERS_COLUMN))
     return split.select("file_path", *columns)
 
 
+def select_fields(stored: DataFrame, schema: StructType | str) -> DataFrame:
+    """The given columns of rows from `parse_by_header`, also where they went to `other_fields`. Else they are null."""
+    schema = as_schema(schema)
+
+    def found(column: StructField) -> Column:
+        pairs = F.filter(OTHERS_COLUMN, lambda pair: pair["name"] == header_name(column))
+        own = [F.col(quoted(column.name))] if column.name in stored.columns else []
+        return F.coalesce(*own, _typed(_text_at(pairs["value"], 0), column))
+
+    others = {column.name: found(column) for column in schema if column.name != "file_path"}
+    return (stored.withColumns(others) if OTHERS_COLUMN in stored.columns else stored).to(schema)
+
+
 def parse_quoted(lines: DataFrame, schema: StructType | str, quoting: Quoting, delimiter: str = ",") -> DataFrame:
     """Read fields in schema order from lines in which a field may be quoted and then hold the delimiter."""
     schema = as_schema(schema)

@@ -4,24 +4,34 @@ A landing zone is either a folder of files or a table with one row per file, the
 small ones. A `Feed` hides the difference, so every parser and job works on both.
 """
 
+import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import file_name, has_content
-from wharfline.operators.joins import attach
-from wharfline.sources.tables import Source, SourceLike, file_stream_reader, read_source, stream_source
+from wharfline.operators.joins import attach, without_partner
+from wharfline.session import small_frame
+from wharfline.sources.tables import SCHEMAS, Source, SourceLike, file_stream_reader, read_source, stream_source
 from wharfline.storage import Folder, stage
 
+log = logging.getLogger(__name__)
+
 LANDING = "landing_files"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Paths with a part that Spark's readers take for hidden.
+_HIDDEN = r"(\A|/)[_.]"
+# Hadoop's checksums and unfinished writes, which are not landed files.
+_NOT_LANDED = r"(\A|/)(\.[^/]*\.crc$|_temporary/)|\._COPYING_$"
 
 
 def open_feed(
@@ -51,8 +61,12 @@ class Feed(ABC):
         """One row per file: `file_path`, `modified_at` and `body`."""
 
     @abstractmethod
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of `files` as a stream. In a packed landing zone the limit counts the table's own files."""
+    def stream(self, files_per_batch: int | None = None, *, spool: str | None = None) -> DataFrame:
+        """The rows of `files` as a stream. In a packed landing zone the limit counts the table's own files.
+
+        `spool` is a folder of the stream's own for copies of the files that Spark's file stream passes over. They are
+        looked for whenever the stream starts. Without a spool they are left out, and each is logged.
+        """
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -62,6 +76,12 @@ class Feed(ABC):
     def headed_lines(self, comment: str | None = None) -> DataFrame:
         """Each line beside the first line of its file; see `split_headed_lines` for the columns."""
 
+    def _is_selected(self) -> Column:
+        selected = F.lit(True) if "*" in self.paths else reduce(or_, map(_lies_under, self.paths))
+        if self.name_pattern == "*":
+            return selected
+        return selected & file_name("file_path").rlike(rf"\A{_glob_as_regex(self.name_pattern)}\z")
+
 
 def lines_of(body: str, comment: str | None = None) -> Column:
     """A file's lines as a list, without blank ones and those that start with `comment`."""
@@ -84,7 +104,7 @@ class _PackedFeed(Feed):
     def files(self) -> DataFrame:
         return read_source(self.spark, self.source, LANDING).filter(self._is_selected())
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None, *, spool: str | None = None) -> DataFrame:
         return stream_source(self.spark, self.source, LANDING, files_per_batch).filter(self._is_selected())
 
     def lines(self) -> DataFrame:
@@ -93,53 +113,95 @@ class _PackedFeed(Feed):
     def headed_lines(self, comment: str | None = None) -> DataFrame:
         return split_headed_lines(self.files(), comment)
 
-    def _is_selected(self) -> Column:
-        selected = F.lit(True) if "*" in self.paths else reduce(or_, map(_lies_under, self.paths))
-        if self.name_pattern == "*":
-            return selected
-        return selected & file_name("file_path").rlike(rf"\A{_glob_as_regex(self.name_pattern)}\z")
-
 
 class _FolderFeed(Feed):
     """Real files. Large ones are read in splits wherever lines are enough.
 
-    Spark lists neither files of zero bytes nor those whose name starts with `_` or `.`, which by convention are
-    markers and uploads in progress.
+    Spark's readers pass over files of zero bytes and names that start with `_` or `.`. Tasks look for those on their
+    own and read them whole, so that a folder gives the same rows as a table of the same files.
     """
 
     def files(self) -> DataFrame:
-        return self._decoded(self.spark.read.load(self._locations(), "binaryFile", **self._search()))
+        listed = self.spark.read.load(self._locations(), "binaryFile", **self._search())
+        return self._decoded(listed).union(self._passed_over)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None, *, spool: str | None = None) -> DataFrame:
         if not Folder(self.spark, self.source.location).has(LANDING):
             raise FileNotFoundError(f"{self.source.location} has no folder {LANDING}")
         reader = file_stream_reader(self.spark, files_per_batch)
         pattern = f"{self._root()}/{{{','.join(self.paths)}}}"
-        return self._decoded(reader.load(pattern, "binaryFile", _BINARY_FILE, **self._search()))
+        listed = self._decoded(reader.load(pattern, "binaryFile", _BINARY_FILE, **self._search()))
+        if not spool:
+            for (path,) in self._passed_over.select("file_path").toLocalIterator():
+                log.warning("%s is empty or hidden, and a stream without a spool cannot take it", path)
+            return listed
+        Folder(self.spark, spool).create()
+        spooled = self.spark.read.schema(SCHEMAS[LANDING]).parquet(spool)
+        if not (unspooled := without_partner(self._passed_over, spooled, ["file_path"])).isEmpty():
+            unspooled.write.parquet(spool, "append")
+        return listed.union(file_stream_reader(self.spark, files_per_batch).schema(spooled.schema).parquet(spool))
 
     def lines(self) -> DataFrame:
-        return self._placed_lines().drop("place")
+        whole = self._passed_over.select("file_path", F.explode(lines_of("body")))
+        return self._placed_lines().filter(_is_record(F.col("line"), None)).drop("place").union(whole)
 
     def headed_lines(self, comment: str | None = None) -> DataFrame:
-        lines = self._placed_lines(comment)
-        headers = stage(lines.groupBy("file_path").agg(F.min_by("line", "place").alias("header")))
+        lines, is_record = self._placed_lines(), _is_record(F.col("line"), comment)
+        first_record = F.min_by("line", F.when(is_record, F.col("place")))
+        headers = stage(lines.groupBy("file_path").agg(first_record.alias("header")))
         firsts = headers.withColumn("line", F.col("header"))
-        headed = attach(lines, headers, ["file_path"]).select(*firsts.columns)
+        headed = attach(lines.filter(is_record), headers, ["file_path"]).select(*firsts.columns)
         # A later line that repeats the header is a record, so exactly one such line is taken out of each file.
         later = headed.filter("line != header").union(headed.filter("line = header").exceptAll(firsts))
-        return firsts.withColumn("is_header", F.lit(True)).union(later.withColumn("is_header", F.lit(False)))
-
-    def _placed_lines(self, comment: str | None = None) -> DataFrame:
+        marked = firsts.withColumn("is_header", F.when(F.isnotnull("header"), True))
+        whole = split_headed_lines(self._passed_over, comment)
+        return marked.union(later.withColumn("is_header", F.lit(False))).union(whole)
+
+    @cached_property
+    def _passed_over(self) -> DataFrame:
+        """The rows of `files` that Spark's readers don't give. Tasks list the folders and read only such files."""
+        root = self._root()
+        is_mounted, local = root.startswith("file:"), (fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", root))
+        store, base = local if is_mounted else fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start in (start for batch in batches for start in batch["start"].to_pylist()):
+                top = store.get_file_info(f"{base}/{start}".rstrip("/"))
+                below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+                files = (entry for entry in ([top] if top.is_file else store.get_file_info(below)) if entry.is_file)
+                sized = ((entry.path[len(base) + 1 :], entry.size) for entry in files)
+                paths = [path for path, size in sized if not size or re.search(_HIDDEN, path)]
+                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+        @F.udf(returnType="modified_micros bigint, content binary", useArrow=True)
+        def read(path: str) -> tuple[int, bytes]:
+            with store.open_input_stream(f"{base}/{path}", compression=None) as file:
+                return store.get_file_info(f"{base}/{path}").mtime_ns // 10**6 * 1000, file.read()
+
+        starts = small_frame(self.spark, zip(_outermost_folders(self.paths)), "start string")
+        found = starts.mapInArrow(find, "file_path string")
+        contents = found.filter(self._is_selected() & ~found.file_path.rlike(_NOT_LANDED)).withColumn("file", read("file_path"))
+        columns = ("timestamp_micros(file.modified_micros)", "make_valid_utf8(string(file.content))")
+        return stage(contents.selectExpr("file_path", *columns).toDF("file_path", "modified_at", "body"))
+
+    def _placed_lines(self) -> DataFrame:
         """Lines with a `place` that orders them within their file. Its values may differ from scan to scan."""
         text = self.spark.read.load(self._locations(), "text", lineSep="\n", **self._search())
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
-        return text.filter(_is_record(F.col("value"), comment)).select(
+        return self._plainly_named(text).select(
             self._relative_path(), F.regexp_replace("value", r"\r\z", "").alias("line"), place.alias("place")
         )
 
     def _decoded(self, binary: DataFrame) -> DataFrame:
-        body = F.make_valid_utf8(F.col("content").cast("string"))
-        return binary.select(self._relative_path(), F.col("modificationTime").alias("modified_at"), body.alias("body"))
+        modified, body = F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
+        return self._plainly_named(binary).select(self._relative_path(), modified, F.make_valid_utf8(body).alias("body"))
+
+    def _plainly_named(self, scan: DataFrame) -> DataFrame:
+        """Spark does enter a hidden folder that it is pointed at. Its files must not be taken twice."""
+        may_be_hidden = any(re.search(rf"[*?]|{_HIDDEN}", path) for path in self.paths)
+        is_hidden = self._relative_path().rlike(_HIDDEN)
+        # Spark also shows names with an equals sign.
+        return scan.filter(~is_hidden if may_be_hidden else ~(F.col("_metadata.file_path").contains("=") & is_hidden))
 
     def _relative_path(self) -> Column:
         # The path is percent-encoded, but a plus sign in it is literal.
@@ -151,7 +213,10 @@ class _FolderFeed(Feed):
         return Folder(self.spark, f"{self.source.location}/{LANDING}").path
 
     def _locations(self) -> list[str]:
-        return [f"{self._root()}/{path}" for path in self.paths]
+        """A feed to which nothing has come yet is empty, as in a table. A missing landing zone is an error."""
+        zone = Folder(self.spark, self._root())
+        is_awaited = (zone.exists() and not zone.count(path) for path in self.paths)
+        return [f"{zone.path}/{path}" for path, awaited in zip(self.paths, is_awaited, strict=True) if not awaited]
 
     def _search(self) -> dict[str, str]:
         return {"recursiveFileLookup": "true", "pathGlobFilter": self.name_pattern}
@@ -161,6 +226,12 @@ def _is_record(line: Column, comment: str | None) -> Column:
     return has_content(line) & ~line.startswith(comment) if comment else has_content(line)
 
 
+def _outermost_folders(patterns: Sequence[str]) -> list[str]:
+    """The parts of the patterns before any wildcard, without those that lie inside another."""
+    fixed = {re.sub(r"(?s)[^/]*[*?].*", "", pattern.rstrip("/") + "/") for pattern in patterns}
+    return [start for start in fixed if not any(start.startswith(other) for other in fixed - {start})]
+
+
 def _lies_under(pattern: str) -> Column:
     """The test on the pattern's literal start is redundant, but unlike the expression it reaches the scan."""
     path, pattern = F.col("file_path"), pattern.rstrip("/")

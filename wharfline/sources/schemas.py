@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +11,12 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from wharfline.functions.dates import parse_date
 from wharfline.functions.numbers import SCIENTIFIC, parse_integer
 from wharfline.session import as_schema
-from wharfline.sources.delimited import RESCUE_COLUMN, header_name, split_fields
+from wharfline.sources.delimited import OTHERS_COLUMN, RESCUE_COLUMN, header_name, split_fields
 from wharfline.storage import Folder
 
-MAX_COLUMNS = 10_000
-_RESERVED_NAMES = ("file_path", RESCUE_COLUMN)
+# A table gets no wider than this from headers. The values under further names are kept together in one column.
+MAX_COLUMNS = 1000
+_RESERVED_NAMES = ("file_path", RESCUE_COLUMN, OTHERS_COLUMN)
 
 
 def infer_columns(headed_lines: DataFrame, feed: Column, delimiter: str = ",") -> DataFrame:
@@ -24,12 +24,11 @@ def infer_columns(headed_lines: DataFrame, feed: Column, delimiter: str = ",") -
 
     Every value is looked at, in one pass that shuffles only a few flags and counts per column and task.
     """
-    pairs = F.arrays_zip(split_fields("header", delimiter).alias("name"), split_fields("line", delimiter).alias("text"))
-    is_header, text = F.col("is_header"), F.col("text")
-    # A header line pairs each name with itself; a name that it repeats still counts the file once.
-    fields = headed_lines.select(
-        feed.alias("feed"), "is_header", F.inline(F.when(is_header, F.array_distinct(pairs)).otherwise(pairs))
-    )
+    is_header, text, names = F.col("is_header"), F.col("text"), split_fields("header", delimiter)
+    # A name that a header repeats still counts its file once.
+    names = F.when(is_header, F.array_distinct(names)).otherwise(names)
+    pairs = F.arrays_zip(names.alias("name"), split_fields("line", delimiter).alias("text"))
+    fields = headed_lines.select(feed.alias("feed"), "is_header", F.inline(pairs))
     values = fields.filter(F.col("name") != "").withColumn("text", F.when(~is_header & (text != ""), text))
     values = values.withColumn("whole", parse_integer(text))
     whole = F.col("whole")
@@ -50,18 +49,31 @@ def infer_columns(headed_lines: DataFrame, feed: Column, delimiter: str = ",") -
     )
 
 
-def schemas_of(inferred_columns: DataFrame) -> dict[str, StructType]:
-    """Each feed's schema from the rows of `infer_columns`, with its columns in the order of their names."""
-    schemas = defaultdict(StructType)
-    for feed, header, type_name in _collect_columns(inferred_columns.select("feed", "column_name", "inferred_type")):
-        schemas[feed].add(column_for(header, DataType.fromDDL(type_name)))
-    return dict(schemas)
+def schema_of(inferred_columns: DataFrame, feed: str) -> StructType:
+    """A feed's schema from the rows of `infer_columns`, with its columns in the order of their names.
+
+    If the feed has more than `MAX_COLUMNS` names, those that the most files use become columns. Read it with `rescue`
+    or `keep_others` to keep the values of the rest.
+    """
+    by_use = inferred_columns.filter(F.col("feed") == feed).orderBy(F.desc("file_count"), F.desc("value_count"), "column_name")
+    chosen = sorted(by_use.select("column_name", "inferred_type").take(MAX_COLUMNS))
+    types = {type_name: DataType.fromDDL(type_name) for type_name in {type_name for _, type_name in chosen}}
+    return StructType([column_for(header, types[type_name]) for header, type_name in chosen])
 
 
-def find_headers(headed_lines: DataFrame, delimiter: str = ",") -> list[str]:
-    """The distinct non-empty names in the files' headers."""
-    names = headed_lines.filter("is_header").select(F.explode(split_fields("header", delimiter)).alias("name"))
-    return [name for (name,) in _collect_columns(names.filter(F.col("name") != "").distinct())]
+def grown_by(headed_lines: DataFrame, schema: StructType, delimiter: str = ",") -> tuple[StructType, bool]:
+    """The schema with a text column for each new name in the files' headers, and whether any name got none.
+
+    That happens once the schema is full, and to a first line that is wider than any table, which is most likely no
+    header. Such a line thus neither stops a load nor takes the room of later columns.
+    """
+    names = headed_lines.filter("is_header").select(split_fields("header", delimiter).alias("names"))
+    named = names.select(F.explode("names").alias("name"), (F.size("names") > MAX_COLUMNS).alias("is_odd"))
+    new = named.filter(~F.col("name").isin("", *map(header_name, schema))).groupBy("name")
+    room = max(MAX_COLUMNS - len(schema), 0)
+    found = new.agg(F.bool_and("is_odd").alias("is_odd")).orderBy("is_odd", "name").take(room + 1)
+    added = [name for name, is_odd in found[:room] if not is_odd]
+    return widened(schema, added), len(added) < len(found)
 
 
 def column_for(header: str, data_type: DataType | None = None) -> StructField:
@@ -94,24 +106,16 @@ class SchemaStore:
     def get(self, feed: str) -> StructType | None:
         """The feed's newest schema, if it has one."""
         folder = self._folder(feed)
-        names = list(folder.sizes("*.json"))
-        return StructType.fromJson(folder.read_json(names[-1])) if names else None
+        stored = folder.count("*.json")
+        return StructType.fromJson(folder.read_json(f"{stored - 1:06d}.json")) if stored else None
 
     def put(self, feed: str, schema: StructType | str) -> StructType:
         """Make the schema the feed's newest and return it. Earlier ones stay as a record of how the feed changed."""
         schema = as_schema(schema)
         if schema != self.get(feed):
             folder = self._folder(feed)
-            folder.create_json(f"{len(folder.sizes('*.json')):06d}.json", schema.jsonValue())
+            folder.create_json(f"{folder.count('*.json'):06d}.json", schema.jsonValue())
         return schema
 
     def _folder(self, feed: str) -> Folder:
         return Folder(self._spark, f"{self._path}/{feed}")
-
-
-def _collect_columns(columns: DataFrame) -> list[tuple]:
-    """Fetch a frame that has one row per column of a schema, refusing more than any table could have."""
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct header names; some files probably lack a header")
-    return sorted(map(tuple, rows))

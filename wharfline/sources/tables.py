@@ -2,12 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from wharfline.session import as_schema
+from wharfline.sources.catalog import release_name
 from wharfline.sources.files import check_format, read_files
 from wharfline.storage import Folder
+from wharfline.versioned.table import VersionedTable
 
 SCHEMAS = {
     "shipments": (
@@ -55,7 +59,7 @@ _READERS = {
     "json": ("json", {"multiLine": True}),
     "jsonl": ("json", {}),
 }
-SOURCE_FORMATS = (*_READERS, "table")
+SOURCE_FORMATS = (*_READERS, "table", "versioned")
 
 
 @dataclass(frozen=True)
@@ -66,15 +70,21 @@ class Source:
     document per file, and `jsonl` is one object per line, which Spark can read in splits. `table_formats` names the
     tables that come in another format than the rest. With format `table`, `location` is a database. Jobs take a
     plain path to mean Parquet.
+
+    With format `versioned`, table `t` is the versioned table `<location>/t`. It is read as it is now, unless `as_of`
+    names a version or a moment for it.
     """
 
     location: str
     format: str = "parquet"
     table_formats: Mapping[str, str] = field(default_factory=dict)
+    as_of: Mapping[str, int | datetime] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for source_format in (self.format, *self.table_formats.values()):
             check_format(source_format, SOURCE_FORMATS)
+        if plain := [table for table in self.as_of if self.format_of(table) != "versioned"]:
+            raise ValueError(f"only versioned tables have a past, which {', '.join(plain)} is not")
 
     @classmethod
     def of(cls, source: "Source | str") -> "Source":
@@ -91,6 +101,8 @@ def has_table(spark: SparkSession, source: SourceLike, table: str) -> bool:
     source = Source.of(source)
     if (source_format := source.format_of(table)) == "table":
         return spark.catalog.tableExists(f"{source.location}.{table}")
+    if source_format == "versioned":
+        return VersionedTable(spark, f"{source.location}/{table}").exists()
     return Folder(spark, source.location).has(f"{table}.{source_format}")
 
 
@@ -99,6 +111,8 @@ def read_source(spark: SparkSession, source: SourceLike, table: str) -> DataFram
     source = Source.of(source)
     if (source_format := source.format_of(table)) == "table":
         return spark.table(f"{source.location}.{table}")
+    if source_format == "versioned":
+        return VersionedTable(spark, f"{source.location}/{table}").read_at(source.as_of.get(table))
     file_format, options = _READERS[source_format]
     return read_files(spark, f"{source.location}/{table}.{source_format}", file_format, SCHEMAS[table], **options)
 
@@ -112,12 +126,30 @@ def stream_source(spark: SparkSession, source: SourceLike, table: str, files_per
     reader = file_stream_reader(spark, files_per_batch)
     if (source_format := source.format_of(table)) == "table":
         return reader.table(f"{source.location}.{table}")
+    if source_format == "versioned":
+        raise ValueError(f"{table} is versioned, so its files are rewritten and cannot be streamed")
     # The braces make the path a pattern, which Spark streams whether it matches a folder or a single file.
     pattern = f"{source.location}/{{{table}.{source_format}}}"
     file_format, options = _READERS[source_format]
     return reader.load(pattern, file_format, SCHEMAS[table], **options)
 
 
+def name_source(spark: SparkSession, source: SourceLike, table: str, name: str) -> str:
+    """The catalog name of a source table. One that has none is given `name`, where it lies and without a copy."""
+    source = Source.of(source)
+    if (source_format := source.format_of(table)) == "table":
+        return f"{source.location}.{table}"
+    if source_format == "versioned":
+        versioned = VersionedTable(spark, f"{source.location}/{table}")
+        versioned.serve(versioned.latest(), name)
+    else:
+        (file_format, options), path = _READERS[source_format], f"{source.location}/{table}.{source_format}"
+        release_name(spark, name)
+        settings = {key: str(value) for key, value in options.items()}
+        spark.catalog.createTable(name, Folder(spark, path).path, file_format, as_schema(SCHEMAS[table]), **settings)
+    return name
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that also takes late files; by default Spark skips those a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -1,7 +1,8 @@
 """Spark SQL text over the source tables, the versioned tables and the business rules."""
 
 from collections.abc import Mapping
-from typing import Any
+from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,21 +11,34 @@ from wharfline.sources.tables import SourceLike, register_sources
 from wharfline.versioned.table import VersionedTable
 
 
+class TableState(NamedTuple):
+    """A versioned table, or its path, `at` a version or a moment; by default as it is now."""
+
+    table: VersionedTable | str
+    at: int | datetime | None = None
+
+
+def register_states(spark: SparkSession, states: Mapping[str, TableState | str]) -> None:
+    """Let SQL text query states of versioned tables under names. Later commits don't change what a name shows."""
+    for name, state in states.items():
+        table, point = TableState(state) if isinstance(state, str) else state
+        (VersionedTable(spark, table) if isinstance(table, str) else table).read_at(point).createOrReplaceTempView(name)
+
+
 def run_sql(
     spark: SparkSession,
     source: SourceLike,
     *statements: str,
-    versioned: Mapping[str, str] | None = None,
+    versioned: Mapping[str, TableState | str] | None = None,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run Spark SQL statements in order and return the result of the last.
 
-    They can use the source's tables and every rule by name. `versioned` adds the newest version of further tables,
-    given as name and path. `parameters` fills markers such as `:city`, so that no value is pasted into the text.
+    They can use the source's tables and every rule by name. `versioned` adds further tables by their path,
+    or past states of them. `parameters` fills markers such as `:city`, so that no value is pasted into the text.
     """
     register_sources(spark, source)
     register_rules(spark)
-    for name, path in (versioned or {}).items():
-        VersionedTable(spark, path).read().createOrReplaceTempView(name)
+    register_states(spark, versioned or {})
     *_, result = (spark.sql(statement, dict(parameters or {})) for statement in statements)
     return result

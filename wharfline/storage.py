@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +30,26 @@ def stage(df: DataFrame) -> DataFrame:
     This cuts the lineage and freezes the rows: later passes see the same values even after executors are lost,
     and each reads only the columns and row groups that it needs. The copy is removed when the application ends.
     """
+    folder, copy = _copied(df)
+    folder.discard_on_exit()
+    return copy
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for work that a long-running job repeats: the copy is removed as soon as the block ends."""
+    folder, copy = _copied(df)
+    try:
+        yield copy
+    finally:
+        folder.discard()
+
+
+def _copied(df: DataFrame) -> tuple["FreshFolder", DataFrame]:
     spark = df.sparkSession
     folder = FreshFolder(spark, f"{shared_folder(spark)}/staged")
     df.write.parquet(folder.path)
-    folder.discard_on_exit()
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return folder, spark.read.schema(df.schema).parquet(folder.path)
 
 
 class Folder:
@@ -50,10 +67,12 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._location)
 
-    def sizes(self, pattern: str = "*") -> dict[str, int]:
-        """Name and size in bytes of each entry that matches a glob pattern, in name order."""
-        entries = self._fs.globStatus(self._child(pattern)) or ()
-        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -93,11 +112,6 @@ class FreshFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def data_files(self) -> dict[str, int]:
-        """Path and size in bytes of each data file that Spark wrote to the folder or to one directly inside it."""
-        entries = self._fs.globStatus(self._child("{part-*,*=*/part-*}")) or ()
-        return dict(sorted((entry.getPath().toString(), entry.getLen()) for entry in entries))
-
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._location, True)
@@ -105,7 +119,7 @@ class FreshFolder(Folder):
     def discard_on_exit(self) -> None:
         self._fs.deleteOnExit(self._location)
 
-    def discard_files(self, unwanted: set[str]) -> set[str]:
-        """Remove those of the folder's own files whose path is in `unwanted`, and return their paths."""
-        doomed = [path for path in self.data_files() if path in unwanted]
-        return {path for path in doomed if self._fs.delete(self._hadoop_path(path), False)}
+    def discard_matching(self, pattern: str) -> None:
+        """Remove what was written to the folder under the names that match a glob pattern."""
+        for entry in self._fs.globStatus(self._child(pattern)) or ():
+            self._fs.delete(entry.getPath(), True)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wharfline.sources.delimited import header_name, parse_by_header, split_fields
 from wharfline.sources.landing import split_headed_lines
-from wharfline.sources.schemas import SchemaStore, find_headers, widened
+from wharfline.sources.schemas import SchemaStore, grown_by
 from wharfline.streaming.sinks import append_to_table, commit_batches
 from wharfline.versioned.table import VersionedTable
 from wharfline.workspace import Workspace
@@ -45,14 +45,15 @@ def ingest_growing_csv(
     """Load a stream of CSV files into a versioned table that gains a text column for each new header name.
 
     A batch widens the schema before its rows are read, so the file that brings a column keeps its values and the
-    query never has to restart.
+    query never has to restart. Names that get no column, see `grown_by`, keep their values in `other_fields`.
     """
     schemas = SchemaStore(workspace.spark, workspace.path("schemas"))
 
     def load(table: VersionedTable, batch: DataFrame, batch_no: int, **commit: object) -> None:
         lines = split_headed_lines(batch)
-        schema = schemas.put(dataset, widened(schemas.get(dataset), find_headers(lines)))
-        table.append(parse_by_header(lines, schema), add_columns=True, **commit)
+        schema, has_others = grown_by(lines, schemas.get(dataset))
+        rows = parse_by_header(lines, schemas.put(dataset, schema), keep_others=has_others)
+        table.append(rows, add_columns=True, **commit)
 
     target = VersionedTable.named(workspace, dataset)
     if not target.exists():

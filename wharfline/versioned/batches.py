@@ -1,13 +1,14 @@
-"""Loading a backlog batch by batch, each as a commit of its own."""
+"""Series of commits: a backlog that is loaded batch by batch, and scripts of steps that are safe to run again."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.quality import ExpectationError, holds
+from wharfline.versioned.files import BATCH
 from wharfline.versioned.table import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,13 +32,16 @@ def append_batches(table: VersionedTable, df: DataFrame, batch_no: Column) -> li
     """Append the rows in ascending order of a non-null integer with few values, such as the quarter of a date.
 
     A batch in which any row breaks a constraint adds nothing, and the later ones still run. However many batches
-    there are, the rows are read twice: once to screen them and once to write those that pass.
+    there are, the rows are read twice: once to screen them and once to write those that pass. What the history
+    records is counted in the written files.
     """
     version = table.latest()
     broken = (F.count_if(~holds(condition)) for condition in version.constraints.values())
     screened = sorted(df.groupBy(batch_no).agg(F.count("*"), *broken).collect())
     passing = [number for number, _, *counts in screened if not any(counts)]
     written = table.write(df if len(passing) == len(screened) else df.filter(batch_no.isin(passing)), version, batch_no)
+    in_files = table.spark.read.schema(df.withColumn(BATCH, batch_no).schema).parquet(written.folder.path)
+    stored = dict(in_files.groupBy(BATCH).count().collect())
 
     attempts = []
     for number, rows, *counts in screened:
@@ -45,7 +49,12 @@ def append_batches(table: VersionedTable, df: DataFrame, batch_no: Column) -> li
         if violations:
             log.warning("batch %d refused: %s", number, ExpectationError(violations))
         else:
-            grown = {"files": version.files | written.files_of_batch(number), "row_count": version.row_count + rows}
-            version = table.commit(version, "APPEND", {"inserted": rows}, **grown)
+            version = table.extend(version, written.files_of_batch(number), {"inserted": stored.get(number, 0)})
         attempts.append(Attempt(number, rows, violations, version))
     return attempts
+
+
+def commit_once(table: VersionedTable, *steps: Callable[[], Version]) -> None:
+    """Give a table its first versions, one per step. Steps that an earlier run has committed are skipped."""
+    for step in steps[table.latest().number + 1 :]:
+        step()

@@ -1,16 +1,18 @@
 """Update, delete, merge and restore. Each is one commit and rewrites only the files that hold affected rows."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wharfline.functions.text import quoted
-from wharfline.operators.changes import ACTION, MergeRule, delete_rows, merge_rows, update_rows
+from wharfline.operators.changes import ACTION, MergeRule, delete_rows, merge_offers, offers_of, update_rows
 from wharfline.operators.joins import with_partner, without_partner
 from wharfline.operators.sets import overlap
-from wharfline.storage import stage
+from wharfline.storage import staged
+from wharfline.versioned.files import FileSet, file_id
 from wharfline.versioned.table import Version, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -25,9 +27,9 @@ def update(
 ) -> Version:
     """Set columns in the rows where the condition is true."""
     base = table.latest()
-    hits = _hits_per_file(table, base, lambda rows: rows.filter(condition))
-    files = _rewrite(table, base, hits, lambda rows: update_rows(rows, condition, assignments))
-    return table.commit(base, "UPDATE", {"updated": sum(hits.values())}, files=files, **commit)
+    touched, updated = _find(table, base, lambda rows: rows.filter(condition))
+    files = _rewrite(table, base, touched, lambda rows: update_rows(rows, condition, assignments))
+    return table.commit(base, "UPDATE", {"updated": updated}, files=files, **commit)
 
 
 def delete(table: VersionedTable, condition: str | Column, **commit: Any) -> Version:
@@ -37,36 +39,33 @@ def delete(table: VersionedTable, condition: str | Column, **commit: Any) -> Ver
 
 def delete_absent(table: VersionedTable, source: DataFrame, keys: Sequence[str], **commit: Any) -> Version:
     """Delete all rows whose key the source doesn't have. The source is read once, so it may be a live table."""
-    known = stage(source.select(*keys))
-    return _delete(
-        table, lambda rows: without_partner(rows, known, keys), lambda rows: with_partner(rows, known, keys), commit
-    )
+    with staged(source.select(*keys)) as known:
+        absent, present = (partial(select, other=known, keys=keys) for select in (without_partner, with_partner))
+        return _delete(table, absent, present, commit)
 
 
-def merge(table: VersionedTable, source: DataFrame, rule: MergeRule, **commit: Any) -> Version:
+def merge(
+    table: VersionedTable, source: DataFrame, rule: MergeRule, *, add_columns: bool = False, **commit: Any
+) -> Version:
     """Merge a source into the table, recording the rows inserted, updated and deleted.
 
-    A source with two rows for one key is refused with `MergeConflictError`, and the table stays as it was.
+    Columns that only the source has are refused unless `add_columns`. A source with two rows for one key is refused
+    with `MergeConflictError`. Either way the table stays as it was.
     """
-    base = table.latest()
-    if rule.delete_missing or len(base.files) <= 1:
-        touched = list(base.files)
-    else:
-        # The search for affected files and the merge itself must see the same rows.
-        source = stage(source)
-        touched = list(_hits_per_file(table, base, lambda rows: with_partner(rows, source, rule.keys)))
-
-    seen, actions = Observation(), ("inserted", "updated", "deleted", "conflict")
-    outcome = merge_rows(table.scan(base, touched), source, rule)
-    counted = outcome.observe(seen, *(F.count_if(F.col(ACTION) == action).alias(action) for action in actions))
-    written = table.write(counted.filter(~F.col(ACTION).isin("deleted", "conflict")), base)
+    base, seen = table.fitted_to(source, add_columns), Observation()
+    files, actions = table.files(base), ("inserted", "updated", "deleted", "conflict")
+    with staged(offers_of(source, base.schema.names, rule)) as offers:
+        is_all_touched = rule.delete_missing or len(files) <= 1
+        touched = files if is_all_touched else _find(table, base, lambda rows: with_partner(rows, offers, rule.keys))[0]
+        outcome = merge_offers(table.scan(base, touched), offers, rule)
+        counted = outcome.observe(seen, *(F.count_if(F.col(ACTION) == action).alias(action) for action in actions))
+        written = table.write(counted.filter(~F.col(ACTION).isin("deleted", "conflict")), base)
     metrics = seen.get
     if conflicts := metrics.pop("conflict"):
         written.folder.discard()
-        raise MergeConflictError(f"the source has several rows for {conflicts} values of {', '.join(rule.keys)}")
-    files = _without(base.files, touched) | written.files
+        raise MergeConflictError(f"the source has several values for {conflicts} rows by {', '.join(rule.keys)}")
     row_count = base.row_count + metrics["inserted"] - metrics["deleted"]
-    return table.commit(base, "MERGE", metrics, files=files, row_count=row_count, **commit)
+    return table.commit(base, "MERGE", metrics, files=(files - touched) | written.files, row_count=row_count, **commit)
 
 
 def restore(table: VersionedTable, number: int, **commit: Any) -> Version:
@@ -76,8 +75,8 @@ def restore(table: VersionedTable, number: int, **commit: Any) -> Version:
     """
     base, old = table.latest(), table.version(number)
     returning = row_changes(table, base, old).agg(F.sum(F.greatest("change", F.lit(0)))).first()[0]
-    state = {name: getattr(old, name) for name in ("files", "row_count", "schema", "constraints", "cluster_by")}
-    return table.commit(base, "RESTORE", {"restored": returning or 0}, **state, **commit)
+    state = {name: getattr(old, name) for name in ("row_count", "schema", "constraints", "partition_by", "cluster_by")}
+    return table.commit(base, "RESTORE", {"restored": returning or 0}, files=table.files(old), **state, **commit)
 
 
 def row_changes(table: VersionedTable, before: Version, after: Version) -> DataFrame:
@@ -87,7 +86,7 @@ def row_changes(table: VersionedTable, before: Version, after: Version) -> DataF
     """
 
     def own_rows(version: Version, other: Version) -> DataFrame:
-        rows = table.scan(version, list(_without(version.files, other.files))).to(after.schema.toNullable())
+        rows = table.scan(version, table.files(version) - table.files(other)).to(after.schema.toNullable())
         return rows.withColumns({name: F.to_json(quoted(name)) for name, kind in rows.dtypes if "map<" in kind})
 
     columns = [quoted(name) for name in after.schema.names]
@@ -97,25 +96,17 @@ def row_changes(table: VersionedTable, before: Version, after: Version) -> DataF
 
 def _delete(table: VersionedTable, doomed: Transform, surviving: Transform, commit: Mapping[str, Any]) -> Version:
     base = table.latest()
-    hits = _hits_per_file(table, base, doomed)
-    files, deleted = _rewrite(table, base, hits, surviving), sum(hits.values())
+    touched, deleted = _find(table, base, doomed)
+    files = _rewrite(table, base, touched, surviving)
     return table.commit(base, "DELETE", {"deleted": deleted}, files=files, row_count=base.row_count - deleted, **commit)
 
 
-def _hits_per_file(table: VersionedTable, base: Version, affected: Transform) -> dict[str, int]:
-    """How many affected rows each data file holds, from a scan of only the columns that decide it."""
-    # Spark reports paths percent-encoded. A file's name and folder identify it and never need encoding.
-    rows = table.scan(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-    hits = dict(affected(rows).groupBy("_file").count().collect())
-    return {path: hits[name] for path in base.files if (name := "/".join(path.split("/")[-2:])) in hits}
-
-
-def _rewrite(table: VersionedTable, base: Version, touched: Mapping[str, int], change: Transform) -> Mapping[str, int]:
-    if not touched:
-        return base.files
-    return _without(base.files, touched) | table.write(change(table.scan(base, list(touched))), base).files
+def _find(table: VersionedTable, base: Version, affected: Transform) -> tuple[FileSet, int]:
+    """The files that hold affected rows, and the number of those rows, from a scan of only the deciding columns."""
+    files = table.files(base)
+    return files.tally(affected(table.scan(base, files).withColumn("_file", file_id())), "_file", F.lit(1))
 
 
-def _without(files: Mapping[str, int], paths: Sequence[str] | Mapping[str, int]) -> dict[str, int]:
-    dropped = set(paths)
-    return {path: size for path, size in files.items() if path not in dropped}
+def _rewrite(table: VersionedTable, base: Version, touched: FileSet, change: Transform) -> FileSet:
+    untouched = table.files(base) - touched
+    return untouched | table.write(change(table.scan(base, touched)), base).files if touched else untouched

@@ -1,14 +1,12 @@
 """What an operator can do to a stored table from the command line. A change answers with its history entry."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.operators.changes import MergeRule
-from wharfline.session import small_frame
 from wharfline.versioned import changes, upkeep
 from wharfline.versioned.table import Version, VersionedTable
 
@@ -45,10 +43,11 @@ def merge(
     keys: Sequence[str],
     columns: Sequence[str] | None = None,
     delete_missing: bool = False,
+    add_columns: bool = False,
 ) -> DataFrame:
     """Upsert the rows of a Parquet file or folder. Matched rows take the given columns, by default all."""
     rule = MergeRule(keys, columns, delete_missing=delete_missing)
-    return _entry(table, changes.merge(table, table.spark.read.parquet(rows), rule))
+    return _entry(table, changes.merge(table, table.spark.read.parquet(rows), rule, add_columns=add_columns))
 
 
 def update(table: VersionedTable, *, where: str, assign: Sequence[str]) -> DataFrame:
@@ -91,9 +90,10 @@ def clone(table: VersionedTable, *, to: str, shallow: bool = False) -> DataFrame
 
 
 def expire(table: VersionedTable, *, retain_hours: int = 168, dry_run: bool = False) -> DataFrame:
-    """Expire the versions past retention, and list the files that may then be removed from storage."""
-    expired, unneeded, _ = astuple(upkeep.clean_up(table, timedelta(hours=retain_hours), dry_run=dry_run))
-    return small_frame(table.spark, [(expired, unneeded)], "expired_versions array<int>, unneeded_files array<string>")
+    """Expire the versions past retention, and list the files that may then be removed from storage, a row each."""
+    retention, now = timedelta(hours=retain_hours), datetime.now(UTC)
+    upkeep.clean_up(table, retention, now, dry_run=dry_run)
+    return upkeep.file_usage(table, retention, now).filter("unneeded").drop("unneeded")
 
 
 def _entry(table: VersionedTable, version: Version) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Change capture by a last-modified column, and the history-keeping dimension that it builds."""
+"""Change capture, by a last-modified column or by comparing rows, and the history-keeping dimensions that it builds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from wharfline.operators.changes import MergeRule
+from wharfline.operators.sets import union_by_name
+from wharfline.versioned.changes import merge
 from wharfline.versioned.table import Version, VersionedTable
 
+_COUNTED_AS = {"insert": "inserted", "update": "updated", "delete": "deleted"}
+
 
 def changed_since_load(table: VersionedTable, source: DataFrame, modified: str) -> DataFrame:
     """The source rows modified after the table's newest, or after 1970 if it has none.
@@ -39,3 +44,59 @@ def with_validity(history: DataFrame, keys: Sequence[str], modified: str) -> Dat
     return history.withColumns(
         {"recency": recency, "is_current": recency == 1, "valid_to": F.lag(modified).over(newest_first)}
     )
+
+
+class ChangeCycle:
+    """Follows full extracts of a keyed table: a feed gains their changes, and a dimension is kept from the feed.
+
+    The dimension has a row per stretch of extracts in which a key had the same values, with `from_extract`,
+    `to_extract`, `closed_by` and `is_active`. Each table notes its last extract in the same commit as the rows, so the
+    cycle can stop anywhere and be run again.
+    """
+
+    def __init__(self, feed: VersionedTable, dimension: VersionedTable, keys: Sequence[str], fields: str):
+        """`fields` declares the keys, which must be unique and never null, and the values that are compared."""
+        self.feed, self.dimension, self.keys = feed, dimension, list(keys)
+        if not feed.exists():
+            feed.create(f"{fields}, extract_no int, change string, closes_from int")
+        if not dimension.exists():
+            dimension.create(f"{fields}, from_extract int, to_extract int, closed_by string, is_active boolean")
+
+    @property
+    def last_captured(self) -> int | None:
+        return self.feed.latest().progress.get("extract")
+
+    def capture(self, extract: DataFrame, number: int) -> None:
+        """Append what an extract changes to the feed, counting each kind in its history. A replay adds nothing."""
+        self.apply()
+        base, seen = self.feed.latest(), Observation()
+        if base.has_loaded("extract", number):
+            return
+        values = F.struct(*(name for name in extract.columns if name not in self.keys))
+        active = self.dimension.read().filter("is_active").select(*self.keys, values.alias("old"), "from_extract")
+        differing = active.join(extract.select(*self.keys, values.alias("new")), self.keys, "full")
+        changes = differing.filter("old IS DISTINCT FROM new").select(
+            *self.keys,
+            "new.*",
+            F.lit(number).alias("extract_no"),
+            F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("change"),
+            F.col("from_extract").alias("closes_from"),
+        )
+        counts = (F.count_if(F.col("change") == kind).alias(name) for kind, name in _COUNTED_AS.items())
+        written = self.feed.write(changes.observe(seen, *counts), base)
+        self.feed.extend(base, written.files, seen.get, progress={"extract": number})
+
+    def apply(self) -> None:
+        """Close and open the rows for the feed's last extract in one commit, unless that has been done."""
+        captured, number = self.feed.latest(), self.last_captured
+        if number is None or self.dimension.latest().has_loaded("extract", number):
+            return
+        newest_files = captured.files if captured.operation == "APPEND" else None
+        changes = self.feed.scan(captured, newest_files).filter(F.col("extract_no") == number)
+        closing = changes.filter("change != 'insert'").withColumnsRenamed(
+            {"closes_from": "from_extract", "extract_no": "to_extract", "change": "closed_by"}
+        )
+        opening = changes.filter("change != 'delete'").drop("change", "closes_from")
+        rows = union_by_name([closing, opening.withColumnRenamed("extract_no", "from_extract")])
+        rule = MergeRule([*self.keys, "from_extract"], update=["to_extract", "closed_by", "is_active"])
+        merge(self.dimension, rows.withColumn("is_active", F.isnull("closed_by")), rule, progress={"extract": number})

@@ -1,11 +1,10 @@
 """A folder of Parquet files with a numbered history."""
 
-import json
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,13 @@ from pyspark.sql.types import StructField, StructType
 
 from wharfline.operators.quality import ExpectationError, holds, require_expectations
 from wharfline.session import as_schema, small_frame
+from wharfline.sources.catalog import point_at_folders
+from wharfline.sources.files import grouped_for_write
 from wharfline.storage import Folder, FreshFolder
-from wharfline.workspace import Workspace
+from wharfline.versioned.files import ALL, BATCH, DATA, FileSet, WriteFolder
+
+if TYPE_CHECKING:
+    from wharfline.workspace import Workspace
 
 _HISTORY = (
     "version int, committed_at timestamp, operation string, rows_affected bigint, row_count bigint, "
@@ -40,18 +44,20 @@ class Version:
     metrics: Mapping[str, int] = field(default_factory=dict)
     row_count: int = 0
     schema: StructType = field(default_factory=StructType)
-    # The data files, each with its size in bytes.
-    files: Mapping[str, int] = field(default_factory=dict)
+    # The version's data files or, if it `extends` the one before, only those that it adds.
+    files: FileSet = field(default_factory=FileSet)
+    extends: bool = False
     # Named SQL conditions that every row must meet.
     constraints: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    # The file size that the last compaction aimed for.
+    compacted_to: int = 0
+    # The name in the catalog that follows the table from commit to commit.
+    served_as: str | None = None
     # The last load that each feeding job committed, so that it can resume without repeating one.
     progress: Mapping[str, int] = field(default_factory=dict)
 
-    @property
-    def size_bytes(self) -> int:
-        return sum(self.files.values())
-
     def has_loaded(self, feeder: str, load_no: int) -> bool:
         return feeder in self.progress and load_no <= self.progress[feeder]
 
@@ -61,17 +67,18 @@ class Written:
     """Data files that have been written but belong to no version yet."""
 
     folder: FreshFolder
-    files: Mapping[str, int]
+    files: FileSet
     row_count: int
 
-    def files_of_batch(self, number: int) -> dict[str, int]:
-        return {path: size for path, size in self.files.items() if path.split("/")[-2] == f"_batch={number}"}
+    def files_of_batch(self, number: int) -> FileSet:
+        name = f"{BATCH}={number}"
+        return FileSet.union([(WriteFolder(f"{self.folder.path}/{name}", self.folder.count(f"{name}/part-*")), ALL)])
 
 
 class VersionedTable:
     """A table whose every change is a new version.
 
-    A change first writes new data files and then adds one history entry that lists the files of the version. Files
+    A change first writes a new folder of data files and then adds one small history entry; see `FileSet`. Files
     are never altered, so a change that stops midway leaves no trace and older versions stay readable. A table has
     one writer at a time; a commit is refused if another has taken its version number.
     """
@@ -83,7 +90,7 @@ class VersionedTable:
         self.own_folders: list[FreshFolder] = []
 
     @classmethod
-    def named(cls, workspace: Workspace, name: str) -> "VersionedTable":
+    def named(cls, workspace: "Workspace", name: str) -> "VersionedTable":
         """The table of that name in a workspace, which need not exist yet."""
         return cls(workspace.spark, workspace.path(name))
 
@@ -105,10 +112,10 @@ class VersionedTable:
         entry = self.log.read_json(_entry(number))
         entry["committed_at"] = datetime.fromisoformat(entry["committed_at"])
         entry["schema"] = StructType.fromJson(entry["schema"])
+        entry["files"] = FileSet.from_json(entry["files"])
         return Version(**entry)
 
     def versions(self, since: int = 0) -> Iterator[Version]:
-        """The versions in order. They are read one at a time, since each lists all its files."""
         return map(self.version, range(since, self.latest().number + 1))
 
     def version_at(self, moment: datetime) -> Version:
@@ -125,6 +132,24 @@ class VersionedTable:
     def mark_expired(self, number: int, at: datetime) -> None:
         self.log.write_json(_entry(number, "expired"), {"expired_at": at})
 
+    def is_cloned(self, number: int) -> bool:
+        """Whether a shallow clone relies on a version's files."""
+        return self.log.has(_entry(number, "cloned"))
+
+    def mark_cloned(self, number: int, clone_path: str) -> None:
+        self.log.write_json(_entry(number, "cloned"), {"latest_clone": clone_path})
+
+    def files(self, version: Version) -> FileSet:
+        """All data files of a version, from its own entry and those of the appends right before it."""
+        parts = list(version.files.masks.items())
+        while version.extends and version.number > 0:
+            version = self.version(version.number - 1)
+            parts += version.files.masks.items()
+        return FileSet.union(parts)
+
+    def size_bytes(self, version: Version) -> int:
+        return self.files(version).listing(self.spark).agg(F.sum("size_bytes")).first()[0] or 0
+
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of the newest version, of a numbered one, or of the one in force at a moment."""
         if version is not None and as_of is not None:
@@ -133,13 +158,18 @@ class VersionedTable:
             return self.scan(self.version_at(as_of))
         return self.scan(self.latest() if version is None else self.version(version))
 
-    def scan(self, version: Version, files: Sequence[str] | None = None) -> DataFrame:
+    def read_at(self, point: int | datetime | None) -> DataFrame:
+        """Like `read`, for a point in the history that is a version, a moment, or `None` for the present."""
+        return self.read(as_of=point) if isinstance(point, datetime) else self.read(point)
+
+    def scan(self, version: Version, files: FileSet | None = None) -> DataFrame:
         """The rows of a version, or of some of its files. Columns added since a file was written read as null."""
         if version.number < 0:
             raise VersionError(f"{self.path} is not a table yet")
         if self.is_expired(version.number):
             raise VersionError(f"version {version.number} of {self.path} has expired")
-        return self.spark.read.schema(version.schema).parquet(*(version.files if files is None else files))
+        files = self.files(version) if files is None else files
+        return self.spark.read.schema(version.schema).parquet(*files.paths).filter(files.condition())
 
     def history(self, since: int = 0) -> DataFrame:
         """One row per version from `since` on, expired ones included."""
@@ -150,11 +180,11 @@ class VersionedTable:
         return small_frame(self.spark, ((*row, not self.is_expired(row[0])) for row in rows), _HISTORY)
 
     def describe(self) -> DataFrame:
-        """One row for the table's operators, taken from its history entry without opening a data file."""
+        """One row for the table's operators, made without opening a data file."""
         version = self.version(self.latest().number)
         columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in version.schema)
         layout = (columns, ", ".join(version.cluster_by), list(version.constraints.items()))
-        size = (version.row_count, len(version.files), version.size_bytes)
+        size = (version.row_count, len(self.files(version)), self.size_bytes(version))
         return small_frame(self.spark, [(self.path, version.number, *layout, *size)], _DETAIL)
 
     def create(self, schema: StructType | str, constraints: Mapping[str, str] | None = None, **commit: Any) -> Version:
@@ -162,46 +192,67 @@ class VersionedTable:
         blank = replace(Version(), schema=as_schema(schema), constraints=constraints or {})
         return self.commit(self.succeeded_by(blank), "CREATE", {}, **commit)
 
-    def overwrite(self, df: DataFrame, **commit: Any) -> Version:
-        """Create or replace the table with the rows and columns of a frame, one file per partition."""
-        base = self.succeeded_by(replace(Version(), schema=df.schema))
-        written = self.write(df, base)
-        metrics = {"inserted": written.row_count}
-        return self.commit(base, "WRITE", metrics, files=written.files, row_count=written.row_count, **commit)
+    def overwrite(self, df: DataFrame, partition_by: Sequence[str] = (), **commit: Any) -> Version:
+        """Create or replace the table with the rows and columns of a frame, one file per partition of the frame.
+
+        `partition_by` gives each value of those columns a subfolder. Such a table can only be replaced or restored.
+        """
+        columns = [*(column for column in df.schema if column.name not in partition_by), *df.select(*partition_by).schema]
+        base = self.succeeded_by(replace(Version(), schema=StructType(columns)))
+        written = self.write(grouped_for_write(df, partition_by), base, partition_by=partition_by)
+        state = {"files": written.files, "row_count": written.row_count, "partition_by": list(partition_by)}
+        return self.commit(base, "WRITE", {"inserted": written.row_count}, **state, **commit)
 
     def append(self, df: DataFrame, *, add_columns: bool = False, **commit: Any) -> Version:
         """Add rows, wholly or not at all, matching columns by name. New columns are refused unless `add_columns`."""
+        base = self.fitted_to(df, add_columns)
+        written = self.write(df, base)
+        return self.extend(base, written.files, {"inserted": written.row_count}, **commit)
+
+    def extend(self, base: Version, files: FileSet, metrics: Mapping[str, int], **commit: Any) -> Version:
+        """Commit written files on top of a version. `metrics` counts their rows, in one kind or several."""
+        row_count = base.row_count + sum(metrics.values())
+        return self.commit(base, "APPEND", metrics, files=files, extends=True, row_count=row_count, **commit)
+
+    def fitted_to(self, df: DataFrame, add_columns: bool) -> Version:
+        """The newest version with the columns that only the frame has. They are refused unless `add_columns`."""
         base = self.latest()
-        new_columns = [column for column in df.schema if column.name not in base.schema.names]
+        known = {name.lower() for name in base.schema.names}
+        new_columns = [column for column in df.schema if column.name.lower() not in known]
         if new_columns and base.number >= 0 and not add_columns:
             raise ValueError(f"{self.path} has no column {', '.join(column.name for column in new_columns)}")
-        base = replace(base, schema=StructType([*base.schema, *new_columns]))
-        written = self.write(df, base)
-        grown = {"files": {**base.files, **written.files}, "row_count": base.row_count + written.row_count}
-        return self.commit(base, "APPEND", {"inserted": written.row_count}, **grown, **commit)
+        return replace(base, schema=StructType([*base.schema, *new_columns]))
 
     def add_constraint(self, name: str, condition: str, **commit: Any) -> Version:
         """Require a SQL condition of all rows from now on. The present rows must meet it too."""
         base = self.latest()
         require_expectations(self.scan(base), {name: condition})
-        return self.commit(base, "ADD CONSTRAINT", {}, constraints={**base.constraints, name: condition}, **commit)
+        constraints = {**base.constraints, name: condition}
+        return self.commit(base, "ADD CONSTRAINT", {}, extends=True, constraints=constraints, **commit)
 
-    def write(self, df: DataFrame, base: Version, batch_no: Column | None = None) -> Written:
+    def write(
+        self, df: DataFrame, base: Version, batch_no: Column | None = None, *, partition_by: Sequence[str] = ()
+    ) -> Written:
         """Write rows for a coming commit. They are counted and checked against the constraints in the same pass.
 
         With `batch_no`, each of its values gets files of its own, so that the batches can be committed one by one.
         """
-        folder, seen = FreshFolder(self.spark, f"{self.path}/data"), Observation()
+        if base.partition_by:
+            raise ValueError(f"{self.path} is partitioned, so it can only be replaced or restored")
+        folder, seen = FreshFolder(self.spark, f"{self.path}/{DATA}"), Observation()
         broken = (F.count_if(~holds(condition)).alias(name) for name, condition in base.constraints.items())
         rows = df.to(_nullable(base.schema)).observe(seen, F.count("*").alias("_rows"), *broken)
-        writer = rows.write if batch_no is None else rows.withColumn("_batch", batch_no).write.partitionBy("_batch")
-        writer.parquet(folder.path)
+        if batch_no is not None:
+            rows, partition_by = rows.withColumn(BATCH, batch_no), [BATCH]
+        # With one file per task and folder, a file's number identifies it.
+        rows.write.option("maxRecordsPerFile", 0).parquet(folder.path, partitionBy=list(partition_by) or None)
         figures = seen.get
         if violations := {name: figures[name] for name in base.constraints if figures[name]}:
             folder.discard()
             raise ExpectationError(violations)
         self.own_folders.append(folder)
-        return Written(folder, folder.data_files(), figures["_rows"])
+        whole = WriteFolder(folder.path, folder.count("*/" * len(partition_by) + "part-*") if figures["_rows"] else 0)
+        return Written(folder, FileSet.union([(whole, ALL)]), figures["_rows"])
 
     def commit(
         self,
@@ -209,11 +260,13 @@ class VersionedTable:
         operation: str,
         metrics: Mapping[str, int],
         *,
+        files: FileSet = FileSet(),
+        extends: bool = False,
         at: datetime | None = None,
         progress: Mapping[str, int] | None = None,
         **changed: Any,
     ) -> Version:
-        """Add the version after `base`, differing from it in the `changed` fields.
+        """Add the version after `base`, with the given files and differing from it in the `changed` fields.
 
         Every change of a table passes `at` (the commit time, by default now) and `progress` on to this method.
         """
@@ -225,16 +278,26 @@ class VersionedTable:
             committed_at=_as_instant(at) if at else max(datetime.now(UTC), base.committed_at),
             operation=operation,
             metrics=metrics,
+            files=files,
+            extends=extends,
             progress={**base.progress, **(progress or {})},
             **changed,
         )
-        self.log.create_json(_entry(version.number), {**asdict(version), "schema": json.loads(version.schema.json())})
+        entry = vars(version) | {"schema": version.schema.jsonValue(), "files": files.to_json()}
+        self.log.create_json(_entry(version.number), entry)
+        if version.served_as and self.spark.catalog.databaseExists(version.served_as.partition(".")[0]):
+            self.serve(version, version.served_as)
         return version
 
+    def serve(self, version: Version, name: str) -> None:
+        """Make a name in the catalog stand for a version's rows."""
+        files, layout = self.files(version), (version.partition_by, version.cluster_by)
+        point_at_folders(self.spark, name, _nullable(version.schema), files.paths, files.condition(), *layout)
+
     def succeeded_by(self, version: Version) -> Version:
         """The base for a commit that replaces the table: a state of any origin, in the place of the newest version."""
         latest = self.latest()
-        return replace(version, number=latest.number, committed_at=latest.committed_at)
+        return replace(version, number=latest.number, committed_at=latest.committed_at, served_as=latest.served_as)
 
 
 def _entry(number: int, kind: str = "version") -> str:

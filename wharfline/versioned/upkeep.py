@@ -1,58 +1,78 @@
 """Looking after a table: compaction, clustering, clones and retention."""
 
 import math
-import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wharfline.operators.layout import clustered
 from wharfline.operators.skew import scan_position
+from wharfline.session import small_frame
+from wharfline.storage import Folder, FreshFolder
+from wharfline.versioned.files import ALL, FileSet, WriteFolder, file_id, has_bit, mask_bytes
 from wharfline.versioned.table import Version, VersionedTable
 
 TARGET_FILE_BYTES = 2**30
 RETENTION = timedelta(hours=168)
 
-# A backlog that would fill only a file or two is still shared by this many tasks, if each gets this many bytes.
-_MIN_WRITERS = 8
-_MIN_BYTES_PER_WRITER = 2**23
 # Spark deals out tiny files by number rather than by size. Beyond this many, only a shuffle gives even shares.
 _SWARM_FILES_PER_WRITER = 32
 
 
 @dataclass(frozen=True)
 class Cleanup:
-    """The versions past retention, the data files that only they need, and those of the files that were removed."""
+    """The versions past retention, the data files and bytes that only they need, and how many files were removed."""
 
     expired_versions: list[int]
-    unneeded_files: list[str]
-    removed_files: list[str]
+    unneeded_files: int
+    unneeded_bytes: int
+    removed_files: int
+
+
+class _Use(NamedTuple):
+    """Files that belong to an unbroken run of versions, and whether any of those must stay readable."""
+
+    folder: WriteFolder
+    mask: int
+    first_version: int
+    last_version: int
+    is_needed: bool
+
+
+def files_for(size_bytes: int, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 1) -> int:
+    """How many files of about the target size so many bytes make."""
+    return max(min_files, math.ceil(size_bytes / target_bytes))
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **commit: Any) -> Version:
     """Merge the files under half the target size into few large ones, keeping any clustering.
 
-    Larger files are left alone, and nothing is committed if there is nothing to gain. The replaced files stay for
-    older versions until `clean_up` releases them.
+    Larger files are left alone. Nothing is committed if there is nothing to gain, or if the table hasn't changed since
+    it was compacted to that size. The replaced files stay for older versions until `clean_up` releases them.
     """
     base = table.latest()
-    small = {path: size for path, size in base.files.items() if size < target_bytes / 2}
-    backlog = sum(small.values())
-    parts = max(math.ceil(backlog / target_bytes), min(_MIN_WRITERS, backlog // _MIN_BYTES_PER_WRITER, len(small) // 2))
+    if base.operation == "COMPACT" and base.compacted_to >= target_bytes:
+        return base
+    files, size = table.files(base), F.col("size_bytes")
+    small, backlog = files.tally(files.listing(table.spark).filter(size < target_bytes / 2), "file", size)
+    parts = files_for(backlog, target_bytes)
     if parts >= len(small):
         return base
-    rows = table.scan(base, list(small))
+    rows = table.scan(base, small)
     if base.cluster_by:
         rows = clustered(rows, base.cluster_by, parts, scan_position())
     elif len(small) > parts * _SWARM_FILES_PER_WRITER:
         rows = rows.repartition(parts)
     else:
         rows = rows.coalesce(parts)
-    written = table.write(rows, base)
-    large = {path: size for path, size in base.files.items() if path not in small}
-    return table.commit(base, "COMPACT", {}, files=large | written.files, **commit)
+    compacted = (files - small) | table.write(rows, base).files
+    return table.commit(base, "COMPACT", {}, files=compacted, compacted_to=target_bytes, **commit)
 
 
 def cluster(
@@ -64,7 +84,7 @@ def cluster(
 ) -> Version:
     """Rewrite the table so that a filter on any of the columns can skip files, and record the columns with it."""
     base = table.latest()
-    parts = max(min_files, math.ceil(base.size_bytes / target_bytes))
+    parts = files_for(table.size_bytes(base), target_bytes, min_files)
     written = table.write(clustered(table.scan(base), columns, parts, scan_position()), base)
     return table.commit(base, "CLUSTER", {}, files=written.files, cluster_by=list(columns), **commit)
 
@@ -74,7 +94,7 @@ def clone(
 ) -> Version:
     """Start a new table, with a history of its own, from the newest version of another.
 
-    A full clone gets its own copy of the data. A shallow one copies nothing: it lists the parent's files, and
+    A full clone gets its own copy of the data. A shallow one copies nothing: it points to the parent's files, and
     leaves a note with the parent so that a clean-up there keeps them. An existing target is refused, unless
     `refresh` asks for the clone to become its next version.
     """
@@ -83,8 +103,8 @@ def clone(
     origin = table.latest()
     rows, base = table.scan(origin), target.succeeded_by(origin)
     if shallow:
-        table.log.create_json(f"clone_{uuid.uuid4().hex}.json", {"version": origin.number, "clone": target.path})
-    files = origin.files if shallow else target.write(rows, base).files
+        table.mark_cloned(origin.number, target.path)
+    files = table.files(origin) if shallow else target.write(rows, base).files
     operation = "SHALLOW CLONE" if shallow else "CLONE"
     return target.commit(base, operation, {"inserted": origin.row_count}, files=files, **commit)
 
@@ -92,28 +112,88 @@ def clone(
 def clean_up(
     table: VersionedTable, retention: timedelta = RETENTION, now: datetime | None = None, *, dry_run: bool = False
 ) -> Cleanup:
-    """Expire each version that was replaced more than `retention` ago. A dry run only lists what would go.
+    """Expire each version that was replaced more than `retention` ago. A dry run only counts what would go.
 
     Expired versions keep their history entries but can no longer be read. Of the files that no remaining version
     or shallow clone needs, this removes only those that were written through this `table` object. The library
-    never deletes what an earlier run left; such files are listed for the storage's own tools to remove.
+    never deletes what an earlier run left; `file_usage` lists such files for the storage's own tools to remove.
     """
     now = now or datetime.now(UTC)
+    expired, uses = _retention_plan(table, retention, now)
+    released = _files_of(uses) - _files_of([use for use in uses if use.is_needed])
+    unneeded, size = released.tally(released.listing(table.spark), "file", F.col("size_bytes"))
+    if dry_run:
+        return Cleanup(expired, len(unneeded), size, 0)
+    for number in expired:
+        table.mark_expired(number, now)
+    return Cleanup(expired, len(unneeded), size, sum(_discard(own, unneeded) for own in table.own_folders))
+
+
+def file_usage(table: VersionedTable, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
+    """One row per stored data file of any version. Nothing is changed.
+
+    Gives `file_path`, `size_bytes`, `row_count`, the `first_version` and `last_version` that use the file, and whether
+    it is `unneeded` once the versions past retention have expired.
+    """
+    spark, (_, uses) = table.spark, _retention_plan(table, retention, now or datetime.now(UTC))
+    files = _files_of(uses)
+    runs = small_frame(
+        spark,
+        ((use.folder.name, mask_bytes(use.mask), *use[2:]) for use in uses),
+        "folder string, mask binary, first_version int, last_version int, is_needed boolean",
+    )
+    used = files.listing(spark).join(runs, F.expr(f"file.folder = folder AND {has_bit('mask', 'file.number')}"))
+    spans = used.groupBy("file", "file_path", "size_bytes").agg(
+        F.min("first_version").alias("first_version"),
+        F.max("last_version").alias("last_version"),
+        (~F.bool_or("is_needed")).alias("unneeded"),
+    )
+    # No column is read, so the counts come from the files' footers.
+    rows = spark.read.load(files.paths, "parquet", "_absent int", recursiveFileLookup=True).groupBy(file_id()).count()
+    return spans.join(rows, "file", "left").selectExpr(
+        "file_path", "size_bytes", "zeroifnull(count) AS row_count", "first_version", "last_version", "unneeded"
+    )
+
+
+def _retention_plan(table: VersionedTable, retention: timedelta, now: datetime) -> tuple[list[int], list[_Use]]:
+    """The numbers of the expired versions, and the uses of all write folders that still exist."""
+    versions = [table.version(0), *table.versions(since=1)]
     expired = {
         version.number
-        for version, successor in pairwise(table.versions())
+        for version, successor in pairwise(versions)
         if now - successor.committed_at > retention or table.is_expired(version.number)
     }
-    cloned = {table.log.read_json(note)["version"] for note in table.log.sizes("clone_*.json")}
-    released, needed = set(), set()
-    for version in table.versions():
-        is_shared = version.number in cloned or version.operation == "SHALLOW CLONE"
-        (released if version.number in expired and not is_shared else needed).update(version.files)
-    unneeded = released - needed
-    removed = set()
-    if not dry_run:
-        for number in expired:
-            table.mark_expired(number, now)
-        for folder in table.own_folders:
-            removed |= folder.discard_files(unneeded)
-    return Cleanup(sorted(expired), sorted(unneeded), sorted(removed))
+    # Files that a shallow clone borrowed are never released, neither by the lender nor by the borrower.
+    kept = [
+        version.number
+        for version in versions
+        if version.number not in expired or version.operation == "SHALLOW CLONE" or table.is_cloned(version.number)
+    ]
+    runs = (run for run in _runs(versions) if Folder(table.spark, run[0].path).exists())
+    uses = [_Use(folder, mask, first, last, kept[bisect_left(kept, first)] <= last) for folder, mask, first, last in runs]
+    return sorted(expired), uses
+
+
+def _runs(versions: list[Version]) -> Iterator[tuple[WriteFolder, int, int, int]]:
+    since: dict[tuple[WriteFolder, int], int] = {}
+    for version in [*versions, Version(number=len(versions))]:
+        held = version.files.masks.items()
+        for part in () if version.extends else since.keys() - held:
+            yield *part, since.pop(part), version.number - 1
+        for part in held:
+            since.setdefault(part, version.number)
+
+
+def _files_of(uses: list[_Use]) -> FileSet:
+    return FileSet.union((use.folder, use.mask) for use in uses)
+
+
+def _discard(own: FreshFolder, unneeded: FileSet) -> int:
+    """Remove those of the files that lie in a folder of this run, and count them."""
+    doomed = FileSet({folder: mask for folder, mask in unneeded.masks.items() if folder.path.startswith(own.path)})
+    for folder, mask in doomed.masks.items():
+        inside = folder.path.removeprefix(own.path).lstrip("/") or "."
+        numbers = (number for number in range(mask.bit_length()) if mask >> number & 1)
+        for pattern in [inside] if mask == ALL else (f"{inside}/part-{number:05d}-*" for number in numbers):
+            own.discard_matching(pattern)
+    return len(doomed)

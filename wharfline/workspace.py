@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.functions.text import quoted
-from wharfline.sources.catalog import create_database, register_folder, write_table
+from wharfline.sources.catalog import create_database, register_folder
 from wharfline.storage import Folder, shared_folder
+from wharfline.versioned.table import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +41,18 @@ class Workspace:
         return f"{self._database}.{quoted(dataset.replace('/', '_'))}"
 
     def table(self, dataset: str) -> DataFrame:
-        """Read a dataset by its table name, including what streams have added since the last read.
+        """Read a dataset as it is now, including what streams and other sessions have committed since the last read.
 
         Without a metastore the catalog ends with the session, so a table of an earlier run is found by its folder.
         """
-        name = self.table_name(dataset)
+        name, versioned = self.table_name(dataset), VersionedTable.named(self, dataset)
         with self._registering:
-            if not self.spark.catalog.tableExists(name) and self._is_stored(dataset):
+            is_named = self.spark.catalog.tableExists(name)
+            if versioned.exists():
+                if not is_named:
+                    versioned.serve(versioned.latest(), name)
+                return versioned.read()
+            if not is_named and self._is_stored(dataset):
                 register_folder(self.spark, name, self.path(dataset))
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
@@ -56,16 +62,14 @@ class Workspace:
         df.write.mode("overwrite").parquet(self.path(dataset))
         return self.spark.read.schema(df.schema).parquet(self.path(dataset))
 
-    def publish(
-        self, df: DataFrame, dataset: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Overwrite a folder and its table and return the stored rows.
+    def publish(self, df: DataFrame, dataset: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a dataset's rows, in its folder and under its table name, and return the stored rows.
 
-        The table lies over the folder, so one write serves both and the two cannot drift apart.
+        The dataset is a versioned table, and its name moves to the new rows only once they are complete. A refresh
+        that fails thus changes nothing, and one that was wrong can be undone until its predecessor expires.
         """
-        name = self.table_name(dataset)
-        write_table(df, name, path=self.path(dataset), partition_by=partition_by, cluster_by=cluster_by)
-        return self.spark.table(name)
+        table = VersionedTable.named(self, dataset)
+        return table.scan(table.overwrite(df, partition_by, served_as=self.table_name(dataset)))
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a job's figures and keep them as `reports/<name>.json`."""
