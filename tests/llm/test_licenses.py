@@ -58,7 +58,7 @@ def test_notices_get_their_most_specific_label(frame):
 
 def test_gates_and_suppression_change_nothing_against_running_every_rule(frame):
     quick = settings(database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
-    letters = "abcdefghijklmnopqrstuvwxyz0123456789 éêèóúż’"
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789 éêèóúüż’"
     wordings = (st.from_regex(signature.pattern, fullmatch=True, alphabet=letters) for signature in SIGNATURES)
     examples, chance = [find(wording, bool, settings=quick) for wording in wordings], random.Random(0)
     texts = [*examples, *(" ".join(chance.choices(examples, k=12)) for _ in range(60))]

@@ -66,7 +66,7 @@ def test_each_rule_fails_just_beyond_its_limit(frame):
 
 
 def test_rates_are_shrunk_towards_a_prior_fitted_to_the_hosts(frame):
-    counts = {f"good{n}": (40 - n % 5, n % 5) for n in range(20)} | {"spam": (10, 50), "unlucky": (1, 2), None: (9, 1)}
+    counts = {f"good{n}": (40 - n % 5, n % 5) for n in range(60)} | {"spam": (10, 50), "unlucky": (1, 2), None: (9, 1)}
     rates = [bad / (good + bad) for good, bad in counts.values()]
     mean, sampling = fmean(rates), fmean(1 / sum(pair) for pair in counts.values())
     strength = (1 - sampling) / (variance(rates) / (mean * (1 - mean)) - sampling) - 1
