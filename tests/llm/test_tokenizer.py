@@ -17,11 +17,12 @@ PARTS = [*"   \n\n\t\r\x0b\x1c\0aZé7'.<Σİ語😀\x85\xa0\u0301\u1680\u2003\u2
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_random_texts_get_the_tokenizers_own_ids(plain_encoder, monkeypatch, name):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 3000)
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_BYTES", 250_000)
     encoder, whole, chance = Encoder(Path(tokenizer_file(name)).read_text()), plain_encoder(name), random.Random(0)
     for _ in range(4):
         texts = ["".join(chance.choices(PARTS, k=chance.randrange(25))) for _ in range(1500)]
-        assert list(map(id_list, encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist())) == list(map(whole, texts))
+        encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
+        assert list(map(id_list, encoded.to_pylist())) == list(map(whole, texts))
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [b"", b""]
 
 

@@ -1,22 +1,24 @@
 """Token ids for batches of texts, from a stored tokenizer of the `tokenizers` library."""
 
 import os
-from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wharfline.llm.batches import bounded_runs, from_binary, ship_library, to_binary
+from wharfline.llm.batches import bounded_runs, from_binary, offsets_of, ship_library, to_binary
 
 # How ids travel in binary columns.
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 48
-_CALL_BYTES, _CALL_WORDS = 1 << 18, 8192
+_REMEMBERED_BYTES = 64 << 20
+# Small calls keep the tokenizer's bulky results in the processor's cache.
+_CALL_BYTES, _CALL_WORDS = 1 << 14, 256
 # The first bytes of UTF-8 characters that are certainly not white space.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _PROBE = "It's  one of the 12 345 tests, isn't it?\n \n Yes:\n 'd \t(é ́a) ΟΔΟΣ 語 \u00a0 end. "
@@ -46,9 +48,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.large_binary()}).empty_table()
         self._cuts_words = True
-        self._cuts_words = self.encode(pa.array([_PROBE]))[0].as_py() == self._ask([_PROBE.encode()])[0]
+        self._cuts_words = self.encode(pa.array([_PROBE])).to_pylist() == self._ask(pa.array([_PROBE])).to_pylist()
 
     @property
     def vocabulary_size(self) -> int:
@@ -64,28 +66,33 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
-        known = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = from_binary(known.take(words.indices), ID_TYPE)
+        ids, word_offsets = from_binary(self._recall(words.dictionary).take(words.indices), ID_TYPE)
         return to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._remembered) + len(missing) > _REMEMBERED_WORDS:
-            self._remembered = {word: ids for word, ids in zip(words, found, strict=True) if ids is not None}
-        for place, ids in zip(missing, self._ask(list(words[missing])), strict=True):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[place]] = ids
-        return found
-
-    def _ask(self, words: list[bytes]) -> list[bytes]:
-        found = []
-        for start, end in bounded_runs(np.fromiter(map(len, words), np.int64), _CALL_BYTES, _CALL_WORDS):
-            texts = [word.decode() for word in words[start:end]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            found += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. When the memory is full, the older words that aren't among them are forgotten."""
+        places = pc.index_in(self._remembered["word"], words)
+        known, is_new = self._remembered.filter(places.is_valid()), np.ones(len(words), bool)
+        known_places = places.drop_null().to_numpy()
+        is_new[known_places] = False
+        new = pa.table({"word": words.filter(is_new), "ids": self._ask(words.filter(is_new))})
+        if self._remembered.nbytes + new.nbytes > _REMEMBERED_BYTES:
+            half = len(places) // 2
+            recent = self._remembered[half:].filter(places[half:].is_null())
+            self._remembered = pa.concat_tables([recent, known]).combine_chunks()
+        if len(new):
+            self._remembered = pa.concat_tables([self._remembered, new])
+        order = np.argsort(np.concatenate([known_places, np.flatnonzero(is_new)]))
+        return pa.concat_tables([known, new])["ids"].combine_chunks().take(order)
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        ids, lengths = [np.zeros(0, ID_TYPE)], []
+        for start, end in bounded_runs(pc.binary_length(words).to_numpy(), _CALL_BYTES, _CALL_WORDS):
+            texts = words[start:end].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
+            lengths += map(len, found)
+        return to_binary(np.concatenate(ids), offsets_of(lengths)).cast(pa.large_binary())
 
 
 @lru_cache(maxsize=1)
