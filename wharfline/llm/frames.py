@@ -64,12 +64,12 @@ def stage_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict
     return staged, seen.get
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a lookup with few rows per key; null is a key, and the lookup's columns replace their namesakes.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a lookup with few rows per key; null is a key, and the lookup's columns replace their namesakes.
 
     The lookup is measured first. Up to `BROADCAST_BYTES` it is broadcast and the rows stay where they are. A larger
     one takes a shuffle join in which Spark splits hot keys.
     """
     staged, seen = stage_observed(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
     side = F.broadcast(staged) if (seen["size"] or 0) <= BROADCAST_BYTES else staged
-    return attach(rows.drop(*(name for name in lookup.columns if name not in keys)), side, keys, match_nulls=True)
+    return attach(rows.drop(*(name for name in lookup.columns if name not in keys)), side, keys, how, match_nulls=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm.frames import WORD, array_sum, join_lookup, let, stage_observed, whole_text, with_fields
+from wharfline.storage import stage
 
 RULE_NAMES = ("few_words", "repeated_words", "symbols", "repeated_lines", "word_length")
 ANY_RULE = "any"
@@ -39,7 +40,8 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules(), *,
     measures 0 throughout and has too few words. Texts of any length are measured whole, in time n log n. Every row is
     measured on its own, repeats included, and columns named like the added ones are replaced.
     """
-    return with_fields(docs, _assessment(text, rules))
+    measures = let(whole_text(text), lambda whole: _measures(whole, rules.window_words))
+    return with_fields(docs, let(measures, lambda found: found.withField("failed_rules", _failed_rules(found, rules))))
 
 
 def rate_hosts(measured: DataFrame, rules: QualityRules = QualityRules(), *, host: str = "source") -> DataFrame:
@@ -81,18 +83,14 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that `judge_documents` would keep, with their own columns unchanged.
 
-    The texts are measured twice, once for the hosts and once for the filter, which spares storing a copy of them.
+    Only digests of the texts are stored with their measures, and only those of rejected rows are joined back.
     """
-    hosts = rate_hosts(measure_documents(docs.select(host, text), rules, text=text), rules, host=host)
-    accepted = hosts.filter(~F.col("host_rejected")).select(F.col(host).alias("host"))
-    passing = docs.filter(F.size(_assessment(text, rules)["failed_rules"]) == 0)
-    rows = passing.select(F.struct("*").alias("row"), F.col(host).alias("host"))
-    return join_lookup(rows, accepted, ["host"]).select("row.*")
-
-
-def _assessment(text: str, rules: QualityRules) -> Column:
-    measures = let(whole_text(text), lambda whole: _measures(whole, rules.window_words))
-    return let(measures, lambda found: found.withField("failed_rules", _failed_rules(found, rules)))
+    key = F.col(host).alias("host"), F.unhex(F.md5(whole_text(text))).alias("digest")
+    measured = measure_documents(docs.select(*key, F.col(text).alias("text")), rules)
+    judged = judge_documents(stage(measured.select("host", "digest", "failed_rules")), rules, host="host")
+    rejected = judged.filter("NOT kept").select("host", "digest").distinct()
+    rows = docs.select(F.struct("*").alias("row"), *key)
+    return join_lookup(rows, rejected, ["host", "digest"], "anti").select("row.*")
 
 
 def _measures(text: Column, window_words: int) -> Column:
