@@ -20,7 +20,8 @@ def all_links(texts, width=5, percent=75):
     sets = [shingles(text, width) for text in texts]
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     unions = ((a, b, shared, len(sets[a]) + len(sets[b]) - shared) for a, b, shared in pairs)
-    return sets, [(a, b, shared, shared / union) for a, b, shared, union in unions if 100 * shared >= percent * union > 0]
+    links = [(a, b, shared, shared / union) for a, b, shared, union in unions if 100 * shared >= percent * union > 0]
+    return sets, links
 
 
 def expected_members(texts, width=5, percent=75):
@@ -53,7 +54,7 @@ def test_tangled_sets_need_several_passes_and_lose_no_link(frame, monkeypatch):
     monkeypatch.setattr(jaccard, "STRAYS_PER_PASS", 4)
     monkeypatch.setattr(jaccard, "LANE_HOLDERS", 8)
     chance = random.Random(1)
-    texts = [" ".join(chance.sample("abcdefghijklmnopqr", chance.randint(4, 9))) for _ in range(120)]
+    texts = [" ".join(chance.sample("abcdefghijklmno", chance.randint(4, 9))) for _ in range(120)]
     docs, options = frame(TEXTS, enumerate(texts)), {"shingle_words": 1, "min_percent": 65, "fragments": 3}
     assert_rows(members(jaccard_join(docs, **options)), expected_members(texts, 1, 65))
 

@@ -41,7 +41,8 @@ def unpacked(sequences, limits):
 
 def test_odd_documents_come_back_whole(frame, plain_encoder):
     encode, limits = plain_encoder(TOKENIZER), SequenceLimits()
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 30_000), "a " * 2047, "a " * 2048]), (None, "same"), (3, "same"), (3, "same")]
+    texts = [*ODD_TEXTS, prose(0, 30_000), "a " * 2047, "a " * 2048]
+    rows = [*enumerate(texts), (None, "same"), (3, "same"), (3, "same")]
     docs = frame(f"{TEXTS}, prompt string, ids int", [(*row, "ignored", 0) for row in rows])
     sequences = pack_sequences(docs, tokenizer_file(TOKENIZER), 1, limits)
     expected = [(number, [*encode(text), 1], [True] * (len(encode(text)) + 1)) for number, text in rows]
@@ -54,10 +55,8 @@ def test_instructions_obey_all_three_limits(frame, plain_encoder):
     rows = [(n, prose(n, n * 7 % 23), prose(-n, n * 5 % 61) or None) for n in range(300)]
     examples = frame(f"{TEXTS}, question string", rows)
     sequences = pack_sequences(examples, tokenizer_file(TOKENIZER), 1, limits, prompt="question")
-    expected = [
-        (number, [*encode(question), *encode(answer), 1], [False] * len(encode(question)) + [True] * (len(encode(answer)) + 1))
-        for number, answer, question in rows
-    ]
+    encoded = ((number, encode(question), [*encode(answer), 1]) for number, answer, question in rows)
+    expected = [(number, asked + told, [False] * len(asked) + [True] * len(told)) for number, asked, told in encoded]
     assert sorted(unpacked(sequences, limits)) == expected
 
 
@@ -71,7 +70,8 @@ def test_the_sample_corpus_is_packed_tightly(spark, sample_tables, sample_docume
     encode = plain_encoder(TOKENIZER)
     ids = {doc["doc_id"]: np.array([*encode(doc["text"]), 1], "<u4") for doc in sample_documents}
     pieces = document_packing(spark, sample_tables).toArrow().to_pylist()
-    assert all(piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]]) for piece in pieces)
+    for piece in pieces:
+        assert piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
     tokens = sum(map(len, ids.values()))
     assert sum(piece["length"] for piece in pieces) == tokens and len(grouped(pieces, "doc_id", "start")) == len(ids)
     assert tokens / (2048 * len(grouped(pieces, "sequence_id", "offset"))) > 0.97

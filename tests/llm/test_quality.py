@@ -71,7 +71,8 @@ def test_rates_are_shrunk_towards_a_prior_fitted_to_the_hosts(frame):
     mean, sampling = fmean(rates), fmean(1 / sum(pair) for pair in counts.values())
     strength = (1 - sampling) / (variance(rates) / (mean * (1 - mean)) - sampling) - 1
     expected = [
-        (host, (bad + mean * strength) / (good + bad + strength), host == "spam") for host, (good, bad) in counts.items()
+        (host, (bad + mean * strength) / (good + bad + strength), host == "spam")
+        for host, (good, bad) in counts.items()
     ]
     hosts = rate_hosts(measure_documents(frame(HOSTED, hosted(counts))))
     assert_rows(hosts.select("source", "host_failure_rate", "host_rejected"), expected)

@@ -32,7 +32,7 @@ class Level(NamedTuple):
 
 
 def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """To rows of a distinct `gram` and how often it was `learned`, perhaps never, add its byte's `log10` probability."""
+    """To each distinct `gram` and how often it was `learned`, perhaps never, add its byte's `log10` probability."""
     branches = grams.withColumn("branch", F.shiftright("gram", 8 * (depth - BRANCH_DEPTH)) % 256**BRANCH_DEPTH)
 
     def summarise(branch: pa.Table) -> pa.Table:

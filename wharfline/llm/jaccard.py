@@ -169,10 +169,12 @@ def _waiting_holders(holders: DataFrame, quota: float) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    waiting = attach(holders, tokens.filter("strays > 0"), ["token"]).filter("reach >= least_size AND size <= most_reach")
+    divided = attach(holders, tokens.filter("strays > 0"), ["token"])
     is_stray = F.col("component") != F.col("largest")
     is_drawn = F.pmod(F.xxhash64("node"), 2**32) / 2**32 * F.col("strays") < quota
-    return waiting.select(*holders.columns, "lanes", is_stray.alias("is_stray"), (is_stray & is_drawn).alias("is_tried"))
+    return divided.filter("reach >= least_size AND size <= most_reach").select(
+        *holders.columns, "lanes", is_stray.alias("is_stray"), (is_stray & is_drawn).alias("is_tried")
+    )
 
 
 def _meetings_with_strays(waiting: DataFrame) -> DataFrame:
@@ -186,7 +188,8 @@ def _members(profiles: DataFrame, hopeful: DataFrame, roots: DataFrame) -> DataF
     """Only documents that could match are joined to their components; the great rest needs no shuffle."""
     placed = attach(hopeful, roots.toDF("original", "root"), ["original"], "left")
     placed = placed.withColumn("root", F.coalesce("root", "original"))
-    leaders = placed.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "node")).alias("lead"))
+    precedence = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "node")
+    leaders = placed.groupBy("root").agg(F.min(precedence).alias("lead"))
     own = ("doc_id", "text_hash", "n_shingles")
     grouped = attach(placed, leaders, ["root"]).selectExpr(
         *own, "set_id", "lead.doc_id AS component_id", "lead.node = node AS kept"

@@ -1,6 +1,8 @@
 """The corpus operators with their production settings, applied to whole tables in a folder of Parquet files."""
 
 import uuid
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +79,9 @@ def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Pack documents into sequences of 2,048 word pieces: a row per piece, with its `ids` and their checksum."""
     pieces = list_pieces(pack_sequences(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "example_id", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "example_id", "ids"
+    )
 
 
 def document_packing(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
@@ -143,3 +147,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES + NON_CONTENT_RULES)
     site_rule = F.when(F.col("rule").isin([rule.name for rule in SITE_RULES]), F.col("rule"))
     return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", F.col("rule").alias("pattern"))
+
+
+JOBS = (
+    document_quality,
+    document_languages,
+    document_licenses,
+    document_scores,
+    url_verdicts,
+    near_duplicate_groups,
+    embedding_groups,
+    source_mix,
+    document_packing,
+    token_export,
+)
+
+
+def sql_definition(job: Callable[..., DataFrame]) -> str | None:
+    """A job's result stated independently in DuckDB's dialect, if SQL can state it. It suits small tables only."""
+    file = Path(__file__).with_name(f"{job.__name__}.sql")
+    return file.read_text(encoding="utf-8") if file.exists() else None

@@ -48,8 +48,8 @@ def learn_profiles(
         raise ValueError("dimensions must be a multiple of 8, and at least 64")
     ship_library(docs.sparkSession)
     labelled = docs.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
-    partial_sums = labelled.mapInArrow(partial(_bundle_by_label, dimensions=dimensions), "lang string, sum array<bigint>")
-    cells = partial_sums.select("lang", F.posexplode("sum")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
+    bundles = labelled.mapInArrow(partial(_bundle_by_label, dimensions=dimensions), "lang string, sum array<bigint>")
+    cells = bundles.select("lang", F.posexplode("sum")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
     sums = cells.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sum"))
     found = sums.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
     if len(found) > MAX_LANGUAGES:

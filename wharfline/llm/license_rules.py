@@ -289,7 +289,7 @@ all-rights-reserved  wszelkie     wszelkie prawa zastrzeżone
 no-redistribution    reproduced   no part of this (?:publication|book|work|document|website|site) may be reproduced
 no-redistribution    rewritten    may not be published broadcast rewritten or redistributed
 no-redistribution    prohibited   unauthori[sz]ed (?:copying|reproduction|distribution)GAP is (?:strictly )?prohibited
-no-redistribution    permission   not be (?:copied|reproduced|distributed)GAP without (?:the )?(?:prior )?written permission
+no-redistribution    permission   not be (?:copied|reproduced|distributed)GAP withoutGAP written permission
 no-redistribution    nachdruck    nachdruck (?:verboten|nur mit genehmigung)
 no-redistribution    interdite    reproduction (?:même partielle )?(?:est )?interdite
 no-redistribution    prohibida    prohibida (?:su|la) reproducción

@@ -44,8 +44,8 @@ def score_documents(
     context tree), `n_bytes` and `bits_per_byte`, its code length. `broadcast_keys` affects only the speed.
 
     A null text is empty and has only the end, and long texts are scored whole. Every row counts and is scored on its
-    own, also a repeated one or one with a null id. With nothing learned, a byte costs 8 bits. Other columns are ignored,
-    and no rows give no rows.
+    own, also a repeated one or one with a null id. With nothing learned, a byte costs 8 bits. Other columns are
+    ignored, and no rows give no rows.
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")
