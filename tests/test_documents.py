@@ -83,7 +83,8 @@ def test_odd_people_files(spark, tmp_path):
 
 
 def test_a_response_that_goes_on_after_its_value_is_unreadable(frame):
-    bodies = ['{"data": {"uid": "u"}}, "x": 1', '{"data": "{\\"uid\\": \\"u\\"}, \\"x\\": 1"}', '{"data": {"uid": "u"}}']
+    sound = '{"data": {"uid": "u"}}'
+    bodies = [f'{sound}, "x": 1', '{"data": "{\\"uid\\": \\"u\\"}, \\"x\\": 1"}', sound]
     responses = flatten_registrations(frame("file_path string, body string", zip("abc", bodies, strict=True)))
     assert_rows(responses.select("file_path", "uid"), [("a", None), ("b", None), ("c", "u")])
 
@@ -103,7 +104,8 @@ def test_odd_book_files(spark, tmp_path):
         "<!-- </book> --></book></a>",
         "books/values": '<a><book><author> </author><price unit="x">1e2</price><title lang="en">t</title></book></a>',
         "books/inside": '<a><book id="1"><book id="2"><title>in</title></book><title>out</title></book></a>',
-        "books/instruction": '<?xml version="1.0" encoding="latin-1"?><a><?note <book id="ghost"/> ?><book id="é"/></a>',
+        "books/instruction": '<?xml version="1.0" encoding="latin-1"?>'
+        '<a><?note <book id="ghost"/> ?><book id="é"/></a>',
         "books/declared": '<!DOCTYPE a [<!ENTITY e "Tea">]><a><book><title>&e;</title><price>2</price></book></a>',
         "books/long": f"<a><book><title>{'long ' * 50_000}</title>{'<x/>' * 20_000}</book></a>",
     }

@@ -109,7 +109,8 @@ def test_each_file_is_read_by_its_own_header(spark, landing):
 def test_empty_blank_and_hidden_files_in_a_folder_count_like_any_other(spark, workspace, tmp_path):
     bodies = {"a": "x,y\n1", "_b": "x\n1,2", ".c": "x\n1", "_d/e": "x", "_f=1/g": "x", "empty": "", "blank": "\n \n"}
     files, source = {f"staff/{name}": body for name, body in bodies.items()}, Source(str(tmp_path), "csv")
-    land_in_folder(tmp_path, files | {"staff/_temporary/part": "x", "staff/upload._COPYING_": "", "staff/.gone.crc": "x"})
+    not_landed = {"staff/_temporary/part": "x", "staff/upload._COPYING_": "", "staff/.gone.crc": "x"}
+    land_in_folder(tmp_path, files | not_landed)
     land_packed(tmp_path, files)
     jobs = all_jobs()
     assert_rows(jobs["staff_ragged_rows"](spark, source), jobs["staff_ragged_rows"](spark, tmp_path))
@@ -117,8 +118,9 @@ def test_empty_blank_and_hidden_files_in_a_folder_count_like_any_other(spark, wo
     assert_rows(drift, [("x,y", 1, 1), ("x", 4, 2), (None, 2, 0)])
     for later in ({}, {"_top/new": "text"}):
         land_in_folder(tmp_path, later)
-        ledger = jobs["stream_file_ledger"](spark, source, workspace).select("file_path", "size_bytes", "times_ingested")
-        assert_rows(ledger, [(path, len(body), 1) for path, body in (files | later).items()])
+        ledger = jobs["stream_file_ledger"](spark, source, workspace)
+        expected = [(path, len(body), 1) for path, body in (files | later).items()]
+        assert_rows(ledger.select("file_path", "size_bytes", "times_ingested"), expected)
 
 
 @pytest.mark.parametrize("name", ["daily_schema_merge", "address_quoted_csv", "landed_schema_inference"])

@@ -210,7 +210,8 @@ def test_masks_cover_a_million_files(frame):
 
 
 def test_a_merge_drops_nothing_silently_and_frees_its_copy(spark, table, rows, frame):
-    wider, copies = frame(f"{SCHEMA}, city string", [(1, "z", 0, "Oslo")]), Folder(spark, f"{shared_folder(spark)}/staged")
+    wider = frame(f"{SCHEMA}, city string", [(1, "z", 0, "Oslo")])
+    copies = Folder(spark, f"{shared_folder(spark)}/staged")
     with pytest.raises(ValueError, match="no column NAME"):
         merge(table, rows(FIRST_FILE), MergeRule(["id"], update=["NAME"]))
     with pytest.raises(ValueError, match="no column city"):
@@ -246,7 +247,8 @@ def test_a_failed_refresh_leaves_the_published_rows_and_the_name_follows_every_c
 
 
 def test_a_versioned_table_is_a_source_now_and_in_the_past(spark, table, tmp_path):
-    for past, expected in [({}, FIRST_FILE + SECOND_FILE), ({"my table": 0}, FIRST_FILE), ({"my table": day(1)}, FIRST_FILE)]:
+    for past in ({}, {"my table": 0}, {"my table": day(1)}):
+        expected = FIRST_FILE if past else FIRST_FILE + SECOND_FILE
         assert_rows(read_source(spark, Source(str(tmp_path), "versioned", as_of=past), "my table"), expected)
     with pytest.raises(ValueError, match="only versioned tables"):
         Source(str(tmp_path), as_of={"shipments": 0})

@@ -89,7 +89,7 @@ CASES = {
             *[(2, 33.34, False, False, False)] * 2,
             (3, 100.01, False, False, False),
             (4, 2.5, False, True, False),
-            *((number, unit_cost, False, False, False) for number, unit_cost in [(5, None), (6, -2.5), (7, None), (None, -1)]),
+            *((*costed, False, False, False) for costed in [(5, None), (6, -2.5), (7, None), (None, -1)]),
         ],
     ),
     "fleet_gold_core": (CORE_COLUMNS, CORE),
@@ -134,7 +134,11 @@ CASES = {
     ),
     "fleet_problem_shipments": (
         "shipment_id source_city formatted_cost is_high_value is_weekend",
-        [(1, "ÉVRY", "₹1,234,567.50", True, True), *[(2, "ÉVRY", "₹100.01", False, False)] * 2, (5, "A", None, None, False)],
+        [
+            (1, "ÉVRY", "₹1,234,567.50", True, True),
+            *[(2, "ÉVRY", "₹100.01", False, False)] * 2,
+            (5, "A", None, None, False),
+        ],
     ),
     "fleet_dispatch_order": ("position shipment_id", enumerate([1, 2, 2, 3, 4, None, 5], 1)),
     "fleet_hub_staffing": ("*", [(None, 3, 2, 1), (NY, 6, 3, 1), ("Oslo ", 1, 1, 1), ("Oslo", 1, 1, 0)]),
@@ -159,7 +163,10 @@ CASES = {
     ),
     "fleet_driver_activity": (
         "*",
-        [("Al", None, True), ("Ann Lee", None, False), ("Ann Lee", NY, True), ("Andre", NY, True), ("Di", "Oslo", False)],
+        [
+            *(("Al", None, True), ("Ann Lee", NY, True), ("Andre", NY, True)),
+            *(("Ann Lee", None, False), ("Di", "Oslo", False)),
+        ],
     ),
     "fleet_top_drivers_by_total": ("*", [(NY, "Ann Lee", 1234767.52, 1), (NY, "Andre", 100.01, 2)]),
     "fleet_cost_cube": (

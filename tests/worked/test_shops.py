@@ -79,7 +79,13 @@ CASES = {
     "retail_year_revenue": ("*", [(2022, 20)]),
     "customer_save_modes": (
         "*",
-        [(1, "error", False, 5), (2, "error", True, 5), (3, "ignore", False, 5), (4, "append", False, 10), (5, "overwrite", False, 5)],
+        [
+            (1, "error", False, 5),
+            (2, "error", True, 5),
+            (3, "ignore", False, 5),
+            (4, "append", False, 10),
+            (5, "overwrite", False, 5),
+        ],
     ),
     "customer_column_profile": (
         "*",
@@ -107,7 +113,10 @@ CASES = {
             *((profession, None, 1, None, None, None) for profession in ("pilot", "unknown")),
         ],
     ),
-    "purchases_checked_insert": ("*", [(0, 1, 1, False, 0), (1, 2, 0, True, 2), (2, 1, 0, True, 3), (3, 2, 1, False, 3)]),
+    "purchases_checked_insert": (
+        "*",
+        [(0, 1, 1, False, 0), (1, 2, 0, True, 2), (2, 1, 0, True, 3), (3, 2, 1, False, 3)],
+    ),
     "purchases_customer_trail": (
         "*",
         [
@@ -152,5 +161,6 @@ def test_a_job_gives_the_worked_rows(spark, source, name):
 
 def test_signups_count_each_driver_once_by_utc_date_in_any_session(spark, source, workspace, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    assert_result(spark, source, "stream_api_signups", "*", [("2025-01-02", "Oslo", 2, 3), (None, None, 1, 1)], workspace)
+    expected = [("2025-01-02", "Oslo", 2, 3), (None, None, 1, 1)]
+    assert_result(spark, source, "stream_api_signups", "*", expected, workspace)
     assert dict(workspace.table("quarantine/signups").collect()) == {path: FILES[path] for path in ("api/5", "api/6")}

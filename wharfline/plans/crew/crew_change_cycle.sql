@@ -5,7 +5,8 @@ WITH numbers AS (
     SELECT *, to_json((first_name, last_name, age, role)) AS compared FROM crew_extracts JOIN numbers USING (extract_no)
 ), openings AS (
     SELECT * FROM contacts AS this ANTI JOIN contacts AS earlier
-        ON (earlier.shipment_id, earlier.extract_no, earlier.compared) = (this.shipment_id, this.previous_no, this.compared)
+        ON earlier.shipment_id = this.shipment_id AND earlier.extract_no = this.previous_no
+           AND earlier.compared = this.compared
 ), closings AS (
     SELECT this.shipment_id, this.next_no AS to_extract, if(later.shipment_id IS NULL, 'delete', 'update') AS closed_by
     FROM contacts AS this

@@ -131,9 +131,9 @@ def crew_workload_refresh(
     for merged in _table(spark, workspace, "mirror").versions(since=reports.latest().progress.get("mirror", 0)):
         number = merged.progress.get(_FEEDER)
         if number is not None and not reports.latest().has_loaded(_FEEDER, number):
-            report = workload_by_role(Source(workspace.root, "versioned", as_of={"crew/mirror": merged.number}), costs())
-            progress = {_FEEDER: number, "mirror": merged.number}
-            reports.append(report.withColumn("extract_no", F.lit(number)), progress=progress)
+            lake = Source(workspace.root, "versioned", as_of={"crew/mirror": merged.number})
+            report = workload_by_role(lake, costs()).withColumn("extract_no", F.lit(number))
+            reports.append(report, progress={_FEEDER: number, "mirror": merged.number})
     return reports.read()
 
 

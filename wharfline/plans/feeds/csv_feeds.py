@@ -167,8 +167,10 @@ def landed_header_drift(
 
     A null header stands for the feed's empty files.
     """
-    marks = {COMMENT_MARKS.get(feed) for feed in feeds}
-    alike = {mark: open_feed(spark, source, [feed for feed in feeds if COMMENT_MARKS.get(feed) == mark]) for mark in marks}
+    alike = {
+        mark: open_feed(spark, source, [feed for feed in feeds if COMMENT_MARKS.get(feed) == mark])
+        for mark in set(map(COMMENT_MARKS.get, feeds))
+    }
     lines = union_by_name(feed.headed_lines(mark) for mark, feed in alike.items())
     counts = lines.groupBy("file_path", "header").agg(F.count_if(~F.col("is_header")).alias("records"))
     times = union_by_name(feed.files().select("file_path", "modified_at") for feed in alike.values())

@@ -8,8 +8,10 @@ SELECT this.*,
        if(earlier.total_cost > 0, (this.total_cost - earlier.total_cost)::DOUBLE / earlier.total_cost::DOUBLE, NULL)
            AS cost_growth,
        this.shipment_month IS NOT NULL AND this.shipment_count = (
-           SELECT max(shipment_count) FROM periods WHERE shipment_year = this.shipment_year AND shipment_month IS NOT NULL
+           SELECT max(shipment_count) FROM periods
+           WHERE shipment_year = this.shipment_year AND shipment_month IS NOT NULL
        ) AS is_peak
 FROM periods AS this
 LEFT JOIN periods AS earlier
-    ON earlier.shipment_year = this.shipment_year - 1 AND earlier.shipment_month IS NOT DISTINCT FROM this.shipment_month
+    ON earlier.shipment_year = this.shipment_year - 1
+       AND earlier.shipment_month IS NOT DISTINCT FROM this.shipment_month

@@ -1,5 +1,6 @@
 WITH exports AS (
-    SELECT drugname, export_no, count(*) AS reviews, avg(rating) AS mean FROM (SELECT DISTINCT * FROM drug_reviews) GROUP BY 1, 2
+    SELECT drugname, export_no, count(*) AS reviews, avg(rating) AS mean
+    FROM (SELECT DISTINCT * FROM drug_reviews) GROUP BY 1, 2
 )
 SELECT coalesce(earlier.drugname, later.drugname) AS drugname,
        coalesce(earlier.reviews, 0) AS reviews_before, coalesce(later.reviews, 0) AS reviews_after,

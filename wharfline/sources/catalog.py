@@ -162,9 +162,10 @@ def files_to_scan(query: DataFrame) -> int:
 def _select_from(spark: SparkSession, schema: StructType, folder: str | None, condition: str) -> str:
     """SQL for a folder's rows under a schema, with nulls for the columns it lacks. Without a folder there are none."""
     stored = spark.read.parquet(folder).columns if folder else []
-    nulls = {column.name: StructType().add("c", column.dataType).toDDL().removeprefix("c ") for column in schema}
-    columns = (quoted(name) if name in stored else f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in nulls.items())
-    return f"SELECT {', '.join(columns)} " + (f"FROM parquet.{quoted(folder)} WHERE {condition}" if folder else "LIMIT 0")
+    row = f"CAST(NULL AS STRUCT<{schema.toDDL()}>)"
+    columns = (quoted(name) if name in stored else f"{row}.{quoted(name)} AS {quoted(name)}" for name in schema.names)
+    rows = f"FROM parquet.{quoted(folder)} WHERE {condition}" if folder else "LIMIT 0"
+    return f"SELECT {', '.join(columns)} {rows}"
 
 
 def _literal(text: str) -> str:

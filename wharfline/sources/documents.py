@@ -24,7 +24,8 @@ def parse_json(text: Column | str, data_type: str, options: Mapping[str, str] =
 
     def checked(value: Column) -> Column:
         seal = F.xxhash64(value).cast("string")
-        sealed = F.from_json(F.concat(F.lit("["), value, F.lit("\n,"), seal, F.lit("]")), "array<string>", dict(options))
+        listed = F.concat(F.lit("["), value, F.lit("\n,"), seal, F.lit("]"))
+        sealed = F.from_json(listed, "array<string>", dict(options))
         enclosed = F.concat(F.lit('{"value":'), value, F.lit("}"))
         return F.when(F.get(sealed, 1) == seal, F.from_json(enclosed, f"value {data_type}", dict(options))["value"])
 

@@ -180,7 +180,8 @@ class _FolderFeed(Feed):
 
         starts = small_frame(self.spark, zip(_outermost_folders(self.paths)), "start string")
         found = starts.mapInArrow(find, "file_path string")
-        contents = found.filter(self._is_selected() & ~found.file_path.rlike(_NOT_LANDED)).withColumn("file", read("file_path"))
+        wanted = found.filter(self._is_selected() & ~found.file_path.rlike(_NOT_LANDED))
+        contents = wanted.withColumn("file", read("file_path"))
         columns = ("timestamp_micros(file.modified_micros)", "make_valid_utf8(string(file.content))")
         return stage(contents.selectExpr("file_path", *columns).toDF("file_path", "modified_at", "body"))
 
@@ -193,8 +194,9 @@ class _FolderFeed(Feed):
         )
 
     def _decoded(self, binary: DataFrame) -> DataFrame:
-        modified, body = F.col("modificationTime").alias("modified_at"), F.col("content").cast("string")
-        return self._plainly_named(binary).select(self._relative_path(), modified, F.make_valid_utf8(body).alias("body"))
+        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+        modified = F.col("modificationTime").alias("modified_at")
+        return self._plainly_named(binary).select(self._relative_path(), modified, body)
 
     def _plainly_named(self, scan: DataFrame) -> DataFrame:
         """Spark does enter a hidden folder that it is pointed at. Its files must not be taken twice."""

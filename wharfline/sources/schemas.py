@@ -55,7 +55,8 @@ def schema_of(inferred_columns: DataFrame, feed: str) -> StructType:
     If the feed has more than `MAX_COLUMNS` names, those that the most files use become columns. Read it with `rescue`
     or `keep_others` to keep the values of the rest.
     """
-    by_use = inferred_columns.filter(F.col("feed") == feed).orderBy(F.desc("file_count"), F.desc("value_count"), "column_name")
+    own = inferred_columns.filter(F.col("feed") == feed)
+    by_use = own.orderBy(F.desc("file_count"), F.desc("value_count"), "column_name")
     chosen = sorted(by_use.select("column_name", "inferred_type").take(MAX_COLUMNS))
     types = {type_name: DataType.fromDDL(type_name) for type_name in {type_name for _, type_name in chosen}}
     return StructType([column_for(header, types[type_name]) for header, type_name in chosen])

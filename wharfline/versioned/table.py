@@ -197,8 +197,8 @@ class VersionedTable:
 
         `partition_by` gives each value of those columns a subfolder. Such a table can only be replaced or restored.
         """
-        columns = [*(column for column in df.schema if column.name not in partition_by), *df.select(*partition_by).schema]
-        base = self.succeeded_by(replace(Version(), schema=StructType(columns)))
+        names = [*(name for name in df.columns if name not in partition_by), *partition_by]
+        base = self.succeeded_by(replace(Version(), schema=StructType([df.schema[name] for name in names])))
         written = self.write(grouped_for_write(df, partition_by), base, partition_by=partition_by)
         state = {"files": written.files, "row_count": written.row_count, "partition_by": list(partition_by)}
         return self.commit(base, "WRITE", {"inserted": written.row_count}, **state, **commit)

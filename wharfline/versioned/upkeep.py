@@ -170,7 +170,7 @@ def _retention_plan(table: VersionedTable, retention: timedelta, now: datetime)
         if version.number not in expired or version.operation == "SHALLOW CLONE" or table.is_cloned(version.number)
     ]
     runs = (run for run in _runs(versions) if Folder(table.spark, run[0].path).exists())
-    uses = [_Use(folder, mask, first, last, kept[bisect_left(kept, first)] <= last) for folder, mask, first, last in runs]
+    uses = [_Use(*files, first, last, kept[bisect_left(kept, first)] <= last) for *files, first, last in runs]
     return sorted(expired), uses
 
 
