@@ -327,6 +327,17 @@ def test_a_cleanup_takes_single_files_out_of_a_folder_that_is_still_in_use(spark
     assert_rows(table.read(), zip([0, 1, 2, 3, 4, 50, 6, 7]))
 
 
+def test_a_partitioned_table_is_replaced_cloned_and_cleaned_up_but_not_changed(spark, rows, tmp_path):
+    table, copy = (VersionedTable(spark, str(tmp_path / name)) for name in ("table", "copy"))
+    for values in (FIRST_FILE, SECOND_FILE):
+        table.overwrite(rows(values), partition_by=["name"])
+    with pytest.raises(ValueError, match="partitioned"):
+        delete(table, "id = 3")
+    clone(table, copy)
+    assert clean_up(table, timedelta(0)).removed_files == 2 == len(list(tmp_path.glob("table/data/*/*/part-*")))
+    assert_rows(copy.read().select("id", "name", "amount"), SECOND_FILE)
+
+
 def test_changes_are_captured_after_the_mark(spark, frame, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     before_1970 = datetime(1969, 1, 1, tzinfo=UTC)

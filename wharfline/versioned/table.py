@@ -237,7 +237,7 @@ class VersionedTable:
 
         With `batch_no`, each of its values gets files of its own, so that the batches can be committed one by one.
         """
-        if base.partition_by:
+        if base.partition_by and not partition_by:
             raise ValueError(f"{self.path} is partitioned, so it can only be replaced or restored")
         folder, seen = FreshFolder(self.spark, f"{self.path}/{DATA}"), Observation()
         broken = (F.count_if(~holds(condition)).alias(name) for name, condition in base.constraints.items())

@@ -104,7 +104,7 @@ def clone(
     rows, base = table.scan(origin), target.succeeded_by(origin)
     if shallow:
         table.mark_cloned(origin.number, target.path)
-    files = table.files(origin) if shallow else target.write(rows, base).files
+    files = table.files(origin) if shallow else target.write(rows, base, partition_by=origin.partition_by).files
     operation = "SHALLOW CLONE" if shallow else "CLONE"
     return target.commit(base, operation, {"inserted": origin.row_count}, files=files, **commit)
 
@@ -121,12 +121,15 @@ def clean_up(
     now = now or datetime.now(UTC)
     expired, uses = _retention_plan(table, retention, now)
     released = _files_of(uses) - _files_of([use for use in uses if use.is_needed])
-    unneeded, size = released.tally(released.listing(table.spark), "file", F.col("size_bytes"))
+    listed = released.listing(table.spark)
+    folders = listed.groupBy("file.folder").agg(F.count("*"), F.sum("size_bytes")).collect()
+    counts, size = {name: files for name, files, _ in folders}, sum(size for *_, size in folders)
     if dry_run:
-        return Cleanup(expired, len(unneeded), size, 0)
+        return Cleanup(expired, sum(counts.values()), size, 0)
     for number in expired:
         table.mark_expired(number, now)
-    return Cleanup(expired, len(unneeded), size, sum(_discard(own, unneeded) for own in table.own_folders))
+    removed = (folder for own in table.own_folders for folder in _discard(own, released, listed))
+    return Cleanup(expired, sum(counts.values()), size, sum(counts.get(folder.name, 0) for folder in removed))
 
 
 def file_usage(table: VersionedTable, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
@@ -188,12 +191,15 @@ def _files_of(uses: list[_Use]) -> FileSet:
     return FileSet.union((use.folder, use.mask) for use in uses)
 
 
-def _discard(own: FreshFolder, unneeded: FileSet) -> int:
-    """Remove those of the files that lie in a folder of this run, and count them."""
-    doomed = FileSet({folder: mask for folder, mask in unneeded.masks.items() if folder.path.startswith(own.path)})
-    for folder, mask in doomed.masks.items():
+def _discard(own: FreshFolder, released: FileSet, listed: DataFrame) -> Iterator[WriteFolder]:
+    """Remove those of the released files that lie in a folder of this run, and name the write folders concerned."""
+    for folder, mask in released.masks.items():
+        if not folder.path.startswith(own.path):
+            continue
         inside = folder.path.removeprefix(own.path).lstrip("/") or "."
-        numbers = (number for number in range(mask.bit_length()) if mask >> number & 1)
-        for pattern in [inside] if mask == ALL else (f"{inside}/part-{number:05d}-*" for number in numbers):
-            own.discard_matching(pattern)
-    return len(doomed)
+        if mask == ALL:
+            own.discard_matching(inside)
+        else:
+            for (number,) in listed.filter(listed.file.folder == folder.name).select("file.number").toLocalIterator():
+                own.discard_matching(f"{inside}/part-{number:05d}-*")
+        yield folder
