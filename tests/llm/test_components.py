@@ -3,17 +3,21 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows
-from wharfline.llm.components import connected_components
+from wharfline.llm.components import TASK_LINKS, connected_components
 
 
-def test_chains_hubs_and_tangles(frame):
+@pytest.mark.parametrize("task_links", [30, TASK_LINKS])
+def test_chains_hubs_and_tangles(frame, task_links):
     chance = random.Random(0)
     chain, hub = pairwise(chance.sample(range(60), 60)), ((199, leaf) for leaf in range(100, 199))
     links = [*chain, *hub, *((chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(70))]
     roots = smallest_reachable(range(300), links)
-    found = connected_components(frame("x bigint, y bigint", [*links, *links[:5], (7, 7), (None, 150), (500, 500)]))
+    given = frame("x bigint, y bigint", [*links, *links[:5], (7, 7), (None, 150), (500, 500)])
+    found = connected_components(given, task_links)
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 

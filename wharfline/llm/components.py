@@ -1,23 +1,38 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by contraction inside tasks, and large-star and small-star steps between them.
 
+The star steps follow Kiveris et al. (2014), and contracting each partition first follows Park et al. (2016).
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfline.llm.batches import ship_library
 from wharfline.llm.frames import stage_observed
 from wharfline.operators.joins import attach
+from wharfline.operators.skew import salted_ranges
 from wharfline.storage import stage
 
+# A task holds about this many links at most.
+TASK_LINKS = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For a frame of node pairs, each `node` with the `root`, or smallest node, of its component.
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """For a frame of pairs of 64-bit nodes, each `node` with the `root`, or smallest node, of its component.
 
-    Roots themselves have no row. Repeated links, loops and links with a null end are ignored. The passes needed grow
-    with the logarithm of a component's size. Each is made of aggregates and lookups, so the neighbours of a hub are
-    never gathered in one task, and its result is staged in the shared folder.
+    Roots themselves have no row. Repeated links, loops and links with a null end are ignored. The frame is read twice,
+    so `stage` a costly one. Every pass counts the links and deals them to as many tasks as they need, each of which
+    reduces its share to stars. The star steps that join the shares are aggregates and lookups, so the neighbours of a
+    hub never meet in one task. The passes needed grow with the logarithm of a component's size.
     """
-    ends = links.toDF("a", "b").filter("a != b")
-    edges = stage(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    while True:
+    ship_library(links.sparkSession)
+    edges = links.toDF("node", "root").filter("node != root")
+    while (tasks := math.ceil(edges.count() / task_links)) > 1:
+        edges = _contracted(salted_ranges(edges, ["root", "node"], tasks))
         both_ways = edges.union(edges.select("root", "node")).toDF("root", "neighbour")
         neighbourhoods, seen = stage_observed(
             both_ways.groupBy("root").agg(
@@ -29,6 +44,28 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
         large_stars = attach(edges, neighbourhoods, ["root"]).select("node", F.col("lowest").alias("root"))
         edges = stage(_small_stars(large_stars))
+    return _contracted(edges.coalesce(1))
+
+
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each place's smallest connected place, the same after linking the places `left` to those `right`."""
+    while (is_apart := roots[left] != roots[right]).any():
+        left, right = roots[left[is_apart]], roots[right[is_apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    return stage(edges.mapInArrow(_local_stars, "node bigint, root bigint"))
+
+
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if pairs := [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]:
+        nodes, places = np.unique(np.hstack(pairs), return_inverse=True)
+        roots = nodes[merge_roots(np.arange(len(nodes)), *places.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:

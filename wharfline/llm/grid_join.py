@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm.batches import ship_library
-from wharfline.llm.components import connected_components
+from wharfline.llm.components import connected_components, merge_roots
 from wharfline.llm.frames import stage_observed
 from wharfline.operators.joins import attach
 from wharfline.operators.windows import number_rows
@@ -201,20 +201,10 @@ def _link(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float) -
         left, right = left[is_link], right[is_link]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        roots = _merged(roots, left, right)
+        roots = merge_roots(roots, left, right)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's smallest connected row, after linking `left` to `right`."""
-    while (is_apart := roots[left] != roots[right]).any():
-        left, right = roots[left[is_apart]], roots[right[is_apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots
-
-
 def _groups(ordered: DataFrame, linked: DataFrame) -> DataFrame:
     """`n_links` and `component_id` for the `fingerprint` of each vector that has a link or a copy."""
     counted = ordered.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
