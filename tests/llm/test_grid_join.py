@@ -52,6 +52,12 @@ def test_odd_vectors_ids_and_columns(frame):
     assert_rows(embedding_duplicates(vectors), expected)
 
 
+def test_very_long_vectors_are_compared_whole(frame):
+    start, rest = [1.0] * 2000, 60_000
+    vectors = frame(VECTORS, enumerate([start + [1.0] * rest, start + [2.0] * rest, start + [-1.0] * rest]))
+    assert_rows(embedding_duplicates(vectors), [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_an_empty_table_gives_no_rows(frame):
     assert rows_of(embedding_duplicates(frame(VECTORS, []))) == []
 

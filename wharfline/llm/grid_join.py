@@ -29,6 +29,8 @@ from wharfline.session import shuffle_width
 from wharfline.storage import stage
 
 FAN_OUT, LEAF_ROWS = 16, 512
+# What long vectors may cost: the numbers in an interval, and the coordinates in which axes are sought.
+INTERVAL_NUMBERS, AXIS_COORDINATES = 1 << 22, 1024
 # Wider than any rounding error, so that rounding never decides what is skipped.
 _SLACK = 1e-9
 
@@ -63,7 +65,9 @@ def embedding_duplicates(
     distinct, seen = stage_observed(
         copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")),
         vectors=F.count("*"),
+        mean_length=F.avg(F.size("vector")),
     )
+    interval_rows = min(interval_rows, math.ceil(INTERVAL_NUMBERS / (seen["mean_length"] or 1)))
     epsilon, axes = math.sqrt(2 - 2 * min_cosine + _SLACK), principal_axes(distinct, grid_dimensions)
     ordered = _in_grid_order(distinct, axes, epsilon).withColumn("interval", F.expr(f"node DIV {interval_rows}"))
     pairs = stage(near_intervals(ordered, math.ceil(seen["vectors"] / interval_rows), axes.shape[1] + 1, epsilon))
@@ -79,23 +83,27 @@ def embedding_duplicates(
 
 
 def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
-    """The leading principal axes, as columns, of all directions in `vector` that have the most common length."""
+    """The leading principal axes, as columns, of all directions in `vector` that have the most common length.
+
+    Very long vectors get axes within their first coordinates. Any orthonormal axes keep the join exact.
+    """
     length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     if length is None:
         return np.zeros((0, 0))
+    side = min(length, AXIS_COORDINATES) + 1
 
     def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A leading 1 makes the same product give the count and the sums as well.
-        total = np.zeros((length + 1, length + 1))
+        total = np.zeros((side, side))
         for batch in batches:
-            extended = np.insert(_unit(_matrix(batch["vector"])), 0, 1, axis=1)
+            extended = np.insert(_unit(_matrix(batch["vector"])), 0, 1, axis=1)[:, :side]
             total += extended.T @ extended
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "sum": total.ravel()[cells]})
 
     usual = vectors.select("vector").filter(F.size("vector") == length)
     cells = usual.mapInArrow(moments, "cell bigint, sum double").groupBy("cell").sum("sum").toArrow()
-    total = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), (length + 1) ** 2).reshape(length + 1, -1)
+    total = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), side**2).reshape(side, side)
     scatter = total[1:, 1:] - np.outer(total[0, 1:], total[0, 1:]) / total[0, 0]
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count]
 
