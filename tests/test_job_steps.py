@@ -23,7 +23,7 @@ from wharfline.plans.crew.jobs import (
 from wharfline.plans.customers.exports import customer_format_migration, customer_pilot_extract
 from wharfline.plans.customers.quality import customer_surrogate_keys, customer_voter_view
 from wharfline.plans.feeds.csv_feeds import customer_csv_quarantine, daily_schema_merge, landed_schema_inference
-from wharfline.plans.fleet.layers import fleet_gold_partition_by_hub, fleet_medallion_run
+from wharfline.plans.fleet.layers import fleet_gold_core, fleet_gold_partition_by_hub, fleet_medallion_run
 from wharfline.plans.fleet.upkeep import fleet_unneeded_files
 from wharfline.plans.ingestion.jobs import stream_emp_add_columns
 from wharfline.plans.purchases.loads import BY_DAY, purchases_between, purchases_partition_by_day
@@ -63,6 +63,7 @@ def test_layers_run_alone_and_again(spark, sample_tables, workspace):
     for dataset in ("core", "wide", "top_three", "driver_gaps", "hub_costs"):
         stored = workspace.table(f"gold/{dataset}").drop("ingestion_timestamp")
         assert_rows(stored, run_sql(sample_tables, sql_definition(f"fleet_gold_{dataset}")))
+    assert fleet_gold_core(spark, "no source needed", workspace, reuse_inputs=True).count() == core.count()
     with pytest.raises(ValueError, match="layers must be"):
         fleet_medallion_run(spark, sample_tables, workspace, layers=["platinum"])
 

@@ -22,6 +22,7 @@ from wharfline.sources.delimited import (
     Quoting,
     apply_policy,
     count_ragged_rows,
+    header_positions,
     parse_by_header,
     parse_by_position,
     parse_quoted,
@@ -62,7 +63,8 @@ def regional_feed_to_table(
 ) -> DataFrame:
     """Publish the regions' customer drops as one table. Region and data date are only in the files' names."""
     workspace = workspace or Workspace.scratch(spark)
-    details = parse_by_header(open_feed(spark, source, "regional").headed_lines(), REGIONAL_FIELDS).select(
+    lines = open_feed(spark, source, "regional").headed_lines(positions=header_positions(REGIONAL_FIELDS))
+    details = parse_by_header(lines, REGIONAL_FIELDS).select(
         "cid",
         full_name("fname", "lname").alias("fullname"),
         "age",

@@ -2,7 +2,8 @@
 
 Bronze keeps the sources as they came, so that a rule can be corrected and replayed. Silver types and enriches them.
 Gold joins and aggregates for reporting. Every dataset is replaced, so any run can safely be repeated. Silver and gold
-are versioned tables, which a failed refresh leaves as they were and which can be cloned and restored.
+are versioned tables, which a failed refresh leaves as they were and which can be cloned and restored. With
+`reuse_inputs`, a gold job reads the inputs that the workspace already has instead of rebuilding them.
 """
 
 from collections.abc import Callable, Sequence
@@ -81,10 +82,11 @@ class FleetLake:
         recipe = self._recipes[name]
         return self._store(name, recipe.transform(*map(self.read, recipe.inputs)))
 
-    def build(self, name: str) -> DataFrame:
-        """Bring one dataset and its direct inputs up to date with the source, and return its rows."""
-        inputs = {other: self.derive(other) for other in self._recipes[name].inputs if other in self._recipes}
-        concurrently(self.spark, [partial(self._store, other, rows) for other, rows in inputs.items()])
+    def build(self, name: str, reuse_inputs: bool = False) -> DataFrame:
+        """Bring one dataset up to date and return its rows. Its direct inputs are rebuilt too, unless `reuse_inputs`."""
+        if not reuse_inputs:
+            inputs = {other: self.derive(other) for other in self._recipes[name].inputs if other in self._recipes}
+            concurrently(self.spark, [partial(self._store, other, rows) for other, rows in inputs.items()])
         return silver.without_load_times(self.refresh(name))
 
     def derive(self, name: str) -> DataFrame:
@@ -171,21 +173,27 @@ def fleet_silver_shipments(
 
 
 @job
-def fleet_gold_core(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def fleet_gold_core(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, reuse_inputs: bool = False
+) -> DataFrame:
     """Publish who handled which shipment at what cost, with names masked."""
-    return FleetLake(spark, source, workspace).build("gold/core")
+    return FleetLake(spark, source, workspace).build("gold/core", reuse_inputs)
 
 
 @job
-def fleet_gold_wide(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def fleet_gold_wide(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, reuse_inputs: bool = False
+) -> DataFrame:
     """Publish the flat reporting table of staff at listed hubs, their coordinates and their shipments."""
-    return FleetLake(spark, source, workspace).build("gold/wide")
+    return FleetLake(spark, source, workspace).build("gold/wide", reuse_inputs)
 
 
 @job
-def fleet_gold_top_three(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def fleet_gold_top_three(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, reuse_inputs: bool = False
+) -> DataFrame:
     """Publish the assignments at each hub's three highest shipment costs, with all ties."""
-    return FleetLake(spark, source, workspace).build("gold/top_three")
+    return FleetLake(spark, source, workspace).build("gold/top_three", reuse_inputs)
 
 
 @job
@@ -196,9 +204,11 @@ def fleet_gold_driver_gaps(spark: SparkSession, source: SourceLike, workspace: W
 
 
 @job
-def fleet_gold_hub_costs(spark: SparkSession, source: SourceLike, workspace: Workspace | None = None) -> DataFrame:
+def fleet_gold_hub_costs(
+    spark: SparkSession, source: SourceLike, workspace: Workspace | None = None, *, reuse_inputs: bool = False
+) -> DataFrame:
     """Publish the shipment cost of each hub and the grand total."""
-    return FleetLake(spark, source, workspace).build("gold/hub_costs")
+    return FleetLake(spark, source, workspace).build("gold/hub_costs", reuse_inputs)
 
 
 @job

@@ -57,6 +57,16 @@ def header_name(column: StructField) -> str:
     return column.metadata.get("header", column.name)
 
 
+def header_positions(schema: StructType | str, delimiter: str = ",") -> Column:
+    """For each column of a schema, where its name first stands in `header`, from 0; -1 if it doesn't."""
+    wanted = F.array(*(F.lit(header_name(column)) for column in as_schema(schema))).cast("array<string>")
+
+    def positions(names: Column) -> Column:
+        return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+    return F.transform(F.array(split_fields("header", delimiter)), positions)[0]
+
+
 def parse_by_position(lines: DataFrame, schema: StructType | str, delimiter: str = ",") -> DataFrame:
     """Read each line's fields in schema order. Empty, missing and unreadable fields are null.
 
@@ -87,15 +97,16 @@ def parse_by_header(
 
     With `rescue`, the column `rescued_data` lists as `name=value;...` every field that would otherwise be lost.
     With `keep_others`, the column `other_fields` lists the name and value of each named field outside the schema.
+    Lines that bring the schema's `header_positions` as `positions` spare a search of the header for each of them.
     """
     schema = as_schema(schema)
-    names, fields = F.col("_names"), F.col("_fields")
-    split = records(headed_lines).select(
-        "file_path", split_fields("header", delimiter).alias("_names"), split_fields("line", delimiter).alias("_fields")
-    )
+    positions = F.col("positions") if "positions" in headed_lines.columns else header_positions(schema, delimiter)
+    parts = {"_names": split_fields("header", delimiter), "_fields": split_fields("line", delimiter), "_at": positions}
+    split, names, fields = records(headed_lines).withColumns(parts), F.col("_names"), F.col("_fields")
+    numbers = {name: number for number, name in enumerate(schema.names)}
 
     def position_of(column: StructField) -> Column:
-        return (F.array_position(names, header_name(column)) - 1).cast("int")
+        return F.col("_at")[numbers[column.name]]
 
     columns = [_typed(_text_at(fields, position_of(column)), column) for column in schema]
     if rescue:

@@ -73,7 +73,7 @@ class Feed(ABC):
         """One row per non-blank line: `file_path` and `line`."""
 
     @abstractmethod
-    def headed_lines(self, comment: str | None = None) -> DataFrame:
+    def headed_lines(self, comment: str | None = None, **per_file: Column) -> DataFrame:
         """Each line beside the first line of its file; see `split_headed_lines` for the columns."""
 
     def _is_selected(self) -> Column:
@@ -88,16 +88,16 @@ def lines_of(body: str, comment: str | None = None) -> Column:
     return F.filter(F.split(body, r"\r?\n"), lambda line: _is_record(line, comment))
 
 
-def split_headed_lines(files: DataFrame, comment: str | None = None) -> DataFrame:
+def split_headed_lines(files: DataFrame, comment: str | None = None, **per_file: Column) -> DataFrame:
     """Split whole files, also streamed ones, into `file_path`, `header`, `line` and `is_header`, without a shuffle.
 
     Blank lines and lines that start with `comment` are skipped. A file with no other line gives one row that is
-    null but for its path.
+    null but for its path. `per_file` adds columns that are computed from `header`, once for each file.
     """
     split = files.select("file_path", lines_of("body", comment).alias("lines"))
-    headed = split.withColumn("header", F.get("lines", 0))
-    lines = headed.select("file_path", "header", F.posexplode_outer("lines").alias("line_no", "line"))
-    return lines.select("file_path", "header", "line", (F.col("line_no") == 0).alias("is_header"))
+    headed = split.withColumn("header", F.get("lines", 0)).withColumns(per_file)
+    lines = headed.select("file_path", "header", *per_file, F.posexplode_outer("lines").alias("line_no", "line"))
+    return lines.withColumn("is_header", F.col("line_no") == 0).drop("line_no")
 
 
 class _PackedFeed(Feed):
@@ -110,8 +110,8 @@ class _PackedFeed(Feed):
     def lines(self) -> DataFrame:
         return self.files().select("file_path", F.explode(lines_of("body")).alias("line"))
 
-    def headed_lines(self, comment: str | None = None) -> DataFrame:
-        return split_headed_lines(self.files(), comment)
+    def headed_lines(self, comment: str | None = None, **per_file: Column) -> DataFrame:
+        return split_headed_lines(self.files(), comment, **per_file)
 
 
 class _FolderFeed(Feed):
@@ -145,16 +145,16 @@ class _FolderFeed(Feed):
         whole = self._passed_over.select("file_path", F.explode(lines_of("body")))
         return self._placed_lines().filter(_is_record(F.col("line"), None)).drop("place").union(whole)
 
-    def headed_lines(self, comment: str | None = None) -> DataFrame:
+    def headed_lines(self, comment: str | None = None, **per_file: Column) -> DataFrame:
         lines, is_record = self._placed_lines(), _is_record(F.col("line"), comment)
         first_record = F.min_by("line", F.when(is_record, F.col("place")))
-        headers = stage(lines.groupBy("file_path").agg(first_record.alias("header")))
+        headers = stage(lines.groupBy("file_path").agg(first_record.alias("header")).withColumns(per_file))
         firsts = headers.withColumn("line", F.col("header"))
         headed = attach(lines.filter(is_record), headers, ["file_path"]).select(*firsts.columns)
         # A later line that repeats the header is a record, so exactly one such line is taken out of each file.
         later = headed.filter("line != header").union(headed.filter("line = header").exceptAll(firsts))
         marked = firsts.withColumn("is_header", F.when(F.isnotnull("header"), True))
-        whole = split_headed_lines(self._passed_over, comment)
+        whole = split_headed_lines(self._passed_over, comment, **per_file)
         return marked.union(later.withColumn("is_header", F.lit(False))).union(whole)
 
     @cached_property

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wharfline.sources.delimited import header_name, parse_by_header, split_fields
+from wharfline.sources.delimited import header_name, header_positions, parse_by_header, split_fields
 from wharfline.sources.landing import split_headed_lines
 from wharfline.sources.schemas import SchemaStore, grown_by
 from wharfline.streaming.sinks import append_to_table, commit_batches
@@ -32,7 +32,7 @@ def ingest_csv(
         raise ValueError(f"unknown mode {unknown_columns!r}; choose from {', '.join(UNKNOWN_COLUMN_MODES)}")
     schemas = SchemaStore(workspace.spark, workspace.path("schemas"))
     schema = schemas.get(dataset) or schemas.put(dataset, first_schema)
-    lines = split_headed_lines(files)
+    lines = split_headed_lines(files, positions=header_positions(schema))
     if unknown_columns == "fail":
         lines = _refusing_unknown_columns(lines, schema)
     rows = parse_by_header(lines, schema, rescue=unknown_columns == "rescue")
@@ -50,8 +50,8 @@ def ingest_growing_csv(
     schemas = SchemaStore(workspace.spark, workspace.path("schemas"))
 
     def load(table: VersionedTable, batch: DataFrame, batch_no: int, **commit: object) -> None:
-        lines = split_headed_lines(batch)
-        schema, has_others = grown_by(lines, schemas.get(dataset))
+        schema, has_others = grown_by(split_headed_lines(batch), schemas.get(dataset))
+        lines = split_headed_lines(batch, positions=header_positions(schema))
         rows = parse_by_header(lines, schemas.put(dataset, schema), keep_others=has_others)
         table.append(rows, add_columns=True, **commit)
 
