@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.llm.components import connected_components
-from wharfline.llm.frames import array_sum, spare_name, stage_observed, whole_text
+from wharfline.llm.frames import array_sum, join_lookup, stage_observed, whole_text
 from wharfline.llm.shingles import BLOCK_BYTES, shingle_profiles
 from wharfline.operators.joins import attach
 from wharfline.storage import stage
@@ -28,6 +28,7 @@ from wharfline.storage import stage
 STRAYS_PER_PASS = 32
 # The holders of a token are dealt into lanes of this size, each of which can meet the strays in another task.
 LANE_HOLDERS = 4096
+_ROW_KEY = ["doc_id", "text_hash"]
 
 Verifier = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +65,7 @@ def jaccard_join(
     """
     if not 0 < min_percent <= 100 or shingle_words < 1 or fragments < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words and fragments at least 1")
-    rows = docs.select(_row_key(doc_id, text).alias("key"), whole_text(text).alias("text")).select("key.*", "text")
+    rows = docs.select(*_row_key(doc_id, text), whole_text(text).alias("text"))
     profiles = stage(shingle_profiles(rows, shingle_words, min_percent, block_bytes))
     hopeful = profiles.filter(F.isnotnull("fingerprint"))
     originals = hopeful.groupBy("fingerprint").agg(F.min("node").alias("original"), F.min("doc_id").alias("set_id"))
@@ -80,13 +81,17 @@ def jaccard_join(
 def keep_one_per_group(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """The rows that `jaccard_join` marks as kept, with their own columns. Of rows equal in id and text, one stays."""
     members = jaccard_join(docs, doc_id=doc_id, text=text, **options).members
-    key = spare_name(docs, "_key")
-    keepers = members.filter("kept").select(F.struct("doc_id", "text_hash").alias(key))
-    return docs.withColumn(key, _row_key(doc_id, text)).dropDuplicates([key]).join(keepers, key, "semi").drop(key)
+    rows_per_key = members.groupBy(*_ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    # Most rows simply stay, so only the keys of the others are joined back.
+    affected = stage(rows_per_key.filter("NOT kept OR rows > 1"))
+    rows = docs.select(*_row_key(doc_id, text), F.struct("*").alias("row"))
+    untouched = join_lookup(rows, affected.select(*_ROW_KEY), _ROW_KEY, "anti")
+    repeated = join_lookup(rows, affected.filter("kept").select(*_ROW_KEY), _ROW_KEY, "semi")
+    return untouched.unionByName(repeated.dropDuplicates(_ROW_KEY)).select("row.*")
 
 
-def _row_key(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+def _row_key(doc_id: str, text: str) -> tuple[Column, Column]:
+    return F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
