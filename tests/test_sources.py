@@ -123,7 +123,9 @@ def test_empty_blank_and_hidden_files_in_a_folder_count_like_any_other(spark, wo
         assert_rows(ledger.select("file_path", "size_bytes", "times_ingested"), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_schema_merge", "address_quoted_csv", "landed_schema_inference"])
+@pytest.mark.parametrize(
+    "name", ["daily_schema_merge", "address_quoted_csv", "landed_schema_inference", "regional_feed_to_table"]
+)
 def test_jobs_read_real_folders_as_they_do_a_packed_table(spark, sample_tables, tmp_path, name):
     files = run_sql(sample_tables, "SELECT file_path, body FROM landing_files WHERE file_path NOT LIKE 'api/%'")
     land_in_folder(tmp_path, dict(rows_of(files)))
