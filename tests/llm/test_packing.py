@@ -1,19 +1,21 @@
-"""Packed sequences keep every id, respect all three limits and waste little. The prompts are made up for the tests."""
+"""Packed sequences keep every id, respect all three limits and waste little. Prompts and chats are made up."""
 
 from collections import defaultdict
 from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, TEXTS, id_list, prose
 from tests.support import planned, rows_of
-from wharfline.llm.jobs import document_packing
-from wharfline.llm.packing import SequenceLimits, fill_bins, list_pieces, pack_sequences
+from wharfline.llm.jobs import INSTRUCTION_LIMITS, document_packing, instruction_packing
+from wharfline.llm.packing import SequenceLimits, fill_bins, list_pieces, pack_replies, pack_sequences
 from wharfline.llm.tokenizer import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def grouped(pieces, key, order):
@@ -60,6 +62,38 @@ def test_instructions_obey_all_three_limits(frame, plain_encoder):
     assert sorted(unpacked(sequences, limits)) == expected
 
 
+def test_only_replies_bear_loss_and_each_has_its_prompt(frame, plain_encoder):
+    encode, limits = plain_encoder(TOKENIZER), SequenceLimits(tokens=64, segments=3, loss_tokens=24)
+    # The chat turns are made up for the test. A reply is listed with the prompt that it should get.
+    asked = [(1, 0, "system", "be brief"), (1, 1, "user", "why"), (1, 3, "user", "how"), (None, None, "user", "who")]
+    ignored = [(2, 0, None, "aside"), (3, 0, "user", "anyone there")]
+    replies = [
+        (1, 2, "because", "be brief\nwhy"),
+        (1, 4, prose(0, 5000), "be brief\nhow"),
+        (1, 5, None, "be brief"),
+        (None, None, "nobody", "who"),
+        (2, 1, "twice", ""),
+        (2, 1, "twice", ""),
+    ]
+    rows = [*asked, *ignored, *((chat, turn, "assistant", text) for chat, turn, text, _ in replies)]
+    turns = frame(f"{TURNS}, prompt int, user int", [(*row, 0, 0) for row in rows])
+    encoded = (({"conv_id": chat, "turn": turn}, encode(ask), [*encode(text), 1]) for chat, turn, text, ask in replies)
+    expected = [(key, ask + told, [False] * len(ask) + [True] * len(told)) for key, ask, told in encoded]
+    sequences = pack_replies(turns, tokenizer_file(TOKENIZER), 1, limits)
+    assert sorted(unpacked(sequences, limits), key=repr) == sorted(expected, key=repr)
+    assert rows_of(pack_replies(frame(TURNS, []), tokenizer_file(TOKENIZER), 1, limits)) == []
+
+
+def test_every_sample_reply_is_packed_within_the_limits(spark, sample_tables, plain_encoder):
+    encode, turns = plain_encoder(TOKENIZER), pq.read_table(f"{sample_tables}/conversations.parquet").to_pylist()
+    pieces = instruction_packing(spark, sample_tables).toPandas()
+    replies = {(row["conv_id"], row["turn"]): row["text"] for row in turns if row["role"] == "assistant"}
+    losses = pieces.groupby(["conv_id", "turn"])["loss_tokens"].sum().to_dict()
+    assert losses == {key: len(encode(text)) + 1 for key, text in replies.items()}
+    used = pieces.assign(tokens=pieces["length"], segments=1).groupby("sequence_id")
+    assert all(used[name].sum().max() <= limit for name, limit in vars(INSTRUCTION_LIMITS).items())
+
+
 def test_items_that_complement_each_other_share_a_bin():
     demands = np.array([[6, 1], [6, 1], [4, 1], [4, 1], [1, 6], [1, 6], [3, 3], [3, 3]])
     bins = fill_bins(demands, np.array([10, 10]))

@@ -12,7 +12,7 @@ def main() -> None:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="folder of the tables documents, embeddings and pages")
+        command.add_argument("--source", required=True, help="folder that holds the job's table, such as documents")
         command.add_argument("--output", required=True, help="new folder for the result")
     arguments = parser.parse_args()
     with build_session(arguments.job.__name__) as spark:

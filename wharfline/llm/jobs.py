@@ -13,7 +13,7 @@ from wharfline.llm.jaccard import jaccard_join
 from wharfline.llm.language import LanguageProfiles, identify_languages, learn_profiles
 from wharfline.llm.licenses import scan_licenses
 from wharfline.llm.mixing import Mixture, mix_sources
-from wharfline.llm.packing import list_pieces, pack_sequences
+from wharfline.llm.packing import SequenceLimits, list_pieces, pack_replies, pack_sequences
 from wharfline.llm.quality import judge_documents, measure_documents
 from wharfline.llm.scoring import score_documents
 from wharfline.llm.token_files import read_token_files, write_token_files
@@ -24,6 +24,8 @@ from wharfline.storage import shared_folder, stage
 LANGUAGE_FOLDS, SCORING_FOLDS = 3, 5
 # As even a mix as is possible while no source is repeated by more than a quarter.
 TRAINING_MIXTURE = Mixture(target_entropy=0.999, max_epochs=1.25)
+# No step of instruction tuning gets more than half a sequence of loss.
+INSTRUCTION_LIMITS = SequenceLimits(tokens=2048, segments=32, loss_tokens=1024)
 SITE_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -89,6 +91,12 @@ def document_packing(spark: SparkSession, folder: str, *, tokenizers: str | None
     return packed_pieces(read_table(spark, folder, "documents"), tokenizers).drop("ids")
 
 
+def instruction_packing(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Pack the replies of all conversations with their prompts, under limits on tokens, segments and loss."""
+    turns, tokenizer = read_table(spark, folder, "conversations"), tokenizer_file("word_bpe_49k.json", tokenizers)
+    return list_pieces(pack_replies(turns, tokenizer, 1, INSTRUCTION_LIMITS)).select("doc_id.*", "*").drop("doc_id")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
     members = jaccard_join(read_table(spark, folder, "documents")).members
@@ -159,6 +167,7 @@ JOBS = (
     embedding_groups,
     source_mix,
     document_packing,
+    instruction_packing,
     token_export,
 )
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from wharfline.llm.batches import from_binary, offsets_of, rebatch, to_binary
 from wharfline.llm.frames import whole_text
 from wharfline.llm.tokenizer import ID_TYPE, Encoder, id_bytes, share_tokenizer, worker_encoder
+from wharfline.operators.windows import First, Neighbour, with_analytics
+from wharfline.storage import stage
 
 POOL_BYTES, POOL_EXAMPLES = 8 << 20, 4096
 _PIECE_NUMBERS = ("example_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
@@ -80,6 +82,26 @@ def pack_sequences(
     return rows.mapInArrow(pack_partition, f"sequence_id bigint, ids binary, pieces array<{piece}>")
 
 
+def pack_replies(turns: DataFrame, tokenizer_path: str, end_id: int, limits: SequenceLimits) -> DataFrame:
+    """Pack instruction data: of rows with `conv_id`, `turn`, `role` and `text`, each assistant turn is an example.
+
+    Its prompt is the system turn that opens the conversation and the user turn right before it, as far as there are
+    such, a line each. The result is that of `pack_sequences`, with a struct of `conv_id` and `turn` as `doc_id`.
+
+    Turns with a null `conv_id` are one conversation, and one of any length is shared between tasks. Null turn numbers
+    come first, and ties go by descending role, then by text. A null text is empty, and a null role neither asks nor
+    replies. Repeated replies each count. Other columns are ignored, and no rows give no rows.
+    """
+    said_by = (F.when(F.col("role") == role, F.nullif("text", F.lit(""))).alias(role) for role in ("system", "user"))
+    spoken = turns.select("conv_id", "turn", "role", "text", *said_by)
+    context = {"instructions": First("system"), "question": Neighbour("user", -1)}
+    placed = with_analytics(spoken, ["conv_id"], {"turn": F.asc}, context, tiebreak={"role": F.desc, "text": F.asc})
+    replies = placed.filter(F.col("role") == "assistant").select(
+        F.struct("conv_id", "turn").alias("doc_id"), F.concat_ws("\n", *context).alias("prompt"), "text"
+    )
+    return pack_sequences(stage(replies), tokenizer_path, end_id, limits, prompt="prompt")
+
+
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of the packed sequences, with its `sequence_id` and its own `ids`."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
