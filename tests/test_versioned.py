@@ -5,14 +5,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, rows_of
 from wharfline import Source
 from wharfline.operators.changes import MergeRule, merge_rows
 from wharfline.operators.quality import ExpectationError
-from wharfline.sources.catalog import files_to_scan
+from wharfline.sources.catalog import files_to_scan, point_at_folders
 from wharfline.sources.tables import read_source
 from wharfline.storage import Folder, shared_folder
 from wharfline.versioned.batches import append_batches
@@ -231,6 +231,13 @@ def test_a_merge_splits_a_key_that_the_target_repeats(spark, settings):
     assert_rows(merged.groupBy("_action").count(), [("updated", 18_001), ("kept", 1999), ("inserted", 1)])
 
 
+def test_a_name_keeps_its_rows_when_a_folder_for_it_cannot_be_read(spark, workspace, rows):
+    published, name = workspace.publish(rows(FIRST_FILE), "gold/t"), workspace.table_name("gold/t")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        point_at_folders(spark, name, published.schema, [workspace.path("absent"), workspace.path("also_absent")])
+    assert_rows(spark.table(name), FIRST_FILE)
+
+
 def test_a_failed_refresh_leaves_the_published_rows_and_the_name_follows_every_commit(spark, workspace, rows, frame):
     name, table = workspace.table_name("gold/t"), VersionedTable.named(workspace, "gold/t")
     workspace.publish(rows(FIRST_FILE + SECOND_FILE).repartition(4), "gold/t")

@@ -50,12 +50,14 @@ def point_at_folders(
     """Make a name stand for the rows of Parquet folders that meet a SQL condition, without touching any data.
 
     One whole folder becomes a table, for which Spark knows its partitions and size. Anything else becomes a view.
+    If a folder of a view cannot be read, the name keeps standing for what it did before.
     """
-    release_name(spark, name)
     if len(folders) != 1 or condition != "true":
         selects = [_select_from(spark, schema, folder, condition) for folder in folders or [None]]
+        release_name(spark, name)
         spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(selects)}")
         return
+    release_name(spark, name)
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {partitions} LOCATION {_literal(folders[0])} "
