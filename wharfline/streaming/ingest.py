@@ -1,6 +1,6 @@
 """Incremental loading of landed files: CSV whose headers change over time, and a ledger of every file taken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,9 +32,8 @@ def ingest_csv(
         raise ValueError(f"unknown mode {unknown_columns!r}; choose from {', '.join(UNKNOWN_COLUMN_MODES)}")
     schemas = SchemaStore(workspace.spark, workspace.path("schemas"))
     schema = schemas.get(dataset) or schemas.put(dataset, first_schema)
-    lines = split_headed_lines(files, positions=header_positions(schema))
-    if unknown_columns == "fail":
-        lines = _refusing_unknown_columns(lines, schema)
+    positions = _strict_positions(schema) if unknown_columns == "fail" else header_positions(schema)
+    lines = split_headed_lines(files, positions=positions)
     rows = parse_by_header(lines, schema, rescue=unknown_columns == "rescue")
     return append_to_table(rows, workspace, dataset, interval)
 
@@ -87,7 +86,8 @@ def file_ledger(archive: DataFrame) -> DataFrame:
     )
 
 
-def _refusing_unknown_columns(lines: DataFrame, schema: StructType) -> DataFrame:
+def _strict_positions(schema: StructType) -> Column:
+    """`header_positions` that refuse unknown names. Every value depends on them, so Spark cannot prune the check."""
     unknown = F.array_except(split_fields("header"), F.lit(["", *map(header_name, schema)]))
     message = F.format_string("%s has unknown columns: %s", "file_path", F.array_join(unknown, ", "))
-    return lines.withColumn("header", F.when(F.size(unknown) > 0, F.raise_error(message)).otherwise(F.col("header")))
+    return F.when(F.size(unknown) > 0, F.raise_error(message)).otherwise(header_positions(schema))
