@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, prose, words_of
 from tests.support import assert_rows, rows_of
+from wharfline.llm.context_tree import in_bundles
 from wharfline.llm.scoring import score_documents
 
 SCHEMA = "doc_id bigint, text string, learn boolean"
@@ -71,6 +72,13 @@ def test_garbled_text_costs_more_and_a_long_text_is_scored_whole(frame, sample_d
     assert found[200_000].score == pytest.approx(found[3].score + 199_997 * (found[4].score - found[3].score))
 
 
+def test_the_grams_after_one_pair_of_bytes_are_spread_over_many_bundles(spark):
+    n_grams, pair_and_byte = 256**2, int.from_bytes(b"\0\0e t", "little")
+    grams = spark.range(n_grams).select((F.col("id") + pair_and_byte).alias("gram"))
+    sizes = [size for _, size in rows_of(in_bundles(grams, n_grams, 4).groupBy("bundle").count())]
+    assert sum(sizes) == n_grams and max(sizes) < n_grams / 10
+
+
 def test_with_nothing_learned_a_byte_costs_eight_bits(frame):
     scored = score_documents(frame(SCHEMA, [(1, "any text", False)]), F.col("learn"))
     assert_rows(scored.select("n_known", "train_tokens", "base_score", "bits_per_byte"), [(0, 0, 0.0, 8.0)])

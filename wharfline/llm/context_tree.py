@@ -5,12 +5,17 @@ contexts of 0 to `depth` preceding bytes. A node has the Krichevsky-Trofimov est
 and a weighted probability: half that estimate and half the product of its children's. These depend on counts only, so
 the corpus can be counted in any order. A bit's probability after the corpus is the mix of the estimates along its path.
 
-A *gram* is a byte with its context, as a little-endian number: the oldest byte is lowest. All grams that end their
-context with the same two bytes form a *branch* of the trees, which is one group in Spark. A branch has at most
-256 ** (depth - 1) grams however large the corpus, and the *trunk* above all branches at most 257 * 255 nodes.
+A *gram* is a byte with its context, as a little-endian number: the oldest byte is lowest. The trees are worked out in
+three tiers, each in parts of bounded size however large or repetitive the corpus:
+
+- A *branch* is all grams that end their context with the same three bytes, at most 65,536 at depth 4. Branches are
+  hashed into *bundles*, so the grams after a frequent pair of bytes are spread over many tasks.
+- A *fork* is a node right above the branches. It sums at most 256 of them, and is joined back to their bundles.
+- The *trunk* above the forks has at most 257 * 255 nodes, and is broadcast.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BRANCH_DEPTH, MAX_DEPTH = 2, 6
+from wharfline.session import shuffle_width
+from wharfline.storage import stage
+
+MIN_DEPTH, BRANCH_DEPTH, MAX_DEPTH = 2, 3, 6
+# The mean size of a bundle stays below this.
+BUNDLE_GRAMS = 1 << 16
+# The bits counted at a node, and the logarithm of the product of its children's weighted probabilities.
+_SUMS = "node bigint, zeros double, ones double, below double"
 
 
 class Level(NamedTuple):
@@ -31,31 +43,57 @@ class Level(NamedTuple):
     own_share: np.ndarray
 
 
-def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """To each distinct `gram` and how often it was `learned`, perhaps never, add its byte's `log10` probability."""
-    branches = grams.withColumn("branch", F.shiftright("gram", 8 * (depth - BRANCH_DEPTH)) % 256**BRANCH_DEPTH)
+def gram_probabilities(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
+    """To each distinct `gram` and how often it was `learned`, perhaps never, add its byte's `log10` probability.
 
-    def summarise(branch: pa.Table) -> pa.Table:
-        top = _branch_levels(branch, depth)[-1]
-        return pa.table({"parent": top.nodes >> 8, "zeros": top.zeros, "ones": top.ones, "below": top.log_weighted})
+    `n_grams`, the number of rows, decides only how finely the work is divided.
+    """
+    bundled = in_bundles(grams, n_grams, depth)
 
-    tops = branches.groupBy("branch").applyInArrow(summarise, "parent bigint, zeros double, ones double, below double")
-    sums = tops.groupBy("parent").sum("zeros", "ones", "below").toArrow()
-    first = _level(*(column.to_numpy() for column in sums.columns))
-    trunk = grams.sparkSession.sparkContext.broadcast([first, _parents(first)])
+    def summarise(bundle: pa.Table) -> pa.Table:
+        sums = _parent_sums(_branch_levels(bundle, depth)[-1])
+        return sums.append_column("bundle", pa.repeat(bundle["bundle"][0], len(sums)))
 
-    def predict(branch: pa.Table) -> pa.Table:
-        nodes, bits = _decisions(branch["gram"].to_numpy(), depth)
+    shares = stage(bundled.groupBy("bundle").applyInArrow(summarise, f"{_SUMS}, bundle bigint"))
+    forks = _added_up(shares)
+    trunk = grams.sparkSession.sparkContext.broadcast(_trunk_levels(forks, depth))
+
+    def predict(bundle: pa.Table, own_forks: pa.Table) -> pa.Table:
+        nodes, bits = _decisions(bundle["gram"].to_numpy(), depth)
         probability = np.zeros(nodes.shape)
-        for level in [*_branch_levels(branch, depth), *trunk.value]:
+        for level in [*_branch_levels(bundle, depth), _level(own_forks.sort_by("node")), *trunk.value]:
             at = np.searchsorted(level.nodes, nodes)
             zeros, ones, share = level.zeros[at], level.ones[at], level.own_share[at]
             probability = share * (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - share) * probability
             nodes = nodes >> 8
-        return branch.append_column("log10", pa.array(np.log10(probability).sum(axis=1)))
+        return bundle.append_column("log10", pa.array(np.log10(probability).sum(axis=1)))
+
+    wanted = shares.select("bundle", "node").join(forks, "node")
+    result = bundled.withColumn("log10", F.lit(0.0)).schema.toNullable()
+    return bundled.groupBy("bundle").cogroup(wanted.groupBy("bundle")).applyInArrow(predict, result).drop("bundle")
+
+
+def in_bundles(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
+    """Add the `bundle` of each `gram`. There are several per task, so that hashing them to tasks comes out even."""
+    shared_bytes = min(depth, BRANCH_DEPTH)
+    branch = F.shiftright("gram", 8 * (depth - shared_bytes)) % 256**shared_bytes
+    bundles = max(n_grams // BUNDLE_GRAMS + 1, 4 * shuffle_width(grams.sparkSession))
+    return grams.withColumn("bundle", F.pmod(F.xxhash64(branch), bundles))
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "below")))
 
-    result = branches.withColumn("log10", F.lit(0.0)).schema.toNullable()
-    return branches.groupBy("branch").applyInArrow(predict, result).drop("branch")
+
+def _trunk_levels(forks: DataFrame, depth: int) -> list[Level]:
+    """The levels above the forks, deepest first."""
+
+    def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _parent_sums(_level(batch)).to_batches()
+
+    deepest = _level(_added_up(forks.mapInArrow(climb, _SUMS)).toArrow().sort_by("node"))
+    return _with_ancestors(deepest, min(depth, BRANCH_DEPTH) - 2)
 
 
 def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,29 +103,39 @@ def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return (byte | 256) >> undecided << 8 * depth | context, (byte >> undecided - 1 & 1).astype(bool)
 
 
-def _branch_levels(branch: pa.Table, depth: int) -> list[Level]:
-    """The levels of a branch, deepest first."""
-    nodes, bits = _decisions(branch["gram"].to_numpy(), depth)
-    counts = branch["learned"].to_numpy()[:, None]
-    levels = [_level(nodes.ravel(), (counts * ~bits).ravel(), (counts * bits).ravel(), None)]
-    for _ in range(depth - BRANCH_DEPTH):
-        levels.append(_parents(levels[-1]))
+def _branch_levels(bundle: pa.Table, depth: int) -> list[Level]:
+    """The levels of a bundle's branches, deepest first."""
+    nodes, bits = _decisions(bundle["gram"].to_numpy(), depth)
+    counts = bundle["learned"].to_numpy()[:, None]
+    leaves = _level(_sums(nodes.ravel(), zeros=(counts * ~bits).ravel(), ones=(counts * bits).ravel()))
+    return _with_ancestors(leaves, max(depth - BRANCH_DEPTH, 0))
+
+
+def _with_ancestors(level: Level, generations: int) -> list[Level]:
+    levels = [level]
+    for _ in range(generations):
+        levels.append(_level(_parent_sums(levels[-1])))
     return levels
 
 
-def _parents(level: Level) -> Level:
-    return _level(level.nodes >> 8, level.zeros, level.ones, level.log_weighted)
+def _parent_sums(level: Level) -> pa.Table:
+    return _sums(level.nodes >> 8, zeros=level.zeros, ones=level.ones, below=level.log_weighted)
 
 
-def _level(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_below: np.ndarray | None) -> Level:
-    """Add up what is given for each node. Leaves have nothing below them and rely on their own estimate."""
+def _sums(nodes: np.ndarray, **amounts: np.ndarray) -> pa.Table:
+    """The amounts added up per `node`, in ascending order."""
     distinct, at = np.unique(nodes, return_inverse=True)
-    zeros, ones = np.bincount(at, zeros), np.bincount(at, ones)
+    return pa.table({"node": distinct} | {name: np.bincount(at, values) for name, values in amounts.items()})
+
+
+def _level(sums: pa.Table | pa.RecordBatch) -> Level:
+    """Weigh each node's estimate against what is `below` it. Leaves have no such column and rely on their own."""
+    nodes, zeros, ones = (sums[name].to_numpy() for name in ("node", "zeros", "ones"))
     log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - 2 * math.lgamma(0.5)
-    if log_below is None:
-        return Level(distinct, zeros, ones, log_own, np.ones(len(distinct)))
-    log_both = np.logaddexp(log_own, np.bincount(at, log_below))
-    return Level(distinct, zeros, ones, log_both - math.log(2), np.exp(log_own - log_both))
+    if "below" not in sums.column_names:
+        return Level(nodes, zeros, ones, log_own, np.ones(len(nodes)))
+    log_both = np.logaddexp(log_own, sums["below"].to_numpy())
+    return Level(nodes, zeros, ones, log_both - math.log(2), np.exp(log_own - log_both))
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

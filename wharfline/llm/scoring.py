@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wharfline.llm.batches import from_binary, rebatch, ship_library, split_words
-from wharfline.llm.context_tree import BRANCH_DEPTH, MAX_DEPTH, gram_probabilities
+from wharfline.llm.context_tree import MAX_DEPTH, MIN_DEPTH, gram_probabilities
 from wharfline.llm.frames import stage_observed, whole_text
 from wharfline.llm.lookups import Head, Tally, complete_sums
 from wharfline.storage import stage
@@ -47,8 +47,8 @@ def score_documents(
     own, also a repeated one or one with a null id. With nothing learned, a byte costs 8 bits. Other columns are
     ignored, and no rows give no rows.
     """
-    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")
+    if not MIN_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}")
     ship_library(docs.sparkSession)
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), (~learn_from.eqNullSafe(True)).alias("held_out"), whole_text(text).alias("text")
@@ -81,8 +81,9 @@ def _learn(rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame, int]:
         tallies.groupBy("gram", "token").agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned")),
         tokens=F.zeroifnull(F.sum(as_token)),
         distinct=F.count_if(as_token > 0),
+        grams=F.count("gram"),
     )
-    grams = gram_probabilities(counts.filter(F.isnotnull("gram")).drop("token"), depth)
+    grams = gram_probabilities(counts.filter(F.isnotnull("gram")).drop("token"), totals["grams"], depth)
     tokens = counts.filter(F.isnotnull("token")).select(
         F.col("token").alias("key"),
         "seen",
