@@ -8,7 +8,14 @@ import pytest
 
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows, rows_of
-from wharfline.llm.grid_join import LEAF_ROWS, embedding_duplicates, near_intervals, near_leaves, principal_axes
+from wharfline.llm.grid_join import (
+    LEAF_ROWS,
+    crowd_test,
+    embedding_duplicates,
+    near_intervals,
+    near_leaves,
+    principal_axes,
+)
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -33,6 +40,24 @@ def test_links_and_groups_equal_those_of_all_pairs(frame, dimensions, min_cosine
     assert_rows(found, all_pairs(matrix, min_cosine))
 
 
+def test_a_crowd_of_near_copies_is_linked_as_a_whole(frame):
+    chance, size = np.random.default_rng(2), 8 * LEAF_ROWS
+    crowd = 1 + chance.normal(scale=0.02, size=(size, 8))
+    unit, everything = crowd / np.linalg.norm(crowd, axis=1, keepdims=True), range(size)
+    assert list(near_leaves(unit, everything, everything, 0.5, crowd_test(unit, 0.9))) == [(everything, everything)]
+
+    rows = enumerate([*crowd.tolist(), *crowd[:10].tolist(), [1.0, -1.0] * 4])
+    expected = [*((number, size + 9, 0, number == 0) for number in range(size + 10)), (size + 10, 0, size + 10, True)]
+    assert_rows(embedding_duplicates(frame(VECTORS, rows), interval_rows=3 * LEAF_ROWS), expected)
+
+
+def test_runs_with_one_pair_below_the_threshold_are_no_crowd():
+    angles = np.linspace(0, math.acos(0.9) + 1e-9, 100)
+    is_crowd = crowd_test(np.column_stack([np.cos(angles), np.sin(angles)]), 0.9)
+    assert is_crowd(range(40), range(40, 90))
+    assert not any(is_crowd(range(end), range(start, 100)) for end, start in ((1, 99), (50, 50), (100, 0)))
+
+
 def test_odd_vectors_ids_and_columns(frame):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [

@@ -4,14 +4,16 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 on the leading principal axes. The vectors are sorted by the cell that their projection has in a grid of that width.
 Two intervals of this order are joined by splitting them and joining the parts, and a pair of parts is skipped when
 their bounding boxes are more than epsilon apart. Spark does the upper levels of that recursion as joins on the boxes;
-each surviving pair of intervals then goes to a task, which does the lower ones. No link is missed.
+each surviving pair of intervals then goes to a task, which does the lower ones. A task also stops splitting where
+two parts provably lie within epsilon throughout, as in a crowd of near copies, and links them as wholes. No link is
+missed.
 
 How much is skipped depends on the data. Where no axis spreads the vectors further than epsilon, nothing can be, and
 the work is quadratic in the number of distinct vectors.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -34,6 +36,8 @@ INTERVAL_NUMBERS, AXIS_COORDINATES = 1 << 22, 1024
 # Wider than any rounding error, so that rounding never decides what is skipped.
 _SLACK = 1e-9
 
+RunTest = Callable[[range, range], bool]
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -130,8 +134,13 @@ def near_intervals(points: DataFrame, intervals: int, coordinates: int, epsilon:
     return pairs
 
 
-def near_leaves(points: np.ndarray, first: range, second: range, epsilon: float) -> Iterator[tuple[range, range]]:
-    """Halve two equal or disjoint runs of sorted points down to the pairs of leaves that cannot be ruled out."""
+def near_leaves(
+    points: np.ndarray, first: range, second: range, epsilon: float, is_crowd: RunTest = lambda a, b: False
+) -> Iterator[tuple[range, range]]:
+    """Halve two equal or disjoint runs of sorted points down to the pairs of leaves that cannot be ruled out.
+
+    A pair of runs for which `is_crowd` holds needs no closer look, and is a pair of leaves at any size.
+    """
 
     @cache
     def box(run: range) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +151,7 @@ def near_leaves(points: np.ndarray, first: range, second: range, epsilon: float)
         if np.linalg.norm(np.maximum(low_a - high_b, low_b - high_a).clip(0)) > epsilon:
             return
         a, b = sorted((a, b), key=len, reverse=True)
-        if len(a) <= LEAF_ROWS:
+        if len(a) <= LEAF_ROWS or is_crowd(a, b):
             yield a, b
             return
         front, back = a[: len(a) // 2], a[len(a) // 2 :]
@@ -152,6 +161,22 @@ def near_leaves(points: np.ndarray, first: range, second: range, epsilon: float)
     return descend(first, second) if first and second else iter(())
 
 
+def crowd_test(unit: np.ndarray, min_cosine: float) -> RunTest:
+    """Tells from the balls around two runs of unit vectors whether each of one must link with each of the other."""
+
+    @cache
+    def ball(run: range) -> tuple[np.ndarray, float]:
+        members = unit[run.start : run.stop]
+        centre = members.mean(axis=0)
+        return centre, math.sqrt(1 + centre @ centre - 2 * (members @ centre).min() + _SLACK)
+
+    def is_crowd(a: range, b: range) -> bool:
+        (centre_a, radius_a), (centre_b, radius_b) = ball(a), ball(b)
+        return (np.linalg.norm(centre_a - centre_b) + radius_a + radius_b) ** 2 < 2 - 2 * min_cosine
+
+    return is_crowd
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -194,25 +219,45 @@ def _join_intervals(
 def _link(rows: pa.Table, axes: np.ndarray, min_cosine: float, epsilon: float) -> pa.Table:
     nodes, copies, intervals = (rows[name].to_numpy() for name in ("node", "copies", "interval"))
     matrix = _matrix(rows["vector"])
-    unit, squares = _unit(matrix), (matrix * matrix).sum(axis=1)
+    unit = _unit(matrix)
+    rough, is_crowd = unit.astype(np.float32), crowd_test(unit, min_cosine)
     sides = (range(*np.searchsorted(intervals, rows[side][0].as_py() + np.arange(2))) for side in "ab")
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for a, b in near_leaves(_points(unit, axes), *sides, epsilon):
-        cosines = unit[a.start : a.stop] @ unit[b.start : b.stop].T
-        cells = np.flatnonzero(cosines >= min_cosine - _SLACK)
-        left, right = a.start + cells // len(b), b.start + cells % len(b)
-        is_link = left < right if a == b else np.ones(len(cells), bool)
-        # At the threshold, rounding is kept to one root and one division.
-        for close in np.flatnonzero(is_link & (cosines.ravel()[cells] < min_cosine + _SLACK)):
-            i, j = left[close], right[close]
-            is_link[close] = matrix[i] @ matrix[j] / math.sqrt(squares[i] * squares[j]) >= min_cosine
-        left, right = left[is_link], right[is_link]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
+    for a, b in near_leaves(_points(unit, axes), *sides, epsilon, is_crowd):
+        if is_crowd(a, b):
+            own, other = slice(a.start, a.stop), slice(b.start, b.stop)
+            links[own] += copies[other].sum()
+            links[other] += -copies[own] if a == b else copies[own].sum()
+            left, right = np.r_[own, other], np.full(len(a) + len(b), a.start)
+        else:
+            left, right = _matches(matrix, unit, _promising(rough, a, b, min_cosine), b, min_cosine)
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
         roots = merge_roots(roots, left, right)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _promising(rough: np.ndarray, a: range, b: range, min_cosine: float) -> np.ndarray:
+    """The places in `a` that may link with one in `b`, going by single precision and the worst error it can make."""
+    best = (rough[a.start : a.stop] @ rough[b.start : b.stop].T).max(axis=1)
+    return a.start + np.flatnonzero(best >= min_cosine - (rough.shape[1] + 4) * np.finfo(np.float32).eps)
+
+
+def _matches(
+    matrix: np.ndarray, unit: np.ndarray, places: np.ndarray, run: range, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two ends of all links from some places to a run, in double precision. Links within the run come once."""
+    cosines = unit[places] @ unit[run.start : run.stop].T
+    cells = np.flatnonzero(cosines >= min_cosine - _SLACK)
+    left, right = places[cells // len(run)], run.start + cells % len(run)
+    is_link = (left < right) | (left >= run.stop)
+    # At the threshold, rounding is kept to one root and one division.
+    for close in np.flatnonzero(is_link & (cosines.ravel()[cells] < min_cosine + _SLACK)):
+        x, y = matrix[left[close]], matrix[right[close]]
+        is_link[close] = x @ y / math.sqrt((x * x).sum() * (y * y).sum()) >= min_cosine
+    return left[is_link], right[is_link]
+
+
 def _groups(ordered: DataFrame, linked: DataFrame) -> DataFrame:
     """`n_links` and `component_id` for the `fingerprint` of each vector that has a link or a copy."""
     counted = ordered.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
