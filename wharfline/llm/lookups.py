@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TALLY_KEYS = 1 << 19
+_TALLY_KEYS = 1 << 18
 
 
 class Tally:
@@ -61,7 +61,7 @@ class Head:
         sums = {name: np.zeros(rows) for name in self.values}
         missing, offsets = [], np.zeros(rows + 1, np.int64)
         for keys, owners in keyed:
-            places = pc.index_in(keys, self.keys).fill_null(len(self.keys)).to_numpy()
+            places = self._places(keys)
             for name, values in self.values.items():
                 sums[name] += np.bincount(owners, values[places], rows)
             absent = np.flatnonzero(places == len(self.keys))
@@ -70,6 +70,14 @@ class Head:
         lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(missing))
         return pa.StructArray.from_arrays([*sums.values(), lists], [*sums, "missing"])
 
+    def _places(self, keys: pa.Array) -> np.ndarray:
+        """Where each key's values are. The hash table is built on the distinct keys, which are fewer than the head."""
+        coded = keys.dictionary_encode()
+        codes = pc.index_in(self.keys, coded.dictionary)
+        places = np.full(len(coded.dictionary), len(self.keys))
+        places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+        return places[coded.indices.to_numpy()]
+
 
 def complete_sums(docs: DataFrame, column: str, table: DataFrame, values: Sequence[str]) -> DataFrame:
     """For each unique `row` of `docs`, the sums that `Head.add_up` left in `column`, with the missing keys added."""

@@ -23,7 +23,7 @@ from wharfline.storage import stage
 
 # White space is in no word, so it can mark the start and the end of a text.
 START, END = "\t", "\n"
-_STEP_BYTES, _STEP_ROWS = 2 << 20, 1 << 16
+_STEP_BYTES, _STEP_ROWS = 1 << 20, 1 << 16
 _COUNTS = pa.schema({"gram": pa.int64(), "token": pa.string(), "seen": pa.int64(), "learned": pa.int64()})
 _GRAM_VALUES, _TOKEN_VALUES = ["score"], ["base_score", "n_known"]
 
@@ -93,9 +93,16 @@ def _learn(rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame, int]:
     return stage(grams.selectExpr("gram AS key", "seen", "log10 AS score")), tokens, totals["tokens"]
 
 
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded groups of texts. What each one needed goes back to the system, as Arrow's allocator would hoard it."""
+    for docs in rebatch(batches, ["text"], _STEP_BYTES, _STEP_ROWS):
+        yield docs
+        pa.default_memory_pool().release_unused()
+
+
 def _count(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     grams, tokens = Tally(), Tally()
-    for docs in rebatch(batches, ["text"], 2 * _STEP_BYTES, _STEP_ROWS):
+    for docs in _steps(batches):
         for held_out in docs["held_out"].unique().to_pylist():
             words = split_words(docs["text"].filter(pc.equal(docs["held_out"], held_out)))
             for keys, _ in _grams(_spelled(words, depth), depth):
@@ -116,7 +123,7 @@ def _score_by_heads(rows: DataFrame, heads: tuple[Head, Head], depth: int) -> Da
     shared = rows.sparkSession.sparkContext.broadcast(heads)
 
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in rebatch(batches, ["text"], _STEP_BYTES, _STEP_ROWS):
+        for docs in _steps(batches):
             (gram_head, token_head), words = shared.value, split_words(docs["text"])
             spelled = _spelled(words, depth)
             yield (
