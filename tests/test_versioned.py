@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, executed_plan, rows_of
+from tests.support import assert_rows, executed_plan, planned, rows_of
 from wharfline import Source
 from wharfline.operators.changes import MergeRule, merge_rows
 from wharfline.operators.quality import ExpectationError
+from wharfline.session import build_session
 from wharfline.sources.catalog import files_to_scan, point_at_folders
 from wharfline.sources.tables import read_source
 from wharfline.storage import Folder, shared_folder
@@ -49,6 +50,19 @@ def rows(frame):
     return lambda values: frame(SCHEMA, values).coalesce(1)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """For each write to a versioned table, its number of tasks and whether its rows were shuffled."""
+    seen, write = [], VersionedTable.write
+
+    def watched(table, df, *args, **options):
+        seen.append((df.rdd.getNumPartitions(), "Exchange" in planned(df)))
+        return write(table, df, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "write", watched)
+    return seen
+
+
 @pytest.fixture
 def table(spark, rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "my table"))
@@ -186,6 +200,34 @@ def test_a_swarm_of_tiny_files_does_not_push_the_larger_ones_into_one_task(spark
     assert len(sizes) == 4 and max(sizes) <= 10**6
 
 
+def test_compaction_shuffles_no_rows_and_respects_the_session(spark, tmp_path, settings, writes):
+    table = VersionedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(400, numPartitions=40))
+    settings({"spark.sql.parquet.compression.codec": "gzip", "spark.sql.files.maxPartitionBytes": "1m"})
+    before = spark.conf.getAll
+    (merged,) = paths(table, compact(table))
+    assert writes[1:] == [(1, False)]
+    assert merged.endswith(".gz.parquet") and spark.conf.getAll == before
+    assert_rows(table.read(), zip(range(400)))
+
+
+def test_compaction_works_in_a_session_that_was_given_start_settings_too_late(table):
+    build_session("tests", {"spark.executor.memory": "3g"})
+    assert len(compact(table).files) == 1
+
+
+def test_many_tasks_gather_a_swarm_of_tiny_files_and_leave_no_interim_ones(spark, tmp_path, monkeypatch, writes):
+    monkeypatch.setattr("wharfline.versioned.upkeep._FILES_PER_TASK", 4)
+    table = VersionedTable(spark, str(tmp_path))
+    loaded = table.overwrite(spark.range(400, numPartitions=40))
+    compacted = compact(table)
+    assert writes[1:] == [(10, False), (3, False), (1, False)]
+    assert (compacted.number, len(compacted.files)) == (loaded.number + 1, 1)
+    assert len(list(tmp_path.rglob("part-*"))) == 41
+    assert_rows(table.read(), zip(range(400)))
+    assert_rows(table.read(loaded.number), zip(range(400)))
+
+
 def test_history_entries_do_not_grow_with_the_files_and_replaced_files_are_not_opened(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.overwrite(spark.range(80, numPartitions=40))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wharfline.operators.layout import clustered
 from wharfline.operators.skew import scan_position
-from wharfline.session import small_frame
+from wharfline.session import session_with, small_frame
 from wharfline.storage import Folder, FreshFolder
 from wharfline.versioned.files import ALL, FileSet, WriteFolder, file_id, has_bit, mask_bytes
 from wharfline.versioned.table import Version, VersionedTable
@@ -21,8 +21,8 @@ from wharfline.versioned.table import Version, VersionedTable
 TARGET_FILE_BYTES = 2**30
 RETENTION = timedelta(hours=168)
 
-# Spark deals out tiny files by number rather than by size. Beyond this many, only a shuffle gives even shares.
-_SWARM_FILES_PER_WRITER = 32
+# A task opens its files one after the other. Beyond this many, that takes longer than writing their rows.
+_FILES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -59,20 +59,16 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **comm
     base = table.latest()
     if base.operation == "COMPACT" and base.compacted_to >= target_bytes:
         return base
-    files, size = table.files(base), F.col("size_bytes")
-    small, backlog = files.tally(files.listing(table.spark).filter(size < target_bytes / 2), "file", size)
+    files = table.files(base)
+    small, backlog = _files_under(table, files, target_bytes / 2)
     parts = files_for(backlog, target_bytes)
     if parts >= len(small):
         return base
-    rows = table.scan(base, small)
     if base.cluster_by:
-        rows = clustered(rows, base.cluster_by, parts, scan_position())
-    elif len(small) > parts * _SWARM_FILES_PER_WRITER:
-        rows = rows.repartition(parts)
+        merged = table.write(clustered(table.scan(base, small), base.cluster_by, parts, scan_position()), base).files
     else:
-        rows = rows.coalesce(parts)
-    compacted = (files - small) | table.write(rows, base).files
-    return table.commit(base, "COMPACT", {}, files=compacted, compacted_to=target_bytes, **commit)
+        merged = _merge_files(table, base, small, target_bytes)
+    return table.commit(base, "COMPACT", {}, files=(files - small) | merged, compacted_to=target_bytes, **commit)
 
 
 def cluster(
@@ -158,6 +154,41 @@ def file_usage(table: VersionedTable, retention: timedelta = RETENTION, now: dat
     )
 
 
+def _files_under(table: VersionedTable, files: FileSet, size_bytes: float) -> tuple[FileSet, int]:
+    """Those of the files that are smaller than a size, and their bytes in all."""
+    size = F.col("size_bytes")
+    return files.tally(files.listing(table.spark).filter(size < size_bytes), "file", size)
+
+
+def _merge_files(table: VersionedTable, base: Version, files: FileSet, target_bytes: int) -> FileSet:
+    """Rewrite files without a shuffle: each task streams as many as fit the target into one new file.
+
+    A swarm of tiny files would fit one task, so many tasks first gather those into a few interim files.
+    """
+    tiny_bytes = target_bytes // _FILES_PER_TASK
+    tiny = _files_under(table, files, tiny_bytes)[0] if len(files) > _FILES_PER_TASK else FileSet()
+    if len(tiny) <= _FILES_PER_TASK:
+        return table.write(_packed_scan(table, base, files, target_bytes), base).files
+    interim = table.write(_packed_scan(table, base, tiny, target_bytes, open_cost=tiny_bytes), base)
+    try:
+        return _merge_files(table, base, (files - tiny) | interim.files, target_bytes)
+    finally:
+        interim.folder.discard()
+
+
+def _packed_scan(
+    table: VersionedTable, base: Version, files: FileSet, task_bytes: int, open_cost: int = 0
+) -> DataFrame:
+    """The rows of files, in partitions filled up to `task_bytes`. Each file counts as its size plus `open_cost`."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(int(task_bytes)),
+        "spark.sql.files.openCostInBytes": str(int(open_cost)),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionNum": str(max(len(files), 1)),
+    }
+    return VersionedTable(session_with(table.spark, packing), table.path).scan(base, files)
+
+
 def _retention_plan(table: VersionedTable, retention: timedelta, now: datetime) -> tuple[list[int], list[_Use]]:
     """The numbers of the expired versions, and the uses of all write folders that still exist."""
     versions = [table.version(0), *table.versions(since=1)]
