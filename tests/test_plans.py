@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import planned
-from wharfline.operators.layout import clustered
+from wharfline.operators.layout import SORT_BYTES_SETTING, clustered
 from wharfline.plans.registry import all_jobs
 from wharfline.sources.tables import read_source
 
@@ -57,3 +57,11 @@ def test_clustering_on_several_columns_takes_one_shuffle(spark, sample_tables):
     parts = clustered(shipments, ["source_city", "shipment_cost", "shipment_id"], 27)
     assert shuffles(planned(parts)) == 1
     assert parts.select(F.spark_partition_id()).distinct().count() == 27
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)", "map(id, text)", "struct(id, text)"])
+def test_clustering_counts_long_values_of_any_type(spark, settings, value):
+    settings({SORT_BYTES_SETTING: "110000"})
+    texts = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    rows = texts.selectExpr("id", f"{value} AS `long.value`", "string(NULL) AS absent")
+    assert clustered(rows, ["id"], 2).rdd.getNumPartitions() == 10

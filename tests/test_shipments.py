@@ -11,6 +11,7 @@ import pytest
 
 from tests.awkward_rows import shipment
 from tests.support import assert_rows, deliver, rows_of, run_sql
+from wharfline.operators.layout import SORT_BYTES_SETTING
 from wharfline.plans.fleet.cost_model import fleet_cost_estimate
 from wharfline.plans.registry import sql_definition
 from wharfline.plans.shipments.checks import shipments_approx_quartiles, shipments_one_per_order
@@ -83,6 +84,20 @@ def test_the_number_of_clustered_files_follows_the_bytes_and_not_the_session(spa
         assert len(shipments_cluster_by_id(spark, sample_tables, source_bytes_per_file=size // 6 + 1).inputFiles()) == 6
 
 
+@pytest.mark.parametrize("store", [shipments_cluster_by_id, shipments_cluster_city_date])
+def test_no_task_sorts_more_than_its_share_however_well_the_rows_compress(spark, tmp_path, settings, store):
+    # The long city name is made up for the test: next to nothing in Parquet, but 20 MB in memory.
+    city, share = "x" * 10_000, 500_000
+    assert deliver(tmp_path, "shipments", [shipment(n, city=city) for n in range(2000)]).stat().st_size < share
+    settings({SORT_BYTES_SETTING: str(share)})
+    stored = store(spark, tmp_path)
+    rows = rows_of(stored)
+    assert max(Counter(row[-1] for row in rows).values()) * len(city) < 1.25 * share
+    assert_rows(stored.drop("file_no"), silver(tmp_path, stored.columns[:-1]))
+    if store is shipments_cluster_by_id:
+        assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges_by_file(rows, 0)))
+
+
 def test_tables_are_described_without_being_written(spark, sample_tables, workspace):
     raw = read_source(spark, sample_tables, "shipments")
     detail = table_detail_report(spark, sample_tables, workspace).first()

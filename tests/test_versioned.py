@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, executed_plan, planned, rows_of
 from wharfline import Source
 from wharfline.operators.changes import MergeRule, merge_rows
+from wharfline.operators.layout import SORT_BYTES_SETTING
 from wharfline.operators.quality import ExpectationError
 from wharfline.session import build_session
 from wharfline.sources.catalog import files_to_scan, point_at_folders
@@ -21,7 +22,7 @@ from wharfline.versioned.changes import MergeConflictError, delete, delete_absen
 from wharfline.versioned.files import ALL, FileSet, WriteFolder, has_bit, mask_bytes
 from wharfline.versioned.incremental import append_changes
 from wharfline.versioned.table import VersionedTable, VersionError
-from wharfline.versioned.upkeep import clean_up, clone, compact, file_usage
+from wharfline.versioned.upkeep import clean_up, clone, cluster, compact, file_usage
 
 SCHEMA = "id int, name string, amount int"
 FIRST_FILE = [(1, "a", 10), (2, "b", None)]
@@ -228,6 +229,20 @@ def test_many_tasks_gather_a_swarm_of_tiny_files_and_leave_no_interim_ones(spark
     assert_rows(table.read(loaded.number), zip(range(400)))
 
 
+def test_compaction_leaves_clustered_files_alone_that_fill_a_sort(spark, tmp_path, settings):
+    settings({SORT_BYTES_SETTING: "600000"})
+    table = VersionedTable(spark, str(tmp_path))
+    table.overwrite(spark.range(0), cluster_by=["id"])
+    assert compact(table).number == 0
+    table.append(spark.range(40_000))
+    full = cluster(table, ["id"])
+    assert len(full.files) == 4 and compact(table).number == full.number
+    table.append(spark.range(40_000, 40_030, numPartitions=3))
+    compacted = compact(table)
+    assert len(compacted.files) == 5 and paths(table, full) < paths(table, compacted)
+    assert_rows(table.read(), zip(range(40_030)))
+
+
 def test_history_entries_do_not_grow_with_the_files_and_replaced_files_are_not_opened(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.overwrite(spark.range(80, numPartitions=40))

@@ -1,23 +1,35 @@
 """Arranging rows into files so that filters can skip most of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from wharfline.functions.text import quoted
 from wharfline.operators.skew import salted_ranges
 
+SORT_BYTES_SETTING = "spark.wharfline.sortBytesPerTask"
+
+# An executor with 1 GB of heap per core sorts this much in each task without spilling.
+_SORT_BYTES = 256 * 2**20
+# A row in a sort takes a header and an index entry, a slot per column, and padded room for each value of varying size.
+_ROW_BYTES, _SLOT_BYTES, _PADDING_BYTES = 48, 8, 4
+_FIXED_SIZE = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 _SAMPLED_PER_BAND = 200
 
 
 def clustered(df: DataFrame, columns: Sequence[str], files: int, salt: Column | None = None) -> DataFrame:
-    """Partition the rows into `files` parts of similar size, each narrow in every one of `columns`, in one shuffle.
+    """Shuffle the rows once into `files` or more sorted parts of similar size, each narrow in every one of `columns`.
 
     This follows sort-tile packing (Leutenegger, Lopez and Edgington, 1997): every column but the last is cut into
     bands of equal size, and each band is then cut on the last. It goes by rank, so it suits any type and
     distribution. `salt` lets a hot value spread over several files, as in `salted_ranges`.
+
+    Rows take many times their stored size in memory, so there are never fewer parts than `sort_load`.
     """
+    files = max(files, math.ceil(sort_load(df)))
     *leading, last = columns
     bands = round(files ** (1 / len(columns)))
     cell = {f"_{name}_band": F.when(F.isnull(name), -1).otherwise(_band(_edges(df, name, bands))) for name in leading}
@@ -28,6 +40,18 @@ def clustered(df: DataFrame, columns: Sequence[str], files: int, salt: Column |
     return parts.sortWithinPartitions(*columns)
 
 
+def sort_load(df: DataFrame) -> float:
+    """How many tasks the rows fill when they are sorted in memory. Only the columns of varying size are read.
+
+    A task holds 256 MiB, or the number of bytes in the session's `SORT_BYTES_SETTING`. Nested values count as text.
+    """
+    varying = [quoted(column.name) for column in df.schema if not isinstance(column.dataType, _FIXED_SIZE)]
+    sizes = (F.octet_length(F.col(name).cast("string")) + _PADDING_BYTES for name in varying)
+    rows, *contents = df.agg(F.count("*"), *(F.zeroifnull(F.sum(size)) for size in sizes)).first()
+    in_memory = rows * (_ROW_BYTES + _SLOT_BYTES * len(df.columns)) + sum(contents)
+    return in_memory / int(df.sparkSession.conf.get(SORT_BYTES_SETTING, str(_SORT_BYTES)))
+
+
 def file_number() -> Column:
     """The number that Spark gave a row's data file; distinct among the files of one write."""
     return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")

@@ -73,7 +73,8 @@ def shipments_cluster_by_id(
 ) -> DataFrame:
     """Store silver shipments in files of disjoint id ranges: as quick to look up as partitions, with no folders.
 
-    The number of files follows the size of the source, whose rows are about half as large as silver's.
+    The number of files follows the size of the source, whose rows are about half as large as silver's. There are
+    more where one task could not sort a file's rows in memory; see `clustered`.
     """
     table = VersionedTable.named(workspace or Workspace.scratch(spark), "shipments/by_id")
     raw, key = read_source(spark, source, "shipments"), ["shipment_id"]

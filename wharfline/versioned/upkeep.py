@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.layout import clustered
+from wharfline.operators.layout import clustered, sort_load
 from wharfline.operators.skew import scan_position
 from wharfline.session import session_with, small_frame
 from wharfline.storage import Folder, FreshFolder
@@ -55,13 +55,16 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, **comm
 
     Larger files are left alone. Nothing is committed if there is nothing to gain, or if the table hasn't changed since
     it was compacted to that size. The replaced files stay for older versions until `clean_up` releases them.
+
+    The files of a clustered table are sorted, so for them the target is at most what one task can sort.
     """
     base = table.latest()
     if base.operation == "COMPACT" and base.compacted_to >= target_bytes:
         return base
     files = table.files(base)
-    small, backlog = _files_under(table, files, target_bytes / 2)
-    parts = files_for(backlog, target_bytes)
+    full_bytes = _sortable_target(table, base, files, target_bytes) if base.cluster_by else target_bytes
+    small, backlog = _files_under(table, files, full_bytes / 2)
+    parts = files_for(backlog, full_bytes)
     if parts >= len(small):
         return base
     if base.cluster_by:
@@ -78,7 +81,10 @@ def cluster(
     target_bytes: int = TARGET_FILE_BYTES,
     **commit: Any,
 ) -> Version:
-    """Rewrite the table so that a filter on any of the columns can skip files, and record the columns with it."""
+    """Rewrite the table so that a filter on any of the columns can skip files, and record the columns with it.
+
+    The files are smaller than the target where one task could not sort that many rows in memory; see `clustered`.
+    """
     base = table.latest()
     parts = files_for(table.size_bytes(base), target_bytes, min_files)
     written = table.write(clustered(table.scan(base), columns, parts, scan_position()), base)
@@ -160,6 +166,14 @@ def _files_under(table: VersionedTable, files: FileSet, size_bytes: float) -> tu
     return files.tally(files.listing(table.spark).filter(size < size_bytes), "file", size)
 
 
+def _sortable_target(table: VersionedTable, base: Version, files: FileSet, target_bytes: int) -> int:
+    """The target or, if less, the stored size of the rows that one task can sort. Only the largest file is read."""
+    size = F.col("size_bytes")
+    largest, stored = files.tally(files.listing(table.spark).orderBy(size.desc()).limit(1), "file", size)
+    load = sort_load(table.scan(base, largest))
+    return min(target_bytes, math.ceil(stored / load)) if load else target_bytes
+
+
 def _merge_files(table: VersionedTable, base: Version, files: FileSet, target_bytes: int) -> FileSet:
     """Rewrite files without a shuffle: each task streams as many as fit the target into one new file.
 
