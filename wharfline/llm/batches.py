@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from wharfline.storage import FreshFolder, shared_folder
 
+# Work on single words takes many times the memory of their text, so it is done on so many bytes at a time.
+SLICE_BYTES = 1 << 19
 _supplied_applications: set[str] = set()
 
 
@@ -57,10 +59,27 @@ def rebatch(
             waiting = pa.concat_batches(rows[start:end].to_batches())
             if end < len(rows):
                 yield waiting
+        del batch, rows
     if waiting is not None:
         yield waiting
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Non-null texts in consecutive slices of up to `SLICE_BYTES`. A longer text is a slice of its own."""
+    for start, end in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES, len(texts)):
+        yield texts[start:end]
+
+
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark reuses its Python workers, in which Arrow and NumPy have an allocator each. Both hold on to what was freed,
+    and neither can use the other's, so a worker would otherwise carry the peaks of earlier steps through later ones.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text, with A to Z in lower case."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.llm.batches import from_binary, offsets_of, rebatch, to_binary
+from wharfline.llm.batches import from_binary, offsets_of, rebatch, release_memory, to_binary
 from wharfline.llm.frames import whole_text
 from wharfline.llm.tokenizer import ID_TYPE, Encoder, id_bytes, share_tokenizer, worker_encoder
 from wharfline.operators.windows import First, Neighbour, with_analytics
@@ -74,6 +74,7 @@ def pack_sequences(
         next_example = next_sequence = TaskContext.get().partitionId() << _COUNTER_BITS
         for pool in rebatch(batches, ["prompt", "text"], POOL_BYTES, POOL_EXAMPLES):
             ids, pieces = _pack_pool(pool, worker_encoder(definition.value), end_id, limits, next_example)
+            release_memory()
             yield pa.record_batch({"sequence_id": next_sequence + np.arange(len(ids)), "ids": ids, "pieces": pieces})
             next_example, next_sequence = next_example + len(pool), next_sequence + len(ids)
 

@@ -27,7 +27,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from wharfline.llm.batches import from_binary, offsets_of, rebatch, run_offsets, ship_library, split_words, to_binary
+from wharfline.llm.batches import (
+    from_binary,
+    offsets_of,
+    rebatch,
+    release_memory,
+    run_offsets,
+    ship_library,
+    split_words,
+    text_slices,
+    to_binary,
+)
 from wharfline.session import as_schema, shuffle_width
 
 BLOCK_BYTES = 8 << 20
@@ -67,7 +77,9 @@ def shingle_profiles(docs: DataFrame, width: int, min_percent: int, block_bytes:
     answered = sent.repartition(tasks, "receiver").groupBy("receiver").applyInArrow(_assign_tokens, parcel)
 
     def profile_block(parcels: pa.Table) -> pa.Table:
-        return _profile_block(parcels, min_percent)
+        profiles = _profile_block(parcels, min_percent)
+        release_memory()
+        return profiles
 
     profile = StructType([*carried.toNullable(), *as_schema(_PROFILE)])
     return answered.groupBy("block").applyInArrow(profile_block, profile)
@@ -75,6 +87,10 @@ def shingle_profiles(docs: DataFrame, width: int, min_percent: int, block_bytes:
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct runs of `width` words. A shorter text is one run."""
+    return [hashes for part in text_slices(texts) for hashes in _slice_sets(part, width)]
+
+
+def _slice_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(texts)
     coded = words.values.cast(pa.binary()).dictionary_encode()
     word_hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
@@ -95,16 +111,23 @@ def _send_shingles(
 ) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << _BLOCK_BITS
     for block, docs in enumerate(rebatch(batches, ["text"], block_bytes, 1 << _ROW_BITS), first_block):
-        sets = shingle_sets(docs["text"], width)
-        shingles, circles, members = _circles(sets)
-        receivers = ((shingles >> 32) * ranges >> 32).astype(np.int64)
-        # Runs of equal circles cost next to nothing in the compressed shuffle.
-        order = np.argsort(receivers << 32 | circles)
-        circles = circles[order]
-        yield _parcels(receivers[order], block, shingles[order], circles, members.value_lengths().to_numpy()[circles])
-        # The roster travels with the shingles, so that the texts need not be read a second time.
-        roster = {"receiver": hash((block,)) % ranges, "block": block, "roster": _roster(docs, sets, members)}
-        yield pa.RecordBatch.from_pylist([roster], _PARCEL)
+        yield from _send_block(docs, block, width, ranges)
+        release_memory()
+
+
+def _send_block(docs: pa.RecordBatch, block: int, width: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    sets = shingle_sets(docs["text"], width)
+    release_memory()
+    shingles, circles, members = _circles(sets)
+    # The roster travels with the shingles, so that the texts need not be read a second time.
+    roster = {"receiver": hash((block,)) % ranges, "block": block, "roster": _roster(docs, sets, members)}
+    del sets
+    receivers = ((shingles >> 32) * ranges >> 32).astype(np.int64)
+    # Runs of equal circles cost next to nothing in the compressed shuffle.
+    order = np.argsort(receivers << 32 | circles)
+    shingles, circles = shingles[order], circles[order]
+    yield _parcels(receivers[order], block, shingles, circles, members.value_lengths().to_numpy()[circles])
+    yield pa.RecordBatch.from_pylist([roster], _PARCEL)
 
 
 def _circles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -113,9 +136,11 @@ def _circles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.ListArr
     order = np.argsort(shingles)
     shingles = shingles[order]
     rows = np.repeat(np.arange(len(sets), dtype=np.int32), [len(hashes) for hashes in sets])[order]
+    del order
     offsets = run_offsets(shingles)
     row_marks = _scramble(np.arange(1, len(sets) + 1, dtype=np.uint64))
-    circles, distinct = pd.factorize(np.add.reduceat(row_marks[rows], offsets[:-1]))
+    circles, distinct = pd.factorize(np.add.reduceat(row_marks[rows], offsets[:-1]), size_hint=len(sets))
+    circles = circles.astype(np.int32)
     example = np.zeros(len(distinct), np.int64)
     example[circles] = np.arange(len(circles))
     return shingles[offsets[:-1]], circles, pa.ListArray.from_arrays(offsets, rows).take(example)
@@ -137,6 +162,7 @@ def _roster(docs: pa.RecordBatch, sets: list[np.ndarray], members: pa.ListArray)
 
 
 def _assign_tokens(parcels: pa.Table) -> pa.Table:
+    release_memory()
     entries = _entries(parcels)
     entries = entries[entries.duplicated("key", keep=False) | (entries["count"] > 1)]
     block, circle = (entries[name].to_numpy(np.uint64) for name in ("block", "circle"))

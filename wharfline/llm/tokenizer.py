@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a stored tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wharfline.llm.batches import bounded_runs, from_binary, offsets_of, ship_library, to_binary
+from wharfline.llm.batches import (
+    bounded_runs,
+    from_binary,
+    offsets_of,
+    release_memory,
+    ship_library,
+    text_slices,
+    to_binary,
+)
 
 # How ids travel in binary columns.
 ID_TYPE = np.dtype("<u4")
@@ -58,6 +67,27 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each non-null text, as one binary value of `ID_TYPE` numbers."""
+        encoded = pa.chunked_array(self._encoded_slices(texts), pa.binary()).combine_chunks()
+        release_memory()
+        return encoded
+
+    def _encoded_slices(self, texts: pa.Array) -> Iterator[pa.BinaryArray]:
+        """The words of all slices are recalled together, because that takes a pass over the remembered ones."""
+        coded, firsts = self._coded_words(texts)
+        release_memory()
+        word_ids, done = self._recall(coded.dictionary), 0
+        for bounds in firsts:
+            ids, word_offsets = from_binary(word_ids.take(coded.indices[done : done + bounds[-1]]), ID_TYPE)
+            yield to_binary(ids, word_offsets[bounds])
+            done += bounds[-1]
+
+    def _coded_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+        """The words of all texts, and for each slice of the texts, their offsets among its words."""
+        slices = [self._words(part) for part in text_slices(texts)]
+        coded = pa.chunked_array([words for words, _ in slices], pa.binary()).dictionary_encode()
+        return coded.combine_chunks(), [bounds for _, bounds in slices]
+
+    def _words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         data, offsets = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
@@ -65,21 +95,22 @@ class Encoder:
             is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = to_binary(data, cuts).dictionary_encode()
-        ids, word_offsets = from_binary(self._recall(words.dictionary).take(words.indices), ID_TYPE)
-        return to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
+        return to_binary(data, cuts), np.searchsorted(cuts, offsets)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. When the memory is full, the older words that aren't among them are forgotten."""
         places = pc.index_in(self._remembered["word"], words)
+        release_memory()
         known, is_new = self._remembered.filter(places.is_valid()), np.ones(len(words), bool)
         known_places = places.drop_null().to_numpy()
         is_new[known_places] = False
         new = pa.table({"word": words.filter(is_new), "ids": self._ask(words.filter(is_new))})
         if self._remembered.nbytes + new.nbytes > _REMEMBERED_BYTES:
             half = len(places) // 2
-            recent = self._remembered[half:].filter(places[half:].is_null())
-            self._remembered = pa.concat_tables([recent, known]).combine_chunks()
+            # The older chunks are freed before the others are copied, which is why they are never combined.
+            self._remembered = self._remembered[half:]
+            release_memory()
+            self._remembered = pa.concat_tables([self._remembered.filter(places[half:].is_null()), known])
         if len(new):
             self._remembered = pa.concat_tables([self._remembered, new])
         order = np.argsort(np.concatenate([known_places, np.flatnonzero(is_new)]))
